@@ -1,0 +1,67 @@
+"""The few file operations that jobs need, on any file system that Spark can write to."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's FileSystem API. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the file or folder is there."""
+        return self._fs.exists(self._resolve(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted names in a subfolder; none if it is absent."""
+        if not self.exists(name):
+            return []
+        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._resolve(name)))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file; an existing one is an error."""
+        stream = self._fs.create(self._resolve(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        target = self._resolve(new_name)
+        if self._fs.exists(target):
+            raise FileExistsError(f"{self.path}/{new_name} already exists")
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._resolve(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
+
+class OwnFolder(Folder):
+    """A new folder with a random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/solarcast-{uuid4().hex}")
+        self._fs.mkdirs(self._resolve(""))
+        self._fs.deleteOnExit(self._resolve(""))
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._fs.cancelDeleteOnExit(self._resolve(""))
+        self._fs.delete(self._resolve(""), True)

@@ -1,0 +1,61 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from solarcast.sources.folders import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the application, or the enclosing `scratch_scope`."""
+    folder = _scoped_folder.get()
+    if folder is None:
+        root = shared_root(spark)
+        key = (spark.sparkContext.applicationId, root)
+        if key not in _application_folders:
+            _application_folders[key] = OwnFolder(spark, root)
+        folder = _application_folders[key]
+    return f"{folder.path}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard whatever is staged inside the block, so that a long-lived stream fills no disk."""
+    folder = OwnFolder(spark, shared_root(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into shared Parquet files, and continue from those.
+
+    This cuts the lineage and survives lost executors. Later steps read only the columns they
+    use, and joins learn the table's real size before choosing a strategy.
+    """
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
