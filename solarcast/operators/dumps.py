@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.columns import POWER
@@ -20,13 +20,22 @@ REJECTED = ("bad_field_count", "bad_number", "bad_timestamp")
 FILE_KEY = ("site_id", "file_name")
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add `fields`: the line cut at every semicolon, less a byte-order mark and a carriage return."""
+    return lines.withColumn("fields", F.split(F.regexp_replace("line", r"\A\x{FEFF}|\r\z", ""), ";"))
+
+
+def field_text(name: str) -> Column:
+    """The named one of `fields`, without its padding; null if the line is too short."""
+    return F.trim(F.get("fields", FIELDS.names.index(name)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `status` and typed values.
 
     A line with only a bad time keeps its numbers; any other line that is not `ok` has no values.
     """
-    bare = F.regexp_replace("line", r"\A\x{FEFF}|\r\z", "")
-    texts = {name: F.trim(F.get("fields", index)) for index, name in enumerate(FIELDS.names)}
+    texts = {name: field_text(name) for name in FIELDS.names}
     values = {field.name: PARSERS[field.dataType](texts[field.name]) for field in FIELDS}
     unreadable = ((texts[name] != "") & F.col(name).isNull() for name in texts if name != "ts")
     status = (
@@ -39,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     has_values = F.col("status").isin("ok", "bad_timestamp")
     return (
-        lines.withColumn("fields", F.split(bare, ";"))
+        with_fields(lines)
         .withColumns(values)
         .withColumn("status", status)
         .withColumns({name: F.when(has_values, F.col(name)) for name in values})
