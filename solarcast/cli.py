@@ -16,10 +16,10 @@ from solarcast.sources.outputs import Outputs
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions in `solarcast.plans` that begin with a session."""
-    modules = (import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    names = (info.name for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
     return {
         name: function
-        for module in modules
+        for module in map(import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 QUARTER_MINUTES = 15
 QUARTERS_PER_DAY = 96
 
+# Periods are counted from here, so that no count is negative.
+_FIRST_MOMENT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -38,17 +41,17 @@ def day_of(ts: Column | str = "ts") -> Column:
     return _column(ts).cast("date")
 
 
-def before_day(day: date, ts: Column | str = "ts") -> Column:
+def before_day(day: date, ts: str = "ts") -> Column:
     """Whether a time is dated before `day`, as a range that reaches the scan."""
-    return _column(ts) < midnight(day)
+    return F.expr(f"{ts} < TIMESTAMP_NTZ '{day}'")
 
 
-def on_day(day: date, ts: Column | str = "ts") -> Column:
+def on_day(day: date, ts: str = "ts") -> Column:
     """Whether a time is dated `day`, as a range that reaches the scan."""
-    return (_column(ts) >= midnight(day)) & before_day(next_day(day), ts)
+    return ~before_day(day, ts) & before_day(next_day(day), ts)
 
 
-def on_days(days: Collection[date], ts: Column | str = "ts") -> Column:
+def on_days(days: Collection[date], ts: str = "ts") -> Column:
     """Whether a time is dated one of `days`, with a range around them that reaches the scan."""
     if not days:
         return F.lit(False)
@@ -61,30 +64,39 @@ def in_report_hours(ts: Column | str = "ts") -> Column:
     return (F.hour(ts) < 23) | (F.minute(ts) < 59)
 
 
-def quarter_of_day(ts: Column | str = "ts") -> Column:
-    """The number, 0 to 95, of the quarter-hour that holds a time."""
-    return F.hour(ts) * 4 + F.floor(F.minute(ts) / QUARTER_MINUTES).cast("int")
+def _periods_between(start: Column | str, end: Column | str, period: str) -> Column:
+    return F.call_function("div", _column(end) - _column(start), F.expr(f"INTERVAL {period}"))
+
+
+def quarter_number(ts: Column | str = "ts") -> Column:
+    """The running number of the quarter-hour that holds a time; a multiple of 96 at midnight."""
+    return _periods_between(F.expr(_FIRST_MOMENT), ts, f"{QUARTER_MINUTES} MINUTES")
+
+
+def numbered_quarter(number: Column | str) -> Column:
+    """The start of the quarter-hour with this running number."""
+    return F.expr(_FIRST_MOMENT) + minutes(QUARTER_MINUTES) * _column(number)
 
 
 def quarter_start(ts: Column | str = "ts") -> Column:
     """The start of the quarter-hour that holds a time."""
-    return midnight(day_of(ts)) + minutes(QUARTER_MINUTES) * quarter_of_day(ts)
+    return numbered_quarter(quarter_number(ts))
 
 
 def hour_start(ts: Column | str = "ts") -> Column:
     """The start of the clock hour that holds a time."""
-    return midnight(day_of(ts)) + minutes(60) * F.hour(ts)
+    first = F.expr(_FIRST_MOMENT)
+    return first + minutes(60) * _periods_between(first, ts, "1 HOUR")
 
 
 def on_grid(ts: Column | str = "ts") -> Column:
     """Whether a time is exactly a whole quarter-hour."""
-    return _column(ts) == quarter_start(ts)
+    return _periods_between(F.expr(_FIRST_MOMENT), ts, "1 MICROSECOND") % (QUARTER_MINUTES * 60_000_000) == 0
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Wall-clock seconds from `start` to `end`, fractions included."""
-    micros = F.call_function("div", _column(end) - _column(start), F.expr("INTERVAL 1 MICROSECOND"))
-    return micros / 1e6
+    return _periods_between(start, end, "1 MICROSECOND") / 1e6
 
 
 def forecast_cutoff(day: Column) -> Column:

@@ -8,7 +8,7 @@ from solarcast.columns import AZIMUTH, AZIMUTH_COS, AZIMUTH_SIN, ELEVATION
 
 def azimuth_components() -> dict[str, Column]:
     """Sine and cosine of the azimuth, which have no jump where the angle wraps from 360 to 0."""
-    angle = F.radians(F.col(AZIMUTH) % 360)
+    angle = F.expr(f"radians(if({AZIMUTH} = 360, 0, {AZIMUTH}))")
     return {AZIMUTH_SIN: F.sin(angle), AZIMUTH_COS: F.cos(angle)}
 
 

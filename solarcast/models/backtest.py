@@ -14,18 +14,17 @@ from solarcast.models.forecasting import predict
 from solarcast.models.history import History, train_size
 from solarcast.models.recipe import Recipe
 from solarcast.models.tuning import tune
-from solarcast.operators.days import past_rows
 from solarcast.operators.revisions import newest
 from solarcast.sources.scratch import stage
 
 
-def replayed_history(view: DataFrame, first: date, last: date, recipe: Recipe) -> History:
+def replayed_history(past: DataFrame, first: date, last: date, recipe: Recipe) -> History:
     """One series for each site and `as_of` date from `first` to `last`.
 
     An earlier run saw a prefix of a later run's rows, so all share one sort and one set of
     positions, and differ only in their sizes.
     """
-    history = History.of(past_rows(view, last), replace(recipe, tail_rows=0))
+    history = History.of(past.where(before_day(last)), replace(recipe, tail_rows=0))
     keys, run_keys = recipe.keys, (*recipe.keys, "as_of")
     rows = history.sorted_rows.withColumn("seen_from", F.greatest(day_of() + 1, F.lit(first)))
     runs = F.explode(F.sequence("seen_from", F.lit(last)))
@@ -45,20 +44,16 @@ def replayed_history(view: DataFrame, first: date, last: date, recipe: Recipe) -
 
 
 def backtest(
-    view: DataFrame, first: date, last: date, recipe: Recipe = Recipe(), min_train_rows: int = 480
+    past: DataFrame, first: date, last: date, recipe: Recipe = Recipe(), min_train_rows: int = 480
 ) -> DataFrame:
     """Per site and replayed run: the model tuned anew, and its forecast against the measurements."""
-    history = replayed_history(view, first, last, recipe).trainable(min_train_rows)
+    history = replayed_history(past, first, last, recipe).trainable(min_train_rows)
     run_keys = list(history.recipe.keys)
     models = stage(tune(history))
     measured = F.col(recipe.target)
-    outcomes = (
-        past_rows(view, next_day(next_day(last)))
-        .where(~before_day(next_day(first)) & measured.isNotNull())
-        .withColumn("as_of", day_of() - 1)
-    )
+    outcomes = past.where(~before_day(next_day(first)) & measured.isNotNull())
     scores = (
-        predict(outcomes, models, history.recipe)
+        predict(outcomes.withColumn("as_of", day_of() - 1), models, history.recipe)
         .groupBy(*run_keys)
         .agg(
             F.count("*").alias("n_rows"),

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.columns import FEATURES
-from solarcast.numerics.lasso import fit_variants
+from solarcast.numerics.lasso import fit_cumulative, fit_variants
 
-FIT_TYPE = "intercept double, mean array<double>, scale array<double>, coefs array<array<double>>"
+FIT_TYPE = "struct<intercept: double, mean: array<double>, scale: array<double>, coefs: array<array<double>>>"
 
 # The columns of a model table that a prediction needs.
 PARAMETERS = ("intercept", "mean", "scale", "coef")
@@ -27,9 +27,13 @@ class Variant(NamedTuple):
     without: tuple[str, ...] = ()
 
 
+def _problems(features: Sequence[str], variants: Sequence[Variant]) -> list[tuple]:
+    return [(alpha, [name not in without for name in features]) for alpha, without in variants]
+
+
 def fit(features: Sequence[str], variants: Sequence[Variant]) -> Column:
     """Fit every variant to a row's `origin` and `sums`; `coefs` has one entry per variant."""
-    problems = [(alpha, [name not in without for name in features]) for alpha, without in variants]
+    problems = _problems(features, variants)
 
     @F.arrow_udf(FIT_TYPE)
     def fit_lasso(origin: pa.Array, sums: pa.Array) -> pa.Array:
@@ -38,6 +42,17 @@ def fit(features: Sequence[str], variants: Sequence[Variant]) -> Column:
     return fit_lasso("origin", "sums")
 
 
+def fit_growing(features: Sequence[str], variants: Sequence[Variant], steps: str) -> Column:
+    """An array of fits: one for each entry of the array of sums `steps`, together with all before it."""
+    problems = _problems(features, variants)
+
+    @F.arrow_udf(f"array<{FIT_TYPE}>")
+    def fit_lassos(origin: pa.Array, sums: pa.Array) -> pa.Array:
+        return fit_cumulative(origin, sums, problems)
+
+    return fit_lassos("origin", steps)
+
+
 def _linear(features: Sequence[str], owner: str, coef: str) -> Column:
     terms = (
         f"{owner}{coef}[{index}] * ((`{name}` - {owner}mean[{index}]) / {owner}scale[{index}])"

@@ -58,15 +58,3 @@ def added_moments(columns: Sequence[str]) -> list[Column]:
         _array(f"min(origin[{index}])" for index in range(len(columns))).alias("origin"),
         _array(f"sum(sums[{index}])" for index in _sum_indexes(columns)).alias("sums"),
     ]
-
-
-def running_moments(
-    rows: DataFrame, keys: Sequence[str], step: str, columns: Sequence[str]
-) -> DataFrame:
-    """Per series and value of `step`, the moments of all rows up to and including that step.
-
-    Each row is summed once, however many of the nested ranges contain it.
-    """
-    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {step} ROWS UNBOUNDED PRECEDING)"
-    running = _array(f"sum(sums[{index}]) {so_far}" for index in _sum_indexes(columns))
-    return sum_moments(rows, [*keys, step], columns).withColumn("sums", running)

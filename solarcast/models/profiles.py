@@ -65,11 +65,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     Clusters are numbered by the mean hour of their production, east-facing roofs first.
     """
     profiles = stage(profiles)
-    if profiles.isEmpty():
+    centres = _first_centres(profiles, clusters, seed)
+    if not centres:
         return profiles.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
-    search = KMeans(k=clusters, seed=seed, maxIter=100, tol=SETTLED)
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    centres = search.fit(vectors).clusterCenters()
     while True:
         centres = sorted(centres, key=lambda centre: np.dot(centre, DAY_HOURS))
         assigned = _assign(profiles, centres)
@@ -85,6 +83,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
             return assigned.withColumn("distance", _distance(F.col("profile"), own_mean))
 
 
+def _first_centres(profiles: DataFrame, clusters: int, seed: int) -> list[np.ndarray]:
+    """MLlib's centres. It fails on fewer distinct points than clusters, which need no search anyway."""
+    distinct = profiles.select("profile").distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        return [np.array(row.profile) for row in distinct]
+    search = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=SETTLED)
+    return search.fit(profiles.select(array_to_vector(F.col("profile")).alias("features"))).clusterCenters()
+
+
 def _distance(left: Column, right: Column) -> Column:
     squares = F.zip_with(left, right, lambda one, other: (one - other) * (one - other))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

@@ -15,7 +15,7 @@ from solarcast.functions.metrics import mae
 from solarcast.models import lasso
 from solarcast.models.history import History, in_train
 from solarcast.models.lasso import Variant
-from solarcast.models.moments import running_moments
+from solarcast.models.moments import sum_moments
 from solarcast.models.recipe import Recipe
 from solarcast.sources.scratch import stage
 
@@ -49,14 +49,19 @@ def penalty_grid(recipe: Recipe) -> list[Variant]:
     return [Variant(alpha) for alpha in recipe.alphas]
 
 
-def fit_nested(
-    rows: DataFrame, recipe: Recipe, step: Column, variants: Sequence[Variant]
-) -> DataFrame:
-    """Per series, `fits` maps each value of `step` to the fit on all rows up to that step."""
-    moments = running_moments(rows.withColumn("step", step), recipe.keys, "step", recipe.columns)
-    fitted = moments.select(*recipe.keys, "step", lasso.fit(recipe.features, variants).alias("fit"))
-    fits = F.map_from_entries(F.collect_list(F.struct("step", "fit")))
-    return stage(fitted.groupBy(*recipe.keys).agg(fits.alias("fits")))
+def fit_nested(rows: DataFrame, recipe: Recipe, step: Column, variants: Sequence[Variant]) -> DataFrame:
+    """Per series, `fits` maps each of the few values of `step` to the fit on all rows up to that step.
+
+    Each row is summed once, however many of the nested fits contain it.
+    """
+    steps = F.sort_array(F.collect_list(F.struct("step", "sums")))
+    fits = F.map_from_arrays("steps.step", lasso.fit_growing(recipe.features, variants, "steps.sums"))
+    return stage(
+        sum_moments(rows.withColumn("step", step), [*recipe.keys, "step"], recipe.columns)
+        .groupBy(*recipe.keys)
+        .agg(F.any_value("origin").alias("origin"), steps.alias("steps"))
+        .select(*recipe.keys, fits.alias("fits"))
+    )
 
 
 def score_folds(rows: DataFrame, recipe: Recipe, groups: Sequence[str], count: int) -> DataFrame:

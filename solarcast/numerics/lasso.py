@@ -12,7 +12,22 @@ TOLERANCE = 1e-13
 
 def fit_variants(origin: pa.Array, sums: pa.Array, variants: list[tuple]) -> pa.Array:
     """For each row of moments, one fit per `(alpha, used)`, where `used` flags the features."""
-    mean, scale, gram, pull = standardize(_matrix(origin), _products(sums))
+    return _fits(_matrix(origin), _products(sums), variants)
+
+
+def fit_cumulative(origin: pa.Array, steps: pa.Array, variants: list[tuple]) -> pa.Array:
+    """For each row's list of sums, the fits of the first one, the first two together, and so on."""
+    counts = steps.value_lengths().to_numpy()
+    offsets = np.r_[0, counts.cumsum()]
+    products = _products(steps.flatten())
+    for depth in range(1, counts.max()):
+        later = offsets[:-1][counts > depth] + depth
+        products[later] += products[later - 1]
+    return pa.ListArray.from_arrays(offsets, _fits(_matrix(origin).repeat(counts, 0), products, variants))
+
+
+def _fits(origin: np.ndarray, products: np.ndarray, variants: list[tuple]) -> pa.Array:
+    mean, scale, gram, pull = standardize(origin, products)
     coefs = [solve_lasso(gram * np.outer(used, used), pull * used, alpha) for alpha, used in variants]
     parts = [mean[:, -1], mean[:, :-1], scale, np.stack(coefs, axis=1)]
     names = ["intercept", "mean", "scale", "coefs"]

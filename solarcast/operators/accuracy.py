@@ -20,9 +20,7 @@ def _measured_and_issued() -> tuple[Column, Column]:
     return F.col(POWER), F.col("issued_w")
 
 
-def forecast_pairs(
-    issued: DataFrame, view: DataFrame, as_of: date, with_naive: bool = False
-) -> DataFrame:
+def forecast_pairs(issued: DataFrame, view: DataFrame, as_of: date, with_naive: bool = False) -> DataFrame:
     """Per inverter and past quarter: the last issued watts beside the last measured power.
 
     `with_naive` adds `naive_w`, the power of the same time on the last day known at run time.
@@ -98,9 +96,7 @@ def skill_over_naive(pairs: DataFrame) -> DataFrame:
     )
 
 
-def drift(
-    pairs: DataFrame, recent_days: int = 3, earlier_days: int = 7, factor: float = 2.0
-) -> DataFrame:
+def drift(pairs: DataFrame, recent_days: int = 3, earlier_days: int = 7, factor: float = 2.0) -> DataFrame:
     """Per site and day: whether the recent error exceeds `factor` times that of the days before.
 
     Both spans need a day's worth of pairs for the comparison to count.

@@ -1,4 +1,4 @@
-"""Cutting the view into the past, a single day and report rows."""
+"""The view's days as models and reports need them."""
 
 from datetime import date
 
@@ -15,21 +15,6 @@ def with_features(view: DataFrame) -> DataFrame:
     return view.withColumns(azimuth_components())
 
 
-def past_rows(view: DataFrame, as_of: date) -> DataFrame:
-    """Rows of finished days, with features. The as-of day is still being measured."""
-    return with_features(view.where(before_day(as_of)))
-
-
-def day_rows(view: DataFrame, day: date) -> DataFrame:
-    """Rows of one day, with features."""
-    return with_features(view.where(on_day(day)))
-
-
-def tomorrow_rows(view: DataFrame, as_of: date) -> DataFrame:
-    """Rows of the day to forecast, with features."""
-    return day_rows(view, next_day(as_of))
-
-
 def report_rows(rows: DataFrame) -> DataFrame:
     """Rows with features in the layout of a report, with their `report_date`."""
     return rows.where(in_report_hours()).select(

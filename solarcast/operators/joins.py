@@ -15,13 +15,15 @@ ROWS_PER_SALT = 10_000
 HOT_KEYS = 10_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold.
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate: the file size for a stored or staged table, and too high after a join."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The estimate is the file size for a stored or staged table, and errs high after a join.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's broadcast threshold."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -47,9 +49,7 @@ def lookup(
     # A row with a null key matches nothing, so any task may take it.
     salt = F.when(all_present(on), F.pmod(_row_hash(rows), salts)).otherwise(_row_hash(rows))
     salted = rows.join(hot, on, "left").withColumn("_salt", salt)
-    copied = table.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -52,7 +52,7 @@ def weekly_rollup(past: DataFrame, sites: DataFrame) -> DataFrame:
     )
     levels = F.lit(["area_week", "area", "week", "total"])
     return (
-        with_price_area(site_weeks, sites, key_source=sites)
+        with_price_area(site_weeks, sites)
         .cube("price_area", "week_start")
         .agg(
             levels[F.grouping_id()].alias("level"),

@@ -1,6 +1,8 @@
 """Finding what is wrong with the view: invalid values, missing quarters and silent inverters."""
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +19,12 @@ from solarcast.columns import (
     QUARTER_KEY,
 )
 from solarcast.functions.clock import (
-    QUARTER_MINUTES,
     QUARTERS_PER_DAY,
     before_day,
     day_of,
-    midnight,
-    minutes,
+    numbered_quarter,
     on_grid,
-    quarter_of_day,
+    quarter_number,
 )
 from solarcast.functions.energy import total_kwh
 from solarcast.functions.nulls import all_present
@@ -33,8 +33,6 @@ from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import newest
 from solarcast.operators.spans import quarter_runs
 
-EPOCH = date(1970, 1, 1)
-
 
 def _rules(as_of: date) -> dict[str, Column]:
     """Each rule's name, and the condition under which a row breaks it."""
@@ -54,16 +52,19 @@ def _rules(as_of: date) -> dict[str, Column]:
     }
 
 
-def with_broken_rules(
+def split_by_validity(
     view: DataFrame, sites: DataFrame, inverters: DataFrame, as_of: date
-) -> DataFrame:
-    """Add `rules`, the names of the rules that a row breaks; it is null for a valid row."""
+) -> tuple[DataFrame, DataFrame]:
+    """The valid rows, and the others with the names of the `rules` that they break."""
     listed_sites = sites.selectExpr("site_id", "true AS site_listed")
     listed_inverters = inverters.selectExpr("inverter_id", "peak_w", "true AS inverter_listed")
     rows = lookup(view, listed_sites, ["site_id"], "left")
-    rows = lookup(rows, listed_inverters, ["inverter_id"], "left", view)
-    names = F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules(as_of).items()))
-    return rows.select(*view.columns, F.split(F.nullif(names, F.lit("")), ",").alias("rules"))
+    rows = lookup(rows, listed_inverters, ["inverter_id"], "left", key_source=view)
+    rules = _rules(as_of)
+    invalid = reduce(or_, rules.values()).eqNullSafe(True)
+    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    valid_rows = rows.where(~invalid).select(*view.columns)
+    return valid_rows, rows.where(invalid).select(*view.columns, names.alias("rules"))
 
 
 def completeness(past: DataFrame, as_of: date) -> DataFrame:
@@ -77,10 +78,10 @@ def completeness(past: DataFrame, as_of: date) -> DataFrame:
         *INVERTER_KEY,
         POWER,
         day_of().alias("reading_date"),
-        F.when(on_grid(), quarter_of_day()).alias("quarter"),
+        F.when(on_grid(), quarter_number() % QUARTERS_PER_DAY).alias("quarter"),
         F.when(~on_grid(), F.col("ts")).alias("stray_ts"),
     )
-    bits = f"bit_count(bit_or(if(quarter div {half} = {{}}, shiftleft(1L, quarter % {half}), 0L)))"
+    bits = f"bit_count(bit_or(if(quarter div {half} = {{}}, shiftleft(1L, int(quarter % {half})), 0L)))"
     parts = marked.groupBy(*day_key, "stray_ts").agg(
         F.count("*").alias("rows"),
         F.count(POWER).alias("measured"),
@@ -115,12 +116,11 @@ def gaps(past: DataFrame) -> DataFrame:
     Measured quarters are packed 64 to a word before the shuffle. A run of them begins at a set bit
     whose lower neighbour is clear and ends at one whose upper neighbour is; gaps lie between runs.
     """
-    number = F.unix_date(day_of()).cast("long") * QUARTERS_PER_DAY + quarter_of_day()
     words = (
         past.where(F.col(POWER).isNotNull())
-        .withColumn("quarter", number)
-        .groupBy(*INVERTER_KEY, F.expr("quarter - pmod(quarter, 64)").alias("base"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(pmod(quarter, 64))))").alias("bits"))
+        .withColumn("quarter", quarter_number())
+        .groupBy(*INVERTER_KEY, F.expr("quarter - quarter % 64").alias("base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(quarter % 64)))").alias("bits"))
     )
     edges = "filter(sequence(0, 63), bit -> bit_get(bits & ~{}(bits, 1), bit) = 1)"
     begins, ends = edges.format("shiftleft"), edges.format("shiftrightunsigned")
@@ -131,11 +131,10 @@ def gaps(past: DataFrame) -> DataFrame:
         F.lag(F.expr("base + last_bit + 1")).over(in_order).alias("stopped"),
         F.expr("base + first_bit").alias("resumed"),
     )
-    quarter = minutes(QUARTER_MINUTES)
     return pauses.where("resumed > stopped").select(
         *INVERTER_KEY,
-        (midnight(EPOCH) + quarter * F.col("stopped")).alias("gap_start"),
-        (midnight(EPOCH) + quarter * F.col("resumed")).alias("gap_end"),
+        numbered_quarter("stopped").alias("gap_start"),
+        numbered_quarter("resumed").alias("gap_end"),
         F.expr("resumed - stopped").alias("missing_quarters"),
     )
 

@@ -8,9 +8,7 @@ from solarcast.operators.joins import lookup
 UNKNOWN_AREA = "unknown"
 
 
-def with_price_area(
-    rows: DataFrame, sites: DataFrame, key_source: DataFrame | None = None
-) -> DataFrame:
+def with_price_area(rows: DataFrame, sites: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add `price_area`; it is `unknown` for a site that has none or is not listed."""
     joined = lookup(rows, sites.select("site_id", "price_area"), ["site_id"], "left", key_source)
     return joined.withColumn("price_area", F.coalesce("price_area", F.lit(UNKNOWN_AREA)))

@@ -12,31 +12,28 @@ from solarcast.sources.scratch import stage
 LONGEST_BRIDGE_MINUTES = 120
 
 
-def deduplicate(view: DataFrame) -> DataFrame:
-    """The newest row of each inverter and time, with its `copies` and whether their power differs."""
-    values = [name for name in view.columns if name not in QUARTER_KEY]
+def deduplicate(view: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest row of each inverter and time, and all other rows with the `reason` they lost.
+
+    A winner has its number of `copies`, and is `conflicting` if their power differs. Repeats are
+    rare, so they are found from a few narrow columns and only their keys are joined to the view.
+    """
     partly_null = F.count(POWER).between(1, F.count("*") - 1)
-    return (
+    repeated = stage(
         view.where("ts IS NOT NULL")
         .groupBy(*QUARTER_KEY)
         .agg(
-            *(F.max_by(name, "row_id").alias(name) for name in values),
+            F.max("row_id").alias("winner_row_id"),
             F.count("*").alias("copies"),
             (partly_null | ~F.min(POWER).eqNullSafe(F.max(POWER))).alias("conflicting"),
         )
-        .select(*view.columns, "copies", "conflicting")
-    )
-
-
-def discarded_rows(view: DataFrame, winners: DataFrame) -> DataFrame:
-    """The view rows that `deduplicate` left out, with the reason and the row that won."""
-    contested = winners.where("copies > 1").selectExpr(*QUARTER_KEY, "row_id AS winner_row_id")
-    undated, beaten = F.col("ts").isNull(), F.col("row_id") != F.col("winner_row_id")
-    return (
-        lookup(view, stage(contested), QUARTER_KEY, "left")
-        .where(undated | beaten)
-        .withColumn("reason", F.when(undated, "null_ts").otherwise("superseded"))
+        .where("copies > 1")
     )
+    reason = F.when(F.col("ts").isNull(), "null_ts").when(F.expr("row_id < winner_row_id"), "superseded")
+    rows = lookup(view, repeated, QUARTER_KEY, "left").withColumn("reason", reason)
+    winners = rows.where("reason IS NULL").fillna({"copies": 1, "conflicting": False})
+    losers = rows.where("reason IS NOT NULL").select(*view.columns, "reason", "winner_row_id")
+    return winners.select(*view.columns, "copies", "conflicting"), losers
 
 
 def fill_missing_power(past: DataFrame) -> DataFrame:

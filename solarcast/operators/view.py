@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarcast.columns import (
-    AZIMUTH,
-    CONDITION,
-    DAYLIGHT,
-    ELEVATION,
-    POWER,
-    QUARTER_KEY,
-    WEATHER_MEASURES,
-)
+from solarcast.columns import AZIMUTH, CONDITION, DAYLIGHT, ELEVATION, POWER, QUARTER_KEY, WEATHER_MEASURES
 from solarcast.functions.clock import hour_start
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import (

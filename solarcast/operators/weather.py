@@ -100,9 +100,7 @@ def cloud_errors(weather: DataFrame) -> DataFrame:
     )
 
 
-def borrowed_cloud(
-    weather: DataFrame, sites: DataFrame, day: date, radius_km: float = 100.0
-) -> DataFrame:
+def borrowed_cloud(weather: DataFrame, sites: DataFrame, day: date, radius_km: float = 100.0) -> DataFrame:
     """For each hour of `day` that a site has no cloud for: that of the nearest site with all 24."""
     whole_hour = on_day(day, "hour_ts") & (F.col("hour_ts") == hour_start("hour_ts"))
     fetched = weather.where(whole_hour & F.col(CLOUD).isNotNull())

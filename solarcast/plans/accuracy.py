@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from solarcast.operators import accuracy
 from solarcast.operators.registers import with_price_area
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.sources.inputs import read_input, read_view
+from solarcast.sources.inputs import Inputs
 
 
 def _pairs(spark: SparkSession, data_dir: str, as_of: date, with_naive: bool = False) -> DataFrame:
-    issued = read_input(spark, data_dir, "issued_forecasts")
-    return accuracy.forecast_pairs(issued, read_view(spark, data_dir), as_of, with_naive)
+    inputs = Inputs(spark, data_dir)
+    issued = inputs.table("issued_forecasts")
+    return accuracy.forecast_pairs(issued, inputs.view(), as_of, with_naive)
 
 
 def _area_pairs(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    issued = read_input(spark, data_dir, "issued_forecasts")
-    pairs = accuracy.forecast_pairs(issued, read_view(spark, data_dir), as_of)
-    return with_price_area(pairs, read_input(spark, data_dir, "sites"), key_source=issued)
+    inputs = Inputs(spark, data_dir)
+    issued = inputs.table("issued_forecasts")
+    pairs = accuracy.forecast_pairs(issued, inputs.view(), as_of)
+    return with_price_area(pairs, inputs.table("sites"), key_source=issued)
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -43,7 +45,7 @@ def accuracy_drift(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 
 def area_imbalance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure how far each area's summed forecast missed, and what the miss was worth."""
-    prices = read_input(spark, data_dir, "spot_prices")
+    prices = Inputs(spark, data_dir).table("spot_prices")
     return accuracy.imbalance(_area_pairs(spark, data_dir, as_of), prices)
 
 

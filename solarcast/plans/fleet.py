@@ -9,13 +9,12 @@ from solarcast.functions.clock import before_day
 from solarcast.models import fleet, lasso, profiles
 from solarcast.models.evaluation import evaluate
 from solarcast.models.fitting import untrainable
+from solarcast.models.history import History
 from solarcast.models.tuning import tune
-from solarcast.operators.days import past_rows, tomorrow_rows
 from solarcast.operators.joins import lookup
 from solarcast.operators.registers import with_rating
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import site_history
-from solarcast.sources.inputs import read_input, read_view
+from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.scratch import stage
 
@@ -29,8 +28,9 @@ def pooled_lasso(
 
     Writes `fleet_model`.
     """
-    past = past_rows(read_view(spark, data_dir), as_of)
-    history = fleet.pooled_history(past, read_input(spark, data_dir, "inverters"))
+    inputs = Inputs(spark, data_dir)
+    past = inputs.past(as_of)
+    history = fleet.pooled_history(past, inputs.table("inverters"))
     model = Outputs(spark, output_dir).save("fleet_model", tune(history))
     holdout_mae = evaluate(history, model).select("mae").scalar().alias("holdout_mae")
     return lasso.by_feature(model).select(
@@ -40,10 +40,11 @@ def pooled_lasso(
 
 def cold_start_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast the sites that are too new for a model, from the fleet's model and their rating."""
-    view, inverters = read_view(spark, data_dir), read_input(spark, data_dir, "inverters")
-    model = tune(fleet.pooled_history(past_rows(view, as_of), inverters))
-    new_sites = stage(untrainable(view, site_history(view, as_of)))
-    tomorrow = lookup(tomorrow_rows(view, as_of), new_sites, ["site_id"], "left_semi")
+    inputs = Inputs(spark, data_dir)
+    inverters = inputs.table("inverters")
+    model = tune(fleet.pooled_history(inputs.past(as_of), inverters))
+    new_sites = stage(untrainable(inputs.view(), History.of(inputs.past(as_of))))
+    tomorrow = lookup(inputs.tomorrow(as_of), new_sites, ["site_id"], "left_semi")
     predicted = fleet.with_fleet_watts(with_rating(tomorrow, inverters), model, "predicted_w")
     return predicted.select("row_id", *QUARTER_KEY, "peak_w", "predicted_w")
 
@@ -55,8 +56,9 @@ def nonlinear_fleet_model(
 
     Both learn from all but the last three past days and predict those. Writes `interaction_model`.
     """
-    past = past_rows(read_view(spark, data_dir), as_of)
-    rows = fleet.fleet_rows(past, read_input(spark, data_dir, "inverters"))
+    inputs = Inputs(spark, data_dir)
+    past = inputs.past(as_of)
+    rows = fleet.fleet_rows(past, inputs.table("inverters"))
     older = before_day(as_of - timedelta(days=TEST_DAYS))
     training, test = rows.where(older), rows.where(~older)
     model = Outputs(spark, output_dir).save("interaction_model", fleet.fit_interactions(training))
@@ -67,5 +69,5 @@ def nonlinear_fleet_model(
 
 def site_profile_clusters(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Group sites by the shape of their production day, which reveals the way their roofs face."""
-    past = past_rows(read_view(spark, data_dir), as_of)
+    past = Inputs(spark, data_dir).past(as_of)
     return profiles.cluster_profiles(profiles.production_profiles(past))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.columns import QUARTER_KEY
 from solarcast.models import diagnostics, evaluation, forecasting, profiles
+from solarcast.models.history import History
 from solarcast.models.tuning import tune
 from solarcast.operators import market
-from solarcast.operators.days import tomorrow_rows
 from solarcast.operators.registers import with_price_area
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import MODELS, site_history, site_models
-from solarcast.sources.inputs import read_input, read_view
+from solarcast.plans.training import MODELS, site_models
+from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.scratch import stage
 
@@ -25,7 +25,7 @@ def apply_saved_models(
     Writes `unpredicted_rows`, with the reason for each.
     """
     outputs = Outputs(spark, output_dir)
-    tomorrow = tomorrow_rows(read_view(spark, data_dir), as_of)
+    tomorrow = Inputs(spark, data_dir).tomorrow(as_of)
     rows = forecasting.try_predict(tomorrow, outputs.table(MODELS).read())
     outputs.save("unpredicted_rows", forecasting.unpredicted(rows))
     return rows.select("row_id", *QUARTER_KEY, "status", "raw_w", "predicted_w")
@@ -36,42 +36,42 @@ def forecast_from_saved_models(
 ) -> DataFrame:
     """Store fresh models, then predict tomorrow from the stored table, row by row."""
     outputs = Outputs(spark, output_dir)
-    outputs.save(MODELS, tune(site_history(read_view(spark, data_dir), as_of)))
+    outputs.save(MODELS, tune(History.of(Inputs(spark, data_dir).past(as_of))))
     return apply_saved_models(spark, data_dir, outputs.root, as_of)
 
 
 def energy_hourly(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Total tomorrow's forecast into kWh per site and hour, with a running total."""
-    view = read_view(spark, data_dir)
-    models = site_models(site_history(view, as_of))
-    return forecasting.hourly_energy(forecasting.predict(tomorrow_rows(view, as_of), models))
+    inputs = Inputs(spark, data_dir)
+    models = site_models(History.of(inputs.past(as_of)))
+    return forecasting.hourly_energy(forecasting.predict(inputs.tomorrow(as_of), models))
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Put an 80% band around tomorrow's watts, from each site's own holdout errors."""
-    view = read_view(spark, data_dir)
-    history = site_history(view, as_of)
+    inputs = Inputs(spark, data_dir)
+    history = History.of(inputs.past(as_of))
     models = site_models(history)
     deciles = stage(evaluation.residual_deciles(history, models))
-    banded = forecasting.predict_with_band(tomorrow_rows(view, as_of), models, deciles)
+    banded = forecasting.predict_with_band(inputs.tomorrow(as_of), models, deciles)
     return banded.select("row_id", "site_id", "ts", "predicted_w", "lower_w", "upper_w")
 
 
 def area_forecast_profile(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Add up tomorrow's forecasts per price area and quarter-hour, and value them."""
-    view = read_view(spark, data_dir)
-    tomorrow = tomorrow_rows(view, as_of)
-    predicted = forecasting.predict(tomorrow, site_models(site_history(view, as_of)))
-    sites = read_input(spark, data_dir, "sites")
+    inputs = Inputs(spark, data_dir)
+    tomorrow = inputs.tomorrow(as_of)
+    predicted = forecasting.predict(tomorrow, site_models(History.of(inputs.past(as_of))))
+    sites = inputs.table("sites")
     return market.area_profile(with_price_area(predicted, sites, key_source=tomorrow))
 
 
 def forecast_range_check(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Warn where tomorrow's features lie outside everything a site's model has learned from."""
-    view = read_view(spark, data_dir)
-    return diagnostics.range_check(site_history(view, as_of), tomorrow_rows(view, as_of))
+    inputs = Inputs(spark, data_dir)
+    return diagnostics.range_check(History.of(inputs.past(as_of)), inputs.tomorrow(as_of))
 
 
 def analog_day_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Estimate tomorrow's kWh, without a model, from the three past days with the closest cloud."""
-    return profiles.analog_days(read_view(spark, data_dir), as_of)
+    return profiles.analog_days(Inputs(spark, data_dir).view(), as_of)

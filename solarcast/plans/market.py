@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.operators import battery, market
-from solarcast.sources.inputs import read_input
+from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 
 
-def _energy_and_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    energy = market.forecast_energy(read_input(spark, data_dir, "issued_forecasts"))
-    return energy, read_input(spark, data_dir, "sites")
+def _energy_sites_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    inputs = Inputs(spark, data_dir)
+    energy = market.forecast_energy(inputs.table("issued_forecasts"))
+    return energy, inputs.table("sites"), inputs.table("spot_prices")
 
 
 def negative_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of negative prices, and the forecast energy that would sell at a loss."""
-    energy, sites = _energy_and_sites(spark, data_dir)
-    return market.negative_windows(energy, sites, read_input(spark, data_dir, "spot_prices"))
+    return market.negative_windows(*_energy_sites_prices(spark, data_dir))
 
 
 def battery_full_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell in which quarter each day's forecast production would fill the site's battery."""
-    return battery.fill_times(*_energy_and_sites(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return battery.fill_times(market.forecast_energy(inputs.table("issued_forecasts")), inputs.table("sites"))
 
 
 def store_or_sell_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan to fill each battery in the day's cheapest quarters and to sell the rest."""
-    energy, sites = _energy_and_sites(spark, data_dir)
-    return battery.cheapest_first(energy, sites, read_input(spark, data_dir, "spot_prices"))
+    return battery.cheapest_first(*_energy_sites_prices(spark, data_dir))
 
 
 def battery_control_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,6 +34,5 @@ def battery_control_schedule(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes `battery_schedule`, for the controllers to follow.
     """
-    energy, sites = _energy_and_sites(spark, data_dir)
-    schedule = battery.control_schedule(energy, sites, read_input(spark, data_dir, "spot_prices"))
+    schedule = battery.control_schedule(*_energy_sites_prices(spark, data_dir))
     return Outputs(spark, output_dir).save("battery_schedule", schedule)

@@ -6,43 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.operators import production
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.sources.inputs import read_input, read_past, read_view
+from solarcast.sources.inputs import Inputs
 
 
 def energy_daily(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Total the measured watts into kWh per site and day."""
-    return production.daily_energy(read_view(spark, data_dir), as_of)
+    return production.daily_energy(Inputs(spark, data_dir).view(), as_of)
 
 
 def energy_rollup(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Report measured energy by price area and week, with subtotals and a fleet total."""
-    sites = read_input(spark, data_dir, "sites")
-    return production.weekly_rollup(read_past(spark, data_dir, as_of), sites)
+    inputs = Inputs(spark, data_dir)
+    sites = inputs.table("sites")
+    return production.weekly_rollup(inputs.past(as_of), sites)
 
 
 def production_value(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Value each site's monthly production at the price of the quarter it came in."""
-    return production.monthly_value(read_past(spark, data_dir, as_of))
+    return production.monthly_value(Inputs(spark, data_dir).past(as_of))
 
 
 def power_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Tabulate how the fleet's output depends on sun height and cloud."""
-    inverters = read_input(spark, data_dir, "inverters")
-    return production.yield_by_sun_and_cloud(read_past(spark, data_dir, as_of), inverters)
+    inputs = Inputs(spark, data_dir)
+    inverters = inputs.table("inverters")
+    return production.yield_by_sun_and_cloud(inputs.past(as_of), inverters)
 
 
 def weak_inverter_ranking(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List each day's three weakest inverters per price area, against the area's median."""
-    sites, inverters = read_input(spark, data_dir, "sites"), read_input(spark, data_dir, "inverters")
-    return production.weakest_inverters(read_past(spark, data_dir, as_of), inverters, sites)
+    inputs = Inputs(spark, data_dir)
+    sites, inverters = inputs.table("sites"), inputs.table("inverters")
+    return production.weakest_inverters(inputs.past(as_of), inverters, sites)
 
 
 def power_quantiles_approx(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Estimate each site's typical and near-peak daytime power, undisturbed by spikes."""
-    return production.daytime_power_quantiles(read_past(spark, data_dir, as_of))
+    return production.daytime_power_quantiles(Inputs(spark, data_dir).past(as_of))
 
 
 def producing_inverters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many inverters produced per price area, each day and in the trailing week."""
-    sites = read_input(spark, data_dir, "sites")
-    return production.producing_inverters(read_view(spark, data_dir), sites)
+    inputs = Inputs(spark, data_dir)
+    sites = inputs.table("sites")
+    return production.producing_inverters(inputs.view(), sites)

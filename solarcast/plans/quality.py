@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import POWER, QUARTER_KEY
 from solarcast.operators import loggers, quality, repair
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.sources.inputs import read_input, read_past, read_view
+from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 
 
@@ -19,12 +19,11 @@ def validate_view_rows(
 
     Writes each row once, to `valid_rows` or with its rules to `invalid_rows`.
     """
-    sites, inverters = read_input(spark, data_dir, "sites"), read_input(spark, data_dir, "inverters")
-    checked = quality.with_broken_rules(read_view(spark, data_dir), sites, inverters, as_of)
-    outputs = Outputs(spark, output_dir)
-    outputs.save("valid_rows", checked.where("rules IS NULL").drop("rules"))
-    invalid = outputs.save("invalid_rows", checked.where("rules IS NOT NULL"))
-    return invalid.select("row_id", F.explode("rules").alias("rule"), "site_id")
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    sites, inverters = inputs.table("sites"), inputs.table("inverters")
+    valid, invalid = quality.split_by_validity(inputs.view(), sites, inverters, as_of)
+    outputs.save("valid_rows", valid)
+    return outputs.save("invalid_rows", invalid).select("row_id", F.explode("rules").alias("rule"), "site_id")
 
 
 def dedupe_quarters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,10 +31,10 @@ def dedupe_quarters(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes `unique_quarters`, and the other rows with their reason to `discarded_rows`.
     """
-    view, outputs = read_view(spark, data_dir), Outputs(spark, output_dir)
-    winners = outputs.save("unique_quarters", repair.deduplicate(view))
-    outputs.save("discarded_rows", repair.discarded_rows(view, winners))
-    return winners
+    outputs = Outputs(spark, output_dir)
+    winners, losers = repair.deduplicate(Inputs(spark, data_dir).view())
+    outputs.save("discarded_rows", losers)
+    return outputs.save("unique_quarters", winners)
 
 
 def fill_power_gaps(
@@ -45,7 +44,7 @@ def fill_power_gaps(
 
     Writes all past rows to `repaired_history`, where `fill_method` marks the ones that were null.
     """
-    past = read_past(spark, data_dir, as_of)
+    past = Inputs(spark, data_dir).view(before=as_of)
     fills = repair.fill_missing_power(past)
     repaired = fills.drop(POWER).withColumnsRenamed({"filled_w": POWER, "method": "fill_method"})
     history = past.where(F.col(POWER).isNotNull()).unionByName(repaired, allowMissingColumns=True)
@@ -55,24 +54,24 @@ def fill_power_gaps(
 
 def day_completeness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Count each inverter's missing, repeated and unmeasured quarters for every past day."""
-    return quality.completeness(read_past(spark, data_dir, as_of), as_of)
+    return quality.completeness(Inputs(spark, data_dir).past(as_of), as_of)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List the stretches in which an inverter has no measured power."""
-    return quality.gaps(read_past(spark, data_dir, as_of))
+    return quality.gaps(Inputs(spark, data_dir).past(as_of))
 
 
 def daytime_outages(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List the stretches of an hour or more in which an inverter gave nothing in full daylight."""
-    return quality.outages(read_past(spark, data_dir, as_of))
+    return quality.outages(Inputs(spark, data_dir).past(as_of))
 
 
 def daylight_disagreement(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show where daylight flag and sun elevation disagree, and the energy the night mask hides."""
-    return quality.daylight_conflicts(read_past(spark, data_dir, as_of))
+    return quality.daylight_conflicts(Inputs(spark, data_dir).past(as_of))
 
 
 def arrival_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late measurements arrive, to know when a day's actuals can be trusted."""
-    return loggers.arrival_delays(read_input(spark, data_dir, "quarter_readings"))
+    return loggers.arrival_delays(Inputs(spark, data_dir).table("quarter_readings"))

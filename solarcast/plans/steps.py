@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from solarcast.columns import AZIMUTH, AZIMUTH_COS, AZIMUTH_SIN, ELEVATION, FEATURES, POWER, TIME_ORDER
 from solarcast.functions import clock, energy, metrics, text
 from solarcast.models import evaluation, fitting, forecasting, lasso, tuning
+from solarcast.models.history import History
 from solarcast.operators import accuracy, days, dumps
 from solarcast.operators.ranking import with_position
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import site_history, site_models
-from solarcast.sources.inputs import read_input, read_past, read_view
+from solarcast.plans.training import site_models
+from solarcast.sources.inputs import Inputs
 from solarcast.sources.reports import ACTUALS, FORECAST, REPORT_KEY
 from solarcast.sources.scratch import stage
 
@@ -25,54 +26,54 @@ ROW = ("row_id", "site_id")
 
 def scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the view under its declared schema."""
-    return read_view(spark, data_dir)
+    return Inputs(spark, data_dir).view()
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each site's rows."""
-    return read_view(spark, data_dir).groupBy("site_id").agg(F.count("*").alias("n_rows"))
+    return Inputs(spark, data_dir).view().groupBy("site_id").agg(F.count("*").alias("n_rows"))
 
 
 def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the features and the target."""
-    return days.with_features(read_view(spark, data_dir)).select(*ROW, "ts", *FEATURES, POWER)
+    return days.with_features(Inputs(spark, data_dir).view()).select(*ROW, "ts", *FEATURES, POWER)
 
 
 def select_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay every day out as a report."""
-    return days.report_rows(days.with_features(read_view(spark, data_dir)))
+    return days.report_rows(days.with_features(Inputs(spark, data_dir).view()))
 
 
 def filter_day(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Keep the rows of the as-of day."""
-    return read_view(spark, data_dir).where(clock.on_day(as_of))
+    return Inputs(spark, data_dir).view(as_of, clock.next_day(as_of))
 
 
 def filter_history(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Keep the rows of the days before the as-of day."""
-    return read_past(spark, data_dir, as_of)
+    return Inputs(spark, data_dir).view(before=as_of)
 
 
 def filter_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows whose time of day a report covers."""
-    return read_view(spark, data_dir).where(clock.in_report_hours())
+    return Inputs(spark, data_dir).view().where(clock.in_report_hours())
 
 
 def prepare_forecast_day(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Take tomorrow's rows and derive their features."""
-    return days.tomorrow_rows(read_view(spark, data_dir), as_of)
+    return Inputs(spark, data_dir).tomorrow(as_of)
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each site's rows in time order, undated rows last."""
-    rows = read_view(spark, data_dir).select(*ROW, "ts")
+    rows = Inputs(spark, data_dir).view().select(*ROW, "ts")
     order = [F.asc_nulls_last(name) for name in TIME_ORDER]
     return with_position(rows, ["site_id"], order).select(*ROW, "ts", "position")
 
 
 def drop_tail(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Keep each site's past rows but the last 96."""
-    table = fitting.feature_table(days.past_rows(read_view(spark, data_dir), as_of))
+    table = fitting.feature_table(Inputs(spark, data_dir).past(as_of))
     return table.where("NOT in_tail").select(*ROW, "ts", "position")
 
 
@@ -81,7 +82,7 @@ def drop_tail(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the time at the start of each dump line; a bad one becomes null."""
-    lines = dumps.with_fields(read_input(spark, data_dir, "dump_lines"))
+    lines = dumps.with_fields(Inputs(spark, data_dir).table("dump_lines"))
     return lines.select("line_id", "site_id", text.parse_timestamp(dumps.field_text("ts")).alias("ts"))
 
 
@@ -91,13 +92,13 @@ def relative_dates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
     ahead = F.datediff(day, F.lit(as_of))
     label = F.when(ahead == -1, "yesterday").when(ahead == 0, "today").when(ahead == 1, "tomorrow")
     dates = {"day": day, "day_text": day.cast("string"), "days_ahead": ahead, "label": label}
-    dated = read_view(spark, data_dir).where("ts IS NOT NULL").withColumns(dates)
+    dated = Inputs(spark, data_dir).view().where("ts IS NOT NULL").withColumns(dates)
     return dated.groupBy("site_id", *dates).agg(F.count("*").alias("n_rows"))
 
 
 def encode_azimuth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the azimuth into its sine and cosine."""
-    return days.with_features(read_view(spark, data_dir)).select(*ROW, AZIMUTH, AZIMUTH_SIN, AZIMUTH_COS)
+    return days.with_features(Inputs(spark, data_dir).view()).select(*ROW, AZIMUTH, AZIMUTH_SIN, AZIMUTH_COS)
 
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +109,12 @@ def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise negative power to 0."""
-    return read_view(spark, data_dir).select(*ROW, POWER, energy.clip_negative(POWER).alias("clipped_w"))
+    return Inputs(spark, data_dir).view().select(*ROW, POWER, energy.clip_negative(POWER).alias("clipped_w"))
 
 
 def power_to_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each row's mean watts into kWh."""
-    return read_view(spark, data_dir).select(*ROW, POWER, energy.kwh(POWER).alias("energy_kwh"))
+    return Inputs(spark, data_dir).view().select(*ROW, POWER, energy.kwh(POWER).alias("energy_kwh"))
 
 
 def report_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def report_name(spark: SparkSession, data_dir: str) -> DataFrame:
         name = text.report_name(kind, F.col("report_date"))
         return rows.select(*REPORT_KEY).distinct().withColumn("report_name", name)
 
-    forecasts = named(FORECAST, read_input(spark, data_dir, "issued_forecasts"))
+    forecasts = named(FORECAST, Inputs(spark, data_dir).table("issued_forecasts"))
     return forecasts.union(named(ACTUALS, select_report_columns(spark, data_dir)))
 
 
@@ -132,14 +133,14 @@ def report_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List the mean and scale that each site's training rows give its features."""
-    scaling = fitting.feature_scaling(site_history(read_view(spark, data_dir), as_of))
+    scaling = fitting.feature_scaling(History.of(Inputs(spark, data_dir).past(as_of)))
     named = scaling.withColumn("feature", F.lit(list(FEATURES)))
     return named.select("site_id", F.inline(F.arrays_zip("feature", "mean", "scale")))
 
 
 def fit_scaled_lasso(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Fit scaling and Lasso as one unit, giving one model row per site."""
-    return fitting.fit_fixed(site_history(read_view(spark, data_dir), as_of))
+    return fitting.fit_fixed(History.of(Inputs(spark, data_dir).past(as_of)))
 
 
 def coefficients(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -150,7 +151,7 @@ def coefficients(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 
 def best_alpha(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give each site's winning penalty and its cross-validated error."""
-    return tuning.tune(site_history(read_view(spark, data_dir), as_of)).select("site_id", "alpha", "cv_mae")
+    return tuning.tune(History.of(Inputs(spark, data_dir).past(as_of))).select("site_id", "alpha", "cv_mae")
 
 
 def _predicted(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -175,16 +176,16 @@ def attach_prediction(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 
 def forecast_day(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast tomorrow's rows with the tuned models, publishing nothing."""
-    view = read_view(spark, data_dir)
-    models = site_models(site_history(view, as_of))
-    return forecasting.as_power(forecasting.predict(days.tomorrow_rows(view, as_of), models))
+    inputs = Inputs(spark, data_dir)
+    models = site_models(History.of(inputs.past(as_of)))
+    return forecasting.as_power(forecasting.predict(inputs.tomorrow(as_of), models))
 
 
 # Scoring
 
 
 def _models_and_scores(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
-    history = site_history(read_view(spark, data_dir), as_of)
+    history = History.of(Inputs(spark, data_dir).past(as_of))
     models = stage(fitting.fit_fixed(history))
     return models, evaluation.evaluate(history, models)
 
@@ -202,8 +203,9 @@ def format_numbers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 def _published(
     spark: SparkSession, data_dir: str, as_of: date, metric: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    issued = read_input(spark, data_dir, "issued_forecasts")
-    pairs = accuracy.forecast_pairs(issued, read_view(spark, data_dir), as_of)
+    inputs = Inputs(spark, data_dir)
+    issued = inputs.table("issued_forecasts")
+    pairs = accuracy.forecast_pairs(issued, inputs.view(), as_of)
     score = metric(F.col(POWER), F.col("issued_w")).alias(metric.__name__)
     return pairs.groupBy("site_id").agg(F.count("*").alias("n_pairs"), score)
 

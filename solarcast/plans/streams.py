@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from solarcast.models.history import History
 from solarcast.models.tuning import tune
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import MODELS, site_history
-from solarcast.sources.inputs import read_input, read_view
+from solarcast.plans.training import MODELS
+from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.streaming.dumps import DumpIngest
 from solarcast.streaming.models import ModelRefresh, QuarterScoring
@@ -31,7 +32,7 @@ def stream_energy_hourly(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track during the day how measured production compares with the published forecast."""
-    issued = read_input(spark, data_dir, "issued_forecasts")
+    issued = Inputs(spark, data_dir).table("issued_forecasts")
     return replay(ForecastError(Outputs(spark, output_dir), issued), data_dir)
 
 
@@ -57,7 +58,7 @@ def stream_score_quarters(
     outputs = Outputs(spark, output_dir)
     models = outputs.table(MODELS)
     if not models.exists():
-        models.replace(tune(site_history(read_view(spark, data_dir), as_of)))
+        models.replace(tune(History.of(Inputs(spark, data_dir).past(as_of))))
     return replay(QuarterScoring(outputs, models), data_dir)
 
 

@@ -6,65 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.models import diagnostics, evaluation, forecasting, studies
 from solarcast.models.backtest import backtest
-from solarcast.operators.days import past_rows, tomorrow_rows
+from solarcast.models.history import History
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import site_history, site_models
-from solarcast.sources.inputs import read_view
+from solarcast.plans.training import site_models
+from solarcast.sources.inputs import Inputs
 
 REPLAYED_RUNS = 7
 
 
 def night_mask_effect(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure what zeroing night predictions gains, by sun elevation and by the daylight flag."""
-    history = site_history(read_view(spark, data_dir), as_of)
+    history = History.of(Inputs(spark, data_dir).past(as_of))
     return evaluation.mask_comparison(history, site_models(history))
 
 
 def feature_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show across the fleet which features stay in the models as the penalty grows."""
-    return studies.survival(site_history(read_view(spark, data_dir), as_of))
+    return studies.survival(History.of(Inputs(spark, data_dir).past(as_of)))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Tune and score the current feature list and the two earlier ones on the same rows."""
-    return studies.compare_feature_sets(past_rows(read_view(spark, data_dir), as_of))
+    return studies.compare_feature_sets(Inputs(spark, data_dir).past(as_of))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Weigh each feature by how a site's holdout error changes without it."""
-    return studies.ablation(site_history(read_view(spark, data_dir), as_of))
+    return studies.ablation(History.of(Inputs(spark, data_dir).past(as_of)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure how closely each candidate feature follows a site's daytime power."""
-    past = past_rows(read_view(spark, data_dir), as_of)
+    past = Inputs(spark, data_dir).past(as_of)
     return diagnostics.power_correlations(past, studies.ALL_WEATHER)
 
 
 def condition_category_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Test whether a site is forecast better with the weather condition as a category."""
-    return studies.condition_as_category(site_history(read_view(spark, data_dir), as_of))
+    return studies.condition_as_category(History.of(Inputs(spark, data_dir).past(as_of)))
 
 
 def learning_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show whether more history helps a site, by fitting on growing shares of it."""
-    return studies.learning_curve(site_history(read_view(spark, data_dir), as_of))
+    return studies.learning_curve(History.of(Inputs(spark, data_dir).past(as_of)))
 
 
 def refit_all_history(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show how tomorrow's kWh would change if the models also learned from the held-out rows."""
-    view = read_view(spark, data_dir)
-    history = site_history(view, as_of)
-    return studies.full_history_effect(history, site_models(history), tomorrow_rows(view, as_of))
+    inputs = Inputs(spark, data_dir)
+    history = History.of(inputs.past(as_of))
+    return studies.full_history_effect(history, site_models(history), inputs.tomorrow(as_of))
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Replay the last week of daily runs whose forecast day is over, and score each."""
     last = as_of - timedelta(days=2)
-    return backtest(read_view(spark, data_dir), last - timedelta(days=REPLAYED_RUNS - 1), last)
+    return backtest(Inputs(spark, data_dir).past(as_of), last - timedelta(days=REPLAYED_RUNS - 1), last)
 
 
 def residual_anomalies(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List past daytime readings that are far from the site's model, such as spikes and outages."""
-    view = read_view(spark, data_dir)
-    return forecasting.anomalies(past_rows(view, as_of), site_models(site_history(view, as_of)))
+    inputs = Inputs(spark, data_dir)
+    return forecasting.anomalies(inputs.past(as_of), site_models(History.of(inputs.past(as_of))))

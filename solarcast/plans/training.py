@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from solarcast.columns import FEATURES
 from solarcast.models import evaluation, fitting, lasso, robust, tuning
 from solarcast.models.history import History, in_train, is_kept, split_name
-from solarcast.operators.days import past_rows
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.sources.inputs import read_view
+from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.scratch import stage
 
@@ -23,11 +22,6 @@ MODELS = "models"
 SCALED_NAMES = ("z_cloud", "z_condition", "z_azimuth_sin", "z_azimuth_cos", "z_elevation", "z_daylight")
 
 
-def site_history(view: DataFrame, as_of: date) -> History:
-    """Every site's history as a run on `as_of` sees it."""
-    return History.of(past_rows(view, as_of))
-
-
 def site_models(history: History) -> DataFrame:
     """The tuned models, computed once for the steps that follow."""
     return stage(tuning.tune(history))
@@ -47,14 +41,14 @@ def prepare_history(
 
     Writes `features`, and `undated_rows` for rows that have no place in time.
     """
-    view, outputs = read_view(spark, data_dir), Outputs(spark, output_dir)
-    outputs.save("undated_rows", view.where("ts IS NULL"))
-    return outputs.save("features", fitting.feature_table(past_rows(view, as_of)))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    outputs.save("undated_rows", inputs.view().where("ts IS NULL"))
+    return outputs.save("features", fitting.feature_table(inputs.past(as_of)))
 
 
 def split_chronological(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Label each site's usable history Train, Validation or Test, 80/10/10 in time order."""
-    history = site_history(read_view(spark, data_dir), as_of)
+    history = History.of(Inputs(spark, data_dir).past(as_of))
     split = split_name(history.recipe).alias("split")
     return history.rows.where(is_kept()).select("row_id", "site_id", "ts", "position", split)
 
@@ -66,28 +60,28 @@ def cv_folds(
 
     Writes `untrained_sites` for sites with too few rows to have folds.
     """
-    view = read_view(spark, data_dir)
-    history = site_history(view, as_of)
-    Outputs(spark, output_dir).save("untrained_sites", fitting.untrainable(view, history))
+    inputs = Inputs(spark, data_dir)
+    history = History.of(inputs.past(as_of))
+    Outputs(spark, output_dir).save("untrained_sites", fitting.untrainable(inputs.view(), history))
     return fitting.fold_bounds(history)
 
 
 def standardize_features(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Scale each site's history by the mean and deviation of its training rows alone."""
-    rows = fitting.standardized(site_history(read_view(spark, data_dir), as_of))
+    rows = fitting.standardized(History.of(Inputs(spark, data_dir).past(as_of)))
     scaled = (F.col(feature).alias(name) for feature, name in zip(FEATURES, SCALED_NAMES))
     return rows.select("row_id", "site_id", in_train().alias("is_train"), *scaled)
 
 
 def lasso_fit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List the coefficients of each site's Lasso at the fixed penalty."""
-    models = fitting.fit_fixed(site_history(read_view(spark, data_dir), as_of))
+    models = fitting.fit_fixed(History.of(Inputs(spark, data_dir).past(as_of)))
     return lasso.by_feature(models).select("site_id", "feature", "n_train", *lasso.PARAMETERS)
 
 
 def grid_search(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Cross-validate every penalty for every site, and mark each site's winner."""
-    return tuning.grid_scores(site_history(read_view(spark, data_dir), as_of))
+    return tuning.grid_scores(History.of(Inputs(spark, data_dir).past(as_of)))
 
 
 def refit_best(
@@ -97,9 +91,9 @@ def refit_best(
 
     Writes `models` and `untrained_sites`.
     """
-    view, outputs = read_view(spark, data_dir), Outputs(spark, output_dir)
-    history = site_history(view, as_of)
-    outputs.save("untrained_sites", fitting.untrainable(view, history))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    history = History.of(inputs.past(as_of))
+    outputs.save("untrained_sites", fitting.untrainable(inputs.view(), history))
     return lasso.by_feature(outputs.save(MODELS, tuning.tune(history))).select(
         "site_id", "position", "feature", "alpha", "n_train", *lasso.PARAMETERS
     )
@@ -113,13 +107,13 @@ def train_and_validate(
     Writes `models`, `metrics` and `training_summary`, and accounts for what was left out in
     `incomplete_rows` and `untrained_sites`.
     """
-    view, outputs = read_view(spark, data_dir), Outputs(spark, output_dir)
-    history = site_history(view, as_of)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    history = History.of(inputs.past(as_of))
     outputs.save("incomplete_rows", history.incomplete_rows)
-    outputs.save("untrained_sites", fitting.untrainable(view, history))
+    outputs.save("untrained_sites", fitting.untrainable(inputs.view(), history))
     return save_scores(history, outputs.save(MODELS, tuning.tune(history)), outputs)
 
 
 def least_absolute_fit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Fit each site's linear model to absolute error, the measure that forecasts are scored by."""
-    return robust.least_absolute_models(site_history(read_view(spark, data_dir), as_of))
+    return robust.least_absolute_models(History.of(Inputs(spark, data_dir).past(as_of)))

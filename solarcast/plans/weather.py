@@ -7,26 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from solarcast.functions.clock import next_day
 from solarcast.operators import weather
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.sources.inputs import read_input
+from solarcast.sources.inputs import Inputs
 
 
 def translate_condition_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each fetch's condition symbol into the model's code, and expose symbols without one."""
-    codes = read_input(spark, data_dir, "condition_codes")
-    return weather.symbol_translations(read_input(spark, data_dir, "weather_hourly"), codes)
+    inputs = Inputs(spark, data_dir)
+    codes = inputs.table("condition_codes")
+    return weather.symbol_translations(inputs.table("weather_hourly"), codes)
 
 
 def weather_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the weather as known at 15:00 the day before, so that replays cannot see ahead."""
-    return weather.as_known_at_cutoff(read_input(spark, data_dir, "weather_hourly"))
+    return weather.as_known_at_cutoff(Inputs(spark, data_dir).table("weather_hourly"))
 
 
 def cloud_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the day-ahead cloud forecast was from the cloud later observed."""
-    return weather.cloud_errors(read_input(spark, data_dir, "weather_hourly"))
+    return weather.cloud_errors(Inputs(spark, data_dir).table("weather_hourly"))
 
 
 def borrow_neighbour_weather(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Fill the hours missing from tomorrow's cloud forecast from the nearest complete site."""
-    fetches = read_input(spark, data_dir, "weather_hourly")
-    return weather.borrowed_cloud(fetches, read_input(spark, data_dir, "sites"), next_day(as_of))
+    inputs = Inputs(spark, data_dir)
+    fetches = inputs.table("weather_hourly")
+    return weather.borrowed_cloud(fetches, inputs.table("sites"), next_day(as_of))

@@ -7,6 +7,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # One training run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

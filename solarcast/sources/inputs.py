@@ -1,32 +1,62 @@
-"""Reading the input tables."""
+"""The folder that a job reads from."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from solarcast.functions.clock import before_day
+from solarcast.functions.clock import before_day, next_day
+from solarcast.operators.days import with_features
 from solarcast.sources.schemas import SCHEMAS, conform
 from solarcast.sources.tables import Table
 
 VIEW_TABLE = "solar_quarters"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema.
+class Inputs:
+    """The input tables in `data_dir`, each under its declared schema.
 
-    It is the table `name` that an earlier job stored in `data_dir`, so that one job's output
-    folder can be the next one's input, or else plain Parquet at `name.parquet`.
+    A table is plain Parquet at `<name>.parquet`, or what an earlier job stored as `<name>`, so one
+    job's output folder can be the next one's input.
     """
-    stored = Table(spark, f"{data_dir}/{name}")
-    rows = stored.read() if stored.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return conform(rows, SCHEMAS[name], name)
 
-
-def read_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter-hour view: power, weather, sun position and price per inverter."""
-    return read_input(spark, data_dir, VIEW_TABLE)
-
-
-def read_past(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """The view's rows of the days that were over on `as_of`."""
-    return read_view(spark, data_dir).where(before_day(as_of))
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.root = str(data_dir).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            stored, plain = Table(self.spark, f"{self.root}/{name}"), f"{self.root}/{name}.parquet"
+            self._opened[name] = stored.read() if stored.exists() else self.spark.read.parquet(plain)
+        return self._opened[name]
+
+    def table(self, name: str) -> DataFrame:
+        """A whole table."""
+        return conform(self._open(name), SCHEMAS[name], name)
+
+    def view(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        """The quarter-hour view, whole or from day `since` up to but excluding day `before`.
+
+        If it is partitioned by the `day` of `ts`, the files of other days are not opened.
+        """
+        stored = self._open(VIEW_TABLE)
+        if (since or before) and ("day", "date") in stored.dtypes:
+            day = F.col("day")
+            stored = stored.where((day >= (since or date.min)) & (day < (before or date.max)))
+        rows = conform(stored, SCHEMAS[VIEW_TABLE], VIEW_TABLE)
+        if since:
+            rows = rows.where(~before_day(since))
+        return rows.where(before_day(before)) if before else rows
+
+    def past(self, as_of: date) -> DataFrame:
+        """The rows of finished days, with features. The as-of day is still being measured."""
+        return with_features(self.view(before=as_of))
+
+    def day(self, day: date) -> DataFrame:
+        """The rows of one day, with features."""
+        return with_features(self.view(day, next_day(day)))
+
+    def tomorrow(self, as_of: date) -> DataFrame:
+        """The rows of the day to forecast, with features."""
+        return self.day(next_day(as_of))

@@ -51,9 +51,10 @@ class ReportStore:
 
     def read(self, kind: str | None = None, days: Collection[date] | None = None) -> DataFrame:
         """Stored rows, with their `report_name` and the `publication` that wrote them."""
-        kinds = [kind] if kind else self.kinds()
+        kinds = [name for name in self.kinds() if kind in (None, name)]
         if not kinds:
-            raise FileNotFoundError(f"no report has been published to {self.path}")
+            columns = LAYOUT | {"publication": "string", "report_name": "string"}
+            return self.spark.createDataFrame([], ", ".join(map(" ".join, columns.items())))
         day = F.col("report_date")
         tables = (
             self._table(name).read(days).withColumn("report_name", report_name(name, day))

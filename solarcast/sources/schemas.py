@@ -87,9 +87,7 @@ SCHEMAS = {
         note=TEXT,
     ),
     "inverters": _schema(inverter_id=ID, site_id=ID, peak_w=DOUBLE),
-    "spot_prices": _schema(
-        price_id=ID, price_area=TEXT, ts=TIME, price_sek_kwh=DOUBLE, published_at=TIME
-    ),
+    "spot_prices": _schema(price_id=ID, price_area=TEXT, ts=TIME, price_sek_kwh=DOUBLE, published_at=TIME),
     "condition_codes": _schema(symbol=TEXT, code=INTEGER),
 }
 

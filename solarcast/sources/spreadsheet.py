@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     data = lines.where(F.col("line") != SEPARATOR.join(FIELDS))
     values = []
     for index, (name, kind) in enumerate(FIELDS.items()):
-        text = F.nullif(F.col("fields")[index], F.lit(""))
-        value = from_decimal_comma(text) if kind == "double" else text.cast(kind)
+        text = F.get("fields", index)
+        value = from_decimal_comma(text) if kind == "double" else text.try_cast(kind)
         values.append(value.alias(name))
     return data.withColumn("fields", F.split("line", SEPARATOR)).select(*values, "line")

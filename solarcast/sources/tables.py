@@ -12,6 +12,7 @@ A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
 from uuid import uuid4
@@ -34,6 +35,10 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())
 
 
+def _version_file(number: int) -> str:
+    return f"{VERSIONS}/{number:08d}.json"
+
+
 def _day_of_folder(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == NULL_PARTITION else date.fromisoformat(value)
@@ -56,7 +61,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._version_files())
+        return self._has_version(1)
 
     def days(self) -> list[date]:
         """The days that hold rows."""
@@ -70,6 +75,12 @@ class Table:
         """The folders that hold the current rows, for readers outside this library."""
         return [f"{self._root.path}/{folder}" for folder in self._current()["folders"]]
 
+    def unused_paths(self) -> list[str]:
+        """Folders of replaced or unfinished writes, which a retention job may remove between runs."""
+        in_use = {folder.partition("/")[0] for folder in self._current()["folders"]}
+        loads = (name for name in self._root.names() if name.startswith("load="))
+        return [f"{self._root.path}/{name}" for name in loads if name not in in_use]
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones."""
         version = self._current()
@@ -91,9 +102,7 @@ class Table:
         """Make `rows` the whole table."""
         self._write(rows, None, batch)
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[date], batch: int | None = None
-    ) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], batch: int | None = None) -> None:
         """Make `rows` the content of `days`; other days are neither read nor rewritten."""
         self._write(rows, set(days), batch)
 
@@ -118,7 +127,7 @@ class Table:
             "schema": rows.schema.jsonValue(),
         }
         self._root.write_text(f"{VERSIONS}/{load}.pending", json.dumps(version))
-        self._root.move(f"{VERSIONS}/{load}.pending", f"{VERSIONS}/{number:08d}.json")
+        self._root.move(f"{VERSIONS}/{load}.pending", _version_file(number))
 
     def _write_files(self, rows: DataFrame, load: str, few_days: bool) -> list[str]:
         path = f"{self._root.path}/{load}"
@@ -130,11 +139,15 @@ class Table:
         names = self._root.names(load)
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._root.names(VERSIONS) if name.endswith(".json")]
+    def _has_version(self, number: int) -> bool:
+        return self._root.exists(_version_file(number))
 
     def _current(self) -> dict:
-        files = self._version_files()
-        if not files:
+        """Versions have no gaps, so the newest is found without listing a long stream's thousands."""
+        absent = 1
+        while self._has_version(absent):
+            absent *= 2
+        newest = bisect_left(range(1, absent), True, absent // 2, key=lambda n: not self._has_version(n))
+        if not newest:
             return {"number": 0, "batch": -1, "folders": []}
-        return json.loads(self._root.read_text(f"{VERSIONS}/{files[-1]}"))
+        return json.loads(self._root.read_text(_version_file(newest)))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarcast.functions.clock import QUARTERS_PER_DAY
+from solarcast.functions.clock import QUARTERS_PER_DAY, before_day
 from solarcast.functions.nulls import all_present
 from solarcast.models import lasso
 from solarcast.models.fitting import FIXED_ALPHA
@@ -13,7 +13,7 @@ from solarcast.models.forecasting import is_ok, try_predict, unpredicted
 from solarcast.models.lasso import Variant
 from solarcast.models.moments import added_moments, lowest_values, row_count, sum_moments
 from solarcast.models.recipe import Recipe
-from solarcast.operators.days import past_rows, with_features
+from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.scratch import stage
@@ -65,7 +65,7 @@ class ModelRefresh(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         features = self.recipe.features
         if not self.moments.has_batch(batch):
-            complete = past_rows(rows, self.as_of).where(all_present(self.recipe.columns))
+            complete = with_features(rows).where(before_day(self.as_of) & all_present(self.recipe.columns))
             self.moments.replace(self._moments_with(complete), batch)
         models = (
             self.moments.read()

@@ -1,14 +1,17 @@
 """Feeding stored tables through a streaming job, to fill its tables before it goes live."""
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from solarcast.operators.joins import estimated_bytes
 from solarcast.sources.folders import Folder
-from solarcast.sources.inputs import read_input
+from solarcast.sources.inputs import Inputs
 from solarcast.streaming.job import StreamJob
 
 BATCHES = 3
+FILE_BYTES = 64 * 2**20
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -19,19 +22,23 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     where it was when it is given the same output folder.
     """
     folder = Folder(job.spark, job.outputs.path("replay"))
-    tables = {name: read_input(job.spark, data_dir, name) for name in job.inputs}
-    per_batch = max(1, *(rows.rdd.getNumPartitions() for rows in tables.values()))
-    for name, rows in tables.items():
-        if not folder.exists(f"waiting/{name}"):
-            draft = f"drafts/{uuid4().hex}"
-            dealt = rows.repartition(batches * per_batch, rows.columns[0])
-            dealt.write.parquet(f"{folder.path}/{draft}")
-            folder.move(draft, f"waiting/{name}")
-
-    for count in ((batches + 1) // 2 * per_batch, None):
-        for name in tables:
-            files = [file for file in folder.names(f"waiting/{name}") if file.endswith(".parquet")]
-            for file in files[:count]:
+    waiting = {name: _deal(Inputs(job.spark, data_dir), name, folder, batches) for name in job.inputs}
+    per_batch = max(1, *(math.ceil(len(files) / batches) for files in waiting.values()))
+    pause = math.ceil(batches / 2) * per_batch
+    for delivery in (slice(pause), slice(pause, None)):
+        for name, files in waiting.items():
+            for file in files[delivery]:
                 folder.move(f"waiting/{name}/{file}", f"landed/{name}/{file}")
         job.start(f"{folder.path}/landed", per_batch).awaitTermination()
     return job.result()
+
+
+def _deal(inputs: Inputs, name: str, folder: Folder, batches: int) -> list[str]:
+    """The files of a table that have not landed yet. They are written on the first call."""
+    if not folder.exists(f"waiting/{name}"):
+        rows, draft = inputs.table(name), f"drafts/{uuid4().hex}"
+        files = max(estimated_bytes(rows) // FILE_BYTES, inputs.spark.sparkContext.defaultParallelism)
+        files = batches * math.ceil(files / batches)
+        rows.repartition(files, rows.columns[0]).write.parquet(f"{folder.path}/{draft}")
+        folder.move(draft, f"waiting/{name}")
+    return [file for file in folder.names(f"waiting/{name}") if file.endswith(".parquet")]

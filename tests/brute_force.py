@@ -3,6 +3,7 @@
 Nothing is shared with the library, not even the algorithm: this is coordinate descent.
 """
 
+import math
 from functools import cached_property
 
 import numpy as np
@@ -10,7 +11,8 @@ import pandas as pd
 
 POWER = "pv_power_w_avg"
 CODE = "weather_condition_text"
-FEATURES = ["weather_cloud_pct", CODE, "sun_azimuth_sin", "sun_azimuth_cos", "sun_elevation_deg", "is_daylight"]
+SUN = ["sun_azimuth_sin", "sun_azimuth_cos", "sun_elevation_deg", "is_daylight"]
+FEATURES = ["weather_cloud_pct", CODE, *SUN]
 WEATHER = ["weather_temperature", "weather_precip_mm", "weather_pressure_hpa"]
 ALPHAS = [0.001, 0.01, 0.1, 1.0, 10.0]
 ROW = ["row_id", "site_id", "ts"]
@@ -107,12 +109,12 @@ class Site:
     @property
     def status(self) -> str:
         history = self.past[:-96]
-        has_nulls = len(history) > len(self.train) + len(self.holdout) or len(self.next_day) > len(self.tomorrow)
         reasons = {
             "no_forecast_rows": self.next_day.empty,
             "bad_timestamp": self.rows.ts.isna().any(),
             "short_history": len(history) < 8,
-            "missing_values": has_nulls,
+            "missing_values": history[[*FEATURES, POWER]].isna().any(axis=None)
+            or self.next_day[FEATURES].isna().any(axis=None),
         }
         return next((reason for reason, applies in reasons.items() if applies), "ok")
 
@@ -171,7 +173,8 @@ class BruteForce:
     def daily_close(self):
         store = {}
         for (site, day), writes in self._tables["issued_forecasts"].groupby(["site_id", "report_date"]):
-            store[site, f"Prediction_{day}"] = "kept", writes.issued_w[writes.written_at == writes.written_at.max()]
+            last_write = writes[writes.written_at == writes.written_at.max()]
+            store[site, f"Prediction_{day}"] = "kept", last_write.issued_w
         actuals = self._report(self._view[self._view.ts.dt.normalize() == TODAY], "Utfall_2025-10-29")
         for key, rows in pd.concat([*self.forecast_report(), actuals]).groupby(["site_id", "report_name"]):
             store[key] = "replaced" if key in store else "added", rows[POWER]
@@ -228,7 +231,8 @@ class BruteForce:
 
     def forecast_from_saved_models(self):
         for site in self._all:
-            rows = site.next_day[[*ROW, "inverter_id"]].assign(status="no_model", raw_w=np.nan, predicted_w=np.nan)
+            rows = site.next_day[[*ROW, "inverter_id"]]
+            rows = rows.assign(status="no_model", raw_w=np.nan, predicted_w=np.nan)
             if site in self.trained:
                 rows["status"] = np.where(rows.index.isin(site.tomorrow.index), "ok", "missing_feature")
                 rows.loc[site.tomorrow.index, "raw_w"] = site.tuned.raw(site.tomorrow)
@@ -258,7 +262,8 @@ class BruteForce:
     def area_forecast_profile(self):
         rows = self("forecast_day").merge(self._tables["sites"], how="left")
         rows["kwh"] = rows[POWER].clip(lower=0) / 4000
-        for (area, quarter), part in rows.groupby([rows.price_area.fillna("unknown"), rows.ts.dt.floor("15min")]):
+        areas = rows.price_area.fillna("unknown")
+        for (area, quarter), part in rows.groupby([areas, rows.ts.dt.floor("15min")]):
             yield {
                 "price_area": area,
                 "quarter_ts": quarter,
@@ -296,8 +301,9 @@ class BruteForce:
     def feature_set_comparison(self):
         everything = FEATURES + WEATHER
         in_degrees = [name for name in everything if "azimuth" not in name] + ["sun_azimuth_deg"]
+        feature_sets = {"current": FEATURES, "all_weather": everything, "raw_azimuth": in_degrees}
         for site in (Site(site.rows, needed=everything) for site in self.trained):
-            for name, features in {"current": FEATURES, "all_weather": everything, "raw_azimuth": in_degrees}.items():
+            for name, features in feature_sets.items():
                 if len(site.train) >= 6:
                     model = tune(site.train, features)
                     maes = {f"{split.lower()}_mae": model.mae(rows) for split, rows in site.splits.items()}
@@ -347,7 +353,7 @@ class BruteForce:
         for site in self.trained:
             codes = sorted(site.train[CODE].unique())
             flags = {f"is_{code}": site.rows[CODE] == code for code in codes[1:]}
-            model = Lasso(site.train.assign(**flags), 1.0, [FEATURES[0], *flags, *FEATURES[2:]])
+            model = Lasso(site.train.assign(**flags), 1.0, ["weather_cloud_pct", *flags, *SUN])
             yield {
                 "site_id": site.id,
                 "n_codes": len(codes),
@@ -361,12 +367,10 @@ class BruteForce:
             daytime, rows = site.holdout[site.holdout.sun_elevation_deg > 0], site.tomorrow
             residuals = np.sort(daytime[POWER] - site.tuned.raw(daytime))
             if len(residuals) >= 10:
-                band = {
-                    name: np.maximum(site.tuned.raw(rows) + residuals[-(-tenths * len(residuals) // 10) - 1], 0)
-                    * (rows.sun_elevation_deg > 0)
-                    for name, tenths in (("lower_w", 1), ("upper_w", 9))
-                }
-                yield rows[ROW].assign(predicted_w=site.tuned.masked(rows), **band)
+                low, high = (residuals[math.ceil(tenths * len(residuals) / 10) - 1] for tenths in (1, 9))
+                watts, sun_up = site.tuned.masked(rows), rows.sun_elevation_deg > 0
+                lower, upper = (np.maximum(watts + shift, 0) * sun_up for shift in (low, high))
+                yield rows[ROW].assign(predicted_w=watts, lower_w=lower, upper_w=upper)
 
     def residual_anomalies(self):
         for site in self.trained:

@@ -40,10 +40,11 @@ DUMP_LINES = [
     f"{GOOD_LINE}\n",
     f"{GOOD_LINE};",
     GOOD_LINE.replace(";", " ; ").replace(" 02", "T02"),
-    *(GOOD_LINE.replace("1204,5", text) for text in ("", "-3", "1.5e-05", "2E+3", "1e999", "NaN", "1,", "+1", "٣")),
+    *(GOOD_LINE.replace("1204,5", text) for text in ("", "-3", "1.5e-05", "2E+3")),
+    *(GOOD_LINE.replace("1204,5", text) for text in ("1e999", "NaN", "1,", "+1", "٣")),
     *(GOOD_LINE.replace(";2;", f";{text};") for text in ("", "-7", "2,5", "1234567890", "\t2")),
-    *(GOOD_LINE.replace("10-05 02:15:00", text) for text in ("02-30 00:00:00", "10-05 24:00:00", "10-05 02:15")),
-    GOOD_LINE.replace(":00;", ":60;"),
+    *(GOOD_LINE.replace("10-05 02:15:00", text) for text in ("02-30 00:00:00", "10-05 24:00:00")),
+    *(GOOD_LINE.replace(":00;", text) for text in (";", ":60;")),
     ";" * 10,
     "",
     "  \r",
@@ -141,7 +142,8 @@ def _view(random) -> pd.DataFrame:
     park = series[11]
     park.loc[park.ts.between("2025-10-23 09:00", "2025-10-23 14:00"), "pv_power_w_avg"] = 0.0
     park.loc[park.ts == "2025-10-24 12:00", ["pv_power_w_avg", "weather_cloud_pct"]] = 30000.0, 104.0
-    park.loc[park.ts == "2025-10-24 13:00", ["sun_azimuth_deg", "sun_elevation_deg", "is_daylight"]] = -1, -99, -1
+    park.loc[park.ts == "2025-10-24 13:00", ["sun_azimuth_deg", "sun_elevation_deg"]] = -1, -99
+    park.loc[park.ts == "2025-10-24 13:00", "is_daylight"] = -1
     series[61].loc[series[61].ts.between("2025-10-26 23:30", "2025-10-27 00:30"), "sun_elevation_deg"] = 9.0
     series[12] = series[12][(series[12].ts.dt.day != 24) & (random.random(len(series[12])) > 0.03)]
     holed = series[31] = _with_nulls(series[31], park.columns[3:], 0.02, random)
@@ -199,7 +201,8 @@ def _sun(view: pd.DataFrame, random) -> pd.DataFrame:
 
 def _issued(view: pd.DataFrame, random) -> pd.DataFrame:
     rows = view[view.ts >= "2025-10-21"]
-    miss = random.normal(0, 50, len(rows)) * np.where((rows.site_id == CLEAN) & (rows.ts >= "2025-10-26"), 5, 1)
+    drifting = (rows.site_id == CLEAN) & (rows.ts >= "2025-10-26")
+    miss = random.normal(0, 50, len(rows)) * np.where(drifting, 5, 1)
     rows = rows.assign(
         issued_w=(rows.pv_power_w_avg + miss * (rows.ts.dt.day != 25)).round(3),
         report_date=rows.ts.dt.date,

@@ -29,7 +29,8 @@ def power_quantiles_approx(result: pa.Table, sql, _: BruteForce) -> None:
 
 
 def error_quantiles_approx(result: pa.Table, sql, _: BruteForce) -> None:
-    values = sql(f"SELECT price_area, hour(ts) AS hour_of_day, miss AS x FROM ({statement('forecast_pairs')})")
+    pairs = statement("forecast_pairs")
+    values = sql(f"SELECT price_area, hour(ts) AS hour_of_day, miss AS x FROM ({pairs})")
     _assert_quantiles(result, values.to_pandas(), "n_pairs", {"p05_w": 0.05, "p50_w": 0.5, "p95_w": 0.95})
 
 
