@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -54,6 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. If it stores nothing by itself, its result is stored under its name."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("solarcast").setLevel(logging.INFO)
     job = jobs()[options["job"]]
     parameters = inspect.signature(job).parameters
     spark = build_session(f"solarcast {options['job']}")

@@ -28,6 +28,11 @@ def is_constant(value: Column | str) -> Column:
     return F.min(value) == F.max(value)
 
 
+def deviation(value: Column | str) -> Column:
+    """Population standard deviation, exactly 0 for equal values."""
+    return F.when(is_constant(value), 0.0).otherwise(F.stddev_pop(value))
+
+
 def r2(actual: Column, predicted: Column) -> Column:
     """Share of the group's own variance that the predictions explain.
 

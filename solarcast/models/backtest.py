@@ -40,7 +40,7 @@ def replayed_history(past: DataFrame, first: date, last: date, recipe: Recipe) -
         .withColumn("n_train", train_size(recipe))
     )
     blocks = history.blocks.drop("n_kept", "n_train").join(sizes, list(keys))
-    return History(replace(recipe, keys=run_keys), history.sorted_rows, stage(blocks))
+    return replace(history, recipe=replace(recipe, keys=run_keys), blocks=stage(blocks))
 
 
 def backtest(
@@ -49,7 +49,7 @@ def backtest(
     """Per site and replayed run: the model tuned anew, and its forecast against the measurements."""
     history = replayed_history(past, first, last, recipe).trainable(min_train_rows)
     run_keys = list(history.recipe.keys)
-    models = stage(tune(history))
+    models = tune(history)
     measured = F.col(recipe.target)
     outcomes = past.where(~before_day(next_day(first)) & measured.isNotNull())
     scores = (

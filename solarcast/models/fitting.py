@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.columns import TIME_ORDER
-from solarcast.functions.metrics import is_constant
+from solarcast.functions.metrics import deviation, is_constant
 from solarcast.functions.nulls import all_present
 from solarcast.models import lasso
 from solarcast.models.history import History, in_train, is_kept
@@ -70,10 +70,7 @@ def feature_scaling(history: History) -> DataFrame:
     """
     features = history.recipe.features
     means = [F.when(is_constant(name), F.min(name)).otherwise(F.avg(name)) for name in features]
-    scales = [
-        F.when(is_constant(name) | (F.stddev_pop(name) == 0), 1.0).otherwise(F.stddev_pop(name))
-        for name in features
-    ]
+    scales = [F.when(deviation(name) > 0, deviation(name)).otherwise(1.0) for name in features]
     training = history.rows.where(in_train()).groupBy(*history.recipe.keys)
     return training.agg(F.array(*means).alias("mean"), F.array(*scales).alias("scale"))
 

@@ -1,9 +1,12 @@
 """Each series' past in time order, cut into the splits that training uses."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,11 +58,13 @@ class History:
 
     Attributes:
         sorted_rows: Every past row, with `complete`, `block` and `slot`.
+        complete_rows: The complete ones among them, laid out for joining `blocks`.
         blocks: One row per series and block, with the series' sizes and its first values.
     """
 
     recipe: Recipe
     sorted_rows: DataFrame
+    complete_rows: DataFrame
     blocks: DataFrame
 
     @classmethod
@@ -70,27 +75,29 @@ class History:
         marked = past.select(*names, all_present(recipe.columns).alias("complete"))
         sorted_rows = sort_into_blocks(marked, [*keys, "complete", *TIME_ORDER])
 
+        complete_rows = sorted_rows.where("complete")
         first_values = ", ".join(f"double(min_by(`{name}`, slot))" for name in recipe.columns)
-        blocks = block_offsets(
-            sorted_rows.where("complete"), keys, F.expr(f"array({first_values}) AS origin")
-        ).withColumn("origin", F.first("origin").over(Window.partitionBy(*keys).orderBy("block")))
+        blocks = block_offsets(complete_rows, keys, F.expr(f"array({first_values}) AS origin"))
+        in_order = Window.partitionBy(*keys).orderBy("block")
+        blocks = blocks.withColumn("origin", F.first("origin").over(in_order))
         n_kept = F.col("group_rows")
         if recipe.tail_rows:
             tails = newest(sorted_rows, keys, TIME_ORDER, recipe.tail_rows).groupBy(*keys)
             blocks = blocks.join(tails.agg(F.count_if("complete").alias("trimmed")), list(keys))
             n_kept -= F.col("trimmed")
         sized = blocks.select(*keys, "block", "offset", "origin", n_kept.alias("n_kept"))
-        return cls(recipe, sorted_rows, stage(sized.withColumn("n_train", train_size(recipe))))
+        blocks = stage(sized.withColumn("n_train", train_size(recipe)))
+        return cls(recipe, sorted_rows, complete_rows, blocks)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The complete rows, tail included, with `position`, `n_kept`, `n_train` and `origin`."""
-        return self._rows_of(self.blocks)
+        return apply_offsets(self.complete_rows, self.blocks, self._row_keys)
 
-    def _rows_of(self, blocks: DataFrame) -> DataFrame:
-        # Series that share their rows, as replays of a site do, have keys that the rows lack.
-        keys = [name for name in self.recipe.keys if name in self.sorted_rows.columns]
-        return apply_offsets(self.sorted_rows.where("complete"), blocks, keys)
+    @property
+    def _row_keys(self) -> list[str]:
+        """Series that share their rows, as replays of a site do, have further keys that the rows lack."""
+        return [name for name in self.recipe.keys if name in self.sorted_rows.columns]
 
     @property
     def sizes(self) -> DataFrame:
@@ -122,4 +129,21 @@ class History:
         per_series = per_series.drop("n_train")
         if fits_broadcast(per_series):
             return self.rows.join(F.broadcast(per_series), keys)
-        return self._rows_of(self.blocks.join(per_series, keys))
+        return apply_offsets(self.complete_rows, self.blocks.join(per_series, keys), self._row_keys)
+
+    @contextmanager
+    def for_several_passes(self) -> Iterator[Self]:
+        """The same history, set up so that all passes over its rows share at most one shuffle.
+
+        They need none while `blocks` can be broadcast. Beyond that, the rows are kept on the
+        executors' disks as the join wants them, and are rebuilt from the staged table if lost.
+        """
+        if self.complete_rows.is_cached or fits_broadcast(self.blocks):
+            yield self
+            return
+        on = [*self._row_keys, "block"]
+        kept = self.complete_rows.repartition(*on).sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
+        try:
+            yield replace(self, complete_rows=kept)
+        finally:
+            kept.unpersist()

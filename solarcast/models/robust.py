@@ -33,18 +33,18 @@ LEAST_GAIN = 2e-5
 
 def least_absolute_models(history: History, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Per series with enough rows: unscaled `intercept` and `coef`, and their `train_mae`."""
-    history, recipe = history.trainable(), history.recipe
-    error = F.col("train_mae")
+    recipe, error = history.recipe, F.col("train_mae")
     proven = error <= F.col("floor_mae") * (1 + PROVEN_GAP) + 1e-6
     final = proven | (F.col("earlier_mae") - error < LEAST_GAIN * error)
-    models = stage(_from_shards(history, shard_rows))
-    finished, pending = [models.where(error.isNotNull())], models.where(error.isNull())
+    models = stage(_from_shards(history.trainable(), shard_rows))
+    finished, pending = [models.where(error.isNotNull())], stage(models.where(error.isNull()))
+    sharded = history.only(pending)
     while not pending.isEmpty():
-        models = stage(_measured(history, pending))
+        models = stage(_measured(sharded, pending))
         finished.append(models.where(final))
         pending = models.where(~final)
         if not pending.isEmpty():
-            pending = stage(_reweighted(history, pending))
+            pending = stage(_reweighted(sharded, pending))
     return reduce(DataFrame.unionByName, finished).selectExpr(
         *recipe.keys,
         "n_train",

@@ -121,7 +121,7 @@ def compare_feature_sets(
     winners = [
         best_position(F.slice("cv_maes", start + 1, grid)) + start for start in range(0, len(variants), grid)
     ]
-    search = stage(cross_validate(history, variants).withColumn("winners", F.array(*winners)))
+    search = cross_validate(history, variants).withColumn("winners", F.array(*winners))
     split, winner = split_name(recipe), F.col("winner")
     return (
         history.joined(search)

@@ -1,9 +1,9 @@
 """Choosing each series' penalty by cross-validation in time order.
 
 Of m training rows, each of k folds is scored on t = m div (k + 1) rows and fits on all rows before
-those; the last fold ends at m. Every fit, and the final refit, therefore uses the first `n_fit`
-rows of the series, and `n_fit` identifies it. The search takes two passes over the rows whatever
-the number of series, folds and penalties: one to sum moments and one to score.
+those; the last fold ends at m. The refit on all training rows is fitted like one more fold. The
+search takes two passes over the rows whatever the number of series, folds and penalties: one to
+sum moments and one to score.
 """
 
 from collections.abc import Sequence
@@ -30,8 +30,8 @@ def fold_size(recipe: Recipe) -> Column:
 
 def scoring_fold(recipe: Recipe) -> Column:
     """The fold that is scored on a training row; -1 for the oldest rows, which are only fitted."""
-    folds_after = F.call_function("div", F.expr("n_train - 1 - position"), fold_size(recipe))
-    return F.greatest(recipe.folds - 1 - folds_after, F.lit(-1)).cast("int")
+    folds_after = f"(n_train - 1 - position) div (n_train div {recipe.folds + 1})"
+    return F.expr(f"int(greatest({recipe.folds - 1} - {folds_after}, -1))")
 
 
 def fit_size(recipe: Recipe, fold: Column | int) -> Column:
@@ -64,36 +64,32 @@ def fit_nested(rows: DataFrame, recipe: Recipe, step: Column, variants: Sequence
     )
 
 
-def score_folds(rows: DataFrame, recipe: Recipe, groups: Sequence[str], count: int) -> DataFrame:
-    """`cv_maes`: each of `count` variants' mean unmasked fold error, from rows that carry `fits`.
+def _fold_errors(history: History, fits: DataFrame, variants: int) -> DataFrame:
+    """Per series, `cv_maes` has each variant's mean unmasked fold error.
 
     Folds are equally large, so the mean over all scored rows is the mean of the folds' means.
     """
-    scored = (
-        rows.where(in_train())
+    recipe = history.recipe
+    predictions = (lasso.variant_prediction(recipe.features, index) for index in range(variants))
+    return (
+        history.joined(fits)
+        .where(in_train())
         .withColumn("fold", scoring_fold(recipe))
         .where("fold >= 0")
-        .withColumn("fit", F.col("fits")[fit_size(recipe, F.col("fold"))])
+        .withColumn("fit", F.col("fits")[F.col("fold")])
+        .groupBy(*recipe.keys, "n_train")
+        .agg(F.array(*(mae(F.col(recipe.target), value) for value in predictions)).alias("cv_maes"))
     )
-    target = F.col(recipe.target)
-    errors = [mae(target, lasso.variant_prediction(recipe.features, n)) for n in range(count)]
-    return scored.groupBy(*groups, "n_train").agg(F.array(*errors).alias("cv_maes"))
-
-
-def with_refit(scores: DataFrame, fits: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add `fit`, the variants as fitted on all `n_train` rows."""
-    joined = scores.join(fits, list(recipe.keys))
-    return joined.withColumn("fit", F.col("fits")[F.col("n_train")]).drop("fits")
 
 
-def cross_validate(history: History, variants: Sequence[Variant] | None = None) -> DataFrame:
-    """Per series with enough rows: `n_train`, every variant's score in `cv_maes`, and `fit`."""
-    history, recipe = history.trainable(), history.recipe
-    variants = variants or penalty_grid(recipe)
-    first_fit = fit_size(recipe, scoring_fold(recipe) + 1)
-    fits = fit_nested(history.rows.where(in_train()), recipe, first_fit, variants)
-    scores = score_folds(history.joined(fits), recipe, recipe.keys, len(variants))
-    return with_refit(scores, fits, recipe)
+def cross_validate(history: History, variants: Sequence[Variant]) -> DataFrame:
+    """Per series with enough rows: `n_train`, every variant's score in `cv_maes`, and their refit."""
+    recipe = history.recipe
+    with history.trainable().for_several_passes() as history:
+        first_fold_to_fit = scoring_fold(recipe) + 1
+        fits = fit_nested(history.rows.where(in_train()), recipe, first_fold_to_fit, variants)
+        refits = fits.selectExpr(*recipe.keys, f"fits[{recipe.folds}] AS fit")
+        return stage(_fold_errors(history, fits, len(variants)).join(refits, list(recipe.keys)))
 
 
 def best_position(scores: Column) -> Column:
@@ -102,26 +98,23 @@ def best_position(scores: Column) -> Column:
     return (F.array_position(ties, True) - 1).cast("int")
 
 
-def best_models(search: DataFrame, recipe: Recipe) -> DataFrame:
-    """The model table: the refit of each winner of a search over the recipe's penalties."""
-    best = F.col("best")
+def tune(history: History) -> DataFrame:
+    """The model table: per series with enough training rows, the refit of its best penalty."""
+    recipe, best = history.recipe, F.col("best")
+    search = cross_validate(history, penalty_grid(recipe))
     return search.withColumn("best", best_position(F.col("cv_maes"))).select(
-        *(name for name in search.columns if name not in ("cv_maes", "fit")),
+        *recipe.keys,
+        "n_train",
         alpha_grid(recipe)[best].alias("alpha"),
         F.col("cv_maes")[best].alias("cv_mae"),
         *lasso.model_columns(recipe.features, best),
     )
 
 
-def tune(history: History) -> DataFrame:
-    """One tuned model per series that has enough training rows."""
-    return best_models(cross_validate(history), history.recipe)
-
-
 def grid_scores(history: History) -> DataFrame:
     """One row per series and penalty, with its mean fold error and whether it won."""
     recipe = history.recipe
-    scores = cross_validate(history).select(
+    scores = cross_validate(history, penalty_grid(recipe)).select(
         *recipe.keys,
         best_position(F.col("cv_maes")).alias("best"),
         F.posexplode("cv_maes").alias("grid_pos", "mean_mae"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import CLOUD, ELEVATION, INVERTER_KEY, POWER, PRICE, QUARTER_KEY
 from solarcast.functions.clock import day_of
 from solarcast.functions.energy import HOURS_PER_ROW, clip_negative, kwh, total, total_kwh
-from solarcast.functions.metrics import sketched_quantiles
+from solarcast.functions.metrics import deviation, sketched_quantiles
 from solarcast.functions.sun import sun_is_up
 from solarcast.operators.joins import lookup
 from solarcast.operators.ranking import with_position
@@ -92,7 +92,7 @@ def yield_by_sun_and_cloud(past: DataFrame, inverters: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.count_distinct("site_id").alias("n_sites"),
             F.avg(watts_per_rated_kw()).alias("mean_yield"),
-            F.stddev_pop(watts_per_rated_kw()).alias("sd_yield"),
+            deviation(watts_per_rated_kw()).alias("sd_yield"),
         )
     )
 

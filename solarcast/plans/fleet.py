@@ -14,6 +14,7 @@ from solarcast.models.tuning import tune
 from solarcast.operators.joins import lookup
 from solarcast.operators.registers import with_rating
 from solarcast.plans import DEFAULT_AS_OF
+from solarcast.session import together
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.scratch import stage
@@ -41,9 +42,12 @@ def pooled_lasso(
 def cold_start_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast the sites that are too new for a model, from the fleet's model and their rating."""
     inputs = Inputs(spark, data_dir)
-    inverters = inputs.table("inverters")
-    model = tune(fleet.pooled_history(inputs.past(as_of), inverters))
-    new_sites = stage(untrainable(inputs.view(), History.of(inputs.past(as_of))))
+    past, inverters = inputs.past(as_of), inputs.table("inverters")
+    model, new_sites = together(
+        spark,
+        lambda: tune(fleet.pooled_history(past, inverters)),
+        lambda: stage(untrainable(inputs.view(), History.of(past))),
+    )
     tomorrow = lookup(inputs.tomorrow(as_of), new_sites, ["site_id"], "left_semi")
     predicted = fleet.with_fleet_watts(with_rating(tomorrow, inverters), model, "predicted_w")
     return predicted.select("row_id", *QUARTER_KEY, "peak_w", "predicted_w")
@@ -54,16 +58,19 @@ def nonlinear_fleet_model(
 ) -> DataFrame:
     """Fit a fleet model in which cloud and sun height interact, and set it against a linear one.
 
-    Both learn from all but the last three past days and predict those. Writes `interaction_model`.
+    Both learn from all but the last three past days and predict those. Writes `interaction_model`
+    and `linear_model`.
     """
     inputs = Inputs(spark, data_dir)
     past = inputs.past(as_of)
     rows = fleet.fleet_rows(past, inputs.table("inverters"))
     older = before_day(as_of - timedelta(days=TEST_DAYS))
     training, test = rows.where(older), rows.where(~older)
-    model = Outputs(spark, output_dir).save("interaction_model", fleet.fit_interactions(training))
-    test = fleet.with_fleet_watts(test, fleet.fit_linear(training), "linear_w")
-    test = fleet.with_interaction_watts(test, model, "predicted_w")
+    models = Outputs(spark, output_dir).save_all(
+        linear_model=fleet.fit_linear(training), interaction_model=fleet.fit_interactions(training)
+    )
+    test = fleet.with_fleet_watts(test, models["linear_model"], "linear_w")
+    test = fleet.with_interaction_watts(test, models["interaction_model"], "predicted_w")
     return test.select("row_id", *QUARTER_KEY, POWER, "linear_w", "predicted_w")
 
 

@@ -11,7 +11,7 @@ from solarcast.models.tuning import tune
 from solarcast.operators import market
 from solarcast.operators.registers import with_price_area
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import MODELS, site_models
+from solarcast.plans.training import MODELS
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.scratch import stage
@@ -43,7 +43,7 @@ def forecast_from_saved_models(
 def energy_hourly(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Total tomorrow's forecast into kWh per site and hour, with a running total."""
     inputs = Inputs(spark, data_dir)
-    models = site_models(History.of(inputs.past(as_of)))
+    models = tune(History.of(inputs.past(as_of)))
     return forecasting.hourly_energy(forecasting.predict(inputs.tomorrow(as_of), models))
 
 
@@ -51,7 +51,7 @@ def prediction_intervals(spark: SparkSession, data_dir: str, as_of: date = DEFAU
     """Put an 80% band around tomorrow's watts, from each site's own holdout errors."""
     inputs = Inputs(spark, data_dir)
     history = History.of(inputs.past(as_of))
-    models = site_models(history)
+    models = tune(history)
     deciles = stage(evaluation.residual_deciles(history, models))
     banded = forecasting.predict_with_band(inputs.tomorrow(as_of), models, deciles)
     return banded.select("row_id", "site_id", "ts", "predicted_w", "lower_w", "upper_w")
@@ -61,7 +61,7 @@ def area_forecast_profile(spark: SparkSession, data_dir: str, as_of: date = DEFA
     """Add up tomorrow's forecasts per price area and quarter-hour, and value them."""
     inputs = Inputs(spark, data_dir)
     tomorrow = inputs.tomorrow(as_of)
-    predicted = forecasting.predict(tomorrow, site_models(History.of(inputs.past(as_of))))
+    predicted = forecasting.predict(tomorrow, tune(History.of(inputs.past(as_of))))
     sites = inputs.table("sites")
     return market.area_profile(with_price_area(predicted, sites, key_source=tomorrow))
 

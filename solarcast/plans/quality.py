@@ -22,8 +22,8 @@ def validate_view_rows(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     sites, inverters = inputs.table("sites"), inputs.table("inverters")
     valid, invalid = quality.split_by_validity(inputs.view(), sites, inverters, as_of)
-    outputs.save("valid_rows", valid)
-    return outputs.save("invalid_rows", invalid).select("row_id", F.explode("rules").alias("rule"), "site_id")
+    saved = outputs.save_all(valid_rows=valid, invalid_rows=invalid)
+    return saved["invalid_rows"].select("row_id", F.explode("rules").alias("rule"), "site_id")
 
 
 def dedupe_quarters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,10 +31,9 @@ def dedupe_quarters(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes `unique_quarters`, and the other rows with their reason to `discarded_rows`.
     """
-    outputs = Outputs(spark, output_dir)
     winners, losers = repair.deduplicate(Inputs(spark, data_dir).view())
-    outputs.save("discarded_rows", losers)
-    return outputs.save("unique_quarters", winners)
+    saved = Outputs(spark, output_dir).save_all(unique_quarters=winners, discarded_rows=losers)
+    return saved["unique_quarters"]
 
 
 def fill_power_gaps(

@@ -13,7 +13,6 @@ from solarcast.models.history import History
 from solarcast.operators import accuracy, days, dumps
 from solarcast.operators.ranking import with_position
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import site_models
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.reports import ACTUALS, FORECAST, REPORT_KEY
 from solarcast.sources.scratch import stage
@@ -177,7 +176,7 @@ def attach_prediction(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 def forecast_day(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast tomorrow's rows with the tuned models, publishing nothing."""
     inputs = Inputs(spark, data_dir)
-    models = site_models(History.of(inputs.past(as_of)))
+    models = tuning.tune(History.of(inputs.past(as_of)))
     return forecasting.as_power(forecasting.predict(inputs.tomorrow(as_of), models))
 
 

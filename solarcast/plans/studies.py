@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from solarcast.models import diagnostics, evaluation, forecasting, studies
 from solarcast.models.backtest import backtest
 from solarcast.models.history import History
+from solarcast.models.tuning import tune
 from solarcast.plans import DEFAULT_AS_OF
-from solarcast.plans.training import site_models
 from solarcast.sources.inputs import Inputs
 
 REPLAYED_RUNS = 7
@@ -17,7 +17,7 @@ REPLAYED_RUNS = 7
 def night_mask_effect(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure what zeroing night predictions gains, by sun elevation and by the daylight flag."""
     history = History.of(Inputs(spark, data_dir).past(as_of))
-    return evaluation.mask_comparison(history, site_models(history))
+    return evaluation.mask_comparison(history, tune(history))
 
 
 def feature_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -55,7 +55,7 @@ def refit_all_history(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     """Show how tomorrow's kWh would change if the models also learned from the held-out rows."""
     inputs = Inputs(spark, data_dir)
     history = History.of(inputs.past(as_of))
-    return studies.full_history_effect(history, site_models(history), inputs.tomorrow(as_of))
+    return studies.full_history_effect(history, tune(history), inputs.tomorrow(as_of))
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -67,4 +67,4 @@ def rolling_backtest(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 def residual_anomalies(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List past daytime readings that are far from the site's model, such as spikes and outages."""
     inputs = Inputs(spark, data_dir)
-    return forecasting.anomalies(inputs.past(as_of), site_models(History.of(inputs.past(as_of))))
+    return forecasting.anomalies(inputs.past(as_of), tune(History.of(inputs.past(as_of))))

@@ -12,9 +12,9 @@ from solarcast.columns import FEATURES
 from solarcast.models import evaluation, fitting, lasso, robust, tuning
 from solarcast.models.history import History, in_train, is_kept, split_name
 from solarcast.plans import DEFAULT_AS_OF
+from solarcast.session import together
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
-from solarcast.sources.scratch import stage
 
 MODELS = "models"
 
@@ -22,9 +22,15 @@ MODELS = "models"
 SCALED_NAMES = ("z_cloud", "z_condition", "z_azimuth_sin", "z_azimuth_cos", "z_elevation", "z_daylight")
 
 
-def site_models(history: History) -> DataFrame:
-    """The tuned models, computed once for the steps that follow."""
-    return stage(tuning.tune(history))
+def save_models(view: DataFrame, history: History, outputs: Outputs) -> DataFrame:
+    """Tune and store `models`, and account for the rest in `untrained_sites` and `incomplete_rows`."""
+    models, *_ = together(
+        outputs.spark,
+        lambda: outputs.save(MODELS, tuning.tune(history)),
+        lambda: outputs.save("untrained_sites", fitting.untrainable(view, history)),
+        lambda: outputs.save("incomplete_rows", history.incomplete_rows),
+    )
+    return models
 
 
 def save_scores(history: History, models: DataFrame, outputs: Outputs) -> DataFrame:
@@ -42,8 +48,8 @@ def prepare_history(
     Writes `features`, and `undated_rows` for rows that have no place in time.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    outputs.save("undated_rows", inputs.view().where("ts IS NULL"))
-    return outputs.save("features", fitting.feature_table(inputs.past(as_of)))
+    features, undated = fitting.feature_table(inputs.past(as_of)), inputs.view().where("ts IS NULL")
+    return outputs.save_all(features=features, undated_rows=undated)["features"]
 
 
 def split_chronological(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -89,14 +95,12 @@ def refit_best(
 ) -> DataFrame:
     """Tune and store each site's model, and list its coefficients.
 
-    Writes `models` and `untrained_sites`.
+    Writes `models`, `untrained_sites` and `incomplete_rows`.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    history = History.of(inputs.past(as_of))
-    outputs.save("untrained_sites", fitting.untrainable(inputs.view(), history))
-    return lasso.by_feature(outputs.save(MODELS, tuning.tune(history))).select(
-        "site_id", "position", "feature", "alpha", "n_train", *lasso.PARAMETERS
-    )
+    inputs = Inputs(spark, data_dir)
+    models = save_models(inputs.view(), History.of(inputs.past(as_of)), Outputs(spark, output_dir))
+    listed = lasso.by_feature(models)
+    return listed.select("site_id", "position", "feature", "alpha", "n_train", *lasso.PARAMETERS)
 
 
 def train_and_validate(
@@ -108,10 +112,8 @@ def train_and_validate(
     `incomplete_rows` and `untrained_sites`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    history = History.of(inputs.past(as_of))
-    outputs.save("incomplete_rows", history.incomplete_rows)
-    outputs.save("untrained_sites", fitting.untrainable(inputs.view(), history))
-    return save_scores(history, outputs.save(MODELS, tuning.tune(history)), outputs)
+    with History.of(inputs.past(as_of)).for_several_passes() as history:
+        return save_scores(history, save_models(inputs.view(), history, outputs), outputs)
 
 
 def least_absolute_fit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -1,5 +1,10 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and keeping it busy."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -19,3 +24,15 @@ def build_session(name: str = "solarcast", settings: dict[str, str] | None = Non
     depends on the session's time zone or changes a session setting.
     """
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that one's short stages do not idle the cluster.
+
+    All have ended when this returns their results or raises the first one's error. They keep the
+    caller's job group, so cancelling it cancels them.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]

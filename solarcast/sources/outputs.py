@@ -1,8 +1,11 @@
 """The folder that a job writes to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.functions.clock import day_of
+from solarcast.session import together
 from solarcast.sources.reports import ReportStore
 from solarcast.sources.scratch import scratch_path
 from solarcast.sources.tables import Table
@@ -29,6 +32,11 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
+    def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """`save` several tables at the same time."""
+        saves = (partial(self.save, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, together(self.spark, *saves)))
+
     def save_by_day(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `save`, partitioned by the `day` of `ts`."""
         table = self.table(name, "day")

@@ -12,6 +12,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from solarcast.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 VERSIONS = "_versions"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -128,6 +131,7 @@ class Table:
         }
         self._root.write_text(f"{VERSIONS}/{load}.pending", json.dumps(version))
         self._root.move(f"{VERSIONS}/{load}.pending", _version_file(number))
+        log.info("wrote version %d of %s", number, self._root.path)
 
     def _write_files(self, rows: DataFrame, load: str, few_days: bool) -> list[str]:
         path = f"{self._root.path}/{load}"

@@ -17,7 +17,6 @@ from solarcast.models.history import History, in_train, is_kept, split_name
 from solarcast.models.recipe import Recipe
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.sources.inputs import Inputs
-from solarcast.sources.scratch import stage
 from tests.comparison import assert_same_rows
 from tests.made_up_fleet import CLEAN, DEAD, PARK
 from tests.properties import least_error_found_by_reweighting
@@ -37,7 +36,7 @@ def history(past):
 
 @pytest.fixture(scope="module")
 def models(history):
-    return stage(tuning.tune(history))
+    return tuning.tune(history)
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +103,7 @@ def test_a_huge_offset_in_a_feature_costs_no_precision(past, models):
 
 
 def test_models_can_be_keyed_by_inverter(past, models):
-    per_inverter = stage(tuning.tune(History.of(past, Recipe(keys=("site_id", "inverter_id")))))
+    per_inverter = tuning.tune(History.of(past, Recipe(keys=("site_id", "inverter_id"))))
     assert per_inverter.where(F.col("site_id") == PARK).count() == 3
     single = F.col("site_id") == CLEAN
     assert_same_rows(listed(per_inverter.where(single).drop("inverter_id")), listed(models.where(single)))
