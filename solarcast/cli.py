@@ -44,6 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
             required=needs_output,
             help="folder for what the job stores; without it nothing is kept",
         )
+        if "landing_dir" in parameters:
+            command.add_argument("--landing", dest="landing_dir", help="folder in which new files arrive")
         if "as_of" in parameters:
             command.add_argument(
                 "--as-of", type=date.fromisoformat, default=date.today(), help="the day of the run (today)"

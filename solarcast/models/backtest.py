@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.columns import TIME_ORDER
@@ -14,7 +14,7 @@ from solarcast.models.forecasting import predict
 from solarcast.models.history import History, train_size
 from solarcast.models.recipe import Recipe
 from solarcast.models.tuning import tune
-from solarcast.operators.revisions import newest
+from solarcast.operators.revisions import newest_by_age
 from solarcast.sources.scratch import stage
 
 
@@ -25,22 +25,37 @@ def replayed_history(past: DataFrame, first: date, last: date, recipe: Recipe) -
     positions, and differ only in their sizes.
     """
     history = History.of(past.where(before_day(last)), replace(recipe, tail_rows=0))
-    keys, run_keys = recipe.keys, (*recipe.keys, "as_of")
-    rows = history.sorted_rows.withColumn("seen_from", F.greatest(day_of() + 1, F.lit(first)))
-    runs = F.explode(F.sequence("seen_from", F.lit(last)))
+    sizes = _run_sizes(history.sorted_rows, first, last, recipe)
+    blocks = history.blocks.drop("n_kept", "n_train").join(sizes, list(recipe.keys))
+    return replace(history, recipe=replace(recipe, keys=(*recipe.keys, "as_of")), blocks=stage(blocks))
 
-    known = rows.where("complete").groupBy(*keys, "seen_from").count().withColumn("as_of", runs)
-    late = newest(rows, [*keys, "seen_from"], TIME_ORDER, recipe.tail_rows)
-    tails = newest(late.withColumn("as_of", runs), run_keys, TIME_ORDER, recipe.tail_rows)
-    sizes = (
-        known.select(*run_keys, "count")
-        .union(tails.where("complete").select(*run_keys, F.lit(-1)))
-        .groupBy(*run_keys)
-        .agg(F.sum("count").alias("n_kept"))
+
+def _run_sizes(sorted_rows: DataFrame, first: date, last: date, recipe: Recipe) -> DataFrame:
+    """Per series and run: `n_kept`, its complete rows less those in its tail, and `n_train`.
+
+    A tail is complete but for its holes. Only a row that is among the last of the first run to see
+    it can be one, so the rows are ranked once rather than once per run.
+    """
+    keys, tail = recipe.keys, recipe.tail_rows
+    run_key = [*keys, "as_of"]
+    rows = sorted_rows.withColumn("as_of", F.greatest(day_of() + 1, F.lit(first)))
+    totals = (
+        rows.groupBy(*run_key)
+        .agg(F.count("*").alias("rows"), F.count_if("complete").alias("complete"))
+        .withColumn("as_of", F.explode(F.sequence("as_of", F.lit(last))))
+        .groupBy(*run_key)
+        .agg(F.sum("rows").alias("rows"), F.sum("complete").alias("complete"))
+    )
+    holes = newest_by_age(rows, run_key, TIME_ORDER, tail).where("NOT complete").groupBy(*run_key)
+    so_far = Window.partitionBy(*keys).orderBy("as_of")
+    holes_in_tail = f"size(filter(places, place -> place >= rows - {tail}))"
+    return (
+        totals.join(holes.agg(F.collect_list("age").alias("ages")), run_key, "left")
+        .withColumn("places", F.expr("transform(ages, age -> rows - age)"))
+        .withColumn("places", F.flatten(F.collect_list("places").over(so_far)))
+        .selectExpr(*run_key, f"complete - least(rows, {tail}) + {holes_in_tail} AS n_kept")
         .withColumn("n_train", train_size(recipe))
     )
-    blocks = history.blocks.drop("n_kept", "n_train").join(sizes, list(keys))
-    return replace(history, recipe=replace(recipe, keys=run_keys), blocks=stage(blocks))
 
 
 def backtest(

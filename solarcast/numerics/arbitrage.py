@@ -1,14 +1,18 @@
 """The numeric step of a battery schedule: one site's day, inside a task."""
 
 from bisect import insort
+from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
-TRADES_TYPE = "array<struct<stored: double, released: double, held: double>>"
+OFFER = ("can_store", "cost", "can_release", "gain")
+MOVES_TYPE = "array<struct<change: double, held: double>>"
 
 
-def plan_day(offers: list[dict], capacity: float) -> list[dict]:
-    """The most profitable amounts to store and release in each quarter, from an empty battery.
+def plan_day(offers: Sequence[Sequence[float]], capacity: float) -> list[float]:
+    """The most profitable change of charge in each quarter, starting from an empty battery.
 
     A quarter offers to store `can_store` at `cost` per kWh, or to release `can_release` for `gain`,
     which is never above its cost. Going through the day, `lots` holds the cheapest ways to have
@@ -17,37 +21,41 @@ def plan_day(offers: list[dict], capacity: float) -> list[dict]:
     linear programme exactly, since `lots` is the slope of its value as a function of the charge.
     """
     change = [0.0] * len(offers)
-    lots = []
-    for now, offer in enumerate(offers):
-        room = offer["can_release"]
-        while lots and room > 0 and lots[0][0] < offer["gain"]:
-            taken = min(room, lots[0][2])
-            change[lots[0][1]] += taken
+    lots, in_lots = [], 0.0
+    for now, (can_store, cost, can_release, gain) in enumerate(offers):
+        while lots and can_release > 0 and lots[0][0] < gain:
+            source, taken = _take(lots, 0, can_release)
+            change[source] += taken
             change[now] -= taken
-            room -= taken
-            _shrink(lots, 0, taken)
-        for price, amount in ((offer["gain"], -change[now]), (offer["cost"], offer["can_store"])):
-            if amount > 0:
-                insort(lots, [price, now, amount])
-        excess = sum(lot[2] for lot in lots) - capacity
-        while lots and excess > 0:
-            dropped = min(excess, lots[-1][2])
-            excess -= dropped
-            _shrink(lots, -1, dropped)
-
-    trades, held = [], 0.0
-    for amount in change:
-        held = min(max(held + amount, 0.0), capacity)
-        trades.append({"stored": max(0.0, amount), "released": max(0.0, -amount), "held": held})
-    return trades
-
-
-def _shrink(lots: list[list], index: int, amount: float) -> None:
-    lots[index][2] -= amount
-    if lots[index][2] <= 0:
+            can_release -= taken
+        if change[now] < 0:
+            insort(lots, (gain, now, -change[now]))
+        if can_store > 0:
+            insort(lots, (cost, now, can_store))
+            excess, in_lots = in_lots + can_store - capacity, min(in_lots + can_store, capacity)
+            while lots and excess > 0:
+                excess -= _take(lots, -1, excess)[1]
+    return change
+
+
+def _take(lots: list[tuple], index: int, wanted: float) -> tuple[int, float]:
+    """Take up to `wanted` out of a lot, and return the lot's quarter and the amount taken."""
+    price, quarter, amount = lots[index]
+    if amount > wanted:
+        lots[index] = (price, quarter, amount - wanted)
+    else:
         del lots[index]
-
-
-def best_trades(offers: pa.Array, capacity: pa.Array) -> pa.Array:
-    """`plan_day` for a batch of site-days."""
-    return pa.array(list(map(plan_day, offers.to_pylist(), capacity.to_pylist())))
+    return quarter, min(amount, wanted)
+
+
+def best_moves(days: pa.Array, capacities: pa.Array) -> pa.Array:
+    """`plan_day` for a batch of site-days: each quarter's `change`, and what is `held` after it."""
+    quarters = days.flatten()
+    offers = np.column_stack([quarters.field(name).to_numpy() for name in OFFER])
+    offsets = np.r_[0, days.value_lengths().to_numpy().cumsum()]
+    change, held = np.zeros((2, len(quarters)))
+    for (start, stop), capacity in zip(pairwise(offsets), capacities.to_pylist()):
+        if capacity:
+            change[start:stop] = plan_day(offers[start:stop].tolist(), capacity)
+            held[start:stop] = change[start:stop].cumsum().clip(0, capacity)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([change, held], ["change", "held"]))

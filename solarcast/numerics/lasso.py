@@ -3,11 +3,12 @@
 import numpy as np
 import pyarrow as pa
 
-# Keeps a step finite when the active features are exactly collinear.
-DAMPING = 1e-13
+# How much floating-point noise a problem's sums are taken to have, relatively. Nearly all problems
+# are solved at the first level; exactly collinear features can turn noise into a slope that needs more.
+NOISE_LEVELS = (1e-13, 1e-11, 1e-9, 1e-7)
 
-# Optimality is checked to this fraction of the size of the terms in the gradient.
-TOLERANCE = 1e-13
+# Problems are solved this many at a time, which keeps the working arrays in the CPU cache.
+CHUNK = 512
 
 
 def fit_variants(origin: pa.Array, sums: pa.Array, variants: list[tuple]) -> pa.Array:
@@ -28,8 +29,13 @@ def fit_cumulative(origin: pa.Array, steps: pa.Array, variants: list[tuple]) ->
 
 def _fits(origin: np.ndarray, products: np.ndarray, variants: list[tuple]) -> pa.Array:
     mean, scale, gram, pull = standardize(origin, products)
-    coefs = [solve_lasso(gram * np.outer(used, used), pull * used, alpha) for alpha, used in variants]
-    parts = [mean[:, -1], mean[:, :-1], scale, np.stack(coefs, axis=1)]
+    coefs = np.zeros((len(pull), len(variants), pull.shape[1]))
+    for first in range(0, len(pull), CHUNK):
+        part = slice(first, first + CHUNK)
+        for index, (alpha, used) in enumerate(variants):
+            problem = gram[part] * np.outer(used, used), pull[part] * used
+            coefs[part, index] = solve_lasso(*problem, alpha, start=coefs[part, index - 1] * used)
+    parts = [mean[:, -1], mean[:, :-1], scale, coefs]
     names = ["intercept", "mean", "scale", "coefs"]
     return pa.StructArray.from_arrays([_lists(part) for part in parts], names)
 
@@ -98,28 +104,30 @@ def standardize(origin: np.ndarray, products: np.ndarray):
     return mean, scale, gram, covariance[:, :-1, -1] * unit
 
 
-def solve_lasso(gram: np.ndarray, pull: np.ndarray, alpha: float) -> np.ndarray:
+def solve_lasso(
+    gram: np.ndarray, pull: np.ndarray, alpha: float, start: np.ndarray | float = 0.0
+) -> np.ndarray:
     """Minimise w·gram·w / 2 - pull·w + alpha * sum(|w|) for each problem of a batch.
 
     This is the active-set method of Osborne, Presnell and Turlach (2000). It ends on the exact
     minimiser after a few steps, where coordinate descent needs thousands of sweeps for features
-    as collinear as elevation and the azimuth's cosine.
+    as collinear as elevation and the azimuth's cosine. A `start` nearby saves steps.
     """
-    coef = np.zeros_like(pull)
+    coef = np.zeros_like(pull) + start
     unsolved = np.arange(len(pull))
-    for _ in range(100 * (pull.shape[1] + 1)):
-        coef[unsolved], solved = _improve(gram[unsolved], pull[unsolved], coef[unsolved], alpha)
+    for level in np.repeat(NOISE_LEVELS, 20 * (pull.shape[1] + 1)):
+        coef[unsolved], solved = _improve(gram[unsolved], pull[unsolved], coef[unsolved], alpha, level)
         unsolved = unsolved[~solved]
         if not len(unsolved):
             return coef
     raise ArithmeticError(f"{len(unsolved)} Lasso fits did not converge at alpha {alpha}")
 
 
-def _improve(gram: np.ndarray, pull: np.ndarray, coef: np.ndarray, alpha: float):
+def _improve(gram: np.ndarray, pull: np.ndarray, coef: np.ndarray, alpha: float, level: float):
     """One step for each problem, and whether the problem was already solved."""
     problem, identity = np.arange(len(coef)), np.eye(coef.shape[1])
     slope = pull - np.einsum("nij,nj->ni", gram, coef)
-    noise = TOLERANCE * (np.abs(pull).max(axis=1) + np.abs(coef).sum(axis=1))[:, None]
+    noise = level * (np.abs(pull).max(axis=1) + np.abs(coef).sum(axis=1))[:, None]
     sign = np.sign(coef)
     settled = ~(np.abs(slope - alpha * sign) * (sign != 0) > noise).any(axis=1)
 
@@ -129,8 +137,9 @@ def _improve(gram: np.ndarray, pull: np.ndarray, coef: np.ndarray, alpha: float)
     enters = settled & (gain[problem, entrant] > 10 * noise[:, 0])
     sign[enters, entrant[enters]] = np.sign(slope[enters, entrant[enters]])
 
+    # The damping keeps the step finite when the active features are collinear.
     active = sign != 0
-    system = np.where(active[:, :, None] & active[:, None, :], gram + DAMPING * identity, identity)
+    system = np.where(active[:, :, None] & active[:, None, :], gram + level * identity, identity)
     step = np.linalg.solve(system, ((slope - alpha * sign) * active)[:, :, None])[:, :, 0]
 
     # The step stops where a coefficient reaches zero, and that feature leaves.

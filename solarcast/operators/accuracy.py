@@ -24,10 +24,8 @@ def forecast_pairs(issued: DataFrame, view: DataFrame, as_of: date, with_naive:
     """Per inverter and past quarter: the last issued watts beside the last measured power.
 
     `with_naive` adds `naive_w`, the power of the same time on the last day known at run time.
-    All sides are stacked and grouped, which removes repeats and matches them in one shuffle, and
-    history from before the first forecast is never shuffled.
+    All sides are stacked and grouped, which removes repeats and matches them in one shuffle.
     """
-    ts, first_forecast = F.col("ts"), issued.select(F.min("ts")).scalar()
     stacked = issued.select(*QUARTER_KEY, "entry_id", "issued_w").unionByName(
         view.select(*QUARTER_KEY, "row_id", POWER, ELEVATION, CONDITION), allowMissingColumns=True
     )
@@ -35,14 +33,14 @@ def forecast_pairs(issued: DataFrame, view: DataFrame, as_of: date, with_naive:
     if with_naive:
         repeated = view.select(
             *INVERTER_KEY,
-            (ts + minutes(NAIVE_LAG_DAYS * 24 * 60)).alias("ts"),
+            (F.col("ts") + minutes(NAIVE_LAG_DAYS * 24 * 60)).alias("ts"),
             F.col("row_id").alias("naive_row_id"),
             F.col(POWER).alias("naive_w"),
         )
         stacked = stacked.unionByName(repeated, allowMissingColumns=True)
         newest_by["naive_w"] = "naive_row_id"
     return (
-        stacked.where(before_day(as_of) & (ts >= first_forecast))
+        stacked.where(before_day(as_of))
         .groupBy(*QUARTER_KEY)
         .agg(*(F.max_by(name, order).alias(name) for name, order in newest_by.items()))
         .dropna(subset=["issued_w", POWER])

@@ -6,19 +6,27 @@ site and time, so the largest group is one site's day however many inverters it
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.columns import PRICE
 from solarcast.functions.clock import day_of
 from solarcast.functions.energy import HOURS_PER_ROW, clip_negative
-from solarcast.numerics.arbitrage import TRADES_TYPE, best_trades
+from solarcast.numerics.arbitrage import MOVES_TYPE, best_moves
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import PRICE_KEY, current_prices
 
 # Amounts of energy below this are floating-point noise.
 NOISE_KWH = 1e-9
 
+# A quarter is named after the first of these amounts that it has.
+ACTIONS = {
+    "charge": "charge_kwh",
+    "discharge": "discharge_kwh",
+    "curtail": "curtailed_kwh",
+    "sell": "sold_kwh",
+}
+
 
 @dataclass(frozen=True)
 class Battery:
@@ -86,46 +94,51 @@ def control_schedule(
     sold, as it is at sites without a battery. `state_kwh` is what can still be discharged after
     the quarter, and `action` names the quarter's main decision.
     """
+    capacity = F.greatest("battery_kwh", F.lit(0.0))
     registered = energy.join(sites.select("site_id", "price_area", "battery_kwh"), "site_id", "left")
-    price, capacity = F.col(PRICE), F.col("battery_kwh")
-    step = F.when(price.isNull(), 0.0).otherwise(capacity * HOURS_PER_ROW / battery.hours_to_fill)
-    offer = F.struct(
-        "ts",
-        "energy_kwh",
-        PRICE,
-        F.least(F.col("energy_kwh") * battery.efficiency, step).alias("can_store"),
-        (F.greatest(price, F.lit(0.0)) / battery.efficiency).alias("cost"),
-        F.when(price > battery.wear_sek_kwh, step).otherwise(0.0).alias("can_release"),
-        F.coalesce(price - battery.wear_sek_kwh, F.lit(0.0)).alias("gain"),
+    quarters = (
+        lookup(registered.withColumn("battery_kwh", capacity), current_prices(prices), PRICE_KEY, "left")
+        .groupBy("site_id", "battery_kwh", day_of())
+        .agg(F.sort_array(F.collect_list(_offer(battery))).alias("offer"))
+        .withColumn("move", F.arrow_udf(best_moves, MOVES_TYPE)("offer", "battery_kwh"))
+        .select("site_id", "battery_kwh", F.inline(F.arrays_zip("offer", "move")))
     )
-    days = (
-        lookup(registered, current_prices(prices), PRICE_KEY, "left")
-        .withColumn("battery_kwh", F.greatest(capacity, F.lit(0.0)))
-        .groupBy("site_id", day_of(), "battery_kwh")
-        .agg(F.sort_array(F.collect_list(offer)).alias("offer"))
-        .withColumn("trade", F.arrow_udf(best_trades, TRADES_TYPE)("offer", "battery_kwh"))
-    )
-    quarters = days.select("site_id", "battery_kwh", F.inline(F.arrays_zip("offer", "trade")))
+    change = F.col("move.change")
     flows = quarters.select(
         "site_id",
         "offer.ts",
         "battery_kwh",
         f"offer.{PRICE}",
         "offer.energy_kwh",
-        F.least(F.col("trade.stored") / battery.efficiency, "offer.energy_kwh").alias("charge_kwh"),
-        F.col("trade.released").alias("discharge_kwh"),
-        F.col("trade.held").alias("state_kwh"),
+        F.least(clip_negative(change) / battery.efficiency, "offer.energy_kwh").alias("charge_kwh"),
+        (clip_negative(change) - change).alias("discharge_kwh"),
+        F.col("move.held").alias("state_kwh"),
     )
-    spare = F.expr("energy_kwh - charge_kwh")
-    action = (
-        F.when(F.col("charge_kwh") > NOISE_KWH, "charge")
-        .when(F.col("discharge_kwh") > NOISE_KWH, "discharge")
-        .when(F.col("curtailed_kwh") > NOISE_KWH, "curtail")
-        .when(F.col("sold_kwh") > NOISE_KWH, "sell")
-        .otherwise("idle")
+    return _with_sales(flows)
+
+
+def _offer(battery: Battery) -> Column:
+    """A quarter with what the battery may store or release in it, and at which price per kWh held."""
+    price = F.col(PRICE)
+    step = F.when(price.isNull(), 0.0).otherwise(F.col("battery_kwh") * HOURS_PER_ROW / battery.hours_to_fill)
+    return F.struct(
+        "ts",
+        "energy_kwh",
+        PRICE,
+        F.least(F.col("energy_kwh") * battery.efficiency, step).alias("can_store"),
+        (F.greatest(price, F.lit(0.0)) / battery.efficiency).alias("cost"),
+        F.when(price > battery.wear_sek_kwh, step).otherwise(0.0).alias("can_release"),
+        F.coalesce(price - battery.wear_sek_kwh, F.lit(0.0)).alias("gain"),
     )
+
+
+def _with_sales(flows: DataFrame) -> DataFrame:
+    """Add what becomes of the energy that is not charged, and the quarter's `action`."""
+    price, spare = F.col(PRICE), F.expr("energy_kwh - charge_kwh")
+    actions = (F.when(F.col(amount) > NOISE_KWH, action) for action, amount in ACTIONS.items())
     return (
         flows.withColumn("curtailed_kwh", F.when(price < 0, spare).otherwise(0.0))
         .withColumn("sold_kwh", spare - F.col("curtailed_kwh") + F.col("discharge_kwh"))
-        .withColumns({"revenue_sek": F.col("sold_kwh") * price, "action": action})
+        .withColumn("revenue_sek", F.col("sold_kwh") * price)
+        .withColumn("action", F.coalesce(*actions, F.lit("idle")))
     )

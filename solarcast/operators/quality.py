@@ -122,7 +122,8 @@ def gaps(past: DataFrame) -> DataFrame:
         .groupBy(*INVERTER_KEY, F.expr("quarter - quarter % 64").alias("base"))
         .agg(F.expr("bit_or(shiftleft(1L, int(quarter % 64)))").alias("bits"))
     )
-    edges = "filter(sequence(0, 63), bit -> bit_get(bits & ~{}(bits, 1), bit) = 1)"
+    candidates = "if(bits = -1, array(0, 63), sequence(0, 63))"
+    edges = f"filter({candidates}, bit -> bit_get(bits & ~{{}}(bits, 1), bit) = 1)"
     begins, ends = edges.format("shiftleft"), edges.format("shiftrightunsigned")
     runs = words.selectExpr("*", f"inline(arrays_zip({begins}, {ends})) AS (first_bit, last_bit)")
     in_order = Window.partitionBy(*INVERTER_KEY).orderBy("base", "first_bit")

@@ -13,15 +13,19 @@ HOUR_KEY = ("site_id", "hour_ts")
 PRICE_KEY = ("price_area", "ts")
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
-    """The `count` rows of each group that come last in `order`, taken whole.
+def newest_by_age(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The `count` rows of each group that come last in `order`, with their `age` from 1.
 
     Spark applies a row-number limit in every map task before it shuffles, so a group of any size
     sends only `count` rows per task.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    numbered = rows.withColumn("_age", F.row_number().over(newest_first))
-    return numbered.where(F.col("_age") <= count).drop("_age")
+    return rows.withColumn("age", F.row_number().over(newest_first)).where(f"age <= {count}")
+
+
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+    """The last row of each group, or the last `count`, taken whole."""
+    return newest_by_age(rows, keys, order, count).drop("age")
 
 
 def is_measurement() -> Column:

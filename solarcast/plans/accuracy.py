@@ -1,54 +1,56 @@
 """Jobs that hold the published forecasts against what was later measured."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from solarcast.functions.clock import day_of
 from solarcast.operators import accuracy
 from solarcast.operators.registers import with_price_area
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.sources.inputs import Inputs
 
 
-def _pairs(spark: SparkSession, data_dir: str, as_of: date, with_naive: bool = False) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+def published_pairs(inputs: Inputs, as_of: date, with_naive: bool = False) -> DataFrame:
+    """Forecasts beside measurements. History from before the first forecast is not read."""
     issued = inputs.table("issued_forecasts")
-    return accuracy.forecast_pairs(issued, inputs.view(), as_of, with_naive)
+    first_day = issued.select(day_of(F.min("ts"))).first()[0] or as_of
+    view = inputs.view(first_day - timedelta(days=accuracy.NAIVE_LAG_DAYS if with_naive else 0), as_of)
+    return accuracy.forecast_pairs(issued, view, as_of, with_naive)
 
 
-def _area_pairs(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    issued = inputs.table("issued_forecasts")
-    pairs = accuracy.forecast_pairs(issued, inputs.view(), as_of)
-    return with_price_area(pairs, inputs.table("sites"), key_source=issued)
+def _area_pairs(inputs: Inputs, as_of: date) -> DataFrame:
+    pairs = published_pairs(inputs, as_of)
+    return with_price_area(pairs, inputs.table("sites"), key_source=inputs.table("issued_forecasts"))
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score the published forecasts per site and day."""
-    return accuracy.daily_scores(_pairs(spark, data_dir, as_of))
+    return accuracy.daily_scores(published_pairs(Inputs(spark, data_dir), as_of))
 
 
 def forecast_error_breakdown(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show in which weather and at which hours the published forecasts go wrong."""
-    return accuracy.errors_by_condition_and_hour(_pairs(spark, data_dir, as_of))
+    return accuracy.errors_by_condition_and_hour(published_pairs(Inputs(spark, data_dir), as_of))
 
 
 def forecast_skill(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Check whether the published forecasts beat repeating the last complete day."""
-    return accuracy.skill_over_naive(_pairs(spark, data_dir, as_of, with_naive=True))
+    return accuracy.skill_over_naive(published_pairs(Inputs(spark, data_dir), as_of, with_naive=True))
 
 
 def accuracy_drift(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Flag the sites whose forecast error has recently doubled."""
-    return accuracy.drift(_pairs(spark, data_dir, as_of))
+    return accuracy.drift(published_pairs(Inputs(spark, data_dir), as_of))
 
 
 def area_imbalance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure how far each area's summed forecast missed, and what the miss was worth."""
-    prices = Inputs(spark, data_dir).table("spot_prices")
-    return accuracy.imbalance(_area_pairs(spark, data_dir, as_of), prices)
+    inputs = Inputs(spark, data_dir)
+    return accuracy.imbalance(_area_pairs(inputs, as_of), inputs.table("spot_prices"))
 
 
 def error_quantiles_approx(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Estimate the spread of the forecast errors per price area and hour of day."""
-    return accuracy.error_quantiles(_area_pairs(spark, data_dir, as_of))
+    return accuracy.error_quantiles(_area_pairs(Inputs(spark, data_dir), as_of))

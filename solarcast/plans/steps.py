@@ -10,9 +10,10 @@ from solarcast.columns import AZIMUTH, AZIMUTH_COS, AZIMUTH_SIN, ELEVATION, FEAT
 from solarcast.functions import clock, energy, metrics, text
 from solarcast.models import evaluation, fitting, forecasting, lasso, tuning
 from solarcast.models.history import History
-from solarcast.operators import accuracy, days, dumps
+from solarcast.operators import days, dumps
 from solarcast.operators.ranking import with_position
 from solarcast.plans import DEFAULT_AS_OF
+from solarcast.plans.accuracy import published_pairs
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.reports import ACTUALS, FORECAST, REPORT_KEY
 from solarcast.sources.scratch import stage
@@ -202,9 +203,7 @@ def format_numbers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 def _published(
     spark: SparkSession, data_dir: str, as_of: date, metric: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    issued = inputs.table("issued_forecasts")
-    pairs = accuracy.forecast_pairs(issued, inputs.view(), as_of)
+    pairs = published_pairs(Inputs(spark, data_dir), as_of)
     score = metric(F.col(POWER), F.col("issued_w")).alias(metric.__name__)
     return pairs.groupBy("site_id").agg(F.count("*").alias("n_pairs"), score)
 

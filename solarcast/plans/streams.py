@@ -1,6 +1,8 @@
-"""Jobs that replay the stored inputs through a streaming job, and return its final table.
+"""Jobs that bring a stream's tables up to date, and return what they then say.
 
-To follow a live feed instead, build the job's class and call its `start`.
+With `landing_dir`, a job takes in the files that have landed there since its last run. Without, it
+replays the stored input tables, stopping once on the way. An output folder serves one or the other.
+To follow a feed without end, build the job's class and call its `start`.
 """
 
 from datetime import date
@@ -14,61 +16,91 @@ from solarcast.plans.training import MODELS
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.streaming.dumps import DumpIngest
+from solarcast.streaming.job import StreamJob
 from solarcast.streaming.models import ModelRefresh, QuarterScoring
 from solarcast.streaming.readings import ForecastError, HourlyEnergy, LatestReadings, LoggerSessions
 from solarcast.streaming.replay import replay
 from solarcast.streaming.weather import DayReadiness, ReadingsWithWeather
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _catch_up(job: StreamJob, data_dir: str, landing_dir: str | None) -> DataFrame:
+    if landing_dir is None:
+        return replay(job, data_dir)
+    job.start(landing_dir).awaitTermination()
+    return job.result()
+
+
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep each quarter's current value as placeholders, measurements and corrections arrive."""
-    return replay(LatestReadings(Outputs(spark, output_dir)), data_dir)
+    return _catch_up(LatestReadings(Outputs(spark, output_dir)), data_dir, landing_dir)
 
 
-def stream_energy_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_energy_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep measured kWh per site and hour current, late and corrected measurements included."""
-    return replay(HourlyEnergy(Outputs(spark, output_dir)), data_dir)
+    return _catch_up(HourlyEnergy(Outputs(spark, output_dir)), data_dir, landing_dir)
 
 
-def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Track during the day how measured production compares with the published forecast."""
     issued = Inputs(spark, data_dir).table("issued_forecasts")
-    return replay(ForecastError(Outputs(spark, output_dir), issued), data_dir)
+    return _catch_up(ForecastError(Outputs(spark, output_dir), issued), data_dir, landing_dir)
 
 
-def stream_logger_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_logger_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Track the spells in which each logger is sending, so that silences show up early."""
-    return replay(LoggerSessions(Outputs(spark, output_dir)), data_dir)
+    return _catch_up(LoggerSessions(Outputs(spark, output_dir)), data_dir, landing_dir)
 
 
-def stream_day_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_day_ready(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Signal when a site's weather for a day is complete, so that its forecast can start."""
-    return replay(DayReadiness(Outputs(spark, output_dir)), data_dir)
+    return _catch_up(DayReadiness(Outputs(spark, output_dir)), data_dir, landing_dir)
 
 
-def stream_readings_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_readings_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Join measurements and weather fetches, giving each the weather known when it was written."""
-    return replay(ReadingsWithWeather(Outputs(spark, output_dir)), data_dir)
+    return _catch_up(ReadingsWithWeather(Outputs(spark, output_dir)), data_dir, landing_dir)
 
 
 def stream_score_quarters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Predict view rows as they arrive. The site models are trained first, unless already stored."""
     outputs = Outputs(spark, output_dir)
     models = outputs.table(MODELS)
     if not models.exists():
         models.replace(tune(History.of(Inputs(spark, data_dir).past(as_of))))
-    return replay(QuarterScoring(outputs, models), data_dir)
+    return _catch_up(QuarterScoring(outputs, models), data_dir, landing_dir)
 
 
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Keep each site's Lasso current as history arrives, without rereading earlier rows."""
-    return replay(ModelRefresh(Outputs(spark, output_dir), as_of), data_dir)
+    return _catch_up(ModelRefresh(Outputs(spark, output_dir), as_of), data_dir, landing_dir)
 
 
-def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dump_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Load text dumps into a typed table, each line exactly once, and account for every file."""
-    return replay(DumpIngest(Outputs(spark, output_dir)), data_dir)
+    return _catch_up(DumpIngest(Outputs(spark, output_dir)), data_dir, landing_dir)

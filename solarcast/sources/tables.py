@@ -50,8 +50,8 @@ def _day_of_folder(folder: str) -> date | None:
 class Table:
     """A table at `path`, optionally partitioned by a date column.
 
-    A write that names a `batch` is skipped if the table has taken that batch or a later one, which
-    makes it safe for a stream to repeat.
+    A write that names a `batch` is skipped if the table has just taken that batch, which makes it
+    safe for a restarted stream to repeat.
     """
 
     file_format = "parquet"
@@ -115,8 +115,10 @@ class Table:
 
     def _write(self, rows: DataFrame, replaced: set[date] | None, batch: int | None) -> None:
         before = self._current()
-        if batch is not None and batch <= before["batch"]:
+        if batch == before["batch"]:
             return
+        if batch is not None and batch < before["batch"]:
+            raise RuntimeError(f"{self._root.path} is past batch {batch}: the stream has lost its progress")
         number = before["number"] + 1
         load = f"load={number:08d}-{uuid4().hex[:8]}"
         added = self._write_files(rows, load, few_days=0 < len(replaced or ()) <= FEW_DAYS)

@@ -1,4 +1,4 @@
-"""Feeding stored tables through a streaming job, to fill its tables before it goes live."""
+"""Feeding stored tables through a streaming job, to rebuild its tables or to rehearse a restart."""
 
 import math
 from uuid import uuid4

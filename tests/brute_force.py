@@ -21,21 +21,21 @@ TODAY = pd.Timestamp("2025-10-29")
 
 
 def descend(gram: np.ndarray, pull: np.ndarray, alpha: float) -> np.ndarray:
-    """Coordinate descent, cut short once its signs give a solution that is provably optimal."""
+    """Coordinate descent, run until a sweep changes nothing.
+
+    Between sweeps it jumps towards the point that it would crawl to while no sign changes.
+    """
     coef = np.zeros(len(pull))
     while True:
-        for _ in range(5):
-            before = coef.copy()
-            for j in np.flatnonzero(gram.diagonal()):
-                free = pull[j] - gram[j] @ coef + coef[j]
-                coef[j] = np.sign(free) * max(abs(free) - alpha, 0)
-        if np.abs(coef - before).max() < 1e-11 * (1 + np.abs(coef).max()):
+        before = coef.copy()
+        for j in np.flatnonzero(gram.diagonal()):
+            free = float(pull[j] - gram[j] @ coef + coef[j])
+            coef[j] = math.copysign(max(abs(free) - alpha, 0), free)
+        if np.abs(coef - before).max() < 1e-12 * (1 + np.abs(coef).max()):
             return coef
-        on, exact = coef != 0, np.zeros(len(pull))
-        if np.linalg.cond(gram[on][:, on]) < 1e10:
-            exact[on] = np.linalg.solve(gram[on][:, on], pull[on] - alpha * np.sign(coef[on]))
-            if (np.sign(exact) == np.sign(coef)).all() and (np.abs(pull - gram @ exact)[~on] <= alpha).all():
-                return exact
+        on = coef != 0
+        jump = np.linalg.lstsq(gram[on][:, on], (pull - gram @ coef - alpha * np.sign(coef))[on], 1e-10)[0]
+        coef[on] += jump / np.max(-jump / coef[on], initial=1)
 
 
 class Lasso:

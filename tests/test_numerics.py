@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -22,12 +23,12 @@ def tables(rows: int, columns: int):
 
 
 @many_examples
-@given(tables(12, 9), st.sampled_from([0.0, 0.001, 1.0, 10.0]), st.sampled_from([1.0, 1e5]))
-def test_lasso_meets_the_optimality_conditions(table, alpha, watts):
+@given(tables(12, 9), st.sampled_from([0.0, 0.001, 1.0, 10.0]), st.sampled_from([1.0, 1e5]), st.booleans())
+def test_lasso_meets_the_optimality_conditions(table, alpha, watts, warm):
     table[:, -1] *= watts
     shifted = np.c_[np.ones(len(table)), table - table[0]]
     mean, scale, gram, pull = standardize(table[:1], (shifted.T @ shifted)[None])
-    coef = solve_lasso(gram, pull, alpha)[0]
+    coef = solve_lasso(gram, pull, alpha, solve_lasso(gram, pull, 0.01) * warm)[0]
 
     scaled = (table - mean)[:, :-1] / scale
     slope = scaled.T @ (table[:, -1] - mean[0, -1] - scaled @ coef) / len(table)
@@ -36,6 +37,15 @@ def test_lasso_meets_the_optimality_conditions(table, alpha, watts):
     assert (coef[np.ptp(table[:, :-1], axis=0) == 0] == 0).all()
 
 
+@pytest.mark.parametrize("alpha", [0.0, 1.0])
+def test_lasso_copes_with_noise_that_makes_collinear_features_look_better_than_collinear(alpha):
+    half = np.sqrt(0.5)
+    gram = np.array([[[1, 0, half], [0, 1, half], [half, half, 1 - 1e-10]]])
+    pull = np.array([[100, 100, 200 * half + 1e-8]])
+    coef = solve_lasso(gram, pull, alpha, start=np.array([50.0, 50.0, 0.0]))[0]
+    assert np.abs(pull[0] - gram[0] @ coef).max() <= alpha + 1e-6
+
+
 @many_examples
 @given(tables(8, 4))
 def test_least_absolute_fit_matches_the_best_plane_through_data_points(table):
@@ -57,23 +67,18 @@ days = st.lists(st.tuples(small, small, st.integers(0, 9), small), min_size=1, m
 @many_examples
 @given(days, st.integers(0, 6))
 def test_battery_plan_earns_as_much_as_dynamic_programming(quarters, capacity):
-    offers = [
-        {"can_store": store, "can_release": release, "gain": gain, "cost": gain + spread}
-        for store, release, gain, spread in quarters
-    ]
+    offers = [(store, gain + spread, release, gain) for store, release, gain, spread in quarters]
     best = {0: 0}
-    for offer in offers:
+    for can_store, cost, can_release, gain in offers:
         earlier, best = best, {}
         for held, earned in earlier.items():
-            down, up = min(offer["can_release"], held), min(offer["can_store"], capacity - held)
-            for change in range(-down, up + 1):
-                value = earned - change * offer["cost" if change > 0 else "gain"]
+            for change in range(-min(can_release, held), min(can_store, capacity - held) + 1):
+                value = earned - change * (cost if change > 0 else gain)
                 best[held + change] = max(value, best.get(held + change, value))
 
     earned = held = 0
-    for offer, trade in zip(offers, plan_day(offers, capacity), strict=True):
-        assert trade["stored"] <= offer["can_store"] and trade["released"] <= offer["can_release"]
-        held += trade["stored"] - trade["released"]
-        assert 0 <= held == trade["held"] <= capacity
-        earned += trade["released"] * offer["gain"] - trade["stored"] * offer["cost"]
+    for (can_store, cost, can_release, gain), change in zip(offers, plan_day(offers, capacity), strict=True):
+        held += change
+        assert -can_release <= change <= can_store and 0 <= held <= capacity
+        earned -= change * (cost if change > 0 else gain)
     assert earned == max(best.values())

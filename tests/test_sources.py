@@ -80,8 +80,10 @@ def test_a_failed_write_changes_nothing(table):
 
 
 def test_a_batch_is_taken_once(table, rows_of):
-    for batch in (0, 0, 1, 2, 2, 1, 3):
+    for batch in (0, 0, 1, 2, 2, 3):
         table.append(rows_of((10 + batch, 1, MONDAY)), batch)
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        table.append(rows_of((11, 1, MONDAY)), 1)
     assert ids(table.read()) == [1, 2, 3, 10, 11, 12, 13]
 
 

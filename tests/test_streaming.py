@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.sql import statement
+from solarcast.plans.streams import stream_day_ready
 from solarcast.sources.outputs import Outputs
 from solarcast.streaming.dumps import DumpIngest
 from solarcast.streaming.models import ModelRefresh
@@ -88,6 +89,11 @@ def test_moments_take_each_batch_once(interrupted, outputs, fleet_dir):
     assert_same_rows(models, BruteForce(fleet_dir)("stream_model_refresh"), 1e-6)
 
 
+def test_a_job_catches_up_with_a_landing_folder(spark, fleet_dir, landing_dir, sql):
+    result = stream_day_ready(spark, fleet_dir, landing_dir=landing_dir)
+    assert_same_rows(result.toArrow(), sql(statement("stream_day_ready")))
+
+
 def test_a_replay_takes_three_batches_and_a_second_replay_none(outputs, fleet_dir):
     job = DayReadiness(outputs)
     assert_same_rows(replay(job, fleet_dir).toArrow(), replay(job, fleet_dir).toArrow())
