@@ -15,7 +15,7 @@ from solarcast.models.history import History, train_size
 from solarcast.models.recipe import Recipe
 from solarcast.models.tuning import tune
 from solarcast.operators.revisions import newest_by_age
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 
 def replayed_history(past: DataFrame, first: date, last: date, recipe: Recipe) -> History:

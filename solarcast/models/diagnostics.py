@@ -10,7 +10,7 @@ from solarcast.functions.metrics import is_constant
 from solarcast.functions.sun import sun_is_up
 from solarcast.models.history import History, in_train
 from solarcast.operators.joins import lookup
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 
 def _one_row_per_feature(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:

@@ -9,6 +9,7 @@ from solarcast.functions.energy import clip_negative
 from solarcast.functions.sun import sun_is_up
 from solarcast.models.forecasting import with_predictions
 from solarcast.models.history import History, in_holdout, split_name
+from solarcast.models.recipe import Recipe
 from solarcast.operators.ranking import with_position
 
 
@@ -34,12 +35,12 @@ def evaluate(history: History, models: DataFrame) -> DataFrame:
     )
 
 
-def readable_summary(models: DataFrame, scores: DataFrame) -> DataFrame:
+def readable_summary(models: DataFrame, scores: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Metrics and coefficients as text for people: errors to two decimals, the rest to four."""
     listed = "zip_with(features, coef, (name, value) -> format_string('%s: %.4f', name, value))"
-    coefficients = models.selectExpr("site_id", f"array_join({listed}, ', ') AS coefficients")
-    return scores.join(coefficients, "site_id").select(
-        "site_id",
+    coefficients = models.selectExpr(*recipe.keys, f"array_join({listed}, ', ') AS coefficients")
+    return scores.join(coefficients, list(recipe.keys)).select(
+        *recipe.keys,
         "split",
         "alpha",
         F.format_string("%.2f", "mae").alias("mae"),

@@ -15,7 +15,7 @@ from solarcast.models.moments import row_count, sum_moments
 from solarcast.models.recipe import Recipe
 from solarcast.models.tuning import fit_size, fold_size, scoring_fold
 from solarcast.operators.ranking import with_position
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 # The penalty of every fit that is not tuned.
 FIXED_ALPHA = 1.0
@@ -98,14 +98,14 @@ def fit_fixed(history: History, alpha: float = FIXED_ALPHA) -> DataFrame:
     )
 
 
-def untrainable(view: DataFrame, history: History) -> DataFrame:
-    """The series of the view that have too few training rows for a model."""
-    keys = list(history.recipe.keys)
+def untrainable(view: DataFrame, sizes: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The series of the view whose `sizes` give too few training rows for a model."""
+    keys = list(recipe.keys)
     return (
         view.select(*keys)
         .distinct()
-        .join(history.sizes.select(*keys, "n_train"), keys, "left")
+        .join(sizes.select(*keys, "n_train"), keys, "left")
         .fillna(0, ["n_train"])
-        .where(F.col("n_train") < history.recipe.min_train_rows)
+        .where(F.col("n_train") < recipe.min_train_rows)
         .withColumn("reason", F.lit("too_few_training_rows"))
     )

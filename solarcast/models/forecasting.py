@@ -16,7 +16,7 @@ from solarcast.models.history import History
 from solarcast.models.recipe import Recipe
 from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 OK = "ok"
 

@@ -16,7 +16,7 @@ from solarcast.models.recipe import Recipe
 from solarcast.operators.joins import fits_broadcast
 from solarcast.operators.ranking import apply_offsets, block_offsets, sort_into_blocks
 from solarcast.operators.revisions import newest
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 
 def in_train() -> Column:
@@ -49,6 +49,24 @@ def train_size(recipe: Recipe) -> Column:
     return F.expr(f"n_kept * {recipe.train_pct} div 100")
 
 
+def _with_sizes(counted: DataFrame, marked: DataFrame, recipe: Recipe) -> DataFrame:
+    """Turn a series' count of complete rows, `group_rows`, into `n_kept` and `n_train`."""
+    tails = newest(marked, recipe.keys, TIME_ORDER, recipe.tail_rows).groupBy(*recipe.keys)
+    return (
+        counted.join(tails.agg(F.count_if("complete").alias("trimmed")), list(recipe.keys), "left")
+        .withColumn("n_kept", F.expr("group_rows - coalesce(trimmed, 0)"))
+        .withColumn("n_train", train_size(recipe))
+        .drop("group_rows", "trimmed")
+    )
+
+
+def series_sizes(past: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The same as `History.sizes`, for a caller that needs no more and can spare the sort."""
+    marked = past.withColumn("complete", all_present(recipe.columns))
+    counted = marked.where("complete").groupBy(*recipe.keys).agg(F.count("*").alias("group_rows"))
+    return _with_sizes(counted, marked, recipe)
+
+
 @dataclass(frozen=True)
 class History:
     """Past rows, sorted once, on which trimming, splits and folds are all position ranges.
@@ -80,14 +98,7 @@ class History:
         blocks = block_offsets(complete_rows, keys, F.expr(f"array({first_values}) AS origin"))
         in_order = Window.partitionBy(*keys).orderBy("block")
         blocks = blocks.withColumn("origin", F.first("origin").over(in_order))
-        n_kept = F.col("group_rows")
-        if recipe.tail_rows:
-            tails = newest(sorted_rows, keys, TIME_ORDER, recipe.tail_rows).groupBy(*keys)
-            blocks = blocks.join(tails.agg(F.count_if("complete").alias("trimmed")), list(keys))
-            n_kept -= F.col("trimmed")
-        sized = blocks.select(*keys, "block", "offset", "origin", n_kept.alias("n_kept"))
-        blocks = stage(sized.withColumn("n_train", train_size(recipe)))
-        return cls(recipe, sorted_rows, complete_rows, blocks)
+        return cls(recipe, sorted_rows, complete_rows, stage(_with_sizes(blocks, sorted_rows, recipe)))
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import CLOUD, POWER
 from solarcast.functions.clock import before_day, day_of, next_day, on_day
 from solarcast.functions.energy import total_kwh
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 CLOUD_HOURS = range(6, 18)
 DAY_HOURS = range(24)

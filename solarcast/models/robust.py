@@ -20,7 +20,7 @@ from solarcast.models.lasso import Variant
 from solarcast.models.moments import sum_moments
 from solarcast.models.recipe import Recipe
 from solarcast.numerics.absolute import fit_least_absolute
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 SHARD_ROWS = 20_000
 

@@ -22,7 +22,7 @@ from solarcast.models.moments import added_moments, row_count, sum_moments
 from solarcast.models.recipe import Recipe
 from solarcast.models.tuning import alpha_grid, best_position, cross_validate, fit_nested, penalty_grid
 from solarcast.numerics.lasso import fit_with_levels
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 ALL_WEATHER = (*FEATURES, *SPARE_WEATHER)
 

@@ -17,7 +17,7 @@ from solarcast.models.history import History, in_train
 from solarcast.models.lasso import Variant
 from solarcast.models.moments import sum_moments
 from solarcast.models.recipe import Recipe
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 # Scores this close to the lowest, relatively, count as a tie, which the smallest penalty wins.
 TIE = 1e-9

@@ -47,22 +47,25 @@ def fit_with_levels(origin: pa.Array, levels: pa.Array, column: int, alpha: floa
     are just its level's plain sums, so the rows are never expanded. The result is unscaled: a
     slope per feature and an intercept per level.
     """
-    fits = []
-    for start, sums in zip(_matrix(origin), levels):
-        parts = _products(sums.values)
-        cross = parts[1:, 0]
-        products = np.block([[parts.sum(axis=0), cross.T], [cross, np.diag(cross[:, 0])]])
-        target = len(start) - 1
-        order = np.r_[:column, target + 1 : target + len(parts), column + 1 : target + 1]
-        with_count = np.r_[0, order + 1]
-        mean, scale, gram, pull = standardize(
-            np.r_[start, np.zeros(len(cross))][None, order], products[np.ix_(with_count, with_count)][None]
-        )
-        slopes = np.zeros(target + len(parts))
-        slopes[order[:-1]] = (solve_lasso(gram, pull, alpha) / scale)[0]
-        intercept = mean[0, -1] - slopes[order[:-1]] @ mean[0, :-1]
-        fits.append({"slopes": slopes[:target], "intercepts": intercept + slopes[target:]})
-    return pa.array(fits)
+    series = zip(_matrix(origin), levels)
+    return pa.array([_fit_levels(start, _products(sums.values), column, alpha) for start, sums in series])
+
+
+def _fit_levels(origin: np.ndarray, by_level: np.ndarray, column: int, alpha: float) -> dict:
+    # The indicators are appended as further columns, after the target.
+    plain_sums = by_level[1:, 0]
+    products = np.block([[by_level.sum(axis=0), plain_sums.T], [plain_sums, np.diag(plain_sums[:, 0])]])
+    target, width = len(origin) - 1, len(origin) + len(plain_sums)
+    origin = np.pad(origin, (0, len(plain_sums)))
+
+    features = np.r_[:column, target + 1 : width, column + 1 : target]
+    used = np.r_[features, target]
+    with_count = np.r_[0, used + 1]
+    mean, scale, gram, pull = standardize(origin[None, used], products[np.ix_(with_count, with_count)][None])
+    slopes = np.zeros(width)
+    slopes[features] = (solve_lasso(gram, pull, alpha) / scale)[0]
+    intercept = mean[0, -1] - slopes[features] @ mean[0, :-1]
+    return {"slopes": slopes[:target], "intercepts": intercept + np.r_[0, slopes[target + 1 :]]}
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -86,7 +89,7 @@ def _products(sums: pa.Array) -> np.ndarray:
     return products
 
 
-def standardize(origin: np.ndarray, products: np.ndarray):
+def standardize(origin: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, ...]:
     """Means, feature scales, feature correlations and each scaled feature's target covariance.
 
     The target is the last column. A feature whose variance is only floating-point noise is
@@ -97,7 +100,8 @@ def standardize(origin: np.ndarray, products: np.ndarray):
     mean = origin + shift
     covariance = raw[:, 1:, 1:] - shift[:, :, None] * shift[:, None, :]
     variance = np.einsum("nii->ni", covariance)
-    varies = (variance > 1e-11 * shift**2 + 1e-29 * np.maximum(mean**2, 1))[:, :-1]
+    noise_of_sums, noise_of_values = 1e-11 * shift**2, 1e-29 * np.maximum(mean**2, 1)
+    varies = (variance > noise_of_sums + noise_of_values)[:, :-1]
     scale = np.sqrt(np.where(varies, variance[:, :-1], 1.0))
     unit = varies / scale
     gram = covariance[:, :-1, :-1] * unit[:, :, None] * unit[:, None, :]
@@ -123,7 +127,9 @@ def solve_lasso(
     raise ArithmeticError(f"{len(unsolved)} Lasso fits did not converge at alpha {alpha}")
 
 
-def _improve(gram: np.ndarray, pull: np.ndarray, coef: np.ndarray, alpha: float, level: float):
+def _improve(
+    gram: np.ndarray, pull: np.ndarray, coef: np.ndarray, alpha: float, level: float
+) -> tuple[np.ndarray, np.ndarray]:
     """One step for each problem, and whether the problem was already solved."""
     problem, identity = np.arange(len(coef)), np.eye(coef.shape[1])
     slope = pull - np.einsum("nij,nj->ni", gram, coef)

@@ -68,5 +68,10 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """Tells rows apart by content, so that a retried task salts them as the lost one did."""
-    return F.xxhash64("row_id") if "row_id" in rows.columns else F.xxhash64(*rows.columns)
+    """Tells rows apart by content, so that a retried task salts them as the lost one did.
+
+    Doubles are left out, because a sum that is computed again may differ in its last digit.
+    """
+    if "row_id" in rows.columns:
+        return F.xxhash64("row_id")
+    return F.xxhash64(*(name for name, kind in rows.dtypes if "double" not in kind))

@@ -9,7 +9,7 @@ from solarcast.functions.energy import kwh, total, total_kwh
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import current_forecasts, current_prices
 from solarcast.operators.spans import quarter_runs
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 
 def forecast_energy(issued: DataFrame) -> DataFrame:

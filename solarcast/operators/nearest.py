@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import newest
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 EARTH_RADIUS_KM = 6371.0
 CROWD = 32

@@ -13,7 +13,7 @@ from solarcast.functions.sun import sun_is_up
 from solarcast.operators.joins import lookup
 from solarcast.operators.ranking import with_position
 from solarcast.operators.registers import rated_only, with_price_area
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 # Distinct counts use 2**14 registers, for a standard error below 1%.
 SKETCH_BITS = 14

@@ -1,6 +1,6 @@
 """Finding what is wrong with the view: invalid values, missing quarters and silent inverters."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -68,83 +68,93 @@ def split_by_validity(
 
 
 def completeness(past: DataFrame, as_of: date) -> DataFrame:
-    """Per inverter and day since its first: quarters that are missing, repeated or unmeasured.
+    """Per inverter and day since its first: quarters that are missing, repeated or unmeasured."""
+    days = _day_counts(past)
+    counts = days.drop(*INVERTER_KEY, "day").columns
+    empty_day = dict.fromkeys(counts, 0) | {"missing_quarters": QUARTERS_PER_DAY}
 
-    The quarters seen are kept as bits, one word per half day, so a day shuffles as one row.
-    """
-    half = QUARTERS_PER_DAY // 2
-    day_key = [*INVERTER_KEY, "reading_date"]
-    marked = past.select(
+    # Each day with rows also stands in for the empty days up to the next one.
+    following = F.lead("day").over(Window.partitionBy(*INVERTER_KEY).orderBy("day"))
+    calendar = days.withColumn("until", F.date_sub(F.coalesce(following, F.lit(as_of)), 1))
+    return calendar.withColumn("reading_date", F.explode(F.sequence("day", "until"))).selectExpr(
         *INVERTER_KEY,
-        POWER,
-        day_of().alias("reading_date"),
-        F.when(on_grid(), quarter_number() % QUARTERS_PER_DAY).alias("quarter"),
-        F.when(~on_grid(), F.col("ts")).alias("stray_ts"),
+        "reading_date",
+        *(f"if(reading_date = day, {name}, {value}) AS {name}" for name, value in empty_day.items()),
     )
-    bits = f"bit_count(bit_or(if(quarter div {half} = {{}}, shiftleft(1L, int(quarter % {half})), 0L)))"
-    parts = marked.groupBy(*day_key, "stray_ts").agg(
-        F.count("*").alias("rows"),
-        F.count(POWER).alias("measured"),
-        F.expr(f"{bits.format(0)} + {bits.format(1)}").alias("quarters"),
-    )
-    counts = {
-        "n_rows": F.sum("rows"),
-        "off_grid_rows": F.sum(F.when(F.col("stray_ts").isNull(), 0).otherwise(F.col("rows"))),
-        "missing_quarters": QUARTERS_PER_DAY - F.sum("quarters"),
-        "repeated_rows": F.sum("rows") - F.sum("quarters") - F.count("stray_ts"),
-        "null_power_rows": F.sum("rows") - F.sum("measured"),
-    }
-    days = parts.groupBy(*day_key).agg(*(count.alias(name) for name, count in counts.items()))
 
-    # Each day with rows also stands in for the empty days up to the next one.
-    following = F.lead("reading_date").over(Window.partitionBy(*INVERTER_KEY).orderBy("reading_date"))
-    until = F.coalesce(F.date_sub(following, 1), F.lit(as_of - timedelta(days=1)))
-    calendar = days.withColumn("until", until).withColumn(
-        "day", F.explode(F.sequence("reading_date", "until"))
-    )
-    empty_day = dict.fromkeys(counts, 0) | {"missing_quarters": QUARTERS_PER_DAY}
-    return calendar.selectExpr(
-        *INVERTER_KEY,
-        "day AS reading_date",
-        *(f"if(day = reading_date, {name}, {value}) AS {name}" for name, value in empty_day.items()),
+
+def _day_counts(past: DataFrame) -> DataFrame:
+    """The counts of each inverter and `day` that has rows.
+
+    The quarters seen are kept as bits, one word per half day, so a day shuffles as one row plus one
+    for each time that is off the grid.
+    """
+    half = QUARTERS_PER_DAY // 2
+    bit, morning = F.expr(f"shiftleft(1L, int(quarter % {half}))"), F.col("quarter") < half
+    before_noon, after_noon = (F.bit_or(F.when(part, bit).otherwise(0)) for part in (morning, ~morning))
+    return (
+        past.withColumn("quarter", F.when(on_grid(), quarter_number() % QUARTERS_PER_DAY))
+        .withColumn("stray_ts", F.when(F.col("quarter").isNull(), F.col("ts")))
+        .groupBy(*INVERTER_KEY, day_of().alias("day"), "stray_ts")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("quarter").alias("on_grid"),
+            F.count(POWER).alias("measured"),
+            (F.bit_count(before_noon) + F.bit_count(after_noon)).alias("quarters"),
+        )
+        .groupBy(*INVERTER_KEY, "day")
+        .agg(
+            F.expr("sum(rows) AS n_rows"),
+            F.expr("sum(rows - on_grid) AS off_grid_rows"),
+            F.expr(f"{QUARTERS_PER_DAY} - sum(quarters) AS missing_quarters"),
+            F.expr("sum(rows - quarters) - count(stray_ts) AS repeated_rows"),
+            F.expr("sum(rows - measured) AS null_power_rows"),
+        )
     )
 
 
 def gaps(past: DataFrame) -> DataFrame:
-    """Stretches without measured power between an inverter's first and last measured quarter.
+    """Stretches without measured power between an inverter's first and last measured quarter."""
+    stopped = F.lag("last_quarter").over(Window.partitionBy(*INVERTER_KEY).orderBy("first_quarter")) + 1
+    return (
+        _measured_runs(past)
+        .withColumn("stopped", stopped)
+        .where("first_quarter > stopped")
+        .select(
+            *INVERTER_KEY,
+            numbered_quarter("stopped").alias("gap_start"),
+            numbered_quarter("first_quarter").alias("gap_end"),
+            F.expr("first_quarter - stopped AS missing_quarters"),
+        )
+    )
+
+
+def _measured_runs(past: DataFrame) -> DataFrame:
+    """Runs of up to 64 measured quarters, by the numbers of their `first_quarter` and `last_quarter`.
 
-    Measured quarters are packed 64 to a word before the shuffle. A run of them begins at a set bit
-    whose lower neighbour is clear and ends at one whose upper neighbour is; gaps lie between runs.
+    Quarters are packed 64 to a word before the shuffle. A run begins at a set bit whose lower
+    neighbour is clear, and ends at one whose upper neighbour is. Most words are full.
     """
-    words = (
+
+    def quarters_of(mask: str) -> str:
+        places = "if(bit_count(bits) = 64, array(0, 63), sequence(0, 63))"
+        return f"transform(filter({places}, place -> bit_get({mask}, place) = 1), place -> base + place)"
+
+    firsts = quarters_of("bits & ~shiftleft(bits, 1)")
+    lasts = quarters_of("bits & ~shiftrightunsigned(bits, 1)")
+    return (
         past.where(F.col(POWER).isNotNull())
         .withColumn("quarter", quarter_number())
         .groupBy(*INVERTER_KEY, F.expr("quarter - quarter % 64").alias("base"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(quarter % 64)))").alias("bits"))
-    )
-    candidates = "if(bits = -1, array(0, 63), sequence(0, 63))"
-    edges = f"filter({candidates}, bit -> bit_get(bits & ~{{}}(bits, 1), bit) = 1)"
-    begins, ends = edges.format("shiftleft"), edges.format("shiftrightunsigned")
-    runs = words.selectExpr("*", f"inline(arrays_zip({begins}, {ends})) AS (first_bit, last_bit)")
-    in_order = Window.partitionBy(*INVERTER_KEY).orderBy("base", "first_bit")
-    pauses = runs.select(
-        *INVERTER_KEY,
-        F.lag(F.expr("base + last_bit + 1")).over(in_order).alias("stopped"),
-        F.expr("base + first_bit").alias("resumed"),
-    )
-    return pauses.where("resumed > stopped").select(
-        *INVERTER_KEY,
-        numbered_quarter("stopped").alias("gap_start"),
-        numbered_quarter("resumed").alias("gap_end"),
-        F.expr("resumed - stopped").alias("missing_quarters"),
+        .agg(F.expr("bit_or(shiftleft(1L, int(quarter % 64))) AS bits"))
+        .selectExpr(*INVERTER_KEY, f"inline(arrays_zip({firsts}, {lasts})) AS (first_quarter, last_quarter)")
     )
 
 
 def outages(past: DataFrame, min_elevation: float = 5.0, min_quarters: int = 4) -> DataFrame:
     """Runs of quarters in which an inverter gave nothing although the sun was well up."""
-    dark = newest(past, QUARTER_KEY, ["row_id"]).where(
-        (F.col(ELEVATION) > min_elevation) & (F.col(POWER) <= 0)
-    )
+    is_dark = (F.col(ELEVATION) > min_elevation) & (F.col(POWER) <= 0)
+    dark = newest(past, QUARTER_KEY, ["row_id"]).where(is_dark)
     dark = dark.withColumn("with_cloud", F.col(CLOUD).isNotNull().cast("long"))
     runs = quarter_runs(dark, INVERTER_KEY, {CLOUD: F.sum, "with_cloud": F.sum})
     return (

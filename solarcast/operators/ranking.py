@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 
 def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import ELEVATION, INVERTER_KEY, POWER, QUARTER_KEY
 from solarcast.functions.clock import day_of, minutes, seconds_between
 from solarcast.operators.joins import lookup
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 # Known points further apart than this are not interpolated between.
 LONGEST_BRIDGE_MINUTES = 120

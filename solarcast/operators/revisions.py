@@ -16,8 +16,8 @@ PRICE_KEY = ("price_area", "ts")
 def newest_by_age(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The `count` rows of each group that come last in `order`, with their `age` from 1.
 
-    Spark applies a row-number limit in every map task before it shuffles, so a group of any size
-    sends only `count` rows per task.
+    Spark applies a row-number limit of up to 1000 in every map task before it shuffles, so a group
+    of any size sends only `count` rows per task.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     return rows.withColumn("age", F.row_number().over(newest_first)).where(f"age <= {count}")

@@ -15,8 +15,8 @@ from solarcast.operators.revisions import (
     newest,
 )
 from solarcast.operators.weather import with_condition_code
+from solarcast.scratch import stage
 from solarcast.sources.schemas import VIEW
-from solarcast.sources.scratch import stage
 
 
 def quarter_view(

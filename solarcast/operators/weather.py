@@ -11,7 +11,7 @@ from solarcast.functions.clock import day_of, forecast_cutoff, hour_start, midni
 from solarcast.operators.joins import lookup
 from solarcast.operators.nearest import nearest_donors
 from solarcast.operators.revisions import FETCH_ORDER, HOUR_KEY, current_weather
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 
 HOURS_PER_DAY = 24
 

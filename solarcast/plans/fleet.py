@@ -9,15 +9,15 @@ from solarcast.functions.clock import before_day
 from solarcast.models import fleet, lasso, profiles
 from solarcast.models.evaluation import evaluate
 from solarcast.models.fitting import untrainable
-from solarcast.models.history import History
+from solarcast.models.history import series_sizes
 from solarcast.models.tuning import tune
 from solarcast.operators.joins import lookup
 from solarcast.operators.registers import with_rating
 from solarcast.plans import DEFAULT_AS_OF
+from solarcast.scratch import stage
 from solarcast.session import together
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
-from solarcast.sources.scratch import stage
 
 TEST_DAYS = 3
 
@@ -46,7 +46,7 @@ def cold_start_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
     model, new_sites = together(
         spark,
         lambda: tune(fleet.pooled_history(past, inverters)),
-        lambda: stage(untrainable(inputs.view(), History.of(past))),
+        lambda: stage(untrainable(inputs.view(), series_sizes(past))),
     )
     tomorrow = lookup(inputs.tomorrow(as_of), new_sites, ["site_id"], "left_semi")
     predicted = fleet.with_fleet_watts(with_rating(tomorrow, inverters), model, "predicted_w")

@@ -12,9 +12,9 @@ from solarcast.operators import market
 from solarcast.operators.registers import with_price_area
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.training import MODELS
+from solarcast.scratch import stage
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
-from solarcast.sources.scratch import stage
 
 
 def apply_saved_models(

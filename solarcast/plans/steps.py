@@ -14,9 +14,9 @@ from solarcast.operators import days, dumps
 from solarcast.operators.ranking import with_position
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.accuracy import published_pairs
+from solarcast.scratch import stage
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.reports import ACTUALS, FORECAST, REPORT_KEY
-from solarcast.sources.scratch import stage
 
 ROW = ("row_id", "site_id")
 

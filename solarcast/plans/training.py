@@ -27,7 +27,7 @@ def save_models(view: DataFrame, history: History, outputs: Outputs) -> DataFram
     models, *_ = together(
         outputs.spark,
         lambda: outputs.save(MODELS, tuning.tune(history)),
-        lambda: outputs.save("untrained_sites", fitting.untrainable(view, history)),
+        lambda: outputs.save("untrained_sites", fitting.untrainable(view, history.sizes, history.recipe)),
         lambda: outputs.save("incomplete_rows", history.incomplete_rows),
     )
     return models
@@ -36,7 +36,7 @@ def save_models(view: DataFrame, history: History, outputs: Outputs) -> DataFram
 def save_scores(history: History, models: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the holdout `metrics` at full precision and a readable `training_summary`."""
     metrics = outputs.save("metrics", evaluation.evaluate(history, models))
-    outputs.save("training_summary", evaluation.readable_summary(models, metrics))
+    outputs.save("training_summary", evaluation.readable_summary(models, metrics, history.recipe))
     return metrics
 
 
@@ -68,7 +68,7 @@ def cv_folds(
     """
     inputs = Inputs(spark, data_dir)
     history = History.of(inputs.past(as_of))
-    Outputs(spark, output_dir).save("untrained_sites", fitting.untrainable(inputs.view(), history))
+    Outputs(spark, output_dir).save("untrained_sites", fitting.untrainable(inputs.view(), history.sizes))
     return fitting.fold_bounds(history)
 
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solarcast.sources.folders import OwnFolder
+from solarcast.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.functions.clock import day_of
+from solarcast.scratch import scratch_path
 from solarcast.session import together
 from solarcast.sources.reports import ReportStore
-from solarcast.sources.scratch import scratch_path
 from solarcast.sources.tables import Table
 
 

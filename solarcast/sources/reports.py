@@ -8,10 +8,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarcast.folders import Folder
 from solarcast.functions.text import report_name
 from solarcast.operators.joins import lookup
-from solarcast.sources.folders import Folder
-from solarcast.sources.scratch import stage
+from solarcast.scratch import stage
 from solarcast.sources.spreadsheet import FIELDS
 from solarcast.sources.tables import Table, distinct_days
 

@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from solarcast.sources.folders import Folder
+from solarcast.folders import Folder
 
 log = logging.getLogger(__name__)
 

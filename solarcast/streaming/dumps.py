@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.operators import dumps
+from solarcast.scratch import stage
 from solarcast.sources.outputs import Outputs
-from solarcast.sources.scratch import stage
 from solarcast.streaming.job import StreamJob
 
 

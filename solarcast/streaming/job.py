@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from solarcast.scratch import scratch_scope
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.schemas import SCHEMAS
-from solarcast.sources.scratch import scratch_scope
 from solarcast.sources.tables import Table
 
 

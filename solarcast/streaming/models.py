@@ -15,8 +15,8 @@ from solarcast.models.moments import added_moments, lowest_values, row_count, su
 from solarcast.models.recipe import Recipe
 from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
+from solarcast.scratch import stage
 from solarcast.sources.outputs import Outputs
-from solarcast.sources.scratch import stage
 from solarcast.sources.tables import Table
 from solarcast.streaming.job import StreamJob
 

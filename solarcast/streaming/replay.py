@@ -5,8 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from solarcast.folders import Folder
 from solarcast.operators.joins import estimated_bytes
-from solarcast.sources.folders import Folder
 from solarcast.sources.inputs import Inputs
 from solarcast.streaming.job import StreamJob
 
@@ -17,7 +17,7 @@ FILE_BYTES = 64 * 2**20
 def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run every row of the job's inputs through it in `batches` batches, and return its result.
 
-    Rows are dealt to files by a hash of their id, so they arrive out of order. The job is stopped
+    Rows are dealt evenly to files, so they arrive out of order and copies apart. The job is stopped
     partway and started again from its saved progress. A replay that was itself interrupted goes on
     where it was when it is given the same output folder.
     """
@@ -39,6 +39,6 @@ def _deal(inputs: Inputs, name: str, folder: Folder, batches: int) -> list[str]:
         rows, draft = inputs.table(name), f"drafts/{uuid4().hex}"
         files = max(estimated_bytes(rows) // FILE_BYTES, inputs.spark.sparkContext.defaultParallelism)
         files = batches * math.ceil(files / batches)
-        rows.repartition(files, rows.columns[0]).write.parquet(f"{folder.path}/{draft}")
+        rows.repartition(files).write.parquet(f"{folder.path}/{draft}")
         folder.move(draft, f"waiting/{name}")
     return [file for file in folder.names(f"waiting/{name}") if file.endswith(".parquet")]

@@ -28,7 +28,7 @@ SERIES = [
     (SMALLEST, 91, "2025-10-27 22:00", END),
 ]
 
-# Dump lines that are corrupted on purpose.
+# Dump lines that are made up for the tests, most of them corrupted on purpose.
 GOOD_LINE = "2025-10-05 02:15:00;1204,5;5,9;61,0;0,0;1012,0;2;162,8;-41,8;0;0,15"
 DUMP_LINES = [
     "\ufeffts;pv_power_w_avg",

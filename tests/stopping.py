@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from solarcast.sources.folders import Folder
+from solarcast.folders import Folder
 
 
 class Stop(Exception):

@@ -13,7 +13,7 @@ from pytest import approx
 from solarcast.columns import CLOUD, FEATURES, POWER
 from solarcast.models import fitting, lasso, profiles, robust, tuning
 from solarcast.models.forecasting import predict
-from solarcast.models.history import History, in_train, is_kept, split_name
+from solarcast.models.history import History, in_train, is_kept, series_sizes, split_name
 from solarcast.models.recipe import Recipe
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.sources.inputs import Inputs
@@ -66,6 +66,10 @@ def test_the_first_fold_takes_the_remainder_and_five_rows_are_too_few(short_site
     assert sorted(folds.collect()) == [(115, size, 2) for size in (5, 7, 9, 11, 13)]
 
 
+def test_sizes_are_the_same_without_the_sort(past, history):
+    assert_same_rows(series_sizes(past).toArrow(), history.sizes.toArrow())
+
+
 def test_a_lasso_worked_by_hand(spark):
     rows = spark.sql("VALUES (1, 1, 0), (2, 3, 10) AS rows(row_id, x, y)")
     rows = rows.selectExpr("*", "1 site_id", "0 ts", "1 sun_elevation_deg")

@@ -1,6 +1,7 @@
 """What the storing jobs leave behind, and that stopping or repeating them does no harm."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -93,6 +94,7 @@ def test_the_command_line_passes_on_the_date_and_stores_the_result(fleet_dir, ou
     assert "energy_kwh" in capsys.readouterr().out
 
 
-def test_the_command_line_lists_every_job():
+def test_the_command_line_and_the_docs_list_every_job():
     usage = cli.build_parser().format_help()
-    assert all(name in usage for name in cli.jobs())
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(name in usage and f"`{name}`" in catalogue for name in cli.jobs())

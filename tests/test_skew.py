@@ -40,6 +40,16 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed):
     assert largest_share(joined, F.spark_partition_id()) < 0.6
 
 
+def test_a_recomputed_sum_keeps_its_salt(skewed):
+    table = skewed.sparkSession.range(101).toDF("site_id")
+
+    def tasks(total: float):
+        rows = skewed.select("site_id", F.col("row_id").alias("quarter"), F.lit(total).alias("total"))
+        return lookup(rows, table, ["site_id"]).select("quarter", F.spark_partition_id()).toArrow()
+
+    assert_same_rows(tasks(0.1 + 0.2 + 0.3), tasks(0.3 + 0.2 + 0.1))
+
+
 def test_positions_equal_those_of_a_window(skewed):
     site = Window.partitionBy("site_id")
     numbers = {"position": F.row_number().over(site.orderBy("ts", "row_id")) - 1}

@@ -9,11 +9,11 @@ from pyspark.errors import NumberFormatException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from solarcast.operators.days import report_rows, with_features
+from solarcast.scratch import scratch_scope, shared_root, stage
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.reports import ACTUALS, FORECAST, ReportStore
 from solarcast.sources.schemas import VIEW, SchemaError, conform
-from solarcast.sources.scratch import scratch_scope, shared_root, stage
 from solarcast.sources.spreadsheet import FIELDS, read_csv, write_csv
 from solarcast.sources.tables import Table
 from tests.made_up_fleet import write_table
