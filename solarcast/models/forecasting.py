@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarcast.columns import POWER, QUARTER_KEY
+from solarcast.columns import CLOUD, FEATURES, POWER, QUARTER_KEY
 from solarcast.functions.clock import before_day, hour_start, next_day, on_day
 from solarcast.functions.energy import clip_negative, total_kwh
 from solarcast.functions.metrics import mse
@@ -122,6 +122,28 @@ def predict_with_band(rows: DataFrame, models: DataFrame, deciles: DataFrame) ->
     return banded.withColumns(edges).drop("low", "high")
 
 
+def cloud_scenarios(rows: DataFrame, models: DataFrame, cloud_error: DataFrame) -> DataFrame:
+    """Per site: predicted kWh as forecast, and with the cloud lower or higher by its `cloud_mae`.
+
+    Shifted cloud stays within 0 to 100. The condition code is not shifted, although it tends to err
+    together with the cloud, so the spread is on the narrow side.
+    """
+    cloud, error, index = F.col(CLOUD), F.col("cloud_mae"), FEATURES.index(CLOUD)
+    watts_per_point = F.expr(f"coef[{index}] / scale[{index}]")
+
+    def energy_at(shifted: Column) -> Column:
+        points = F.least(clip_negative(shifted), F.lit(100.0)) - cloud
+        return total_kwh(zero_at_night(F.col("raw_w") + watts_per_point * points))
+
+    parameters = stage(_parameters(models, Recipe()).join(cloud_error, "site_id"))
+    predicted = with_predictions(lookup(rows.where(all_present(FEATURES)), parameters, ["site_id"]))
+    return predicted.groupBy("site_id", "cloud_mae").agg(
+        total_kwh("predicted_w").alias("energy_kwh"),
+        energy_at(cloud - error).alias("clearer_kwh"),
+        energy_at(cloud + error).alias("cloudier_kwh"),
+    )
+
+
 def anomalies(past: DataFrame, models: DataFrame, sigmas: float = 3.0, min_watts: float = 1.0) -> DataFrame:
     """Daytime readings further from their model than `sigmas` times the site's typical error."""
     daytime = past.where(sun_is_up() & F.col(POWER).isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from solarcast.columns import PRICE
 from solarcast.functions.clock import day_of
-from solarcast.functions.energy import HOURS_PER_ROW, clip_negative
+from solarcast.functions.energy import HOURS_PER_ROW, clip_negative, total
 from solarcast.numerics.arbitrage import MOVES_TYPE, best_moves
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import PRICE_KEY, current_prices
@@ -117,6 +117,25 @@ def control_schedule(
     return _with_sales(flows)
 
 
+def schedule_value(schedule: DataFrame, battery: Battery = Battery()) -> DataFrame:
+    """Per site and day: what selling everything at once would earn, and what the schedule adds.
+
+    `curtail_gain_sek` comes from not selling at negative prices, which needs no battery.
+    `battery_gain_sek` is what moving energy in time adds to that, after wear.
+    """
+    price = F.col(PRICE)
+    sell_all = total(F.col("energy_kwh") * price)
+    curtailing = total(F.col("energy_kwh") * clip_negative(price))
+    after_wear = total("revenue_sek") - total("discharge_kwh") * battery.wear_sek_kwh
+    return schedule.groupBy("site_id", day_of().alias("forecast_date"), "battery_kwh").agg(
+        total("energy_kwh").alias("forecast_kwh"),
+        total("discharge_kwh").alias("shifted_kwh"),
+        sell_all.alias("sell_all_sek"),
+        (curtailing - sell_all).alias("curtail_gain_sek"),
+        (after_wear - curtailing).alias("battery_gain_sek"),
+    )
+
+
 def _offer(battery: Battery) -> Column:
     """A quarter with what the battery may store or release in it, and at which price per kWh held."""
     price = F.col(PRICE)

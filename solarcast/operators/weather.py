@@ -100,6 +100,12 @@ def cloud_errors(weather: DataFrame) -> DataFrame:
     )
 
 
+def typical_cloud_error(weather: DataFrame) -> DataFrame:
+    """Per site: `cloud_mae`, the mean absolute error of its day-ahead cloud over all observed hours."""
+    mean_of_hours = F.sum(F.col("mae") * F.col("n_hours")) / F.sum("n_hours")
+    return cloud_errors(weather).groupBy("site_id").agg(mean_of_hours.alias("cloud_mae"))
+
+
 def borrowed_cloud(weather: DataFrame, sites: DataFrame, day: date, radius_km: float = 100.0) -> DataFrame:
     """For each hour of `day` that a site has no cloud for: that of the nearest site with all 24."""
     whole_hour = on_day(day, "hour_ts") & (F.col("hour_ts") == hour_start("hour_ts"))

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.columns import QUARTER_KEY
+from solarcast.functions.clock import before_day
 from solarcast.models import diagnostics, evaluation, forecasting, profiles
 from solarcast.models.history import History
 from solarcast.models.tuning import tune
 from solarcast.operators import market
 from solarcast.operators.registers import with_price_area
+from solarcast.operators.weather import typical_cloud_error
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.training import MODELS
 from solarcast.scratch import stage
@@ -57,6 +59,14 @@ def prediction_intervals(spark: SparkSession, data_dir: str, as_of: date = DEFAU
     return banded.select("row_id", "site_id", "ts", "predicted_w", "lower_w", "upper_w")
 
 
+def cloud_sensitivity(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Show how tomorrow's kWh moves if the cloud forecast is off by as much as it usually is."""
+    inputs = Inputs(spark, data_dir)
+    cloud_error = typical_cloud_error(inputs.table("weather_hourly").where(before_day(as_of, "hour_ts")))
+    models = tune(History.of(inputs.past(as_of)))
+    return forecasting.cloud_scenarios(inputs.tomorrow(as_of), models, cloud_error)
+
+
 def area_forecast_profile(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Add up tomorrow's forecasts per price area and quarter-hour, and value them."""
     inputs = Inputs(spark, data_dir)

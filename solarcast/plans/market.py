@@ -36,3 +36,8 @@ def battery_control_schedule(spark: SparkSession, data_dir: str, output_dir: str
     """
     schedule = battery.control_schedule(*_energy_sites_prices(spark, data_dir))
     return Outputs(spark, output_dir).save("battery_schedule", schedule)
+
+
+def battery_schedule_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what following the battery schedule earns each day over selling everything at once."""
+    return battery.schedule_value(battery.control_schedule(*_energy_sites_prices(spark, data_dir)))

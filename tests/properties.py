@@ -6,7 +6,7 @@ import pyarrow as pa
 from pytest import approx
 
 from solarcast.plans.sql import statement
-from tests.brute_force import FEATURES, POWER, BruteForce
+from tests.brute_force import FEATURES, POWER, BruteForce, kwh
 from tests.comparison import assert_same_rows
 
 
@@ -142,3 +142,36 @@ def battery_control_schedule(result: pa.Table, sql, _: BruteForce) -> None:
     assert (rows.sold_kwh[rows.price_sek_kwh < 0] == 0).all()
     gain = (rows.revenue_sek - rows.energy_kwh * rows.price_sek_kwh.clip(lower=0)).groupby(site_day).sum()
     assert gain.min() >= -1e-9 and gain.max() > 0
+
+
+def battery_schedule_value(result: pa.Table, sql, _: BruteForce) -> None:
+    without_battery = sql(f"""
+        SELECT site_id, ts::DATE AS forecast_date, sum(energy_kwh) AS forecast_kwh,
+               coalesce(sum(energy_kwh * price_sek_kwh), 0) AS sell_all_sek,
+               -sum(energy_kwh * least(price_sek_kwh, 0)) AS curtail_gain_sek
+        FROM ({statement("forecast_energy")})
+        LEFT JOIN sites USING (site_id)
+        LEFT JOIN ({statement("current_prices")}) USING (price_area, ts)
+        GROUP BY ALL
+    """)
+    assert_same_rows(result.select(without_battery.column_names), without_battery)
+    rows = result.to_pandas()
+    assert rows.battery_gain_sek.min() >= -1e-9 and rows.battery_gain_sek.max() > 0
+    assert (rows.battery_gain_sek[rows.shifted_kwh == 0].abs() < 1e-9).all()
+    assert (rows.shifted_kwh[rows.battery_kwh == 0] == 0).all()
+
+
+def cloud_sensitivity(result: pa.Table, sql, brute_force: BruteForce) -> None:
+    errors = sql(f"""
+        SELECT site_id, sum(mae * n_hours) / sum(n_hours) AS cloud_mae
+        FROM ({statement("cloud_forecast_error")}) WHERE weather_date < '2025-10-29' GROUP BY ALL
+    """)
+    sites = {site.id: site for site in brute_force.trained if len(site.tomorrow)}
+    expected = [row for row in errors.to_pylist() if row["site_id"] in sites]
+    for row in expected:
+        site = sites[row["site_id"]]
+        row["energy_kwh"] = kwh(site.tuned.masked(site.tomorrow))
+        for name, shift in (("clearer_kwh", -row["cloud_mae"]), ("cloudier_kwh", row["cloud_mae"])):
+            cloud = (site.tomorrow.weather_cloud_pct + shift).clip(0, 100)
+            row[name] = kwh(site.tuned.masked(site.tomorrow.assign(weather_cloud_pct=cloud)))
+    assert_same_rows(result, pd.DataFrame(expected), 1e-6)
