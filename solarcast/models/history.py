@@ -138,7 +138,7 @@ class History:
         """
         keys = list(self.recipe.keys)
         per_series = per_series.drop("n_train")
-        if fits_broadcast(per_series):
+        if fits_broadcast(per_series, compressible=False):
             return self.rows.join(F.broadcast(per_series), keys)
         return apply_offsets(self.complete_rows, self.blocks.join(per_series, keys), self._row_keys)
 
@@ -149,7 +149,7 @@ class History:
         They need none while `blocks` can be broadcast. Beyond that, the rows are kept on the
         executors' disks as the join wants them, and are rebuilt from the staged table if lost.
         """
-        if self.complete_rows.is_cached or fits_broadcast(self.blocks):
+        if self.complete_rows.is_cached or fits_broadcast(self.blocks, compressible=False):
             yield self
             return
         on = [*self._row_keys, "block"]

@@ -14,16 +14,23 @@ ROWS_PER_SALT = 10_000
 # unsalted. This bounds the broadcast list of hot keys.
 HOT_KEYS = 10_000
 
+# No row takes less memory than this.
+MIN_ROW_BYTES = 16
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate: the file size for a stored or staged table, and too high after a join."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def fits_broadcast(table: DataFrame, compressible: bool = True) -> bool:
+    """Whether a table is within the session's broadcast threshold.
+
+    Parquet can hold millions of regular rows in a few kilobytes, so the rows are counted too, unless
+    the table is known not to be `compressible`, as fitted numbers are not.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit and (not compressible or table.count() * MIN_ROW_BYTES <= limit)
 
 
 def lookup(

@@ -62,7 +62,7 @@ def merge_measurements(view: DataFrame, measurements: DataFrame) -> DataFrame:
         .withColumns({"old_power_w": F.col(POWER), "action": action, POWER: power})
         .drop("measured_w")
     )
-    inserted = measurements.join(
-        view.select(*QUARTER_KEY).distinct(), list(QUARTER_KEY), "left_anti"
-    ).select(*QUARTER_KEY, POWER, DAYLIGHT, F.lit("inserted").alias("action"))
+    known_quarters = view.select(*QUARTER_KEY).distinct().hint("merge")
+    unmatched = measurements.join(known_quarters, list(QUARTER_KEY), "left_anti")
+    inserted = unmatched.select(*QUARTER_KEY, POWER, DAYLIGHT, F.lit("inserted").alias("action"))
     return existing.unionByName(inserted, allowMissingColumns=True)

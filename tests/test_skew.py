@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from solarcast.operators.joins import fits_broadcast, lookup
+from solarcast.operators.joins import estimated_bytes, fits_broadcast, lookup
 from solarcast.operators.nearest import nearest_donors
 from solarcast.operators.ranking import sort_into_blocks, with_position
+from solarcast.scratch import stage
 from tests.comparison import assert_same_rows
 
 ROWS = 9000
@@ -35,6 +36,12 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, how):
     assert_same_rows(salted.toArrow(), plain.toArrow())
 
 
+def test_many_rows_in_small_files_are_not_broadcast(spark):
+    table = stage(spark.range(2_000_000).selectExpr("id div 1000 AS site_id"))
+    assert 100_000 > estimated_bytes(table) and not fits_broadcast(table)
+    assert fits_broadcast(stage(spark.range(1000)))
+
+
 def test_a_salted_lookup_spreads_the_hot_key(skewed):
     joined = lookup(skewed, skewed.sparkSession.range(101).toDF("site_id"), ["site_id"])
     assert largest_share(joined, F.spark_partition_id()) < 0.6
