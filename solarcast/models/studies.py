@@ -20,7 +20,7 @@ from solarcast.models.history import History, in_holdout, in_train, is_kept, spl
 from solarcast.models.lasso import Variant
 from solarcast.models.moments import added_moments, row_count, sum_moments
 from solarcast.models.recipe import Recipe
-from solarcast.models.tuning import alpha_grid, best_position, cross_validate, fit_nested, penalty_grid
+from solarcast.models.tuning import alpha_grid, alpha_variants, best_position, cross_validate, fit_nested
 from solarcast.numerics.lasso import fit_with_levels
 from solarcast.scratch import stage
 
@@ -43,7 +43,7 @@ def survival(history: History, noise: float = 1e-6) -> DataFrame:
     """Per penalty and feature: in how many series its coefficient is positive or negative."""
     recipe, coef = history.recipe, F.col("coef")
     return (
-        fit_training_rows(history, penalty_grid(recipe))
+        fit_training_rows(history, alpha_variants(recipe))
         .select(F.posexplode("fit.coefs").alias("grid_pos", "coefs"))
         .select("grid_pos", F.posexplode("coefs").alias("position", "coef"))
         .groupBy(
@@ -187,7 +187,7 @@ def full_history_effect(history: History, models: DataFrame, tomorrow: DataFrame
     full_models = stage(
         sum_moments(history.rows, keys, recipe.columns)
         .join(models.select(*keys, "alpha", "n_train"), keys)
-        .withColumns({"n_full": row_count(), "fit": lasso.fit(recipe.features, penalty_grid(recipe))})
+        .withColumns({"n_full": row_count(), "fit": lasso.fit(recipe.features, alpha_variants(recipe))})
         .select(*keys, "alpha", "n_train", "n_full", *lasso.model_columns(recipe.features, tuned))
     )
     result = full_models.select(*keys, "alpha", "n_train", "n_full")

@@ -44,7 +44,7 @@ def alpha_grid(recipe: Recipe) -> Column:
     return F.lit([float(alpha) for alpha in recipe.alphas])
 
 
-def penalty_grid(recipe: Recipe) -> list[Variant]:
+def alpha_variants(recipe: Recipe) -> list[Variant]:
     """The recipe's penalties, each with all features."""
     return [Variant(alpha) for alpha in recipe.alphas]
 
@@ -101,7 +101,7 @@ def best_position(scores: Column) -> Column:
 def tune(history: History) -> DataFrame:
     """The model table: per series with enough training rows, the refit of its best penalty."""
     recipe, best = history.recipe, F.col("best")
-    search = cross_validate(history, penalty_grid(recipe))
+    search = cross_validate(history, alpha_variants(recipe))
     return search.withColumn("best", best_position(F.col("cv_maes"))).select(
         *recipe.keys,
         "n_train",
@@ -114,7 +114,7 @@ def tune(history: History) -> DataFrame:
 def grid_scores(history: History) -> DataFrame:
     """One row per series and penalty, with its mean fold error and whether it won."""
     recipe = history.recipe
-    scores = cross_validate(history, penalty_grid(recipe)).select(
+    scores = cross_validate(history, alpha_variants(recipe)).select(
         *recipe.keys,
         best_position(F.col("cv_maes")).alias("best"),
         F.posexplode("cv_maes").alias("grid_pos", "mean_mae"),

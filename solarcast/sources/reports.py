@@ -55,12 +55,10 @@ class ReportStore:
         if not kinds:
             columns = LAYOUT | {"publication": "string", "report_name": "string"}
             return self.spark.createDataFrame([], ", ".join(map(" ".join, columns.items())))
-        day = F.col("report_date")
-        tables = (
-            self._table(name).read(days).withColumn("report_name", report_name(name, day))
-            for name in kinds
-        )
-        return reduce(DataFrame.unionByName, tables)
+        return reduce(DataFrame.unionByName, (self._named_rows(name, days) for name in kinds))
+
+    def _named_rows(self, kind: str, days: Collection[date] | None) -> DataFrame:
+        return self._table(kind).read(days).withColumn("report_name", report_name(kind, F.col("report_date")))
 
     def publish(self, kind: str, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """Store the reports in `rows`, and return them as read back.
@@ -69,12 +67,8 @@ class ReportStore:
         is stored or none. A caller that knows the report dates can name them in `days`.
         """
         publication = uuid4().hex
-        new = rows.selectExpr(
-            *(
-                name if name in rows.columns else f"cast(NULL AS {column_type}) AS {name}"
-                for name, column_type in LAYOUT.items()
-            )
-        ).withColumn("publication", F.lit(publication))
+        absent = {name: F.lit(None).cast(LAYOUT[name]) for name in LAYOUT if name not in rows.columns}
+        new = rows.withColumns(absent).select(*LAYOUT, F.lit(publication).alias("publication"))
         table = self._table(kind)
         if days is None or set(days) & set(table.days()):
             new = stage(new)

@@ -96,10 +96,10 @@ class SchemaError(ValueError):
     """An input lacks a declared column."""
 
 
-def require_columns(found: list[str], schema: StructType, source: str) -> None:
+def require_columns(found: list[str], declared: list[str], source: str) -> None:
     """Fail if a declared column is absent; Spark alone would fill it with nulls."""
     known = {name.lower() for name in found}
-    missing = [name for name in schema.names if name not in known]
+    missing = [name for name in declared if name not in known]
     if missing:
         raise SchemaError(f"{source} lacks the columns {', '.join(missing)}")
 
@@ -110,7 +110,7 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     A time that cannot be read becomes null, for the site checks to report. A number that cannot
     be read fails the job.
     """
-    require_columns(rows.columns, schema, source)
+    require_columns(rows.columns, schema.names, source)
     casts = [
         f"{'try_cast' if field.dataType == TIME else 'cast'}"
         f"({field.name} AS {field.dataType.simpleString()}) AS {field.name}"

@@ -103,17 +103,19 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, None, batch)
+        self._write(rows, batch)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], batch: int | None = None) -> None:
         """Make `rows` the content of `days`; other days are neither read nor rewritten."""
-        self._write(rows, set(days), batch)
+        self._write(rows, batch, keep_rest=True, days=set(days))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add `rows` to the table."""
-        self._write(rows, set(), batch)
+        self._write(rows, batch, keep_rest=True)
 
-    def _write(self, rows: DataFrame, replaced: set[date] | None, batch: int | None) -> None:
+    def _write(
+        self, rows: DataFrame, batch: int | None, keep_rest: bool = False, days: set[date] | None = None
+    ) -> None:
         before = self._current()
         if batch == before["batch"]:
             return
@@ -121,10 +123,12 @@ class Table:
             raise RuntimeError(f"{self._root.path} is past batch {batch}: the stream has lost its progress")
         number = before["number"] + 1
         load = f"load={number:08d}-{uuid4().hex[:8]}"
-        added = self._write_files(rows, load, few_days=0 < len(replaced or ()) <= FEW_DAYS)
-        kept = [] if replaced is None else before["folders"]
-        if replaced:
-            kept = [folder for folder in kept if _day_of_folder(folder) not in replaced]
+        added = self._write_files(rows, load, few_days=days is not None and len(days) <= FEW_DAYS)
+        kept = before["folders"] if keep_rest else []
+        if days is not None:
+            if not days.issuperset(map(_day_of_folder, added)):
+                raise ValueError(f"the rows for {self._root.path} go beyond the days being replaced")
+            kept = [folder for folder in kept if _day_of_folder(folder) not in days]
         version = {
             "number": number,
             "batch": before["batch"] if batch is None else batch,

@@ -13,6 +13,9 @@ from solarcast.sources.outputs import Outputs
 from solarcast.sources.schemas import SCHEMAS
 from solarcast.sources.tables import Table
 
+# By default Spark would ignore a file that was last changed a week before the newest one.
+SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class StreamJob(ABC):
     """Reads Parquet files as they land in `landing_dir/<input>`, and updates tables in `outputs`.
@@ -40,7 +43,7 @@ class StreamJob(ABC):
         self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> StreamingQuery:
         """Resume from the saved progress, and poll every `interval` or stop when caught up."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         streams = [reader.schema(SCHEMAS[name]).parquet(f"{landing_dir}/{name}") for name in self.inputs]
         stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

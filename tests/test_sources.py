@@ -66,6 +66,12 @@ def test_replacing_days_leaves_the_others(table, rows_of):
     assert (table.days(), ids(table.read([TUESDAY]))) == ([MONDAY], [])
 
 
+def test_rows_of_another_day_cannot_replace_a_day(table, rows_of):
+    with pytest.raises(ValueError, match="beyond the days"):
+        table.replace_days(rows_of((4, 1, TUESDAY)), [MONDAY])
+    assert ids(table.read()) == [1, 2, 3]
+
+
 def test_a_table_can_be_rebuilt_from_itself(table):
     before = table.read()
     table.replace(before.where("row_id > 1"))
