@@ -14,7 +14,7 @@ A table has one writer at a time.
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from uuid import uuid4
 
@@ -103,18 +103,18 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, batch)
+        self._write(rows, None, batch, keeps=lambda folder: False)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], batch: int | None = None) -> None:
         """Make `rows` the content of `days`; other days are neither read nor rewritten."""
-        self._write(rows, batch, keep_rest=True, days=set(days))
+        self._write(rows, days, batch, keeps=lambda folder: _day_of_folder(folder) not in days)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows` to the table."""
-        self._write(rows, batch, keep_rest=True)
+    def append(self, rows: DataFrame, batch: int | None = None, days: Collection[date] | None = None) -> None:
+        """Add `rows` to the table. Naming their `days` saves a shuffle if there are few."""
+        self._write(rows, days, batch, keeps=lambda folder: True)
 
     def _write(
-        self, rows: DataFrame, batch: int | None, keep_rest: bool = False, days: set[date] | None = None
+        self, rows: DataFrame, days: Collection[date] | None, batch: int | None, keeps: Callable[[str], bool]
     ) -> None:
         before = self._current()
         if batch == before["batch"]:
@@ -124,15 +124,12 @@ class Table:
         number = before["number"] + 1
         load = f"load={number:08d}-{uuid4().hex[:8]}"
         added = self._write_files(rows, load, few_days=days is not None and len(days) <= FEW_DAYS)
-        kept = before["folders"] if keep_rest else []
-        if days is not None:
-            if not days.issuperset(map(_day_of_folder, added)):
-                raise ValueError(f"the rows for {self._root.path} go beyond the days being replaced")
-            kept = [folder for folder in kept if _day_of_folder(folder) not in days]
+        if days is not None and any(_day_of_folder(folder) not in days for folder in added):
+            raise ValueError(f"the rows for {self._root.path} go beyond the days named")
         version = {
             "number": number,
             "batch": before["batch"] if batch is None else batch,
-            "folders": kept + added,
+            "folders": [*filter(keeps, before["folders"]), *added],
             "schema": rows.schema.jsonValue(),
         }
         self._root.write_text(f"{VERSIONS}/{load}.pending", json.dumps(version))

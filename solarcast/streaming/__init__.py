@@ -2,5 +2,6 @@
 
 Loggers resend and correct days later, so no row is ever too late and there are no watermarks.
 Without watermarks Spark's state store would grow for ever. The state is therefore kept in the
-stored tables themselves, partitioned by day, and a batch rewrites only the days that it touches.
+stored tables themselves, partitioned by day, and a batch works only on the days that it touches.
+What a job merely has to remember is appended; only its results are rewritten.
 """

@@ -44,7 +44,7 @@ class LatestReadings(StreamJob):
 
 
 class MeasuredTotals(StreamJob):
-    """Keeps each quarter's last measurement in `measurements`, and totals of them in `totals`.
+    """Appends measurements to `measurements`, and keeps `totals` of each quarter's last one.
 
     The totals of a touched day are computed afresh, so a correction replaces the earlier value.
     """
@@ -63,7 +63,8 @@ class MeasuredTotals(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         measured = rows.where(is_measurement()).drop(DAYLIGHT).withColumn("day", day_of())
         days = distinct_days(measured, "day")
-        current = merge_days(self.measurements, measured, days, current_measurements, batch)
+        self.measurements.append(measured, batch, days)
+        current = current_measurements(self.measurements.read(days))
         self.totals.replace_days(self.summarise(current, days), days, batch)
 
 
@@ -119,22 +120,18 @@ class LoggerSessions(StreamJob):
         self.sessions = outputs.table("sessions", "day")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        identity = ["reading_id", *INVERTER_KEY, "written_at", "day"]
-        sent = rows.where(is_measurement()).withColumn("day", day_of("written_at"))
-        days = distinct_days(sent, "day")
-        seen = merge_days(
-            self.seen,
-            sent.select(*identity, F.lit(batch).cast("long").alias("batch")),
-            days,
-            lambda stacked: stacked.groupBy(*identity).agg(F.min("batch").alias("batch")),
-            batch,
-        )
+        sent = rows.where(is_measurement()).select("reading_id", *INVERTER_KEY, "written_at")
+        sent = sent.withColumns({"day": day_of("written_at"), "batch": F.lit(batch).cast("long")})
+        days, new = distinct_days(sent, "day"), sent.distinct()
+        if self.seen.exists():
+            new = new.join(self.seen.read(days).hint("merge"), "reading_id", "left_anti")
+        self.seen.append(new, batch, days)
 
         # A session that ended before the eve of the first new write cannot change.
         reachable = [day for day in self.sessions.days() if days and day >= days[0] - timedelta(days=1)]
         merge_days(
             self.sessions,
-            loggers.sending_moments(seen.where(F.col("batch") == batch)),
+            loggers.sending_moments(self.seen.read(days).where(F.col("batch") == batch)),
             {*days, *reachable},
             lambda stacked: loggers.merge_sessions(stacked).withColumn("day", day_of("last_ts")),
             batch,

@@ -67,7 +67,8 @@ class ReadingsWithWeather(StreamJob):
         rows = rows.where(fetched | is_measurement()).withColumn("day", day_of(F.coalesce("hour_ts", "ts")))
         days = distinct_days(rows, "day")
         fetches = rows.where(fetched).select(*HOUR_KEY, *FETCH_ORDER, *self.values, "day")
-        weather = merge_days(self.fetches, fetches, days, DataFrame.distinct, batch)
+        self.fetches.append(fetches, batch, days)
+        weather = self.fetches.read(days)
         merge_days(
             self.joined,
             rows.where(~fetched).select("reading_id", *QUARTER_KEY, POWER, "written_at", "day"),
