@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from solarcast import cli
-from solarcast.plans import daily, ingest, quality, reporting, training
+from solarcast.plans import daily, forecasts, ingest, quality, reporting, training
 from solarcast.plans.sql import statement
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
@@ -44,6 +44,38 @@ def test_a_daily_run_that_stopped_after_publishing_is_simply_run_again(spark, fl
     assert [count(outputs, name) for name in ("models", "metrics", "training_summary")] == [4, 8, 8]
 
 
+def test_training_and_predicting_account_for_what_they_leave_out(spark, fleet_dir, outputs):
+    training.train_and_validate(spark, fleet_dir, outputs.root)
+    untrained = outputs.table("untrained_sites").read().select("site_id", "n_train")
+    assert dict(untrained.collect()) == {fleet.SHORT: 5, fleet.BRAND_NEW: 0}
+    incomplete = connect(fleet_dir).sql(statement("prepare_history")).filter("NOT complete").select("row_id")
+    listed = outputs.table("incomplete_rows").read().select("row_id")
+    assert_same_rows(listed.toArrow(), incomplete.to_arrow_table())
+
+    models = outputs.table("models").paths()
+    failed = forecasts.apply_saved_models(spark, fleet_dir, outputs.root).where("status <> 'ok'")
+    set_aside = dict(outputs.table("unpredicted_rows").read().select("row_id", "reason").collect())
+    assert set_aside == dict(failed.select("row_id", "status").collect())
+    assert set(set_aside.values()) == {"no_model", "missing_feature"}
+    assert outputs.table("models").paths() == models
+
+
+def test_issued_forecasts_can_be_loaded_in_one_go_and_again(spark, fleet_dir, outputs):
+    for _ in range(2):
+        reporting.publish_issued(Inputs(spark, fleet_dir).table("issued_forecasts"), outputs.reports)
+    expected = connect(fleet_dir).sql(statement("report_upsert")).select("entry_id AS row_id, report_name")
+    stored = outputs.reports.read().select("row_id", "report_name")
+    assert_same_rows(stored.toArrow(), expected.to_arrow_table())
+
+
+def test_bad_dump_lines_are_kept_whole_with_their_reason(spark, fleet_dir, outputs):
+    statuses = dict(ingest.ingest_dump_lines(spark, fleet_dir, outputs.root)["line_id", "status"].collect())
+    rejected = outputs.table("rejected_lines").read().select("line_id", "line", "reason").collect()
+    bad = sorted(line for line, status in statuses.items() if status.startswith("bad"))
+    assert sorted(rejected) == [(line, fleet.DUMP_LINES[line], statuses[line]) for line in bad]
+    assert count(outputs, "dump_rows") == list(statuses.values()).count("ok")
+
+
 def test_a_backfill_replaces_days_that_were_stored_but_not_recorded(spark, fleet_dir, outputs):
     inputs, as_of = Inputs(spark, fleet_dir), date(2025, 10, 10)
     with stop_before_write("finished_days", after=1), pytest.raises(Stop):

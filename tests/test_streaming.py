@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.sql import statement
+from solarcast.plans.steps import fit_scaled_lasso
 from solarcast.plans.streams import stream_day_ready
 from solarcast.sources.outputs import Outputs
 from solarcast.streaming.dumps import DumpIngest
-from solarcast.streaming.models import ModelRefresh
+from solarcast.streaming.models import ModelRefresh, QuarterScoring
 from solarcast.streaming.readings import HourlyEnergy, LatestReadings, LoggerSessions
 from solarcast.streaming.replay import replay
 from solarcast.streaming.weather import DayReadiness, ReadingsWithWeather
@@ -84,6 +85,14 @@ def test_each_dump_line_is_stored_once(interrupted, outputs, sql):
     assert job.rejected.read().count() == sum(accounts["rejected_lines"].to_pylist())
 
 
+def test_each_view_row_is_predicted_or_set_aside_once(spark, interrupted, outputs, fleet_dir, sql):
+    outputs.save("models", fit_scaled_lasso(spark, fleet_dir))
+    job = QuarterScoring(outputs, outputs.table("models"))
+    interrupted(job, "unpredicted_rows")
+    stored = job.result().select("row_id").union(job.unpredicted.read().select("row_id"))
+    assert_same_rows(stored.toArrow(), sql("SELECT row_id FROM solar_quarters"))
+
+
 def test_moments_take_each_batch_once(interrupted, outputs, fleet_dir):
     models = interrupted(ModelRefresh(outputs, DEFAULT_AS_OF), "models")
     assert_same_rows(models, BruteForce(fleet_dir)("stream_model_refresh"), 1e-6)
