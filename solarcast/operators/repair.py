@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import ELEVATION, INVERTER_KEY, POWER, QUARTER_KEY
 from solarcast.functions.clock import day_of, minutes, seconds_between
 from solarcast.operators.joins import lookup
-from solarcast.scratch import stage
+from solarcast.scratch import compacted, stage
 
 # Known points further apart than this are not interpolated between.
 LONGEST_BRIDGE_MINUTES = 120
@@ -42,7 +42,7 @@ def fill_missing_power(past: DataFrame) -> DataFrame:
     In order of preference: another row of the `same_time`, 0 at `night`, or `interpolated` between
     the inverter's nearest known points. Otherwise the row stays `unfilled`.
     """
-    missing = stage(past.where(F.col(POWER).isNull()))
+    missing = stage(compacted(past.where(F.col(POWER).isNull())))
     methods = {
         "same_time": F.col("known_w"),
         "night": F.when(F.col(ELEVATION) <= 0, 0.0),

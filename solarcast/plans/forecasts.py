@@ -14,7 +14,7 @@ from solarcast.operators.registers import with_price_area
 from solarcast.operators.weather import typical_cloud_error
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.training import MODELS
-from solarcast.scratch import stage
+from solarcast.scratch import compacted, stage
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 
@@ -29,7 +29,7 @@ def apply_saved_models(
     outputs = Outputs(spark, output_dir)
     tomorrow = Inputs(spark, data_dir).tomorrow(as_of)
     rows = forecasting.try_predict(tomorrow, outputs.table(MODELS).read())
-    outputs.save("unpredicted_rows", forecasting.unpredicted(rows))
+    outputs.save("unpredicted_rows", compacted(forecasting.unpredicted(rows)))
     return rows.select("row_id", *QUARTER_KEY, "status", "raw_w", "predicted_w")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import POWER, QUARTER_KEY
 from solarcast.operators import loggers, quality, repair
 from solarcast.plans import DEFAULT_AS_OF
+from solarcast.scratch import compacted
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 
@@ -22,7 +23,7 @@ def validate_view_rows(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     sites, inverters = inputs.table("sites"), inputs.table("inverters")
     valid, invalid = quality.split_by_validity(inputs.view(), sites, inverters, as_of)
-    saved = outputs.save_all(valid_rows=valid, invalid_rows=invalid)
+    saved = outputs.save_all(valid_rows=valid, invalid_rows=compacted(invalid))
     return saved["invalid_rows"].select("row_id", F.explode("rules").alias("rule"), "site_id")
 
 
@@ -32,7 +33,7 @@ def dedupe_quarters(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `unique_quarters`, and the other rows with their reason to `discarded_rows`.
     """
     winners, losers = repair.deduplicate(Inputs(spark, data_dir).view())
-    saved = Outputs(spark, output_dir).save_all(unique_quarters=winners, discarded_rows=losers)
+    saved = Outputs(spark, output_dir).save_all(unique_quarters=winners, discarded_rows=compacted(losers))
     return saved["unique_quarters"]
 
 

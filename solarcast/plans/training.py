@@ -12,6 +12,7 @@ from solarcast.columns import FEATURES
 from solarcast.models import evaluation, fitting, lasso, robust, tuning
 from solarcast.models.history import History, in_train, is_kept, split_name
 from solarcast.plans import DEFAULT_AS_OF
+from solarcast.scratch import compacted
 from solarcast.session import together
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
@@ -28,7 +29,7 @@ def save_models(view: DataFrame, history: History, outputs: Outputs) -> DataFram
         outputs.spark,
         lambda: outputs.save(MODELS, tuning.tune(history)),
         lambda: outputs.save("untrained_sites", fitting.untrainable(view, history.sizes, history.recipe)),
-        lambda: outputs.save("incomplete_rows", history.incomplete_rows),
+        lambda: outputs.save("incomplete_rows", compacted(history.incomplete_rows)),
     )
     return models
 
@@ -49,7 +50,7 @@ def prepare_history(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     features, undated = fitting.feature_table(inputs.past(as_of)), inputs.view().where("ts IS NULL")
-    return outputs.save_all(features=features, undated_rows=undated)["features"]
+    return outputs.save_all(features=features, undated_rows=compacted(undated))["features"]
 
 
 def split_chronological(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

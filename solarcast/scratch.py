@@ -59,3 +59,8 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def compacted(rare_rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that a filter leaves, so that writing them makes no tiny file per task."""
+    return rare_rows.hint("rebalance")

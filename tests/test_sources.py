@@ -9,7 +9,7 @@ from pyspark.errors import NumberFormatException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from solarcast.operators.days import report_rows, with_features
-from solarcast.scratch import scratch_scope, shared_root, stage
+from solarcast.scratch import compacted, scratch_scope, shared_root, stage
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.reports import ACTUALS, FORECAST, ReportStore
@@ -129,6 +129,11 @@ def test_an_export_replaces_the_one_before(spark, fleet_dir, tmp_path):
     ]
 
 
+def test_rare_rows_are_written_to_few_files(spark):
+    rare = spark.range(0, 2000, numPartitions=20).where("id % 100 = 0")
+    assert (len(stage(rare).inputFiles()), len(stage(compacted(rare)).inputFiles())) == (20, 1)
+
+
 def test_a_scratch_scope_discards_only_its_own_tables(spark):
     outside = stage(spark.range(3))
     with scratch_scope(spark):
