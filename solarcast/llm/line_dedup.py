@@ -4,10 +4,10 @@ Texts are cut at line feeds. Two lines are the same if they agree after ASCII wh
 stripped from their ends and A to Z are lower-cased. Lines travel as 128-bit hashes; the texts are
 shuffled once, to meet the numbers of the lines they keep.
 
-Both operators return every input row with its `text` cleaned, and with `n_lines` (before) and
-`n_dropped`, which replace columns of those names. Blank lines always stay. A null text is one empty
-line, and a text that loses every line becomes empty. Rows with the same `doc_id`, or with none,
-count as one document, and each is cleaned by its own text.
+Both operators return every input row with its `text` cleaned. With `counts` they add `n_lines`
+(before) and `n_dropped`, which replace columns of those names. Blank lines always stay. A null text
+is one empty line, and a text that loses every line becomes empty. Rows with the same `doc_id`, or
+with none, count as one document, and each is cleaned by its own text.
 """
 
 import string
@@ -23,7 +23,7 @@ from solarcast.scratch import scratch_path, stage
 STRIPPED = r"(?s)\S(?:.*\S)?"
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4, counts: bool = True) -> DataFrame:
     """Drop every line that is found in `min_documents` documents or more, from all of them.
 
     The corpus enters the sorted runs in `batches` parts, whose number does not affect the result.
@@ -36,17 +36,17 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int =
     runs = SortedRuns(spark, scratch_path(spark), min_documents)
     for batch in range(batches):
         runs.add(batch, _document_counts(lines.where(F.col("batch") == batch)))
-    return _cleaned(docs, lines, runs)
+    return _cleaned(docs, lines, runs, counts)
 
 
-def drop_repeated_lines_of_batch(docs: DataFrame, runs: SortedRuns, batch: int) -> DataFrame:
+def drop_repeated_lines_of_batch(docs: DataFrame, runs: SortedRuns, batch: int, counts: bool = True) -> DataFrame:
     """Add new documents to `runs` as batch number `batch`, and drop their lines that are now repeated.
 
     Earlier batches are not revisited. A batch that is given again, as after a stop, counts once.
     """
     lines = stage(_hashed_lines(docs))
     runs.add(batch, _document_counts(lines))
-    return _cleaned(docs, lines, runs)
+    return _cleaned(docs, lines, runs, counts)
 
 
 def _lines(text: Column) -> Column:
@@ -69,7 +69,7 @@ def _document_counts(lines: DataFrame) -> DataFrame:
     return holders.groupBy("line_hash").agg(F.count("*").alias("n_docs"))
 
 
-def _cleaned(docs: DataFrame, lines: DataFrame, runs: SortedRuns) -> DataFrame:
+def _cleaned(docs: DataFrame, lines: DataFrame, runs: SortedRuns, counts: bool) -> DataFrame:
     kept = (
         join_numbers(lines, stage(runs.repeated()), "line_hash", "left_anti")
         .groupBy(F.struct("doc_id", "text_hash").alias("document"))
@@ -79,12 +79,9 @@ def _cleaned(docs: DataFrame, lines: DataFrame, runs: SortedRuns) -> DataFrame:
     numbers = F.coalesce("numbers", F.array())
 
     def rewritten(parts: Column) -> Column:
-        return (
-            F.col("row")
-            .withField("text", F.array_join(F.transform(numbers, lambda number: parts[number]), "\n"))
-            .withField("n_lines", F.size(parts).cast("long"))
-            .withField("n_dropped", (F.size(parts) - F.size(numbers)).cast("long"))
-        )
+        row = F.col("row").withField("text", F.array_join(F.transform(numbers, lambda n: parts[n]), "\n"))
+        n_lines = F.size(parts).cast("long")
+        return row.withField("n_lines", n_lines).withField("n_dropped", n_lines - F.size(numbers)) if counts else row
 
     return (
         docs.select(document.alias("document"), F.struct("*").alias("row"))

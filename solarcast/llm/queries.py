@@ -1,21 +1,35 @@
 """The corpus operators with their production settings, as jobs over a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarcast.llm.decontamination import contamination_report, find_quoted_items
+from solarcast.llm.jaccard_join import similarity_classes
 from solarcast.llm.language_id import fit_languages, identify_languages
+from solarcast.llm.language_model import fit_ngram_model, score_texts
 from solarcast.llm.line_dedup import drop_repeated_lines
+from solarcast.llm.piece_vocabulary import Vocabulary
+from solarcast.llm.pii import find_personal_data
 from solarcast.llm.quality import document_statistics, fit_quality, score_quality
+from solarcast.llm.sentence_pieces import encode_and_verify
 from solarcast.llm.top_k import is_usable, top_k_inner_products
 from solarcast.llm.toxicity import fit_toxicity, score_toxicity
 
+DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_vocabulary(model_path: str | None = None) -> Vocabulary:
+    """A SentencePiece model, by default the one in the folder that TOKENIZER_DIR names."""
+    return Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in the given fold, by a checksum of its id. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -48,6 +62,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(queries, vectors, k=5, skip_own_id=True)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the documents that share 80% of their five-word shingles, and give each its class."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, holding a third of the labels out of the fit."""
     held_out = _in_fold(1, 3)
@@ -62,3 +81,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
     languages = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model, holding a seventh of the documents out of the fit."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = fit_ngram_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's spans of personal data, with counts and a digest of the certain ones."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
+    return encode_and_verify(read_table(spark, data_dir, "documents"), read_vocabulary(model_path))

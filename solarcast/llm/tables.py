@@ -1,8 +1,9 @@
 """DataFrame idioms that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarcast.operators.joins import lookup
@@ -14,18 +15,24 @@ BROADCAST_ROWS = 500_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Stage `rows` in the shared folder, and have Spark release the shuffles that produced them.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffles of each write in the block as soon as that write has ended.
 
     Otherwise shuffle files as large as the corpus stay until some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Stage `rows` in the shared folder, and release the shuffles that produced them."""
+    with releasing_shuffles(rows.sparkSession):
+        return stage(rows)
 
 
 def join_numbers(rows: DataFrame, staged: DataFrame, key: str, how: str = "inner") -> DataFrame:

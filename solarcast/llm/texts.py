@@ -27,10 +27,15 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices that exceed `size` bytes of `text` by less than one row."""
     for batch in batches:
-        weights = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
-        slots = (np.cumsum(weights) - weights) // size
-        for start, end in pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)), len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from slices(batch, pc.binary_length(batch["text"]), size)
+
+
+def slices(batch: pa.RecordBatch, lengths: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices whose `lengths` exceed `size` by less than one row."""
+    weights = lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
+    slots = (np.cumsum(weights) - weights) // size
+    for start, end in pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)), len(batch)]):
+        yield batch.slice(start, end - start)
 
 
 def describe(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
