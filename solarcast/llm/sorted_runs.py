@@ -90,7 +90,10 @@ class SortedRuns:
             self.runs[-self.fan_in :] = [merged]
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs))
+        # Counts beyond the limit tell nothing. The projection also keeps the union row-based: a union of
+        # bare columnar scans claims in Spark 4.1 to keep the buckets together, and does not.
+        capped = F.least("n_docs", F.lit(self.min_documents)).alias("n_docs")
+        entries = reduce(DataFrame.union, (self._read(run).select("line_hash", capped) for run in runs))
         return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
 
     def _current_runs(self) -> list[Run]:
