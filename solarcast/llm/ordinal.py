@@ -4,12 +4,21 @@ P(grade <= k) = sigmoid(threshold_k - margin), where the margin is the sum of a
 thresholds share those weights, and they rise with k.
 """
 
+from collections import deque
+from collections.abc import Callable, Sequence
+
 import numpy as np
 
 from solarcast.llm.arrays import sigmoid
 
-STEPS = 600
-SMALLEST_PROBABILITY = 1e-12
+MAX_STEPS = 1_000
+REMEMBERED_STEPS = 10
+HALVINGS = 40
+
+# The search ends when the remembered steps together gained less than this share of the objective.
+LEAST_GAIN = 1e-4
+
+Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def grade_probabilities(margins: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -23,37 +32,68 @@ def fit_cumulative_link(
     """The weights and thresholds that maximise the likelihood less an L1 `penalty` on the weights.
 
     `rows` and `columns` place the ones. `grades` numbers two or more grades from 0, leaving none
-    out, and `copies` tells how often each row counts. Thresholds are fitted as the first one and
-    the logarithms of the gaps, which keeps them in order. The steps are proximal AdaGrad's.
+    out, and `copies` tells how often each row counts. Thresholds out of order have no likelihood.
     """
-    shares = np.cumsum(np.bincount(grades, copies))[:-1] / copies.sum()
-    start = np.log(shares / (1 - shares))
-    point = np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))])
-    penalties = np.where(np.arange(len(point)) < width, penalty, 0)
-    squares = np.ones(len(point))
-    for _ in range(STEPS):
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        edges = np.concatenate([[-np.inf], point[width:], [np.inf]])
+        if (np.diff(edges) <= 0).any():
+            return np.inf, point
         margins = np.bincount(rows, point[columns], len(grades))
-        by_margin, by_threshold = _gradients(margins, _thresholds(point[width:]), grades, copies)
-        by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.exp(point[width + 1 :])])
-        gradient = np.concatenate([np.bincount(columns, by_margin[rows], width), by_spacing])
-        squares += gradient**2
-        rates = 2 / np.sqrt(squares)
-        point -= rates * gradient
-        point = np.sign(point) * np.maximum(np.abs(point) - rates * penalties, 0)
-    return point[:width], _thresholds(point[width:])
+        lower, upper = edges[grades] - margins, edges[grades + 1] - margins
+        within = -np.expm1(-np.diff(edges))[grades]
+        by_lower, by_upper = copies * (sigmoid(lower) + 1 / within - 1), copies * (sigmoid(upper) - 1 / within)
+        by_edge = np.bincount(grades, by_lower, len(edges)) + np.bincount(grades + 1, by_upper, len(edges))
+        by_weight = -np.bincount(columns, (by_lower + by_upper)[rows], width)
+        value = copies @ (np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(within))
+        return value, np.concatenate([by_weight, by_edge[1:-1]])
 
+    shares = np.cumsum(np.bincount(grades, copies))[:-1] / copies.sum()
+    start = np.concatenate([np.zeros(width), np.log(shares / (1 - shares))])
+    uses = np.concatenate([np.bincount(columns, copies[rows], width), np.full(len(shares), copies.sum())])
+    best = _minimise(loss, start, np.where(np.arange(len(start)) < width, penalty, 0), 1 / (uses + 1))
+    return best[:width], best[width:]
 
-def _thresholds(spacing: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.concatenate([spacing[:1], np.exp(spacing[1:])]))
 
+def _minimise(loss: Loss, point: np.ndarray, penalties: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Minimise a convex loss plus `penalties @ |point|`, by orthant-wise L-BFGS (Andrew and Gao, 2007).
 
-def _gradients(
-    margins: np.ndarray, thresholds: np.ndarray, grades: np.ndarray, copies: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the negative log-likelihood by each margin and by each threshold."""
-    edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    below, above = sigmoid(edges[grades] - margins), sigmoid(edges[grades + 1] - margins)
-    within = 1 / np.maximum(np.expm1(edges[grades + 1] - edges[grades]), SMALLEST_PROBABILITY)
-    by_lower, by_upper = copies * (below + within), copies * (above - 1 - within)
-    by_edge = np.bincount(grades, by_lower, len(edges)) + np.bincount(grades + 1, by_upper, len(edges))
-    return -(by_lower + by_upper), by_edge[1:-1]
+    `scales` guesses the inverse curvature along each axis, up to a common factor.
+    """
+    value, gradient = loss(point)
+    values, history = deque([value], REMEMBERED_STEPS), deque(maxlen=REMEMBERED_STEPS)
+    for _ in range(MAX_STEPS):
+        slope = gradient + np.where(point == 0, -np.clip(gradient, -penalties, penalties), penalties * np.sign(point))
+        orthant = np.sign(np.where(point == 0, -slope, point))
+        direction = -_inverse_hessian_times(slope, history, scales)
+        for length in 0.5 ** np.arange(HALVINGS):
+            trial = point + length * direction
+            trial[(np.sign(trial) != orthant) & (penalties > 0)] = 0
+            value, trial_gradient = loss(trial)
+            value += penalties @ np.abs(trial)
+            if value < values[-1]:
+                break
+        else:
+            break
+        if (trial - point) @ (trial_gradient - gradient) > 0:
+            history.append((trial - point, (trial_gradient - gradient) * (trial != point)))
+        point, gradient = trial, trial_gradient
+        values.append(value)
+        if len(values) == REMEMBERED_STEPS and values[0] - value < LEAST_GAIN * value:
+            break
+    return point
+
+
+def _inverse_hessian_times(vector: np.ndarray, history: Sequence[tuple], scales: np.ndarray) -> np.ndarray:
+    """The two-loop recursion over the remembered moves and the changes of gradient they brought."""
+    factors = []
+    for move, change in reversed(history):
+        factors.append(move @ vector / (move @ change))
+        vector = vector - factors[-1] * change
+    vector = vector * scales
+    if history:
+        move, change = history[-1]
+        vector *= move @ change / (change @ (scales * change))
+    for (move, change), factor in zip(history, reversed(factors)):
+        vector += move * (factor - change @ vector / (move @ change))
+    return vector

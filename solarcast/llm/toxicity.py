@@ -46,7 +46,7 @@ def fit_toxicity(
     """Learn from `labels` (doc_id, grade), where a higher integer grade is more severe.
 
     The fit sees at most `max_examples` labelled documents, chosen by a hash of their id. Spark
-    tests every word in them for a trend with the grade; the `max_features` strongest enter the
+    tests every word in them for a link with the grade; the `max_features` strongest enter the
     regression, whose L1 `penalty` clears those that add nothing.
 
     Labels with a null or without a document are ignored, and a document with several takes the
@@ -60,13 +60,14 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    sampled_grades = sample.select("grade").toArrow()["grade"].to_numpy()
-    grades = np.unique(sampled_grades) if len(sampled_grades) else np.zeros(1, np.int32)
+    sizes = dict(sample.groupBy("grade").count().collect())
+    grades = np.array(sorted(sizes) or [0], np.int32)
     if len(grades) == 1:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), grades)
 
     examples = id_and_text(docs).join(F.broadcast(sample), "doc_id").select("grade", "text")
-    features = _strongest_words(examples, float(sampled_grades.mean()), max_features)
+    shares = {grade: size / sum(sizes.values()) for grade, size in sizes.items()}
+    features = _strongest_words(examples, shares, max_features)
     design = _design(examples, features).toArrow().combine_chunks()
     weights, thresholds = fit_cumulative_link(
         owners_of(pc.list_value_length(design["columns"]).to_numpy()),
@@ -87,24 +88,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return describe(id_and_text(docs), model.rate, "severity double, grade int")
 
 
-def _strongest_words(examples: DataFrame, mean_grade: float, limit: int) -> np.ndarray:
-    """The sorted hashes of the words whose documents' grades lie most clearly off the mean."""
+def _strongest_words(examples: DataFrame, shares: dict[int, float], limit: int) -> np.ndarray:
+    """The sorted hashes of the words whose documents depart most from the grades' `shares`, by chi-square."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words, hashes = _words(chunk["text"])
-            features, columns = np.unique(hashes, return_inverse=True)
-            owners, columns = _distinct_pairs(words.owners, columns[words.codes])
-            n_docs = np.bincount(columns, minlength=len(features))
-            grades = np.bincount(columns, chunk["grade"].to_numpy()[owners], len(features)).astype(np.int64)
-            yield pa.record_batch({"feature": features, "n_docs": n_docs, "grades": grades})
-
+        for batch in batches:
+            for grade in batch["grade"].unique():
+                for chunk in chunks([batch.filter(pc.equal(batch["grade"], grade))]):
+                    words, hashes = _words(chunk["text"])
+                    features, columns = np.unique(hashes, return_inverse=True)
+                    n_docs = np.bincount(_distinct_pairs(words.owners, columns[words.codes])[1], minlength=len(features))
+                    yield pa.record_batch({"feature": features, "grade": pa.repeat(grade, len(features)), "n": n_docs})
+
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("grade")]
     strongest = (
-        examples.mapInArrow(tally, "feature long, n_docs long, grades long")
+        examples.mapInArrow(tally, "feature long, grade int, n long")
+        .groupBy("feature", "grade")
+        .agg(F.sum("n").alias("n"))
         .groupBy("feature")
-        .agg(F.sum("n_docs").alias("n_docs"), F.sum("grades").alias("grades"))
-        .where(F.col("n_docs") > 1)
-        .orderBy(F.desc(F.abs(F.col("grades") - mean_grade * F.col("n_docs")) / F.sqrt("n_docs")), "feature")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2 / share).alias("squares"))
+        .where(F.col("n") > 1)
+        .orderBy(F.desc(F.round(F.col("squares") / F.col("n") - F.col("n"), 6)), "feature")
         .limit(limit)
     )
     return np.sort(strongest.toArrow()["feature"].to_numpy())
