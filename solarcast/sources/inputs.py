@@ -1,11 +1,12 @@
 """The folder that a job reads from."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarcast.functions.clock import before_day, next_day
+from solarcast.functions.clock import before_day, day_of, next_day
 from solarcast.operators.days import with_features
 from solarcast.sources.schemas import SCHEMAS, conform
 from solarcast.sources.tables import Table
@@ -40,19 +41,33 @@ class Inputs:
 
         If it is partitioned by the `day` of `ts`, the files of other days are not opened.
         """
-        stored = self._open(VIEW_TABLE)
-        if (since or before) and ("day", "date") in stored.dtypes:
-            day = F.col("day")
-            stored = stored.where((day >= (since or date.min)) & (day < (before or date.max)))
-        rows = conform(stored, SCHEMAS[VIEW_TABLE], VIEW_TABLE)
+        on_day = on_time = F.lit(True)
         if since:
-            rows = rows.where(~before_day(since))
-        return rows.where(before_day(before)) if before else rows
+            on_day, on_time = F.col("day") >= since, ~before_day(since)
+        if before:
+            on_day, on_time = on_day & (F.col("day") < before), on_time & before_day(before)
+        return self._view_where(on_day, on_time)
+
+    def days(self, days: Collection[date | None]) -> DataFrame:
+        """The view's rows of these days, where None stands for the undated rows."""
+        dated, undated = [day for day in days if day], F.lit(None in days)
+        wanted = (day.isin(dated) | day.isNull() & undated for day in (F.col("day"), day_of()))
+        return self._view_where(*wanted)
+
+    def _view_where(self, on_day: Column, on_time: Column) -> DataFrame:
+        stored = self._open(VIEW_TABLE)
+        pruned = stored.where(on_day) if ("day", "date") in stored.dtypes else stored
+        return conform(pruned, SCHEMAS[VIEW_TABLE], VIEW_TABLE).where(on_time)
 
     def past(self, as_of: date) -> DataFrame:
         """The rows of finished days, with features. The as-of day is still being measured."""
         return with_features(self.view(before=as_of))
 
+    def not_past(self, as_of: date) -> DataFrame:
+        """All rows that `past` leaves out, the undated ones too, with features."""
+        earlier = (F.col("day") < as_of, before_day(as_of))
+        return with_features(self._view_where(*(~condition.eqNullSafe(True) for condition in earlier)))
+
     def day(self, day: date) -> DataFrame:
         """The rows of one day, with features."""
         return with_features(self.view(day, next_day(day)))

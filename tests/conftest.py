@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from solarcast.operators import joins
 from solarcast.session import build_session
+from solarcast.sources.inputs import VIEW_TABLE, Inputs
+from solarcast.sources.outputs import Outputs
 from tests.made_up_fleet import write_fleet
 
 pytest.register_assert_rewrite("tests.comparison", "tests.properties")
@@ -49,6 +51,8 @@ def strained_spark(spark: SparkSession):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -58,3 +62,12 @@ def fleet_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("fleet")
     write_fleet(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def partitioned_fleet_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The made-up fleet, with a view stored by day that jobs read in place of the flat file."""
+    folder = tmp_path_factory.mktemp("partitioned_fleet")
+    write_fleet(folder)
+    Outputs(spark, str(folder)).save_by_day(VIEW_TABLE, Inputs(spark, str(folder)).view())
+    return str(folder)
