@@ -49,22 +49,41 @@ def train_size(recipe: Recipe) -> Column:
     return F.expr(f"n_kept * {recipe.train_pct} div 100")
 
 
-def _with_sizes(counted: DataFrame, marked: DataFrame, recipe: Recipe) -> DataFrame:
-    """Turn a series' count of complete rows, `group_rows`, into `n_kept` and `n_train`."""
-    tails = newest(marked, recipe.keys, TIME_ORDER, recipe.tail_rows).groupBy(*recipe.keys)
-    return (
-        counted.join(tails.agg(F.count_if("complete").alias("trimmed")), list(recipe.keys), "left")
-        .withColumn("n_kept", F.expr("group_rows - coalesce(trimmed, 0)"))
-        .withColumn("n_train", train_size(recipe))
-        .drop("group_rows", "trimmed")
-    )
+def _with_sizes(counted: DataFrame, recipe: Recipe) -> DataFrame:
+    """Turn a series' complete rows, `group_rows`, and those `trimmed` into `n_kept` and `n_train`."""
+    kept = counted.withColumn("n_kept", F.expr("group_rows - coalesce(trimmed, 0)"))
+    return kept.withColumn("n_train", train_size(recipe)).drop("group_rows", "trimmed")
 
 
 def series_sizes(past: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The same as `History.sizes`, for a caller that needs no more and can spare the sort."""
-    marked = past.withColumn("complete", all_present(recipe.columns))
-    counted = marked.where("complete").groupBy(*recipe.keys).agg(F.count("*").alias("group_rows"))
-    return _with_sizes(counted, marked, recipe)
+    keys, marked = list(recipe.keys), past.withColumn("complete", all_present(recipe.columns))
+    counted = marked.where("complete").groupBy(keys).agg(F.count("*").alias("group_rows"))
+    tails = newest(marked, keys, TIME_ORDER, recipe.tail_rows).groupBy(keys)
+    return _with_sizes(counted.join(tails.agg(F.count_if("complete").alias("trimmed")), keys, "left"), recipe)
+
+
+def _measured_blocks(sorted_rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Offsets, first values and sizes of the complete and the incomplete rows, in one pass and no sort.
+
+    Slots are consecutive, so the newest row for each remainder of the slot by `tail_rows` gives
+    just the last `tail_rows` of a block. Those are all that can be in the series' tail.
+    """
+    keys, series = [*recipe.keys, "complete"], Window.partitionBy(*recipe.keys)
+    first_values = ", ".join(f"double(min_by(`{name}`, slot))" for name in recipe.columns)
+    lanes = sorted_rows.groupBy(*keys, "block", F.col("slot") % max(recipe.tail_rows, 1)).agg(
+        F.count("*").alias("lane_rows"),
+        F.min("slot").alias("slot"),
+        F.expr(f"array({first_values}) AS origin"),
+        *(F.max_by(name, "slot").alias(name) for name in TIME_ORDER),
+    )
+    age = F.row_number().over(series.orderBy(*map(F.desc, TIME_ORDER)))
+    lanes = lanes.withColumns({"in_tail": age <= recipe.tail_rows, "n_past": F.sum("lane_rows").over(series)})
+    totals = ("min_by(origin, slot) AS origin", "min(n_past) AS n_past", "count_if(in_tail) AS trimmed")
+    blocks = block_offsets(lanes, keys, *map(F.expr, totals), stands_for="lane_rows")
+    group = Window.partitionBy(*keys)
+    shared = {"trimmed": F.sum("trimmed").over(group), "origin": F.first("origin").over(group.orderBy("block"))}
+    return _with_sizes(blocks.withColumns(shared), recipe)
 
 
 @dataclass(frozen=True)
@@ -78,12 +97,14 @@ class History:
         sorted_rows: Every past row, with `complete`, `block` and `slot`.
         complete_rows: The complete ones among them, laid out for joining `blocks`.
         blocks: One row per series and block, with the series' sizes and its first values.
+        row_counts: One row per series, even without a complete row: `n_kept`, and all its rows, `n_past`.
     """
 
     recipe: Recipe
     sorted_rows: DataFrame
     complete_rows: DataFrame
     blocks: DataFrame
+    row_counts: DataFrame
 
     @classmethod
     def of(cls, past: DataFrame, recipe: Recipe = Recipe()) -> Self:
@@ -92,13 +113,11 @@ class History:
         names = dict.fromkeys([*keys, *TIME_ORDER, *recipe.columns, ELEVATION])
         marked = past.select(*names, all_present(recipe.columns).alias("complete"))
         sorted_rows = sort_into_blocks(marked, [*keys, "complete", *TIME_ORDER])
-
-        complete_rows = sorted_rows.where("complete")
-        first_values = ", ".join(f"double(min_by(`{name}`, slot))" for name in recipe.columns)
-        blocks = block_offsets(complete_rows, keys, F.expr(f"array({first_values}) AS origin"))
-        in_order = Window.partitionBy(*keys).orderBy("block")
-        blocks = blocks.withColumn("origin", F.first("origin").over(in_order))
-        return cls(recipe, sorted_rows, complete_rows, stage(_with_sizes(blocks, sorted_rows, recipe)))
+        measured = stage(_measured_blocks(sorted_rows, recipe))
+        blocks = measured.where("complete").drop("complete", "n_past")
+        totals = ("min(n_past) AS n_past", "max(if(complete, n_kept, 0)) AS n_kept")
+        row_counts = measured.groupBy(*keys).agg(*map(F.expr, totals))
+        return cls(recipe, sorted_rows, sorted_rows.where("complete"), blocks, row_counts)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -138,7 +157,7 @@ class History:
         """
         keys = list(self.recipe.keys)
         per_series = per_series.drop("n_train")
-        if fits_broadcast(per_series, compressible=False):
+        if fits_broadcast(per_series):
             return self.rows.join(F.broadcast(per_series), keys)
         return apply_offsets(self.complete_rows, self.blocks.join(per_series, keys), self._row_keys)
 
@@ -149,7 +168,7 @@ class History:
         They need none while `blocks` can be broadcast. Beyond that, the rows are kept on the
         executors' disks as the join wants them, and are rebuilt from the staged table if lost.
         """
-        if self.complete_rows.is_cached or fits_broadcast(self.blocks, compressible=False):
+        if self.complete_rows.is_cached or fits_broadcast(self.blocks):
             yield self
             return
         on = [*self._row_keys, "block"]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from solarcast.functions.nulls import all_present
 
@@ -14,8 +15,8 @@ ROWS_PER_SALT = 10_000
 # unsalted. This bounds the broadcast list of hot keys.
 HOT_KEYS = 10_000
 
-# No row takes less memory than this.
-MIN_ROW_BYTES = 16
+# What a fixed-width value, or the reference to any other, takes in a broadcast row.
+SLOT_BYTES = 8
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -23,14 +24,33 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame, compressible: bool = True) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's broadcast threshold.
 
-    Parquet can hold millions of regular rows in a few kilobytes, so the rows are counted too, unless
-    the table is known not to be `compressible`, as fitted numbers are not.
+    Parquet can hold millions of regular rows in a few kilobytes, so a table that seems small is measured.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit and (not compressible or table.count() * MIN_ROW_BYTES <= limit)
+    if estimated_bytes(table) > limit:
+        return False
+    widths = (_width(f"`{field.name}`", field.dataType) for field in table.schema)
+    return (table.selectExpr(f"sum({SLOT_BYTES} + {' + '.join(widths)})").collect()[0][0] or 0) <= limit
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in memory."""
+    match kind:
+        case StringType() | BinaryType():
+            body = f"octet_length({value})"
+        case StructType():
+            body = " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            body = _width(f"map_keys({value})", keys) + " + " + _width(f"map_values({value})", values)
+        case ArrayType():
+            body = f"aggregate({value}, 0L, (bytes, item) -> bytes + {_width('item', kind.elementType)})"
+        case _:
+            return f"{SLOT_BYTES}L"
+    return f"{SLOT_BYTES}L + coalesce({body}, 0)"
 
 
 def lookup(
@@ -39,19 +59,22 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `table`, which has few rows per key, to `rows`, which may have any number.
 
     A small table is broadcast. Otherwise the hot keys of `rows` are salted, and only their rows
     of `table` are copied. `how` is inner, left, left_semi or left_anti. Finding the hot keys takes
     a pass over the key columns; if `rows` is costly, give a cheap `key_source` that has about the
-    same keys. That choice affects the balance, never the result.
+    same keys, or `key_counts`, the keys with their `count`. That affects the balance, never the result.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, on))
+    if key_counts is None:
+        key_counts = (rows if key_source is None else key_source).groupBy(*on).count()
+    hot = F.broadcast(_hot_keys(key_counts, on))
     salts = F.coalesce("_salts", F.lit(1))
     # A row with a null key matches nothing, so any task may take it.
     salt = F.when(all_present(on), F.pmod(_row_hash(rows), salts)).otherwise(_row_hash(rows))
@@ -60,14 +83,12 @@ def lookup(
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _hot_keys(key_counts: DataFrame, on: list[str]) -> DataFrame:
     """The largest keys, each with the number of salts to spread it over."""
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
     return (
-        rows.groupBy(*on)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        key_counts.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *on)
         .limit(HOT_KEYS)
         .select(*on, salts.alias("_salts"))

@@ -24,13 +24,19 @@ def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return stage(ordered.withColumns(numbers))
 
 
-def block_offsets(sorted_rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Per group and block: `offset`, which turns a slot into a position, and `group_rows`."""
+def block_offsets(
+    sorted_rows: DataFrame, keys: Sequence[str], *aggregates: Column, stands_for: str | None = None
+) -> DataFrame:
+    """Per group and block: `offset`, which turns a slot into a position, and `group_rows`.
+
+    If the rows are already partly counted, the column `stands_for` says how many each represents.
+    """
+    block_rows = F.sum(stands_for) if stands_for else F.count("*")
     group = Window.partitionBy(*keys)
     rows_before = F.sum("block_rows").over(group.orderBy("block")) - F.col("block_rows")
     return (
         sorted_rows.groupBy(*keys, "block")
-        .agg(F.count("*").alias("block_rows"), F.min("slot").alias("first_slot"), *aggregates)
+        .agg(block_rows.alias("block_rows"), F.min("slot").alias("first_slot"), *aggregates)
         .withColumns(
             {
                 "offset": rows_before - F.col("first_slot"),

@@ -42,6 +42,12 @@ def test_many_rows_in_small_files_are_not_broadcast(spark):
     assert fits_broadcast(stage(spark.range(1000)))
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 20000)", "map(1, struct(array_repeat(array(0D, 0D), 1000)))"])
+def test_few_wide_rows_in_small_files_are_not_broadcast(spark, wide):
+    table = stage(spark.range(0, 1000, 1, 1).selectExpr(f"{wide} AS value"))
+    assert 500_000 > estimated_bytes(table) and not fits_broadcast(table)
+
+
 def test_a_salted_lookup_spreads_the_hot_key(skewed):
     joined = lookup(skewed, skewed.sparkSession.range(101).toDF("site_id"), ["site_id"])
     assert largest_share(joined, F.spark_partition_id()) < 0.6
