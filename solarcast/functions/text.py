@@ -12,11 +12,23 @@ TIMESTAMP_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:
 def fixed_point(value: Column, decimals: int = 2) -> Column:
     """Display text such as `1,204.50`, with halves going away from zero and never `-0.00`.
 
-    The decimal cast works on the digits a person sees, so 2.675 gives 2.68. A value too large for
-    a decimal has no fraction and is formatted as it is.
+    The decimal cast works on the digits a person sees, so 2.675 gives 2.68.
     """
-    digits = value.try_cast(f"decimal(38, {decimals})")
-    return F.coalesce(F.format_number(digits, decimals), F.format_number(value, decimals))
+    rounded = F.format_number(value.try_cast(f"decimal(38, {decimals})"), decimals)
+    huge = F.concat(_whole_number(value.cast("double")), F.lit(f"{0:.{decimals}f}"[1:]))
+    return F.when(F.abs(value.cast("double")) >= 2**53, huge).otherwise(rounded)
+
+
+def _whole_number(value: Column) -> Column:
+    """A double too large for a fraction, in the fewest digits that identify it, with grouped thousands.
+
+    Java prints more than those for some, such as 1.9999999999999998E23 for 2E23.
+    """
+    forms = (F.format_string(f"%.{places}e", F.abs(value)) for places in (14, 15, 16, 17))
+    shortest = F.coalesce(*(F.when(form.try_cast("double") == F.abs(value), form) for form in forms))
+    length = F.substring_index(shortest, "e", -1).try_cast("int") + 1
+    digits = F.rpad(F.regexp_replace(shortest, r"\.|e.*", ""), length, "0")
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.regexp_replace(digits, r"\B(?=(\d{3})+$)", ","))
 
 
 def to_decimal_comma(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """Column expressions on hand-made values."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,9 @@ def test_decimal_commas_lose_no_precision(spark):
     values = [1.5, 0.1 + 0.2, -1e-7, 1.7976931348623157e308, 5e-324, None]
     read_back = text.from_decimal_comma(text.to_decimal_comma(F.col("x")))
     assert apply(spark, "x double", read_back, values) == values
+
+
+def test_huge_numbers_show_their_shortest_digits(spark):
+    values = [2e23, -1.2345678901234567e19, 1e300, 2.0**53, 8.41e21, None]
+    expected = [value and f"{Decimal(repr(value)):,.2f}" for value in values]
+    assert apply(spark, "x double", text.fixed_point(F.col("x")), values) == expected
