@@ -26,6 +26,10 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._resolve(name)))
 
+    def create(self, name: str) -> None:
+        """Make a subfolder, unless it is there."""
+        self._fs.mkdirs(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._resolve(name))

@@ -68,6 +68,21 @@ def _periods_between(start: Column | str, end: Column | str, period: str) -> Col
     return F.call_function("div", _column(end) - _column(start), F.expr(f"INTERVAL {period}"))
 
 
+def minute_number(ts: Column | str = "ts") -> Column:
+    """The running number of the minute that holds a time."""
+    return _periods_between(F.expr(_FIRST_MOMENT), ts, "1 MINUTE")
+
+
+def hour_number(ts: Column | str = "ts") -> Column:
+    """The running number of the clock hour that holds a time."""
+    return _periods_between(F.expr(_FIRST_MOMENT), ts, "1 HOUR")
+
+
+def day_of_hour(number: int) -> date:
+    """The day of the hour with this running number."""
+    return date.min + timedelta(hours=number)
+
+
 def quarter_number(ts: Column | str = "ts") -> Column:
     """The running number of the quarter-hour that holds a time; a multiple of 96 at midnight."""
     return _periods_between(F.expr(_FIRST_MOMENT), ts, f"{QUARTER_MINUTES} MINUTES")
@@ -85,8 +100,7 @@ def quarter_start(ts: Column | str = "ts") -> Column:
 
 def hour_start(ts: Column | str = "ts") -> Column:
     """The start of the clock hour that holds a time."""
-    first = F.expr(_FIRST_MOMENT)
-    return first + minutes(60) * _periods_between(first, ts, "1 HOUR")
+    return F.expr(_FIRST_MOMENT) + minutes(60) * hour_number(ts)
 
 
 def on_grid(ts: Column | str = "ts") -> Column:

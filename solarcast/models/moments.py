@@ -11,7 +11,7 @@ no more to shuffle than a small one, and folds and stream batches reuse each oth
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,17 @@ def added_moments(columns: Sequence[str]) -> list[Column]:
         _array(f"min(origin[{index}])" for index in range(len(columns))).alias("origin"),
         _array(f"sum(sums[{index}])" for index in _sum_indexes(columns)).alias("sums"),
     ]
+
+
+def merged_moments(moments: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add up the few moments of each group, whatever their origins, by first moving them to the lowest."""
+    indexes = range(len(columns))
+    pairs = list(combinations_with_replacement(range(len(columns) + 1), 2))
+    shift = ["0", *(f"(origin[{index}] - lowest[{index}])" for index in indexes)]
+    moved = (
+        f"sums[{place}] + {shift[i]} * sums[{j}] + {shift[j]} * sums[{i}] + {shift[i]} * {shift[j]} * sums[0]"
+        for place, (i, j) in enumerate(pairs)
+    )
+    lowest = F.array(*(F.min(F.col("origin")[index]).over(Window.partitionBy(*groups)) for index in indexes))
+    rebased = moments.withColumn("lowest", lowest).withColumns({"sums": _array(moved), "origin": F.col("lowest")})
+    return rebased.groupBy(*groups).agg(*added_moments(columns))

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from solarcast.columns import CLOUD, CONDITION, WEATHER_MEASURES
 from solarcast.functions import metrics
-from solarcast.functions.clock import day_of, forecast_cutoff, hour_start, midnight, minutes, on_day
+from solarcast.functions.clock import (
+    day_of,
+    forecast_cutoff,
+    hour_start,
+    midnight,
+    minute_number,
+    minutes,
+    on_day,
+)
 from solarcast.operators.joins import lookup
 from solarcast.operators.nearest import nearest_donors
-from solarcast.operators.revisions import FETCH_ORDER, HOUR_KEY, current_weather
+from solarcast.operators.revisions import FETCH_ORDER, HOUR_KEY, current_weather, newest
 from solarcast.scratch import stage
 
 HOURS_PER_DAY = 24
@@ -53,27 +61,28 @@ def as_known_at_cutoff(weather: DataFrame) -> DataFrame:
 def with_weather_when_written(readings: DataFrame, weather: DataFrame, values: list[str]) -> DataFrame:
     """Add `weather_id` and `values` from the last fetch for a reading's hour before it was written.
 
-    This as-of join forms no reading-fetch pairs. The distinct write times of a site and hour are
-    put on one timeline with its fetches, the last fetch is carried forward, and readings look up
-    their write time. All inverters that wrote at the same moment share one point on it.
+    This as-of join forms no reading-fetch pairs. A site and hour has a timeline with one point for
+    each minute in which anything was written or fetched, however many inverters wrote in it. A point
+    holds the last fetch before its minute and those within it, and a reading picks from its own point.
     """
-    moment = [*HOUR_KEY, "written_at"]
-    readings = readings.withColumn("hour_ts", hour_start())
-    fetches = weather.select(*HOUR_KEY, F.col("fetched_at").alias("written_at"), "weather_id", *values)
-    timeline = (
-        readings.select(*moment)
+    point = [*HOUR_KEY, "minute"]
+    readings = readings.withColumns({"hour_ts": hour_start(), "minute": minute_number("written_at")})
+    fetches = newest(weather, [*HOUR_KEY, "fetched_at"], ["weather_id"]).select(
+        *HOUR_KEY, minute_number("fetched_at").alias("minute"), F.struct(*FETCH_ORDER, *values).alias("fetch")
+    )
+    earlier = Window.partitionBy(*HOUR_KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = stage(
+        readings.select(*point)
         .unionByName(fetches, allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(
-            F.bool_or(F.col("weather_id").isNull()).alias("asked"),
-            *(F.max_by(name, "weather_id").alias(name) for name in ["weather_id", *values]),
-        )
+        .groupBy(*point)
+        .agg(F.count_if(F.col("fetch").isNull()).alias("count"), F.collect_list("fetch").alias("known"))
+        .withColumn("known", F.array_append("known", F.max(F.array_max("known")).over(earlier)))
+        .where("count > 0")
     )
-    fetch = F.when(F.col("weather_id").isNotNull(), F.struct("weather_id", *values))
-    so_far = Window.partitionBy(*HOUR_KEY).orderBy("written_at")
-    known = timeline.withColumn("known", F.last(fetch, ignorenulls=True).over(so_far))
-    answers = stage(known.where("asked AND known IS NOT NULL").select(*moment, "known.*"))
-    return lookup(readings, answers, moment, "left").drop("hour_ts")
+    match = F.array_max(F.filter("known", lambda fetch: fetch["fetched_at"] <= F.col("written_at")))
+    matched = lookup(readings, timeline.drop("count"), point, "left", key_counts=timeline).withColumn("match", match)
+    copied = {name: F.col("match")[name] for name in ("weather_id", *values)}
+    return matched.withColumns(copied).drop("hour_ts", "minute", "known", "match")
 
 
 def cloud_errors(weather: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ class Outputs:
         """Where an output lies."""
         return f"{self.root}/{name}"
 
+    def within(self, name: str) -> "Outputs":
+        """A subfolder, for a job whose tables no other job may take for its own."""
+        return Outputs(self.spark, self.path(name))
+
     def table(self, name: str, day_column: str | None = None) -> Table:
         """A stored table, which need not exist yet."""
         return Table(self.spark, self.path(name), day_column)

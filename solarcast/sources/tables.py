@@ -14,6 +14,7 @@ A table has one writer at a time.
 import json
 import logging
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import date
 from uuid import uuid4
@@ -70,6 +71,10 @@ class Table:
         """The days that hold rows."""
         return sorted({_day_of_folder(folder) for folder in self._current()["folders"]} - {None})
 
+    def writes_per_day(self) -> Counter[date | None]:
+        """From how many writes each day's current rows come."""
+        return Counter(map(_day_of_folder, self._current()["folders"]))
+
     def has_batch(self, batch: int) -> bool:
         """Whether this stream batch is already in the table."""
         return batch <= self._current()["batch"]

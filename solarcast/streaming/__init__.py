@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Loggers resend and correct days later, so no row is ever too late and there are no watermarks.
-Without watermarks Spark's state store would grow for ever. The state is therefore kept in the
-stored tables themselves, partitioned by day, and a batch works only on the days that it touches.
-What a job merely has to remember is appended; only its results are rewritten.
+Without watermarks Spark's state store would grow for ever. The state is therefore kept in stored
+tables. A batch appends its own reduced rows, and new totals for just the keys that it touched.
+Readers merge what was appended, and a day is compacted now and then.
 """

@@ -15,13 +15,14 @@ class DumpIngest(StreamJob):
     `file_accounts` gets one row per file and batch; the result adds up a file that spans batches.
     """
 
+    name = "dump_ingest"
     inputs = ("dump_lines",)
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.accepted = outputs.table("dump_rows")
-        self.rejected = outputs.table("rejected_lines")
-        self.accounts = outputs.table("file_accounts")
+        self.accepted = self.outputs.table("dump_rows")
+        self.rejected = self.outputs.table("rejected_lines")
+        self.accounts = self.outputs.table("file_accounts")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         parsed = stage(dumps.parse_lines(rows))

@@ -1,8 +1,6 @@
 """What all streaming jobs share: the source, the checkpoint and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from solarcast.scratch import scratch_scope
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.schemas import SCHEMAS
-from solarcast.sources.tables import Table
 
 # By default Spark would ignore a file that was last changed a week before the newest one.
 SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -21,15 +18,19 @@ class StreamJob(ABC):
     """Reads Parquet files as they land in `landing_dir/<input>`, and updates tables in `outputs`.
 
     Spark repeats a batch that was under way when a job stopped. Every table write names its batch
-    and is skipped the second time, so nothing is lost or doubled wherever the stop fell. Each job
-    needs an output folder of its own, which also holds its progress.
+    and is skipped the second time, so nothing is lost or doubled wherever the stop fell. A job keeps
+    its tables and its progress in `streams/<name>`, so any jobs may share an output folder.
     """
 
+    name: str
     inputs: tuple[str, ...]
 
     def __init__(self, outputs: Outputs):
         self.spark = outputs.spark
-        self.outputs = outputs
+        self.outputs = outputs.within(f"streams/{self.name}")
+
+    def resume(self) -> None:
+        """Bring the stored tables up to date with whatever has changed beside the feed."""
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -43,6 +44,7 @@ class StreamJob(ABC):
         self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> StreamingQuery:
         """Resume from the saved progress, and poll every `interval` or stop when caught up."""
+        self.resume()
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         streams = [reader.schema(SCHEMAS[name]).parquet(f"{landing_dir}/{name}") for name in self.inputs]
         stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
@@ -53,16 +55,3 @@ class StreamJob(ABC):
     def _take(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
             self.process(rows, batch)
-
-
-def merge_days(
-    table: Table,
-    rows: DataFrame,
-    days: Collection[date],
-    combine: Callable[[DataFrame], DataFrame],
-    batch: int,
-) -> DataFrame:
-    """Replace `days` by `combine` of their stored and new rows, and return them as read back."""
-    stacked = rows.unionByName(table.read(days).select(rows.columns)) if table.exists() else rows
-    table.replace_days(combine(stacked), days, batch)
-    return table.read(days)

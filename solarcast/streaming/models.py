@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarcast.functions.clock import QUARTERS_PER_DAY, before_day
+from solarcast.functions.clock import QUARTERS_PER_DAY, day_of
 from solarcast.functions.nulls import all_present
 from solarcast.models import lasso
 from solarcast.models.fitting import FIXED_ALPHA
 from solarcast.models.forecasting import is_ok, try_predict, unpredicted
 from solarcast.models.lasso import Variant
-from solarcast.models.moments import added_moments, lowest_values, row_count, sum_moments
+from solarcast.models.moments import lowest_values, merged_moments, row_count, sum_moments
 from solarcast.models.recipe import Recipe
 from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
@@ -27,16 +27,17 @@ class QuarterScoring(StreamJob):
     Every batch loads the model table anew, so a retraining takes effect without a restart.
     """
 
+    name = "score_quarters"
     inputs = ("solar_quarters",)
 
     def __init__(self, outputs: Outputs, models: Table):
         super().__init__(outputs)
         self.models = models
-        self.predictions = outputs.table("predictions")
-        self.unpredicted = outputs.table("unpredicted_rows")
+        self.predictions = self.outputs.table("predictions")
+        self.unpredicted = self.outputs.table("unpredicted_rows")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        tried = try_predict(with_features(rows), self.models.read())
+        tried = stage(try_predict(with_features(rows), self.models.read()))
         predicted = tried.where(is_ok()).select("row_id", "site_id", "ts", "predicted_w")
         self.predictions.append(predicted, batch)
         self.unpredicted.append(unpredicted(tried), batch)
@@ -48,9 +49,12 @@ class QuarterScoring(StreamJob):
 class ModelRefresh(StreamJob):
     """Keeps in `models` each site's Lasso on all complete rows dated before `as_of`.
 
-    `moments` holds each site's sums. A batch adds its own to them, and no earlier row is read again.
+    `moments` holds the sums of each site's rows by the date from which they are `due`. All that are
+    due already share one row, so a batch adds its own sums and reads no earlier row again. The others
+    wait there, and are learned when the job is resumed on a later date, even if nothing new has landed.
     """
 
+    name = "model_refresh"
     inputs = ("solar_quarters",)
     recipe = Recipe()
 
@@ -59,33 +63,41 @@ class ModelRefresh(StreamJob):
     ):
         super().__init__(outputs)
         self.as_of, self.alpha, self.min_rows = as_of, alpha, min_rows
-        self.moments = outputs.table("moments")
-        self.models = outputs.table("models")
+        self.moments = self.outputs.table("moments")
+        self.models = self.outputs.table("models")
+
+    def resume(self) -> None:
+        if self.moments.exists():
+            if not self.moments.read().where(F.col("as_of") > self.as_of).isEmpty():
+                raise ValueError(f"the models in {self.outputs.root} have learned from beyond {self.as_of}")
+            self.models.replace(self._fitted())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        features = self.recipe.features
         if not self.moments.has_batch(batch):
-            complete = with_features(rows).where(before_day(self.as_of) & all_present(self.recipe.columns))
-            self.moments.replace(self._moments_with(complete), batch)
-        models = (
-            self.moments.read()
+            self.moments.replace(self._moments_with(rows).withColumn("as_of", F.lit(self.as_of)), batch)
+        self.models.replace(self._fitted(), batch)
+
+    def _moments_with(self, rows: DataFrame) -> DataFrame:
+        """The stored moments plus those of `rows`."""
+        columns, groups, today = self.recipe.columns, ["site_id", "due"], F.lit(self.as_of)
+        rows = with_features(rows).where(all_present(["ts", *columns]))
+        rows = rows.withColumn("due", F.greatest(day_of() + 1, today))
+        origins = stage(rows.groupBy(groups).agg(lowest_values(columns).alias("origin"), F.count("*").alias("count")))
+        moments = sum_moments(lookup(rows, origins, groups, key_counts=origins), groups, columns)
+        if self.moments.exists():
+            stored = self.moments.read().drop("as_of").withColumn("due", F.greatest("due", today))
+            moments = merged_moments(moments.unionByName(stored), groups, columns)
+        return moments
+
+    def _fitted(self) -> DataFrame:
+        features = self.recipe.features
+        return (
+            merged_moments(self.moments.read().where(F.col("due") <= self.as_of), ["site_id"], self.recipe.columns)
             .withColumns({"n_train": row_count(), "alpha": F.lit(self.alpha)})
             .where(F.col("n_train") >= self.min_rows)
             .withColumn("fit", lasso.fit(features, [Variant(self.alpha)]))
             .select("site_id", "n_train", "alpha", *lasso.model_columns(features))
         )
-        self.models.replace(models, batch)
-
-    def _moments_with(self, rows: DataFrame) -> DataFrame:
-        """The stored moments plus those of `rows`. A site keeps the origin of its first batch."""
-        columns = self.recipe.columns
-        origins = rows.groupBy("site_id").agg(lowest_values(columns).alias("origin"))
-        if not self.moments.exists():
-            return sum_moments(lookup(rows, stage(origins), ["site_id"]), ["site_id"], columns)
-        stored = self.moments.read()
-        origins = origins.join(stored, "site_id", "left_anti").union(stored.select(origins.columns))
-        new = sum_moments(lookup(rows, stage(origins), ["site_id"]), ["site_id"], columns)
-        return new.unionByName(stored).groupBy("site_id").agg(*added_moments(columns))
 
     def result(self) -> DataFrame:
         return lasso.by_feature(self.models.read()).selectExpr(

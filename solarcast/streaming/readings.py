@@ -1,141 +1,155 @@
 """Streaming jobs on the loggers' writes."""
 
 from abc import abstractmethod
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.columns import DAYLIGHT, INVERTER_KEY, POWER, QUARTER_KEY
-from solarcast.functions.clock import day_of, hour_start, on_days
+from solarcast.functions.clock import day_of, day_of_hour, hour_start, on_days
 from solarcast.functions.energy import total_kwh
-from solarcast.functions.metrics import mae
 from solarcast.operators import loggers
+from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import (
+    HOUR_KEY,
     current_forecasts,
     current_measurements,
     current_readings,
     is_measurement,
 )
 from solarcast.sources.outputs import Outputs
-from solarcast.sources.tables import distinct_days
-from solarcast.streaming.job import StreamJob, merge_days
+from solarcast.streaming.job import StreamJob
+from solarcast.streaming.logs import Log, Upserts, distinct_hours, whole_days
 
 
 class LatestReadings(StreamJob):
     """Keeps each quarter's last write in `latest_readings`, and undated ones in `undated_readings`."""
 
+    name = "latest_readings"
     inputs = ("quarter_readings",)
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.latest = outputs.table("latest_readings", "day")
-        self.undated = outputs.table("undated_readings", "day")
+        self.latest = Log(self.outputs, "latest_readings", "ts", current_readings)
+        self.undated = Log(self.outputs, "undated_readings", "written_at", lambda rows: rows.distinct())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        dated = rows.withColumn("day", day_of())
-        merge_days(self.latest, dated, distinct_days(dated, "day"), current_readings, batch)
-        undated = rows.where("ts IS NULL").withColumn("day", day_of("written_at"))
-        merge_days(self.undated, undated, distinct_days(undated, "day"), DataFrame.distinct, batch)
+        self.latest.add(current_readings(rows), distinct_hours(rows), batch)
+        undated = rows.where("ts IS NULL").distinct()
+        self.undated.add(undated, distinct_hours(undated, "written_at"), batch)
 
     def result(self) -> DataFrame:
         values = ("reading_id", POWER, DAYLIGHT, "written_at", is_measurement().alias("measured"))
         return self.latest.read().select(*QUARTER_KEY, *values)
 
 
-class MeasuredTotals(StreamJob):
-    """Appends measurements to `measurements`, and keeps `totals` of each quarter's last one.
+class MeasuredHours(StreamJob):
+    """Appends measurements to `measurements`, and keeps `totals` per site and hour of each quarter's last one.
 
-    The totals of a touched day are computed afresh, so a correction replaces the earlier value.
+    The totals of a touched hour are computed afresh, so a correction replaces the earlier value.
     """
 
     inputs = ("quarter_readings",)
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.measurements = outputs.table("measurements", "day")
-        self.totals = outputs.table("totals", "day")
+        self.measurements = Log(self.outputs, "measurements", "ts", current_measurements)
+        self.totals = Upserts(self.outputs, "totals", "hour_ts")
 
     @abstractmethod
-    def summarise(self, measurements: DataFrame, days: list[date]) -> DataFrame:
-        """The totals, with their `day`, of all measurements of `days`."""
+    def update_totals(self, current: DataFrame, touched: DataFrame, hours: list[int], batch: int) -> None:
+        """Add the totals of `current`, which are all last measurements of the `touched` sites and hours."""
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        measured = rows.where(is_measurement()).drop(DAYLIGHT).withColumn("day", day_of())
-        days = distinct_days(measured, "day")
-        self.measurements.append(measured, batch, days)
-        current = current_measurements(self.measurements.read(days))
-        self.totals.replace_days(self.summarise(current, days), days, batch)
+        measured = rows.where(is_measurement()).drop(DAYLIGHT).withColumn("hour_ts", hour_start())
+        touched, hours = measured.select(*HOUR_KEY).distinct(), distinct_hours(measured)
+        self.measurements.add(measured, hours, batch)
+        concerned = lookup(self.measurements.unmerged(hours), touched, HOUR_KEY, "left_semi")
+        self.update_totals(current_measurements(concerned), touched, hours, batch)
 
 
-class HourlyEnergy(MeasuredTotals):
+class HourlyEnergy(MeasuredHours):
     """Measured kWh per site and clock hour."""
 
-    def summarise(self, measurements: DataFrame, days: list[date]) -> DataFrame:
-        return measurements.groupBy("day", "site_id", hour_start().alias("hour_ts")).agg(
-            F.count("*").alias("n_quarters"), total_kwh(POWER).alias("energy_kwh")
-        )
+    name = "energy_hourly"
+
+    def update_totals(self, current: DataFrame, touched: DataFrame, hours: list[int], batch: int) -> None:
+        sums = F.count("*").alias("n_quarters"), total_kwh(POWER).alias("energy_kwh")
+        self.totals.add(current.groupBy(*HOUR_KEY).agg(*sums), hours, batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("day")
+        return self.totals.read()
+
 
+class ForecastError(MeasuredHours):
+    """Keeps in `comparison`, per site and day, the measurements so far against the `issued` forecasts."""
 
-class ForecastError(MeasuredTotals):
-    """Per site and day: the measurements so far against the `issued` forecasts."""
+    name = "forecast_error"
 
     def __init__(self, outputs: Outputs, issued: DataFrame):
         super().__init__(outputs)
         self.issued = issued
-
-    def summarise(self, measurements: DataFrame, days: list[date]) -> DataFrame:
-        forecasts = current_forecasts(self.issued.where(on_days(days))).where("issued_w IS NOT NULL")
-        return (
-            measurements.join(forecasts, list(QUARTER_KEY))
-            .groupBy("site_id", "day")
+        self.comparison = Upserts(self.outputs, "comparison", "forecast_date")
+
+    def update_totals(self, current: DataFrame, touched: DataFrame, hours: list[int], batch: int) -> None:
+        issued = self.issued.where(on_days(set(map(day_of_hour, hours)))).withColumn("hour_ts", hour_start())
+        forecasts = current_forecasts(lookup(issued, touched, HOUR_KEY, "left_semi")).dropna()
+        by_hour = (
+            current.join(forecasts, list(QUARTER_KEY))
+            .groupBy(*HOUR_KEY, day_of().alias("forecast_date"))
             .agg(
                 F.count("*").alias("n_pairs"),
                 F.max("ts").alias("last_ts"),
-                mae(F.col(POWER), F.col("issued_w")).alias("mae"),
+                F.sum(F.abs(F.col("issued_w") - F.col(POWER))).alias("error"),
                 total_kwh("issued_w").alias("forecast_kwh"),
                 total_kwh(POWER).alias("measured_kwh"),
             )
         )
+        self.totals.add(by_hour, hours, batch)
+
+        site_days = touched.select("site_id", day_of("hour_ts").alias("forecast_date")).distinct()
+        concerned = lookup(self.totals.unmerged(whole_days(hours)), site_days, site_days.columns, "left_semi")
+        by_day = (
+            self.totals.merge(concerned)
+            .groupBy(*site_days.columns)
+            .agg(
+                F.sum("n_pairs").alias("n_pairs"),
+                F.max("last_ts").alias("last_ts"),
+                (F.sum("error") / F.sum("n_pairs")).alias("mae"),
+                F.sum("forecast_kwh").alias("forecast_kwh"),
+                F.sum("measured_kwh").alias("measured_kwh"),
+            )
+        )
+        self.comparison.add(by_day, hours, batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read().withColumnRenamed("day", "forecast_date")
+        return self.comparison.read()
 
 
 class LoggerSessions(StreamJob):
-    """Keeps each logger's spells of sending in `sessions`, partitioned by the day they end.
+    """Keeps each logger's spells of sending in `sessions`.
 
-    `seen_readings` holds every measurement's id with the batch that first brought it, so that a
-    redelivery is not counted again. A late measurement can extend a session or bridge two.
+    A batch adds the spells of its own measurements, and reading joins those that touch, so a late
+    measurement can extend a session or bridge two. `seen_readings` holds every measurement's id with
+    the batch that first brought it, so that a redelivery is not counted again.
     """
 
+    name = "logger_sessions"
     inputs = ("quarter_readings",)
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.seen = outputs.table("seen_readings", "day")
-        self.sessions = outputs.table("sessions", "day")
+        self.seen = Log(self.outputs, "seen_readings", "written_at", lambda rows: rows)
+        self.sessions = Log(self.outputs, "sessions", "first_ts", loggers.merge_sessions)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         sent = rows.where(is_measurement()).select("reading_id", *INVERTER_KEY, "written_at")
-        sent = sent.withColumns({"day": day_of("written_at"), "batch": F.lit(batch).cast("long")})
-        days, new = distinct_days(sent, "day"), sent.distinct()
-        if self.seen.exists():
-            new = new.join(self.seen.read(days).hint("merge"), "reading_id", "left_anti")
-        self.seen.append(new, batch, days)
-
-        # A session that ended before the eve of the first new write cannot change.
-        reachable = [day for day in self.sessions.days() if days and day >= days[0] - timedelta(days=1)]
-        merge_days(
-            self.sessions,
-            loggers.sending_moments(self.seen.read(days).where(F.col("batch") == batch)),
-            {*days, *reachable},
-            lambda stacked: loggers.merge_sessions(stacked).withColumn("day", day_of("last_ts")),
-            batch,
-        )
+        hours, new = distinct_hours(sent, "written_at"), sent.distinct()
+        if self.seen.table.exists():
+            new = new.join(self.seen.unmerged(hours).hint("merge"), "reading_id", "left_anti")
+        self.seen.add(new.withColumn("batch", F.lit(batch).cast("long")), hours, batch)
+        moments = loggers.sending_moments(self.seen.unmerged(hours).where(F.col("batch") == batch))
+        self.sessions.add(loggers.merge_sessions(moments), hours, batch)
 
     def result(self) -> DataFrame:
         return loggers.with_silences(self.sessions.read())

@@ -4,6 +4,7 @@ import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from solarcast.folders import Folder
 from solarcast.operators.joins import estimated_bytes
@@ -21,24 +22,25 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     partway and started again from its saved progress. A replay that was itself interrupted goes on
     where it was when it is given the same output folder.
     """
-    folder = Folder(job.spark, job.outputs.path("replay"))
-    waiting = {name: _deal(Inputs(job.spark, data_dir), name, folder, batches) for name in job.inputs}
-    per_batch = max(1, *(math.ceil(len(files) / batches) for files in waiting.values()))
-    pause = math.ceil(batches / 2) * per_batch
-    for delivery in (slice(pause), slice(pause, None)):
-        for name, files in waiting.items():
-            for file in files[delivery]:
-                folder.move(f"waiting/{name}/{file}", f"landed/{name}/{file}")
+    folder, inputs = Folder(job.spark, job.outputs.path("replay")), Inputs(job.spark, data_dir)
+    tables = {name: inputs.table(name) for name in job.inputs}
+    files = max(estimated_bytes(rows) // FILE_BYTES for rows in tables.values())
+    per_batch = math.ceil(max(files, job.spark.sparkContext.defaultParallelism) / batches)
+    for name, rows in tables.items():
+        _deal(rows, name, folder, batches, per_batch)
+    for delivery in ("early", "late"):
+        for name in tables:
+            if folder.exists(waiting := f"waiting/{name}/delivery={delivery}"):
+                folder.move(waiting, f"landed/{name}/{delivery}")
         job.start(f"{folder.path}/landed", per_batch).awaitTermination()
     return job.result()
 
 
-def _deal(inputs: Inputs, name: str, folder: Folder, batches: int) -> list[str]:
-    """The files of a table that have not landed yet. They are written on the first call."""
+def _deal(rows: DataFrame, name: str, folder: Folder, batches: int, per_batch: int) -> None:
+    """Write a table's files in two deliveries, unless an earlier call has."""
+    folder.create(f"landed/{name}")
     if not folder.exists(f"waiting/{name}"):
-        rows, draft = inputs.table(name), f"drafts/{uuid4().hex}"
-        files = max(estimated_bytes(rows) // FILE_BYTES, inputs.spark.sparkContext.defaultParallelism)
-        files = batches * math.ceil(files / batches)
-        rows.repartition(files).write.parquet(f"{folder.path}/{draft}")
+        draft, early = f"drafts/{uuid4().hex}", F.spark_partition_id() < math.ceil(batches / 2) * per_batch
+        dealt = rows.repartition(batches * per_batch).withColumn("delivery", F.when(early, "early").otherwise("late"))
+        dealt.write.partitionBy("delivery").parquet(f"{folder.path}/{draft}")
         folder.move(draft, f"waiting/{name}")
-    return [file for file in folder.names(f"waiting/{name}") if file.endswith(".parquet")]

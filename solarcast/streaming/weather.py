@@ -4,78 +4,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.columns import CLOUD, POWER, QUARTER_KEY, TEMPERATURE
-from solarcast.functions.clock import day_of, forecast_cutoff
+from solarcast.functions.clock import day_of, forecast_cutoff, hour_start
+from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import FETCH_ORDER, HOUR_KEY, is_measurement
 from solarcast.operators.weather import HOURS_PER_DAY, with_weather_when_written
+from solarcast.scratch import stage
 from solarcast.sources.outputs import Outputs
-from solarcast.sources.tables import distinct_days
-from solarcast.streaming.job import StreamJob, merge_days
+from solarcast.streaming.job import StreamJob
+from solarcast.streaming.logs import Log, Upserts, distinct_hours, whole_days
+
+SITE_DAY = ("site_id", "weather_date")
+
+
+def _first_arrivals(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy(*SITE_DAY, "hour_ts").agg(F.min("fetched_at").alias("fetched_at"))
 
 
 class DayReadiness(StreamJob):
-    """Keeps in `readiness`, per site and day, when each hour's cloud first came and when all had."""
+    """Keeps in `arrivals` when each hour's cloud first came, and in `readiness` when all of a day's had."""
 
+    name = "day_ready"
     inputs = ("weather_hourly",)
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.readiness = outputs.table("readiness", "weather_date")
+        self.arrivals = Log(self.outputs, "arrivals", "hour_ts", _first_arrivals)
+        self.readiness = Upserts(self.outputs, "readiness", "weather_date")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        slots = (f"if(hour(hour_ts) = {hour}, fetched_at, NULL)" for hour in range(HOURS_PER_DAY))
-        fetches = rows.dropna(subset=["hour_ts", CLOUD]).select(
-            "site_id",
-            day_of("hour_ts").alias("weather_date"),
-            F.expr(f"array({', '.join(slots)})").alias("arrivals"),
-        )
-        days = distinct_days(fetches, "weather_date")
-        merge_days(self.readiness, fetches, days, self._earliest_arrivals, batch)
+        times = {"hour_ts": hour_start("hour_ts"), "weather_date": day_of("hour_ts")}
+        fetches = rows.dropna(subset=["hour_ts", CLOUD]).withColumns(times)
+        touched, hours = fetches.select(*SITE_DAY).distinct(), distinct_hours(fetches, "hour_ts")
+        self.arrivals.add(_first_arrivals(fetches), hours, batch)
 
-    @staticmethod
-    def _earliest_arrivals(stacked: DataFrame) -> DataFrame:
-        earliest = (f"min(arrivals[{hour}])" for hour in range(HOURS_PER_DAY))
+        ready_at = F.when(F.count("*") == HOURS_PER_DAY, F.max("fetched_at"))
         in_time = F.col("ready_at") <= forecast_cutoff(F.col("weather_date"))
-        return (
-            stacked.groupBy("site_id", "weather_date")
-            .agg(F.expr(f"array({', '.join(earliest)})").alias("arrivals"))
-            .withColumn("n_hours", F.size(F.array_compact("arrivals")))
-            .withColumn("ready_at", F.when(F.col("n_hours") == HOURS_PER_DAY, F.array_max("arrivals")))
+        readiness = (
+            _first_arrivals(lookup(self.arrivals.unmerged(whole_days(hours)), touched, SITE_DAY, "left_semi"))
+            .groupBy(*SITE_DAY)
+            .agg(F.count("*").cast("int").alias("n_hours"), ready_at.alias("ready_at"))
             .withColumn("on_time", F.coalesce(in_time, F.lit(False)))
         )
+        self.readiness.add(readiness, hours, batch)
 
     def result(self) -> DataFrame:
-        return self.readiness.read().drop("arrivals")
+        return self.readiness.read()
 
 
 class ReadingsWithWeather(StreamJob):
     """Keeps in `joined` each measurement with the weather that was known when it was written.
 
-    Either side may arrive first: `fetches` keeps the weather, and the measurements of every day
-    that a batch touches are matched again.
+    Either side may arrive first: `fetches` keeps the weather, and a stored measurement is matched
+    again when a fetch for its site and hour turns up that is no newer than itself.
     """
 
+    name = "readings_weather"
     inputs = ("quarter_readings", "weather_hourly")
     values = [CLOUD, TEMPERATURE]
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.fetches = outputs.table("fetches", "day")
-        self.joined = outputs.table("joined", "day")
+        self.fetches = Log(self.outputs, "fetches", "hour_ts", lambda rows: rows)
+        self.joined = Upserts(self.outputs, "joined", "ts", key=("reading_id",))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         fetched = F.col("hour_ts").isNotNull()
-        rows = rows.where(fetched | is_measurement()).withColumn("day", day_of(F.coalesce("hour_ts", "ts")))
-        days = distinct_days(rows, "day")
-        fetches = rows.where(fetched).select(*HOUR_KEY, *FETCH_ORDER, *self.values, "day")
-        self.fetches.append(fetches, batch, days)
-        weather = self.fetches.read(days)
-        merge_days(
-            self.joined,
-            rows.where(~fetched).select("reading_id", *QUARTER_KEY, POWER, "written_at", "day"),
-            days,
-            lambda stacked: with_weather_when_written(stacked.distinct(), weather, self.values),
-            batch,
-        )
+        hours = distinct_hours(rows.where(fetched | is_measurement()), F.coalesce("hour_ts", "ts"))
+        fetches = rows.where(fetched).select(*HOUR_KEY, *FETCH_ORDER, *self.values)
+        self.fetches.add(fetches, hours, batch)
+
+        readings = rows.where(is_measurement()).select("reading_id", *QUARTER_KEY, POWER, "written_at")
+        if self.joined.table.exists():
+            stored = self.joined.unmerged(hours).withColumn("hour_ts", hour_start())
+            oldest = fetches.groupBy(*HOUR_KEY).agg(F.min("fetched_at").alias("fetched_at"))
+            outdated = lookup(stored, oldest, HOUR_KEY).where("fetched_at <= written_at")
+            readings = readings.union(outdated.select(*readings.columns))
+        matched = with_weather_when_written(stage(readings.distinct()), self.fetches.unmerged(hours), self.values)
+        self.joined.add(matched, hours, batch)
 
     def result(self) -> DataFrame:
         return self.joined.read().select("reading_id", *QUARTER_KEY, POWER, "weather_id", *self.values)

@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped between two writes of one batch, and fed rows twice."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,12 @@ from pyspark.errors import StreamingQueryException
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.sql import statement
 from solarcast.plans.steps import fit_scaled_lasso
-from solarcast.plans.streams import stream_day_ready
+from solarcast.plans.streams import (
+    stream_day_ready,
+    stream_energy_hourly,
+    stream_forecast_error,
+    stream_model_refresh,
+)
 from solarcast.sources.outputs import Outputs
 from solarcast.streaming.dumps import DumpIngest
 from solarcast.streaming.models import ModelRefresh, QuarterScoring
@@ -63,6 +70,7 @@ def interrupted(landing_dir):
     ("job", "table", "expected"),
     [
         (HourlyEnergy, "totals", "stream_energy_hourly"),
+        (DayReadiness, "readiness", "stream_day_ready"),
         (LoggerSessions, "sessions", "stream_logger_sessions"),
         (ReadingsWithWeather, "joined", "stream_readings_weather"),
     ],
@@ -75,7 +83,7 @@ def test_undated_readings_are_set_aside_once(interrupted, outputs, sql):
     job = LatestReadings(outputs)
     assert_same_rows(interrupted(job, "undated_readings"), sql(statement("stream_latest_readings")))
     undated = sql("SELECT DISTINCT * FROM quarter_readings WHERE ts IS NULL")
-    assert_same_rows(job.undated.read().drop("day").toArrow(), undated)
+    assert_same_rows(job.undated.read().toArrow(), undated)
 
 
 def test_each_dump_line_is_stored_once(interrupted, outputs, sql):
@@ -98,12 +106,36 @@ def test_moments_take_each_batch_once(interrupted, outputs, fleet_dir):
     assert_same_rows(models, BruteForce(fleet_dir)("stream_model_refresh"), 1e-6)
 
 
-def test_a_job_catches_up_with_a_landing_folder(spark, fleet_dir, landing_dir, sql):
-    result = stream_day_ready(spark, fleet_dir, landing_dir=landing_dir)
-    assert_same_rows(result.toArrow(), sql(statement("stream_day_ready")))
+def test_models_resumed_on_a_later_date_learn_the_rows_that_were_not_yet_due(spark, fleet_dir, landing_dir, outputs):
+    stream_model_refresh(spark, fleet_dir, outputs.root, landing_dir, date(2025, 10, 26))
+    resumed = stream_model_refresh(spark, fleet_dir, outputs.root, landing_dir, DEFAULT_AS_OF)
+    assert_same_rows(resumed.toArrow(), BruteForce(fleet_dir)("stream_model_refresh"), 1e-6)
+    with pytest.raises(ValueError, match="learned from beyond"):
+        stream_model_refresh(spark, fleet_dir, outputs.root, landing_dir, date(2025, 10, 25))
+
+
+def test_jobs_that_share_an_output_folder_catch_up_each_on_its_own(spark, fleet_dir, landing_dir, outputs, sql):
+    for job in (stream_energy_hourly, stream_forecast_error, stream_day_ready):
+        assert_same_rows(job(spark, fleet_dir, outputs.root, landing_dir).toArrow(), sql(statement(job.__name__)))
+
+
+@pytest.mark.parametrize("job", [LatestReadings, DayReadiness])
+def test_four_times_the_batches_write_at_most_twice_the_rows(spark, fleet_dir, tmp_path, job):
+    def rows_written(batches: int) -> int:
+        replay(job(Outputs(spark, str(tmp_path / str(batches)))), fleet_dir, batches)
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"{batches}/**/load=*/*/*.parquet"))
+
+    assert rows_written(12) <= 2 * rows_written(3)
+
+
+@pytest.mark.parametrize(("job", "log"), [(HourlyEnergy, "totals"), (LoggerSessions, "sessions")])
+def test_compaction_changes_no_result(interrupted, outputs, sql, monkeypatch, job, log):
+    monkeypatch.setattr("solarcast.streaming.logs.COMPACT_AT", 2)
+    assert_same_rows(interrupted(job(outputs), log), sql(statement(f"stream_{job.name}")))
+    assert set(getattr(job(outputs), log).table.writes_per_day().values()) == {1}
 
 
 def test_a_replay_takes_three_batches_and_a_second_replay_none(outputs, fleet_dir):
     job = DayReadiness(outputs)
     assert_same_rows(replay(job, fleet_dir).toArrow(), replay(job, fleet_dir).toArrow())
-    assert job.readiness.has_batch(2) and not job.readiness.has_batch(3)
+    assert job.readiness.table.has_batch(2) and not job.readiness.table.has_batch(3)
