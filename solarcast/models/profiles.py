@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import CLOUD, POWER
 from solarcast.functions.clock import before_day, day_of, next_day, on_day
 from solarcast.functions.energy import total_kwh
+from solarcast.operators.revisions import row_order
 from solarcast.scratch import stage
 
 CLOUD_HOURS = range(6, 18)
@@ -29,7 +30,7 @@ def analog_days(view: DataFrame, as_of: date, count: int = 3) -> DataFrame:
     clouds = (f"max_by({CLOUD}, if(cloud_hour = {hour}, row_id, NULL))" for hour in CLOUD_HOURS)
     days = (
         view.where(before_day(as_of) | on_day(next_day(as_of)))
-        .withColumn("cloud_hour", F.when(F.col(CLOUD).isNotNull(), F.hour("ts")))
+        .withColumns({"cloud_hour": F.when(F.col(CLOUD).isNotNull(), F.hour("ts")), "row_id": row_order()})
         .groupBy("site_id", day_of().alias("analog_date"))
         .agg(
             F.expr(f"array({', '.join(clouds)})").alias("profile"),

@@ -10,7 +10,7 @@ from solarcast.functions import metrics
 from solarcast.functions.clock import QUARTERS_PER_DAY, before_day, day_of, minutes
 from solarcast.functions.energy import kwh, total, total_kwh
 from solarcast.functions.sun import sun_is_up
-from solarcast.operators.revisions import PRICE_KEY, current_prices
+from solarcast.operators.revisions import PRICE_KEY, current_prices, row_order
 
 # A run forecasts tomorrow, and the last complete day it knows is yesterday.
 NAIVE_LAG_DAYS = 2
@@ -27,14 +27,15 @@ def forecast_pairs(issued: DataFrame, view: DataFrame, as_of: date, with_naive:
     All sides are stacked and grouped, which removes repeats and matches them in one shuffle.
     """
     stacked = issued.select(*QUARTER_KEY, "entry_id", "issued_w").unionByName(
-        view.select(*QUARTER_KEY, "row_id", POWER, ELEVATION, CONDITION), allowMissingColumns=True
+        view.select(*QUARTER_KEY, row_order().alias("row_id"), POWER, ELEVATION, CONDITION),
+        allowMissingColumns=True,
     )
     newest_by = {"issued_w": "entry_id", POWER: "row_id", ELEVATION: "row_id", CONDITION: "row_id"}
     if with_naive:
         repeated = view.select(
             *INVERTER_KEY,
             (F.col("ts") + minutes(NAIVE_LAG_DAYS * 24 * 60)).alias("ts"),
-            F.col("row_id").alias("naive_row_id"),
+            row_order().alias("naive_row_id"),
             F.col(POWER).alias("naive_w"),
         )
         stacked = stacked.unionByName(repeated, allowMissingColumns=True)

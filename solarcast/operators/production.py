@@ -13,6 +13,7 @@ from solarcast.functions.sun import sun_is_up
 from solarcast.operators.joins import lookup
 from solarcast.operators.ranking import with_position
 from solarcast.operators.registers import rated_only, with_price_area
+from solarcast.operators.revisions import row_order
 from solarcast.scratch import stage
 
 # Distinct counts use 2**14 registers, for a standard error below 1%.
@@ -108,7 +109,7 @@ def weakest_inverters(
     area_day = ["price_area", "energy_date"]
     days = stage(
         past.groupBy(*QUARTER_KEY)
-        .agg(F.max_by(POWER, "row_id").alias(POWER))
+        .agg(F.max_by(POWER, row_order()).alias(POWER))
         .groupBy(*INVERTER_KEY, day_of().alias("energy_date"))
         .agg(F.count(POWER).alias("measured"), F.sum(clip_negative(POWER)).alias("watts"))
         .where(F.col("measured") >= min_quarters)

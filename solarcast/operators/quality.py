@@ -32,6 +32,7 @@ from solarcast.functions.sun import sun_is_up
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import newest
 from solarcast.operators.spans import quarter_runs
+from solarcast.scratch import stage
 
 
 def _rules(as_of: date) -> dict[str, Column]:
@@ -63,8 +64,8 @@ def split_by_validity(
     rules = _rules(as_of)
     invalid = reduce(or_, rules.values()).eqNullSafe(True)
     names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    valid_rows = rows.where(~invalid).select(*view.columns)
-    return valid_rows, rows.where(invalid).select(*view.columns, names.alias("rules"))
+    marked = stage(rows.select(*view.columns, F.when(invalid, names).alias("rules")))
+    return marked.where("rules IS NULL").drop("rules"), marked.where("rules IS NOT NULL")
 
 
 def completeness(past: DataFrame, as_of: date) -> DataFrame:

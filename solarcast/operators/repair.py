@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from solarcast.columns import ELEVATION, INVERTER_KEY, POWER, QUARTER_KEY
 from solarcast.functions.clock import day_of, minutes, seconds_between
 from solarcast.operators.joins import lookup
+from solarcast.operators.revisions import row_order
 from solarcast.scratch import compacted, stage
 
 # Known points further apart than this are not interpolated between.
@@ -29,8 +30,9 @@ def deduplicate(view: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .where("copies > 1")
     )
-    reason = F.when(F.col("ts").isNull(), "null_ts").when(F.expr("row_id < winner_row_id"), "superseded")
-    rows = lookup(view, repeated, QUARTER_KEY, "left").withColumn("reason", reason)
+    reason = F.when(F.col("ts").isNull(), "null_ts").when(row_order() < F.col("winner_row_id"), "superseded")
+    counts = repeated.withColumnRenamed("copies", "count")
+    rows = stage(lookup(view, repeated, QUARTER_KEY, "left", key_counts=counts).withColumn("reason", reason))
     winners = rows.where("reason IS NULL").fillna({"copies": 1, "conflicting": False})
     losers = rows.where("reason IS NOT NULL").select(*view.columns, "reason", "winner_row_id")
     return winners.select(*view.columns, "copies", "conflicting"), losers
@@ -71,7 +73,7 @@ def _values_near(past: DataFrame, missing: DataFrame) -> DataFrame:
         lookup(rows, days_to_repair, day_key, "left_semi")
         .groupBy(*day_key, "ts")
         .agg(
-            F.max_by(POWER, F.when(F.col(POWER).isNotNull(), F.col("row_id"))).alias("known_w"),
+            F.max_by(POWER, F.when(F.col(POWER).isNotNull(), row_order())).alias("known_w"),
             F.bool_or(F.col(POWER).isNull()).alias("wanted"),
         )
     )

@@ -28,6 +28,11 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: in
     return newest_by_age(rows, keys, order, count).drop("age")
 
 
+def row_order() -> Column:
+    """Rises with the order in which view rows were written. A merged-in row has no id and counts as the oldest."""
+    return F.coalesce("row_id", F.lit(-(2**63)))
+
+
 def is_measurement() -> Column:
     """Whether a reading was measured, rather than written ahead as a placeholder."""
     measured = F.col(POWER).isNotNull() & (F.col("written_at") >= F.col("ts"))

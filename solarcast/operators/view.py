@@ -1,10 +1,12 @@
 """Building the quarter-hour view from its sources, and keeping its power current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.columns import AZIMUTH, CONDITION, DAYLIGHT, ELEVATION, POWER, QUARTER_KEY, WEATHER_MEASURES
-from solarcast.functions.clock import hour_start
+from solarcast.functions.clock import day_of, hour_start
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import (
     HOUR_KEY,
@@ -48,6 +50,32 @@ def quarter_view(
     return view.select(*VIEW.names)
 
 
+def days_that_differ(stored: DataFrame, view: DataFrame) -> list[date | None]:
+    """The days of `view` on which `stored` has other row ids. None stands for the undated rows.
+
+    Each side is reduced to a checksum per day, so no row is shuffled.
+    """
+    checksum = F.bit_xor(F.xxhash64("row_id"))
+    old, new = (rows.where("row_id IS NOT NULL").groupBy(day_of()).agg(checksum) for rows in (stored, view))
+    return [day for day, _ in new.subtract(old).collect()]
+
+
+def with_new_rows(stored: DataFrame, view: DataFrame) -> DataFrame:
+    """`stored`, and the rows of `view` whose id it lacks.
+
+    A measurement that was inserted for want of a view row gives way to a new row of its quarter,
+    and hands it its power.
+    """
+    new = stage(view.where("row_id IS NOT NULL").join(stored.select("row_id").hint("merge"), "row_id", "left_anti"))
+    inserted = stored.where("row_id IS NULL")
+    measured = lookup(new, inserted.select(*QUARTER_KEY, F.col(POWER).alias("measured_w")), QUARTER_KEY, "left")
+    return (
+        stored.where("row_id IS NOT NULL")
+        .unionByName(measured.withColumn(POWER, F.coalesce("measured_w", POWER)).drop("measured_w"))
+        .unionByName(inserted.join(new.select(*QUARTER_KEY).distinct(), list(QUARTER_KEY), "left_anti"))
+    )
+
+
 def merge_measurements(view: DataFrame, measurements: DataFrame) -> DataFrame:
     """The view with measured power, plus `old_power_w` and the `action` taken on each row.
 
