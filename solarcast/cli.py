@@ -28,6 +28,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _names(text: str) -> list[str]:
+    return text.replace(",", " ").split()
+
+
+class _AddFeatureSet(argparse.Action):
+    def __call__(self, parser, namespace, value, option=None):
+        name, _, features = value.partition("=")
+        setattr(namespace, self.dest, getattr(namespace, self.dest, {}) | {name: _names(features)})
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="solarcast", description="Solar production forecasting on Spark.")
@@ -50,7 +60,20 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--as-of", type=date.fromisoformat, default=date.today(), help="the day of the run (today)"
             )
-        command.add_argument("--show", type=int, default=20, help="how many result rows to print (20)")
+        if "features" in parameters:
+            command.add_argument(
+                "--features", type=_names, default=argparse.SUPPRESS, help="the model's inputs, with commas between"
+            )
+        if "feature_sets" in parameters:
+            command.add_argument(
+                "--feature-set",
+                dest="feature_sets",
+                metavar="NAME=FEATURES",
+                action=_AddFeatureSet,
+                default=argparse.SUPPRESS,
+                help="a named list of features to try; give it once for each list",
+            )
+        command.add_argument("--show", type=int, default=20, help="how many rows of each table to print (20)")
     return parser
 
 

@@ -25,6 +25,11 @@ FEATURES = (CLOUD, CONDITION, AZIMUTH_SIN, AZIMUTH_COS, ELEVATION, DAYLIGHT)
 # Weather that reports show but the model does not use.
 SPARE_WEATHER = (TEMPERATURE, PRECIPITATION, PRESSURE)
 
+ALL_WEATHER = (*FEATURES, *SPARE_WEATHER)
+
+# Everything in the view that a run may choose as a feature.
+CANDIDATE_FEATURES = (*ALL_WEATHER, AZIMUTH, PRICE)
+
 # A report's values, in the order they follow the time.
 REPORT_VALUES = (
     POWER,

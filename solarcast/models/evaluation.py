@@ -1,18 +1,24 @@
 """Scoring models on the history they were not fitted to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.columns import DAYLIGHT
 from solarcast.functions import metrics
 from solarcast.functions.energy import clip_negative
-from solarcast.functions.sun import sun_is_up
+from solarcast.functions.sun import sun_is_up, zero_at_night
 from solarcast.models.forecasting import with_predictions
 from solarcast.models.history import History, in_holdout, split_name
 from solarcast.models.recipe import Recipe
 from solarcast.operators.ranking import with_position
 
 
+def masked_mae(recipe: Recipe, predicted: Column, where: Column | None = None) -> Column:
+    """Aggregate: the error of the night-masked prediction, on all rows or on those that meet `where`."""
+    actual = F.col(recipe.target)
+    return metrics.mae(actual if where is None else F.when(where, actual), zero_at_night(predicted))
+
+
 def holdout_predictions(history: History, models: DataFrame) -> DataFrame:
     """The validation and test rows with their `split`, `raw_w` and night-masked `predicted_w`."""
     rows = history.joined(models).where(in_holdout())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.columns import CLOUD, FEATURES, POWER, QUARTER_KEY
-from solarcast.functions.clock import before_day, hour_start, next_day, on_day
+from solarcast.functions.clock import hour_start, next_day, on_day
 from solarcast.functions.energy import clip_negative, total_kwh
 from solarcast.functions.metrics import mse
 from solarcast.functions.nulls import all_present
@@ -14,7 +14,6 @@ from solarcast.functions.sun import sun_is_up, zero_at_night
 from solarcast.models import lasso
 from solarcast.models.history import History
 from solarcast.models.recipe import Recipe
-from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
 from solarcast.scratch import stage
 
@@ -26,34 +25,30 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
-def check_sites(view: DataFrame, history: History, as_of: date) -> DataFrame:
-    """Per site of the view: the first reason that it cannot be forecast, or `ok`.
+def check_sites(not_past: DataFrame, history: History, as_of: date) -> DataFrame:
+    """Per site with any row, past or not: the first reason that it cannot be forecast, or `ok`.
 
     The daily run is strict. One undated row, or one null among the rows it would use, fails the
     site, so that a report never rests on data that was quietly dropped.
     """
-    recipe, tomorrow = history.recipe, on_day(next_day(as_of))
-    counts = (
-        with_features(view)
-        .groupBy(*recipe.keys)
-        .agg(
-            F.count_if(tomorrow).alias("forecast_rows"),
-            F.count_if(tomorrow & ~all_present(recipe.features)).alias("unusable_rows"),
-            F.count_if(F.col("ts").isNull()).alias("undated_rows"),
-            (F.count_if(before_day(as_of)) - recipe.tail_rows).alias("history_rows"),
-        )
+    recipe, keys, tomorrow = history.recipe, list(history.recipe.keys), on_day(next_day(as_of))
+    counts = not_past.groupBy(keys).agg(
+        F.count_if(tomorrow).alias("forecast_rows"),
+        F.count_if(tomorrow & ~all_present(recipe.features)).alias("unusable_rows"),
+        F.count_if(F.col("ts").isNull()).alias("undated_rows"),
     )
-    history_rows = F.col("history_rows")
-    nulls_in_history = ~history_rows.eqNullSafe(F.col("n_kept"))
+    history_rows = F.col("n_past") - recipe.tail_rows
     status = (
         F.when(F.col("forecast_rows") == 0, "no_forecast_rows")
         .when(F.col("undated_rows") > 0, "bad_timestamp")
         .when(history_rows * recipe.train_pct < 100 * recipe.min_train_rows, "short_history")
-        .when(nulls_in_history | (F.col("unusable_rows") > 0), "missing_values")
+        .when((history_rows != F.col("n_kept")) | (F.col("unusable_rows") > 0), "missing_values")
         .otherwise(OK)
     )
-    return counts.join(history.sizes, list(recipe.keys), "left").select(
-        *recipe.keys, F.lit(next_day(as_of)).alias("forecast_date"), status.alias("status"), "forecast_rows"
+    return (
+        counts.join(history.row_counts, keys, "full")
+        .fillna(0)
+        .select(*keys, F.lit(next_day(as_of)).alias("forecast_date"), status.alias("status"), "forecast_rows")
     )
 
 
@@ -147,12 +142,13 @@ def cloud_scenarios(rows: DataFrame, models: DataFrame, cloud_error: DataFrame)
 def anomalies(past: DataFrame, models: DataFrame, sigmas: float = 3.0, min_watts: float = 1.0) -> DataFrame:
     """Daytime readings further from their model than `sigmas` times the site's typical error."""
     daytime = past.where(sun_is_up() & F.col(POWER).isNotNull())
-    scored = predict(daytime, models)
+    scored = stage(predict(daytime, models).select("row_id", *QUARTER_KEY, POWER, "predicted_w"))
     measured, predicted = F.col(POWER), F.col("predicted_w")
-    typical = scored.groupBy("site_id").agg(F.sqrt(mse(measured, predicted)).alias("site_rmse"))
+    rmse = F.sqrt(mse(measured, predicted)).alias("site_rmse")
+    typical = stage(scored.groupBy("site_id").agg(rmse, F.count("*").alias("count")))
     limit = F.greatest(sigmas * F.col("site_rmse"), F.lit(min_watts))
     return (
-        lookup(scored, stage(typical), ["site_id"], key_source=daytime)
+        lookup(scored, typical, ["site_id"], key_counts=typical)
         .where(F.abs(measured - predicted) > limit)
         .select("row_id", *QUARTER_KEY, POWER, "predicted_w", "site_rmse")
         .withColumn("direction", F.when(measured > predicted, "high").otherwise("low"))

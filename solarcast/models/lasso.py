@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from solarcast.columns import FEATURES
 from solarcast.numerics.lasso import fit_cumulative, fit_variants
 
-FIT_TYPE = "struct<intercept: double, mean: array<double>, scale: array<double>, coefs: array<array<double>>>"
+FIT_TYPE = (
+    "struct<intercept: double, mean: array<double>, scale: array<double>,"
+    " coefs: array<array<double>>, converged: boolean>"
+)
 
 # The columns of a model table that a prediction needs.
 PARAMETERS = ("intercept", "mean", "scale", "coef")

@@ -1,8 +1,10 @@
 """The settings of a training run."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from solarcast.columns import FEATURES, POWER
+from solarcast.columns import CANDIDATE_FEATURES, FEATURES, POWER
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,13 @@ class Recipe:
         if self.tail_rows < 0 or self.folds < 1:
             raise ValueError("tail_rows must be at least 0 and folds at least 1")
 
+    @classmethod
+    def of_view_features(cls, features: Sequence[str]) -> Self:
+        """The usual recipe with these columns of the view as features, each taken once."""
+        if unknown := [name for name in features if name not in CANDIDATE_FEATURES]:
+            raise ValueError(f"unknown feature {', '.join(unknown)}; choose from {', '.join(CANDIDATE_FEATURES)}")
+        return cls(features=tuple(dict.fromkeys(features)))
+
     @property
     def columns(self) -> tuple[str, ...]:
         """The features, then the target."""

@@ -1,10 +1,12 @@
 """Linear models fitted to absolute error, which spikes and outages pull far less than squares.
 
 Absolute error has no moment sums, so rows must be seen. A series is dealt by hash into shards of
-bounded size and each shard is solved in a task. For most sites that is the whole answer. For a
-larger one the shards' models are averaged, and since no single model can beat the shards' own
-optima taken together, one pass over its rows proves how close the average is. Should it not be
-close enough, distributed reweighted least squares improves it.
+bounded size, each shard is solved in a task, and the shards' models are averaged. No single model
+can beat the shards' own floors taken together, so those give a floor for the series.
+
+Every series, of one shard or many, is final only when its error is within `PROVEN_GAP` of a proven
+floor. Until then it takes distributed Newton steps on a slightly rounded absolute error. Each step
+keeps the best model so far and yields a solution of the dual programme, which raises the floor.
 """
 
 from functools import reduce
@@ -24,33 +26,37 @@ from solarcast.scratch import stage
 
 SHARD_ROWS = 20_000
 
-# A model is final when its error is within this fraction of the proven floor...
 PROVEN_GAP = 0.005
+MAX_STEPS = 60
+
+# The error |r| is rounded to sqrt(r² + s²), where s is this share of its mean. That costs the floor
+# at most 0.3 s, which must stay within the gap.
+ROUNDING = 0.01
 
-# ...or when a reweighting step gains less than this fraction.
-LEAST_GAIN = 2e-5
+# The shares of a Newton step that one pass tries.
+STEP_LENGTHS = [0.5**halvings for halvings in range(16)]
 
 
 def least_absolute_models(history: History, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Per series with enough rows: unscaled `intercept` and `coef`, and their `train_mae`."""
-    recipe, error = history.recipe, F.col("train_mae")
-    proven = error <= F.col("floor_mae") * (1 + PROVEN_GAP) + 1e-6
-    final = proven | (F.col("earlier_mae") - error < LEAST_GAIN * error)
-    models = stage(_from_shards(history.trainable(), shard_rows))
-    finished, pending = [models.where(error.isNotNull())], stage(models.where(error.isNull()))
-    sharded = history.only(pending)
-    while not pending.isEmpty():
-        models = stage(_measured(sharded, pending))
-        finished.append(models.where(final))
-        pending = models.where(~final)
-        if not pending.isEmpty():
-            pending = stage(_reweighted(sharded, pending))
-    return reduce(DataFrame.unionByName, finished).selectExpr(
+    """Per series with enough rows: unscaled `intercept` and `coef`, their `train_mae`, and `proven`.
+
+    That is false only for a series whose gap is still open after `MAX_STEPS` steps.
+    """
+    recipe, history = history.recipe, history.trainable()
+    proven = (F.col("train_mae") <= F.col("floor_mae") * (1 + PROVEN_GAP) + 1e-6).eqNullSafe(True)
+    finished, models = [], stage(_from_shards(history, shard_rows))
+    for improve in [_measured, *[_newton_step] * MAX_STEPS]:
+        if (pending := models.where(~proven)).isEmpty():
+            break
+        finished.append(models.where(proven))
+        models = stage(improve(history, pending))
+    return reduce(DataFrame.unionByName, finished, models).select(
         *recipe.keys,
         "n_train",
-        "weights[0] AS intercept",
-        f"slice(weights, 2, {len(recipe.features)}) AS coef",
+        F.col("weights")[0].alias("intercept"),
+        F.slice("weights", 2, len(recipe.features)).alias("coef"),
         "train_mae",
+        proven.alias("proven"),
     )
 
 
@@ -70,38 +76,82 @@ def _from_shards(history: History, shard_rows: int) -> DataFrame:
     shards = rows.groupBy(*keys, "shard").applyInArrow(
         fit_shard, f"{key_types}, rows bigint, weights array<double>, error double, floor double"
     )
-    return shards.groupBy(*keys).agg(
+    models = shards.groupBy(*keys).agg(
         F.sum("rows").alias("n_train"),
         F.array(*(F.avg(F.col("weights")[index]) for index in range(len(columns)))).alias("weights"),
         F.expr("sum(floor) / sum(rows)").alias("floor_mae"),
         F.expr("if(count(*) = 1, sum(error) / sum(rows), NULL)").alias("train_mae"),
-        F.lit(float("inf")).alias("earlier_mae"),
     )
+    # `weights` is the best model so far, and `point` the one that the next step starts from.
+    return models.withColumn("point", F.col("weights"))
+
 
+def _linear(recipe: Recipe, weights: str) -> Column:
+    terms = (f"{weights}[{index}] * `{name}`" for index, name in enumerate(recipe.features, start=1))
+    return F.expr(" + ".join([f"{weights}[0]", *terms]))
 
-def _absolute_error(recipe: Recipe) -> Column:
-    terms = (f"weights[{index}] * `{name}`" for index, name in enumerate(recipe.features, start=1))
-    return F.abs(F.expr(" + ".join(["weights[0]", *terms])) - F.col(recipe.target))
+
+def _residuals(history: History, models: DataFrame) -> DataFrame:
+    """The training rows with their `residual`, and the `slope` and `curvature` of the rounded error there."""
+    recipe, residual, rounding = history.recipe, F.col("residual"), F.col("rounding")
+    rounded = F.hypot(residual, rounding)
+    return (
+        history.joined(models)
+        .where(in_train())
+        .withColumn("residual", F.col(recipe.target) - _linear(recipe, "point"))
+        .withColumn("rounding", ROUNDING * F.col("train_mae"))
+        .withColumns({"slope": residual / rounded, "curvature": rounding**2 / rounded**3})
+    )
 
 
 def _measured(history: History, models: DataFrame) -> DataFrame:
     keys = list(history.recipe.keys)
-    training = history.joined(models).where(in_train()).groupBy(*keys)
-    errors = training.agg(F.avg(_absolute_error(history.recipe)).alias("train_mae"))
+    errors = _residuals(history, models).groupBy(*keys).agg(F.avg(F.abs("residual")).alias("train_mae"))
     return models.drop("train_mae").join(errors, keys)
 
 
-def _reweighted(history: History, models: DataFrame) -> DataFrame:
-    """One least-squares step in which each row weighs the inverse of its current error."""
+def _with_direction(history: History, models: DataFrame) -> DataFrame:
+    """Add the Newton `direction`, which is a weighted least-squares fit."""
     recipe, keys = history.recipe, list(history.recipe.keys)
-    weight = 1 / F.greatest(_absolute_error(recipe), F.col("train_mae") * PROVEN_GAP)
-    rows = history.joined(models).where(in_train()).withColumn("weight", weight)
+    rows = _residuals(history, models).withColumn("response", F.expr("slope / curvature"))
     slopes = [f"fit.coefs[0][{index}] / fit.scale[{index}]" for index in range(len(recipe.features))]
     offsets = (f"{slope} * fit.mean[{index}]" for index, slope in enumerate(slopes))
     intercept = " - ".join(["fit.intercept", *offsets])
-    stepped = (
-        sum_moments(rows, keys, recipe.columns, "weight")
+    directions = (
+        sum_moments(rows, keys, (*recipe.features, "response"), "curvature")
         .withColumn("fit", lasso.fit(recipe.features, [Variant(0.0)]))
-        .selectExpr(*keys, f"array({', '.join([intercept, *slopes])}) AS weights")
+        .selectExpr(*keys, f"array({', '.join([intercept, *slopes])}) AS direction")
+    )
+    return stage(models.join(directions, keys))
+
+
+def _newton_step(history: History, models: DataFrame) -> DataFrame:
+    """Move to the length with the least rounded error, and keep the best model and floor met so far.
+
+    The slopes that the full step predicts are orthogonal to every feature. Scaled into [-1, 1],
+    their mean product with the residuals is therefore an error that no model can go below.
+    """
+    keys, directed = list(history.recipe.keys), _with_direction(history, models)
+    rows = _residuals(history, directed).withColumn("change", _linear(history.recipe, "direction"))
+
+    def least(error: str) -> Column:
+        errors = {length: error.format(f"residual - {length}D * change") for length in STEP_LENGTHS}
+        tried = (f"struct(avg({errors[length]}) AS error, {length}D AS length)" for length in errors)
+        return F.expr(f"least({', '.join(tried)})")
+
+    def moved(by: str) -> Column:
+        return F.zip_with("point", "direction", lambda start, step: start + F.col(f"{by}.length") * step)
+
+    dual = F.expr("slope - curvature * change")
+    trials = rows.groupBy(*keys).agg(
+        least("abs({})").alias("exact"),
+        least("hypot({}, rounding)").alias("rounded"),
+        F.try_divide(F.avg(dual * F.col("residual")), F.max(F.abs(dual))).alias("floor"),
     )
-    return models.drop("weights").join(stepped, keys).withColumn("earlier_mae", F.col("train_mae"))
+    updates = {
+        "weights": F.when(F.expr("exact.error < train_mae"), moved("exact")).otherwise(F.col("weights")),
+        "train_mae": F.least("train_mae", "exact.error"),
+        "floor_mae": F.greatest("floor_mae", F.nanvl("floor", "floor_mae")),
+        "point": moved("rounded"),
+    }
+    return directed.join(trials, keys).withColumns(updates).select(*models.columns)

@@ -3,41 +3,26 @@
 Each study fits all its models from one pass of moment sums, and scores them in one more.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarcast.columns import AZIMUTH, AZIMUTH_COS, AZIMUTH_SIN, CONDITION, FEATURES, SPARE_WEATHER
+from solarcast.columns import CONDITION
 from solarcast.functions.energy import total_kwh
-from solarcast.functions.metrics import mae
-from solarcast.functions.sun import zero_at_night
 from solarcast.models import lasso
+from solarcast.models.evaluation import masked_mae
 from solarcast.models.fitting import FIXED_ALPHA, fit_training_rows
 from solarcast.models.forecasting import predict
-from solarcast.models.history import History, in_holdout, in_train, is_kept, split_name
+from solarcast.models.history import History, in_holdout, in_train, is_kept
 from solarcast.models.lasso import Variant
 from solarcast.models.moments import added_moments, row_count, sum_moments
 from solarcast.models.recipe import Recipe
-from solarcast.models.tuning import alpha_grid, alpha_variants, best_position, cross_validate, fit_nested
-from solarcast.numerics.lasso import fit_with_levels
+from solarcast.models.tuning import alpha_grid, alpha_variants, fit_nested
+from solarcast.numerics.categories import fit_with_levels
 from solarcast.scratch import stage
 
-ALL_WEATHER = (*FEATURES, *SPARE_WEATHER)
-
-# The feature list in use, and the two that it replaced.
-FEATURE_SETS = {
-    "current": FEATURES,
-    "all_weather": ALL_WEATHER,
-    "raw_azimuth": (*(name for name in ALL_WEATHER if name not in (AZIMUTH_SIN, AZIMUTH_COS)), AZIMUTH),
-}
-
-
-def _masked_mae(recipe: Recipe, predicted: Column, where: Column | None = None) -> Column:
-    actual = F.col(recipe.target)
-    return mae(actual if where is None else F.when(where, actual), zero_at_night(predicted))
-
 
 def survival(history: History, noise: float = 1e-6) -> DataFrame:
     """Per penalty and feature: in how many series its coefficient is positive or negative."""
@@ -69,7 +54,7 @@ def ablation(history: History, alpha: float = FIXED_ALPHA) -> DataFrame:
         history.joined(stage(fit_training_rows(history, variants)))
         .where(in_holdout())
         .groupBy(*recipe.keys)
-        .agg(F.array(*(_masked_mae(recipe, value) for value in predictions)).alias("maes"))
+        .agg(F.array(*(masked_mae(recipe, value) for value in predictions)).alias("maes"))
         .select("*", F.posexplode(F.lit(list(recipe.features))).alias("variant", "dropped_feature"))
         .selectExpr(
             *recipe.keys,
@@ -90,7 +75,10 @@ def learning_curve(
     history, recipe = history.trainable(min_train_rows), history.recipe
     in_share = "position >= n_train - n_train * {} div 100"
     smallest = F.coalesce(*(F.when(F.expr(in_share.format(pct)), pct) for pct in sorted(shares_pct)))
-    fit_rows = history.rows.where(in_train() & smallest.isNotNull())
+    # Moments are taken about the newest training row, the only one that every share is sure to hold.
+    values = F.array(*(F.col(name).cast("double") for name in recipe.columns)).alias("newest")
+    newest = stage(history.rows.where("position = n_train - 1").select(*recipe.keys, values))
+    fit_rows = history.joined(newest).where(in_train() & smallest.isNotNull()).withColumn("origin", F.col("newest"))
     return (
         history.joined(fit_nested(fit_rows, recipe, smallest, [Variant(alpha)]))
         .where(is_kept())
@@ -100,42 +88,9 @@ def learning_curve(
         .groupBy(*recipe.keys, "share_pct")
         .agg(
             F.count_if(in_train()).alias("n_fit"),
-            _masked_mae(recipe, F.col("raw_w"), in_train()).alias("fit_mae"),
-            _masked_mae(recipe, F.col("raw_w"), in_holdout()).alias("holdout_mae"),
-        )
-    )
-
-
-def compare_feature_sets(
-    past: DataFrame, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS
-) -> DataFrame:
-    """Per site and feature list: the tuned penalty and its errors, all on the same rows."""
-    features = tuple(dict.fromkeys(name for names in feature_sets.values() for name in names))
-    recipe = Recipe(features=features)
-    history, grid = History.of(past, recipe), len(recipe.alphas)
-    variants = [
-        Variant(alpha, tuple(name for name in features if name not in names))
-        for names in feature_sets.values()
-        for alpha in recipe.alphas
-    ]
-    winners = [
-        best_position(F.slice("cv_maes", start + 1, grid)) + start for start in range(0, len(variants), grid)
-    ]
-    search = cross_validate(history, variants).withColumn("winners", F.array(*winners))
-    split, winner = split_name(recipe), F.col("winner")
-    return (
-        history.joined(search)
-        .where(in_holdout())
-        .select("*", F.posexplode("winners").alias("feature_set", "winner"))
-        .withColumn("raw_w", lasso.variant_prediction(features, "winner"))
-        .groupBy(*recipe.keys, "feature_set", "n_train")
-        .agg(
-            alpha_grid(recipe)[F.min(winner) % grid].alias("alpha"),
-            F.min(F.col("cv_maes")[winner]).alias("cv_mae"),
-            _masked_mae(recipe, F.col("raw_w"), split == "Validation").alias("validation_mae"),
-            _masked_mae(recipe, F.col("raw_w"), split == "Test").alias("test_mae"),
+            masked_mae(recipe, F.col("raw_w"), in_train()).alias("fit_mae"),
+            masked_mae(recipe, F.col("raw_w"), in_holdout()).alias("holdout_mae"),
         )
-        .withColumn("feature_set", F.lit(list(feature_sets))[F.col("feature_set")])
     )
 
 
@@ -174,8 +129,8 @@ def condition_as_category(history: History, alpha: float = FIXED_ALPHA) -> DataF
         .agg(
             F.min(F.size("codes")).cast("long").alias("n_codes"),
             F.count_if(F.col("level") == 0).alias("unseen_rows"),
-            _masked_mae(recipe, lasso.variant_prediction(recipe.features)).alias("numeric_mae"),
-            _masked_mae(recipe, by_category).alias("category_mae"),
+            masked_mae(recipe, lasso.variant_prediction(recipe.features)).alias("numeric_mae"),
+            masked_mae(recipe, by_category).alias("category_mae"),
         )
     )
 

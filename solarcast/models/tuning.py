@@ -7,6 +7,7 @@ sum moments and one to score.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from solarcast.scratch import stage
 # Scores this close to the lowest, relatively, count as a tie, which the smallest penalty wins.
 TIE = 1e-9
 
+# The reason given for a series whose numbers defeat the solver.
+NOT_CONVERGED = "not_converged"
+
 
 def fold_size(recipe: Recipe) -> Column:
     """How many rows each fold is scored on."""
@@ -88,7 +92,8 @@ def cross_validate(history: History, variants: Sequence[Variant]) -> DataFrame:
     with history.trainable().for_several_passes() as history:
         first_fold_to_fit = scoring_fold(recipe) + 1
         fits = fit_nested(history.rows.where(in_train()), recipe, first_fold_to_fit, variants)
-        refits = fits.selectExpr(*recipe.keys, f"fits[{recipe.folds}] AS fit")
+        converged = "forall(map_values(fits), one -> one.converged) AS converged"
+        refits = fits.selectExpr(*recipe.keys, f"fits[{recipe.folds}] AS fit", converged)
         return stage(_fold_errors(history, fits, len(variants)).join(refits, list(recipe.keys)))
 
 
@@ -98,17 +103,31 @@ def best_position(scores: Column) -> Column:
     return (F.array_position(ties, True) - 1).cast("int")
 
 
+class Tuned(NamedTuple):
+    """The model table, and the series that have no model because a fit did not converge."""
+
+    models: DataFrame
+    unconverged: DataFrame
+
+
 def tune(history: History) -> DataFrame:
     """The model table: per series with enough training rows, the refit of its best penalty."""
+    return tune_with_failures(history).models
+
+
+def tune_with_failures(history: History) -> Tuned:
+    """Like `tune`, for a job that accounts for every series."""
     recipe, best = history.recipe, F.col("best")
     search = cross_validate(history, alpha_variants(recipe))
-    return search.withColumn("best", best_position(F.col("cv_maes"))).select(
+    ranked = search.where("converged").withColumn("best", best_position(F.col("cv_maes")))
+    models = ranked.select(
         *recipe.keys,
         "n_train",
         alpha_grid(recipe)[best].alias("alpha"),
         F.col("cv_maes")[best].alias("cv_mae"),
         *lasso.model_columns(recipe.features, best),
     )
+    return Tuned(models, search.where("NOT converged").select(*recipe.keys, "n_train"))
 
 
 def grid_scores(history: History) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-# The search ends when the error is within this fraction of the proven floor.
+# The search ends when the error is within this fraction of the proven floor. If it runs out of steps
+# first, the floor that it returns shows the caller how much is left to do.
 GAP = 1e-4
 MAX_STEPS = 200
 

@@ -7,68 +7,45 @@ import pyarrow as pa
 # are solved at the first level; exactly collinear features can turn noise into a slope that needs more.
 NOISE_LEVELS = (1e-13, 1e-11, 1e-9, 1e-7)
 
+# The steps that a problem may take at each of those levels, for each of its features and one more.
+STEPS_PER_FEATURE = 20
+
 # Problems are solved this many at a time, which keeps the working arrays in the CPU cache.
 CHUNK = 512
 
 
 def fit_variants(origin: pa.Array, sums: pa.Array, variants: list[tuple]) -> pa.Array:
     """For each row of moments, one fit per `(alpha, used)`, where `used` flags the features."""
-    return _fits(_matrix(origin), _products(sums), variants)
+    return _fits(as_matrix(origin), as_products(sums), variants)
 
 
 def fit_cumulative(origin: pa.Array, steps: pa.Array, variants: list[tuple]) -> pa.Array:
     """For each row's list of sums, the fits of the first one, the first two together, and so on."""
     counts = steps.value_lengths().to_numpy()
     offsets = np.r_[0, counts.cumsum()]
-    products = _products(steps.flatten())
+    products = as_products(steps.flatten())
     for depth in range(1, counts.max()):
         later = offsets[:-1][counts > depth] + depth
         products[later] += products[later - 1]
-    return pa.ListArray.from_arrays(offsets, _fits(_matrix(origin).repeat(counts, 0), products, variants))
+    return pa.ListArray.from_arrays(offsets, _fits(as_matrix(origin).repeat(counts, 0), products, variants))
 
 
 def _fits(origin: np.ndarray, products: np.ndarray, variants: list[tuple]) -> pa.Array:
     mean, scale, gram, pull = standardize(origin, products)
     coefs = np.zeros((len(pull), len(variants), pull.shape[1]))
+    converged = np.ones(len(pull), bool)
     for first in range(0, len(pull), CHUNK):
         part = slice(first, first + CHUNK)
         for index, (alpha, used) in enumerate(variants):
             problem = gram[part] * np.outer(used, used), pull[part] * used
-            coefs[part, index] = solve_lasso(*problem, alpha, start=coefs[part, index - 1] * used)
-    parts = [mean[:, -1], mean[:, :-1], scale, coefs]
-    names = ["intercept", "mean", "scale", "coefs"]
+            coefs[part, index], solved = solve_lasso(*problem, alpha, start=coefs[part, index - 1] * used)
+            converged[part] &= solved
+    parts = [mean[:, -1], mean[:, :-1], scale, coefs, converged]
+    names = ["intercept", "mean", "scale", "coefs", "converged"]
     return pa.StructArray.from_arrays([_lists(part) for part in parts], names)
 
 
-def fit_with_levels(origin: pa.Array, levels: pa.Array, column: int, alpha: float) -> pa.Array:
-    """Fits that replace feature `column` by a 0/1 indicator for each of its levels but the first.
-
-    `levels` lists the sums of each level's rows. An indicator's products with the other columns
-    are just its level's plain sums, so the rows are never expanded. The result is unscaled: a
-    slope per feature and an intercept per level.
-    """
-    series = zip(_matrix(origin), levels)
-    return pa.array([_fit_levels(start, _products(sums.values), column, alpha) for start, sums in series])
-
-
-def _fit_levels(origin: np.ndarray, by_level: np.ndarray, column: int, alpha: float) -> dict:
-    # The indicators are appended as further columns, after the target.
-    plain_sums = by_level[1:, 0]
-    products = np.block([[by_level.sum(axis=0), plain_sums.T], [plain_sums, np.diag(plain_sums[:, 0])]])
-    target, width = len(origin) - 1, len(origin) + len(plain_sums)
-    origin = np.pad(origin, (0, len(plain_sums)))
-
-    features = np.r_[:column, target + 1 : width, column + 1 : target]
-    used = np.r_[features, target]
-    with_count = np.r_[0, used + 1]
-    mean, scale, gram, pull = standardize(origin[None, used], products[np.ix_(with_count, with_count)][None])
-    slopes = np.zeros(width)
-    slopes[features] = (solve_lasso(gram, pull, alpha) / scale)[0]
-    intercept = mean[0, -1] - slopes[features] @ mean[0, :-1]
-    return {"slopes": slopes[:target], "intercepts": intercept + np.r_[0, slopes[target + 1 :]]}
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
+def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
@@ -79,9 +56,9 @@ def _lists(values: np.ndarray) -> pa.Array:
     return column
 
 
-def _products(sums: pa.Array) -> np.ndarray:
+def as_products(sums: pa.Array) -> np.ndarray:
     """The symmetric matrices whose upper triangles are in `sums`."""
-    triangles = _matrix(sums)
+    triangles = as_matrix(sums)
     size = int(np.sqrt(2 * triangles.shape[1]))
     upper, lower = np.triu_indices(size)
     products = np.empty((len(sums), size, size))
@@ -110,21 +87,24 @@ def standardize(origin: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, .
 
 def solve_lasso(
     gram: np.ndarray, pull: np.ndarray, alpha: float, start: np.ndarray | float = 0.0
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Minimise w·gram·w / 2 - pull·w + alpha * sum(|w|) for each problem of a batch.
 
     This is the active-set method of Osborne, Presnell and Turlach (2000). It ends on the exact
     minimiser after a few steps, where coordinate descent needs thousands of sweeps for features
     as collinear as elevation and the azimuth's cosine. A `start` nearby saves steps.
+
+    Also tells which problems converged. The others have their last step, and disturb no neighbour.
     """
     coef = np.zeros_like(pull) + start
-    unsolved = np.arange(len(pull))
-    for level in np.repeat(NOISE_LEVELS, 20 * (pull.shape[1] + 1)):
-        coef[unsolved], solved = _improve(gram[unsolved], pull[unsolved], coef[unsolved], alpha, level)
-        unsolved = unsolved[~solved]
+    converged = np.zeros(len(pull), bool)
+    unsolved = np.flatnonzero(np.isfinite(gram).all(axis=(1, 2)) & np.isfinite(pull).all(axis=1))
+    for level in np.repeat(NOISE_LEVELS, int(STEPS_PER_FEATURE * (pull.shape[1] + 1))):
         if not len(unsolved):
-            return coef
-    raise ArithmeticError(f"{len(unsolved)} Lasso fits did not converge at alpha {alpha}")
+            break
+        coef[unsolved], solved = _improve(gram[unsolved], pull[unsolved], coef[unsolved], alpha, level)
+        converged[unsolved], unsolved = solved, unsolved[~solved]
+    return coef, converged
 
 
 def _improve(

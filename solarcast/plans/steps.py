@@ -14,7 +14,6 @@ from solarcast.operators import days, dumps
 from solarcast.operators.ranking import with_position
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.plans.accuracy import published_pairs
-from solarcast.scratch import stage
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.reports import ACTUALS, FORECAST, REPORT_KEY
 
@@ -128,7 +127,7 @@ def report_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.union(named(ACTUALS, select_report_columns(spark, data_dir)))
 
 
-# Fitting and predicting. Only `best_alpha` and `forecast_day` search; the rest use the fixed penalty.
+# Fitting and predicting
 
 
 def standardize(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -139,28 +138,31 @@ def standardize(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
 
 
 def fit_scaled_lasso(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Fit scaling and Lasso as one unit, giving one model row per site."""
+    """Fit scaling and Lasso as one unit at the fixed penalty, giving one model row per site."""
     return fitting.fit_fixed(History.of(Inputs(spark, data_dir).past(as_of)))
 
 
+def _tuned(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return tuning.tune(History.of(Inputs(spark, data_dir).past(as_of)))
+
+
 def coefficients(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """List each coefficient on the standardised scale, and in watts per unit of its feature."""
-    listed = lasso.by_feature(fit_scaled_lasso(spark, data_dir, as_of))
+    """List each tuned coefficient on the standardised scale, and in watts per unit of its feature."""
+    listed = lasso.by_feature(_tuned(spark, data_dir, as_of))
     return listed.selectExpr("site_id", "position", "feature", "coef", "coef / scale AS watts_per_unit")
 
 
 def best_alpha(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give each site's winning penalty and its cross-validated error."""
-    return tuning.tune(History.of(Inputs(spark, data_dir).past(as_of))).select("site_id", "alpha", "cv_mae")
+    return _tuned(spark, data_dir, as_of).select("site_id", "alpha", "cv_mae")
 
 
 def _predicted(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    models = stage(fit_scaled_lasso(spark, data_dir, as_of))
-    return forecasting.predict(prepare_forecast_day(spark, data_dir, as_of), models)
+    return forecasting.predict(prepare_forecast_day(spark, data_dir, as_of), _tuned(spark, data_dir, as_of))
 
 
 def predict(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Apply the models to tomorrow's rows, without the night mask."""
+    """Apply the tuned models to tomorrow's rows, without the night mask."""
     return _predicted(spark, data_dir, as_of).select(*ROW, "ts", "raw_w")
 
 
@@ -176,9 +178,7 @@ def attach_prediction(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 
 def forecast_day(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast tomorrow's rows with the tuned models, publishing nothing."""
-    inputs = Inputs(spark, data_dir)
-    models = tuning.tune(History.of(inputs.past(as_of)))
-    return forecasting.as_power(forecasting.predict(inputs.tomorrow(as_of), models))
+    return attach_prediction(spark, data_dir, as_of)
 
 
 # Scoring
@@ -186,17 +186,17 @@ def forecast_day(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 
 def _models_and_scores(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
     history = History.of(Inputs(spark, data_dir).past(as_of))
-    models = stage(fitting.fit_fixed(history))
+    models = tuning.tune(history)
     return models, evaluation.evaluate(history, models)
 
 
 def evaluate(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Score the untuned models on both holdout splits."""
+    """Score the tuned models on both holdout splits."""
     return _models_and_scores(spark, data_dir, as_of)[1]
 
 
 def format_numbers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Show the untuned models' metrics and coefficients as text for people."""
+    """Show the tuned models' metrics and coefficients as text for people."""
     return evaluation.readable_summary(*_models_and_scores(spark, data_dir, as_of))
 
 

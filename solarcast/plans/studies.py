@@ -4,8 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from solarcast.columns import ALL_WEATHER
 from solarcast.models import diagnostics, evaluation, forecasting, studies
 from solarcast.models.backtest import backtest
+from solarcast.models.feature_sets import tune_feature_sets
 from solarcast.models.history import History
 from solarcast.models.tuning import tune
 from solarcast.plans import DEFAULT_AS_OF
@@ -27,7 +29,8 @@ def feature_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 def feature_set_comparison(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Tune and score the current feature list and the two earlier ones on the same rows."""
-    return studies.compare_feature_sets(Inputs(spark, data_dir).past(as_of))
+    models = tune_feature_sets(Inputs(spark, data_dir).past(as_of))
+    return models.select("site_id", "feature_set", "n_train", "alpha", "cv_mae", "validation_mae", "test_mae")
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -38,7 +41,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 def feature_correlations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure how closely each candidate feature follows a site's daytime power."""
     past = Inputs(spark, data_dir).past(as_of)
-    return diagnostics.power_correlations(past, studies.ALL_WEATHER)
+    return diagnostics.power_correlations(past, ALL_WEATHER)
 
 
 def condition_category_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

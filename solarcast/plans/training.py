@@ -3,6 +3,8 @@
 They leave out single rows with nulls, where the daily run would fail the whole site.
 """
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +13,34 @@ from pyspark.sql import functions as F
 from solarcast.columns import FEATURES
 from solarcast.models import evaluation, fitting, lasso, robust, tuning
 from solarcast.models.history import History, in_train, is_kept, split_name
+from solarcast.models.recipe import Recipe
 from solarcast.plans import DEFAULT_AS_OF
 from solarcast.scratch import compacted
 from solarcast.session import together
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 
+log = logging.getLogger(__name__)
+
 MODELS = "models"
 
 # The names of the standardised features, in feature order.
 SCALED_NAMES = ("z_cloud", "z_condition", "z_azimuth_sin", "z_azimuth_cos", "z_elevation", "z_daylight")
 
 
-def save_models(view: DataFrame, history: History, outputs: Outputs) -> DataFrame:
+def save_models(inputs: Inputs, as_of: date, history: History, outputs: Outputs) -> DataFrame:
     """Tune and store `models`, and account for the rest in `untrained_sites` and `incomplete_rows`."""
-    models, *_ = together(
+    keys = history.recipe.keys
+    tuned, _ = together(
         outputs.spark,
-        lambda: outputs.save(MODELS, tuning.tune(history)),
-        lambda: outputs.save("untrained_sites", fitting.untrainable(view, history.sizes, history.recipe)),
+        lambda: tuning.tune_with_failures(history),
         lambda: outputs.save("incomplete_rows", compacted(history.incomplete_rows)),
     )
-    return models
+    sites = inputs.not_past(as_of).select(*keys).union(history.row_counts.select(*keys))
+    untrained = fitting.untrainable(sites, history.sizes, history.recipe).unionByName(
+        tuned.unconverged.withColumn("reason", F.lit(tuning.NOT_CONVERGED))
+    )
+    return outputs.save_all(**{MODELS: tuned.models}, untrained_sites=untrained)[MODELS]
 
 
 def save_scores(history: History, models: DataFrame, outputs: Outputs) -> DataFrame:
@@ -41,6 +50,13 @@ def save_scores(history: History, models: DataFrame, outputs: Outputs) -> DataFr
     return metrics
 
 
+def show_summary(outputs: Outputs, rows: int) -> None:
+    """Print the first rows of the stored `training_summary`."""
+    if rows:
+        summary = outputs.table("training_summary").read()
+        summary.orderBy("site_id", F.desc("split")).show(rows, truncate=False)
+
+
 def prepare_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -99,13 +115,18 @@ def refit_best(
     Writes `models`, `untrained_sites` and `incomplete_rows`.
     """
     inputs = Inputs(spark, data_dir)
-    models = save_models(inputs.view(), History.of(inputs.past(as_of)), Outputs(spark, output_dir))
+    models = save_models(inputs, as_of, History.of(inputs.past(as_of)), Outputs(spark, output_dir))
     listed = lasso.by_feature(models)
     return listed.select("site_id", "position", "feature", "alpha", "n_train", *lasso.PARAMETERS)
 
 
 def train_and_validate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    features: Sequence[str] = FEATURES,
+    show: int = 0,
 ) -> DataFrame:
     """Tune and store each site's model, and score it on the validation and test splits.
 
@@ -113,10 +134,16 @@ def train_and_validate(
     `incomplete_rows` and `untrained_sites`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    with History.of(inputs.past(as_of)).for_several_passes() as history:
-        return save_scores(history, save_models(inputs.view(), history, outputs), outputs)
+    with History.of(inputs.past(as_of), Recipe.of_view_features(features)).for_several_passes() as history:
+        metrics = save_scores(history, save_models(inputs, as_of, history, outputs), outputs)
+    show_summary(outputs, show)
+    return metrics
 
 
 def least_absolute_fit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Fit each site's linear model to absolute error, the measure that forecasts are scored by."""
-    return robust.least_absolute_models(History.of(Inputs(spark, data_dir).past(as_of)))
+    models = robust.least_absolute_models(History.of(Inputs(spark, data_dir).past(as_of)))
+    unproven, example = models.where("NOT proven").agg(F.count("*"), F.min("site_id")).first()
+    if unproven:
+        log.warning("%d site(s), such as %d, have a model that is not proven close to the best", unproven, example)
+    return models.drop("proven")
