@@ -1,8 +1,13 @@
-"""Jobs that plan selling and storing from the published forecasts and day-ahead prices."""
+"""Jobs that plan selling and storing from forecasts and prices, and that account for what was stored."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solarcast.operators import battery, market
+from solarcast.functions.clock import before_day
+from solarcast.operators import battery, household, market
+from solarcast.plans import DEFAULT_AS_OF
+from solarcast.scratch import stage
 from solarcast.sources.inputs import Inputs
 from solarcast.sources.outputs import Outputs
 
@@ -41,3 +46,12 @@ def battery_control_schedule(spark: SparkSession, data_dir: str, output_dir: str
 def battery_schedule_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what following the battery schedule earns each day over selling everything at once."""
     return battery.schedule_value(battery.control_schedule(*_energy_sites_prices(spark, data_dir)))
+
+
+def household_energy_balance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Replay each home's battery on the meters alone, and account for every past day's energy."""
+    inputs = Inputs(spark, data_dir)
+    load = inputs.table("household_load").where(before_day(as_of))
+    quarters = stage(household.metered_quarters(inputs.view(before=as_of), load))
+    batteries = household.working_batteries(inputs.table("sites"), inputs.table("batteries"))
+    return household.energy_balance(quarters, batteries)

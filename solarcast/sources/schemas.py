@@ -89,6 +89,15 @@ SCHEMAS = {
     "inverters": _schema(inverter_id=ID, site_id=ID, peak_w=DOUBLE),
     "spot_prices": _schema(price_id=ID, price_area=TEXT, ts=TIME, price_sek_kwh=DOUBLE, published_at=TIME),
     "condition_codes": _schema(symbol=TEXT, code=INTEGER),
+    "household_load": _schema(load_id=ID, site_id=ID, ts=TIME, load_w=DOUBLE),
+    "batteries": _schema(
+        site_id=ID,
+        max_power_w=DOUBLE,
+        efficiency=DOUBLE,
+        wear_sek_kwh=DOUBLE,
+        grid_charging=INTEGER,
+        grid_fee_sek_kwh=DOUBLE,
+    ),
 }
 
 
