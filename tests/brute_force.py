@@ -4,6 +4,7 @@ Nothing is shared with the library, not even the algorithm: this is coordinate d
 """
 
 import math
+from collections import Counter
 from functools import cached_property
 
 import numpy as np
@@ -14,6 +15,11 @@ CODE = "weather_condition_text"
 SUN = ["sun_azimuth_sin", "sun_azimuth_cos", "sun_elevation_deg", "is_daylight"]
 FEATURES = ["weather_cloud_pct", CODE, *SUN]
 WEATHER = ["weather_temperature", "weather_precip_mm", "weather_pressure_hpa"]
+FEATURE_SETS = {
+    "current": FEATURES,
+    "all_weather": FEATURES + WEATHER,
+    "raw_azimuth": [name for name in FEATURES + WEATHER if "azimuth" not in name] + ["sun_azimuth_deg"],
+}
 ALPHAS = [0.001, 0.01, 0.1, 1.0, 10.0]
 ROW = ["row_id", "site_id", "ts"]
 DAY = pd.Timedelta(days=1)
@@ -132,7 +138,7 @@ class BruteForce:
     def __init__(self, data_dir: str):
         self._tables = {
             name: pd.read_parquet(f"{data_dir}/{name}.parquet")
-            for name in ("solar_quarters", "inverters", "sites", "issued_forecasts")
+            for name in ("solar_quarters", "inverters", "sites", "issued_forecasts", "household_load", "batteries")
         }
         angle = np.radians(self._tables["solar_quarters"].sun_azimuth_deg)
         self._view = self._tables["solar_quarters"].assign(
@@ -188,7 +194,7 @@ class BruteForce:
 
     def evaluate(self):
         for site in self.trained:
-            yield from site.scores(site.fixed)
+            yield from site.scores(site.tuned)
 
     def lasso_fit(self):
         for site in self.trained:
@@ -196,7 +202,7 @@ class BruteForce:
 
     def coefficients(self):
         for site in self.trained:
-            listed = site.fixed.listing(site_id=site.id, watts_per_unit=site.fixed.coef / site.fixed.scale)
+            listed = site.tuned.listing(site_id=site.id, watts_per_unit=site.tuned.coef / site.tuned.scale)
             yield listed[["site_id", "position", "feature", "coef", "watts_per_unit"]]
 
     def refit_best(self):
@@ -214,16 +220,16 @@ class BruteForce:
 
     def predict(self):
         for site in self.trained:
-            yield site.tomorrow[ROW].assign(raw_w=site.fixed.raw(site.tomorrow))
+            yield site.tomorrow[ROW].assign(raw_w=site.tuned.raw(site.tomorrow))
 
     def night_mask(self):
         for site in self.trained:
-            rows = site.tomorrow.assign(raw_w=site.fixed.raw, predicted_w=site.fixed.masked)
+            rows = site.tomorrow.assign(raw_w=site.tuned.raw, predicted_w=site.tuned.masked)
             yield rows[["row_id", "site_id", "sun_elevation_deg", "raw_w", "predicted_w"]]
 
     def attach_prediction(self):
         for site in self.trained:
-            yield site.tomorrow.assign(**{POWER: site.fixed.masked})
+            yield site.tomorrow.assign(**{POWER: site.tuned.masked})
 
     def forecast_day(self):
         for site in self.trained:
@@ -299,17 +305,68 @@ class BruteForce:
             )
 
     def feature_set_comparison(self):
-        everything = FEATURES + WEATHER
-        in_degrees = [name for name in everything if "azimuth" not in name] + ["sun_azimuth_deg"]
-        feature_sets = {"current": FEATURES, "all_weather": everything, "raw_azimuth": in_degrees}
-        for site in (Site(site.rows, needed=everything) for site in self.trained):
-            for name, features in feature_sets.items():
+        for site in (Site(site.rows, needed=FEATURES + WEATHER) for site in self.trained):
+            for name, features in FEATURE_SETS.items():
                 if len(site.train) >= 6:
                     model = tune(site.train, features)
                     maes = {f"{split.lower()}_mae": model.mae(rows) for split, rows in site.splits.items()}
                     search = {"n_train": model.n, "alpha": model.alpha, "cv_mae": model.cv_mae}
                     yield {"site_id": site.id, "feature_set": name, **search, **maes}
 
+    def feature_choice_forecast(self):
+        for site in (Site(site.rows, needed=FEATURES + WEATHER) for site in self._all):
+            models = {
+                name: tune(site.train, features)
+                for name, features in FEATURE_SETS.items()
+                if len(site.train) >= 6 and len(site.next_day) and site.next_day[features].notna().all(axis=None)
+            }
+            errors = {name: model.mae(site.splits["Validation"]) for name, model in models.items()}
+            name = next((name for name in errors if errors[name] <= min(errors.values()) + 0.01), None)
+            yield {
+                "site_id": site.id,
+                "n_usable": len(models),
+                "feature_set": name,
+                "alpha": name and models[name].alpha,
+                "validation_mae": errors.get(name),
+                "test_mae": name and models[name].mae(site.splits["Test"]),
+                "energy_kwh": name and kwh(models[name].masked(site.next_day)),
+            }
+
+    def database_daily_run(self):
+        for site in self._all:
+            actuals = self._report(site.rows[site.rows.ts.dt.normalize() == TODAY], "")
+            row = {"site_id": site.id, "status": site.status, "prediction_rows": 0, "actuals_rows": len(actuals)}
+            if site.status == "ok":
+                stored = site.tomorrow.loc[self._report(site.tomorrow, "").index]
+                value = (np.maximum(site.tuned.masked(stored), 0) / 4000 * stored.price_sek_kwh).sum()
+                row |= {"alpha": site.tuned.alpha, "energy_kwh": kwh(site.tuned.masked(site.tomorrow))}
+                row |= {"value_sek": value, "prediction_rows": len(stored), **dict(zip(FEATURES, site.tuned.coef))}
+                for scores in site.scores(site.tuned):
+                    row |= {f"{scores['split'].lower()}_{name}": scores[name] for name in ("mae", "mse", "r2")}
+            yield row
+
+    def household_energy_balance(self):
+        batteries = self._tables["sites"].merge(self._tables["batteries"]).set_index("site_id")
+        batteries = batteries.query("battery_kwh > 0 and max_power_w > 0 and 0 < efficiency <= 1 and wear_sek_kwh >= 0")
+        loads = self._tables["household_load"].sort_values("load_id").drop_duplicates(["site_id", "ts"], keep="last")
+        for site in self._all:
+            last = site.past.drop_duplicates(["inverter_id", "ts"], keep="last").dropna(subset=POWER)
+            used = loads[loads.site_id == site.id].dropna().set_index("ts").load_w.clip(lower=0)
+            quarters = pd.concat([last[POWER].clip(lower=0).groupby(last.ts).sum(), used], axis=1, join="inner")
+            settings = ["battery_kwh", "max_power_w", "efficiency"]
+            capacity, watts, efficiency = batteries.loc[site.id, settings] if site.id in batteries.index else (0, 0, 1)
+            level, days = 0.0, {}
+            for ts, made, load in (quarters.sort_index() / 4000).itertuples():
+                charged = min(max(made - load, 0), watts / 4000, (capacity - level) / efficiency)
+                discharged = min(max(load - made, 0), watts / 4000, level)
+                level += efficiency * charged - discharged
+                day = days.setdefault(ts.date(), Counter())
+                day.update(n_quarters=1, produced_kwh=made, load_kwh=load)
+                day.update(charged_kwh=charged, discharged_kwh=discharged)
+                day.update(sold_kwh=max(made - load, 0) - charged, bought_kwh=max(load - made, 0) - discharged)
+                day["end_level_kwh"] = level
+            yield from ({"site_id": site.id, "energy_date": day, **sums} for day, sums in days.items())
+
     def rolling_backtest(self):
         for as_of in pd.date_range("2025-10-21", "2025-10-27"):
             for site in (Site(site.rows, as_of) for site in self.trained):

@@ -1,12 +1,19 @@
 """Comparing a job's result with what is expected of it."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from solarcast.sources.schemas import SCHEMAS
 
+SHAPES = ConfigParser()
+SHAPES.read(Path(__file__).with_name("result_shapes.ini"))
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables as views."""
@@ -16,6 +23,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def assert_shape(job: str, result: pa.Table) -> None:
+    """The result has the job's declared columns, types and order, and no key twice."""
+    found = [f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(result.schema, True)]
+    assert found == [column.strip() for column in SHAPES[job]["columns"].split(",")]
+    if "key" in SHAPES[job]:
+        assert result.group_by(SHAPES[job]["key"].split(", ")).aggregate([]).num_rows == result.num_rows
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table | pd.DataFrame, tolerance: float = 1e-9) -> None:
     """The same rows in any order. Doubles may differ by `tolerance`, relative or absolute."""
     if isinstance(expected, pd.DataFrame):

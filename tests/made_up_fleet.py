@@ -88,6 +88,13 @@ def write_fleet(folder: Path, seed: int = 5) -> None:
             "peak_w": [5000.0, 5500.0, 6000.0, 4000.0, 5000.0, 0.0, 4500.0, 5000.0, 5000.0, None],
         },
         "condition_codes": {"symbol": ["clear", "rain", "snö", "åska"], "code": [0, 7, 10, 11]},
+        "household_load": _load(view, random),
+        "batteries": {
+            "site_id": [PARK, CLEAN, NULLS, NO_TOMORROW, DEAD, UNDATED],
+            "max_power_w": [3000.0, 9000.0, 800.0, 2000.0, 1000.0, 1000.0],
+            "efficiency": [0.9, 1.0, 0.8, 0.9, 90.0, 0.9],
+            "wear_sek_kwh": [0.1, 0.0, 0.1, 0.1, 0.1, 0.1],
+        },
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
@@ -213,6 +220,12 @@ def _issued(view: pd.DataFrame, random) -> pd.DataFrame:
     return _numbered([rows, rewritten], "entry_id", random)
 
 
+def _load(view: pd.DataFrame, random) -> pd.DataFrame:
+    rows = view[view.ts >= "2025-10-21"][["site_id", "ts"]].sample(frac=2, replace=True, random_state=7)
+    rows["load_w"] = random.normal(500, 400, len(rows)).round(1)
+    return _with_nulls(_numbered([rows], "load_id", random), ["ts", "load_w"], 0.02, random)
+
+
 def _prices(random) -> pd.DataFrame:
     ts = pd.date_range("2025-10-21", END, freq="15min")
     parts = []

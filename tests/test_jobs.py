@@ -1,6 +1,6 @@
 """Every job against its SQL statement, its brute-force twin or the properties it must have.
 
-Each runs on the sample tables, and under strain on the made-up fleet.
+Each runs on the sample tables, under strain on the made-up fleet, and on that fleet's view stored by day.
 """
 
 import inspect
@@ -13,7 +13,7 @@ from solarcast import cli
 from solarcast.plans.sql import statement
 from tests import properties
 from tests.brute_force import BruteForce
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import SHAPES, assert_same_rows, assert_shape, connect
 
 
 def _needs_only_input(job) -> bool:
@@ -27,8 +27,12 @@ brute_force_of = cache(BruteForce)
 
 
 @pytest.fixture(scope="module")
-def settings(spark, strained_spark, sample_dir, fleet_dir):
-    return {"sample": (spark, sample_dir), "made_up": (strained_spark, fleet_dir)}
+def settings(spark, strained_spark, sample_dir, fleet_dir, partitioned_fleet_dir):
+    return {
+        "sample": (spark, sample_dir),
+        "made_up": (strained_spark, fleet_dir),
+        "by_day": (spark, partitioned_fleet_dir),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +49,7 @@ def results(request, settings):
 
 
 @pytest.mark.parametrize("job", JOBS)
-@pytest.mark.parametrize("data", ["made_up", "sample"])
+@pytest.mark.parametrize("data", ["made_up", "sample", "by_day"])
 def test_job(job, data, settings, results):
     result, data_dir = results[job, data].result(), settings[data][1]
     database, brute_force = connect(data_dir), brute_force_of(data_dir)
@@ -54,6 +58,8 @@ def test_job(job, data, settings, results):
         return database.sql(text).to_arrow_table()
 
     assert result.num_rows or data == "sample"
+    if job in SHAPES:
+        assert_shape(job, result)
     if hasattr(properties, job):
         getattr(properties, job)(result, sql, brute_force)
     elif hasattr(brute_force, job):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from solarcast.columns import CLOUD, FEATURES, POWER
-from solarcast.models import fitting, lasso, profiles, robust, tuning
+from solarcast.models import fitting, lasso, profiles, robust, studies, tuning
 from solarcast.models.forecasting import predict
 from solarcast.models.history import History, in_train, is_kept, series_sizes, split_name
 from solarcast.models.recipe import Recipe
@@ -127,7 +127,25 @@ def test_impossible_recipes_are_refused(setting):
 def test_least_absolute_fit_recovers_from_shards_too_small_to_agree(history):
     park = replace(history, blocks=history.blocks.where(F.col("site_id") == PARK))
     least = least_error_found_by_reweighting(park.rows.where(in_train()).toPandas())
-    assert robust.least_absolute_models(park, shard_rows=60).first().train_mae == approx(least, rel=0.003)
+    model = robust.least_absolute_models(park, shard_rows=60).first()
+    assert model.proven and model.train_mae == approx(least, rel=0.003)
+
+
+def test_a_single_shard_that_runs_out_of_steps_is_not_taken_on_trust(history, monkeypatch):
+    monkeypatch.setattr("solarcast.numerics.absolute.MAX_STEPS", 1)
+    site = replace(history, blocks=history.blocks.where(F.col("site_id") == CLEAN))
+    model = robust.least_absolute_models(site).first()
+    assert model.proven
+    assert model.train_mae <= 1.005 * least_error_found_by_reweighting(site.rows.where(in_train()).toPandas())
+    monkeypatch.setattr(robust, "MAX_STEPS", 0)
+    assert not robust.least_absolute_models(site).first().proven
+
+
+def test_an_outlier_outside_a_share_leaves_its_fit_alone(past, history):
+    oldest = history.rows.where((F.col("site_id") == CLEAN) & (F.col("position") == 0)).first().row_id
+    spoilt = past.withColumn(CLOUD, F.when(F.col("row_id") == oldest, 99_999_999.0).otherwise(F.col(CLOUD)))
+    curves = (studies.learning_curve(rows).where("share_pct < 100").toArrow() for rows in (history, History.of(spoilt)))
+    assert_same_rows(*curves)
 
 
 @pytest.mark.parametrize(("peaks", "clusters"), [([8] * 300 + [10, 12, 14], 4), ([9, 9, 15], 2), ([12], 1)])

@@ -11,6 +11,7 @@ from pytest import approx
 
 from solarcast.numerics.absolute import fit_least_absolute
 from solarcast.numerics.arbitrage import plan_day
+from solarcast.numerics.categories import fit_levels
 from solarcast.numerics.lasso import solve_lasso, standardize
 
 many_examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -28,7 +29,8 @@ def test_lasso_meets_the_optimality_conditions(table, alpha, watts, warm):
     table[:, -1] *= watts
     shifted = np.c_[np.ones(len(table)), table - table[0]]
     mean, scale, gram, pull = standardize(table[:1], (shifted.T @ shifted)[None])
-    coef = solve_lasso(gram, pull, alpha, solve_lasso(gram, pull, 0.01) * warm)[0]
+    (coef,), (converged,) = solve_lasso(gram, pull, alpha, solve_lasso(gram, pull, 0.01)[0] * warm)
+    assert converged
 
     scaled = (table - mean)[:, :-1] / scale
     slope = scaled.T @ (table[:, -1] - mean[0, -1] - scaled @ coef) / len(table)
@@ -42,8 +44,43 @@ def test_lasso_copes_with_noise_that_makes_collinear_features_look_better_than_c
     half = np.sqrt(0.5)
     gram = np.array([[[1, 0, half], [0, 1, half], [half, half, 1 - 1e-10]]])
     pull = np.array([[100, 100, 200 * half + 1e-8]])
-    coef = solve_lasso(gram, pull, alpha, start=np.array([50.0, 50.0, 0.0]))[0]
-    assert np.abs(pull[0] - gram[0] @ coef).max() <= alpha + 1e-6
+    (coef,), (converged,) = solve_lasso(gram, pull, alpha, start=np.array([50.0, 50.0, 0.0]))
+    assert converged and np.abs(pull[0] - gram[0] @ coef).max() <= alpha + 1e-6
+
+
+def test_a_problem_that_overflowed_is_flagged_and_its_neighbour_solved():
+    coef, converged = solve_lasso(np.array([[[np.nan]], [[1.0]]]), np.array([[np.inf], [5.0]]), 1.0)
+    assert converged.tolist() == [False, True] and coef[1] == approx([4])
+
+
+def assert_best_category_model(table: np.ndarray, alpha: float) -> None:
+    """Column 0 is the category. The fit must meet the optimality conditions of the expanded Lasso."""
+    levels = np.unique(table[:, 0], return_inverse=True)[1]
+    shifted = np.c_[np.ones(len(table)), table - table[0]]
+    sums = np.array([shifted[levels == level].T @ shifted[levels == level] for level in range(levels.max() + 1)])
+    slopes, intercepts = fit_levels(table[0], sums, 0, alpha).values()
+
+    expanded = np.c_[table[:, 1:-1], np.eye(len(sums))[levels][:, 1:]]
+    spread = np.where(np.ptp(expanded, axis=0) > 0, expanded.std(axis=0), 1)
+    coef = np.r_[slopes[1:], intercepts[1:] - intercepts[0]] * spread
+    residual = table[:, -1] - table[:, :-1] @ slopes - intercepts[levels]
+    slope, active = (expanded - expanded.mean(axis=0)).T @ residual / len(table) / spread, np.abs(coef) > 1e-5
+    assert residual.mean() == approx(0, abs=1e-5) and (np.abs(slope) <= alpha + 1e-5).all()
+    assert slope[active] == approx(alpha * np.sign(coef[active]), abs=1e-5)
+
+
+@many_examples
+@given(tables(14, 6))
+def test_the_category_model_meets_the_optimality_conditions(table):
+    table[:, -1] *= 1000
+    assert_best_category_model(table, 1.0)
+
+
+def test_the_category_model_copes_with_thousands_of_levels():
+    random = np.random.default_rng(0)
+    codes, features = random.integers(0, 2000, 6000), random.normal(size=(6000, 5))
+    watts = features @ [300, -200, 0, 50, 1] + codes % 7 * 90 + random.normal(0, 99, 6000)
+    assert_best_category_model(np.c_[codes, features, watts], 1.0)
 
 
 @many_examples

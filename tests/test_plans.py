@@ -6,7 +6,7 @@ import pytest
 
 from solarcast.models import fitting
 from solarcast.models.history import History
-from solarcast.plans import DEFAULT_AS_OF, accuracy, production, quality, steps
+from solarcast.plans import DEFAULT_AS_OF, accuracy, daily, production, quality, steps
 from solarcast.sources.inputs import Inputs
 
 
@@ -46,6 +46,17 @@ def test_python_sees_only_sums(spark, fleet_dir):
     assert steps_up.index("HashAggregate") < steps_up.index("Exchange") < steps_up.index("ArrowEvalPython")
 
 
+def test_a_daily_run_passes_over_the_rows_seven_times(spark, fleet_dir, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    plans.append(plan_of(daily.day_ahead_forecast(spark, fleet_dir)))
+    text = "".join(plans)
+    # The sort reads the view twice, as it first samples it for its borders.
+    assert len(re.findall(r"Location: .*solar_quarters", text)) == 2
+    assert len(re.findall(r"ReadSchema: .*slot", text)) == 4
+
+
 def test_later_passes_over_a_large_history_do_not_shuffle_it(strained_spark, fleet_dir):
     with History.of(Inputs(strained_spark, fleet_dir).past(DEFAULT_AS_OF)).for_several_passes() as history:
         history.rows.count()

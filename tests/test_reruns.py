@@ -1,11 +1,15 @@
 """What the storing jobs leave behind, and that stopping or repeating them does no harm."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from solarcast import cli
+from solarcast.columns import CLOUD, ELEVATION, POWER
+from solarcast.operators.accuracy import forecast_pairs
 from solarcast.plans import daily, forecasts, ingest, quality, reporting, training
 from solarcast.plans.sql import statement
 from solarcast.sources.inputs import Inputs
@@ -15,6 +19,8 @@ from tests import made_up_fleet as fleet
 from tests.comparison import assert_same_rows, connect
 from tests.stopping import Stop, stop_before_write
 
+AS_OF = ["--as-of", "2025-10-29"]
+
 
 @pytest.fixture
 def outputs(spark, tmp_path):
@@ -30,7 +36,7 @@ def test_a_daily_run_that_stopped_after_publishing_is_simply_run_again(spark, fl
         daily.day_ahead_forecast(spark, fleet_dir, outputs.root)
     summary = daily.day_ahead_forecast(spark, fleet_dir, outputs.root).collect()
 
-    assert {row.site_id: row.status for row in outputs.table("failed_sites").read().collect()} == {
+    assert {row.site_id: row.status for row in outputs.table("daily/failed_sites").read().collect()} == {
         fleet.NULLS: "missing_values",
         fleet.NO_TOMORROW: "no_forecast_rows",
         fleet.SHORT: "short_history",
@@ -41,7 +47,56 @@ def test_a_daily_run_that_stopped_after_publishing_is_simply_run_again(spark, fl
     assert set(reports) == {row.site_id for row in summary if row.status == "ok"}
     assert reports[fleet.CLEAN] == 96
     assert read_csv(spark, outputs.path("csv/Prediction_2025-10-30")).count() == sum(reports.values())
-    assert [count(outputs, name) for name in ("models", "metrics", "training_summary")] == [4, 8, 8]
+    assert [count(outputs, f"daily/{name}") for name in ("models", "metrics", "training_summary")] == [4, 8, 8]
+
+
+def test_a_rerun_for_one_site_keeps_the_others_in_the_csv(spark, fleet_dir, outputs):
+    everyone = daily.actuals_report(spark, fleet_dir, outputs.root).count()
+    one_site = outputs.within("one_site")
+    one_site.save("solar_quarters", Inputs(spark, fleet_dir).view().where(F.col("site_id") == fleet.CLEAN))
+    assert daily.actuals_report(spark, one_site.root, outputs.root).count() == 96
+    assert read_csv(spark, outputs.path("csv/Utfall_2025-10-29")).count() == everyone
+
+
+def test_a_site_that_does_not_converge_is_listed_while_the_rest_finish(spark, fleet_dir, outputs):
+    overflowing = F.when(F.col("site_id") == fleet.CLEAN, F.col("row_id") % 2 * 1e307).otherwise(F.col(POWER))
+    outputs.save("solar_quarters", Inputs(spark, fleet_dir).view().withColumn(POWER, overflowing))
+    summary = {row.site_id: row for row in daily.day_ahead_forecast(spark, outputs.root, outputs.root).collect()}
+    assert summary[fleet.CLEAN].status == "not_converged" and summary[fleet.PARK].energy_kwh > 0
+    assert (fleet.CLEAN, "not_converged") in outputs.table("daily/failed_sites").read()["site_id", "status"].collect()
+    training.refit_best(spark, outputs.root, outputs.root)
+    assert (fleet.CLEAN, "not_converged") in outputs.table("untrained_sites").read()["site_id", "reason"].collect()
+
+
+@pytest.mark.parametrize("job", [ingest.build_quarter_view, ingest.merge_late_measurements])
+def test_a_stored_view_feeds_the_daily_run(spark, fleet_dir, outputs, job):
+    job(spark, fleet_dir, outputs.root)
+    flat = outputs.within("flat")
+    flat.save("solar_quarters", Inputs(spark, outputs.root).view())
+    assert_same_rows(*(daily.day_ahead_forecast(spark, folder.root).toArrow() for folder in (outputs, flat)), 1e-6)
+
+
+def test_a_run_chooses_among_the_caller_s_feature_lists(spark, fleet_dir, outputs):
+    cloudless = F.when((F.col("site_id") != fleet.CLEAN) | (F.dayofmonth("ts") != 30), F.col(CLOUD))
+    outputs.save("solar_quarters", Inputs(spark, fleet_dir).view().withColumn(CLOUD, cloudless))
+    lists = ["--feature-set", f"sun={ELEVATION}", "--feature-set", f"both={CLOUD},{ELEVATION}"]
+    cli.main(["feature_choice_forecast", "--input", outputs.root, "--output", outputs.root, *AS_OF, *lists])
+
+    chosen = outputs.table("feature_choice/coefficients").read().where(F.col("site_id") <= fleet.CLEAN)
+    expected = [(fleet.PARK, "both", ELEVATION), (fleet.PARK, "both", CLOUD), (fleet.CLEAN, "sun", ELEVATION)]
+    assert sorted(chosen["site_id", "feature_set", "feature"].collect()) == expected
+    failed = dict(outputs.table("feature_choice/failed_sites").read().collect())
+    assert (failed[fleet.NO_TOMORROW], failed[fleet.SHORT]) == ("no_forecast_rows", "no_model")
+    published = outputs.reports.read().where(F.col("site_id") == fleet.CLEAN)
+    assert published.agg(F.count(POWER), F.count(CLOUD)).first() == (96, 0)
+    with pytest.raises(ValueError, match="unknown feature wind"):
+        daily.feature_choice_forecast(spark, fleet_dir, feature_sets={"odd": [CLOUD, "wind"]})
+
+
+def test_the_command_line_takes_features_and_shows_the_training_summary(spark, fleet_dir, capsys):
+    cli.main(["day_ahead_forecast", "--input", fleet_dir, *AS_OF, "--features", f"{ELEVATION},{CLOUD}"])
+    line = rf"\|Validation *\|[\d.]+ *(\|\d+\.\d\d *){{2}}\|0\.\d{{4}} *\|{ELEVATION}: \d+\.\d{{4}}, {CLOUD}: -"
+    assert re.search(line, capsys.readouterr().out)
 
 
 def test_training_and_predicting_account_for_what_they_leave_out(spark, fleet_dir, outputs):
@@ -103,6 +158,23 @@ def test_a_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, flee
     assert count(outputs, "undated_readings") > 0
 
 
+def test_a_second_merge_takes_in_new_view_rows(spark, fleet_dir, outputs):
+    inputs, earlier, fresh = Inputs(spark, fleet_dir), outputs.within("earlier"), outputs.within("fresh")
+    earlier.save("quarter_readings", inputs.table("quarter_readings"))
+    earlier.save("solar_quarters", inputs.view().where("ts < '2025-10-28 12:00' AND row_id % 500 <> 0"))
+    for source, target in ((earlier.root, outputs), (fleet_dir, outputs), (fleet_dir, fresh)):
+        ingest.merge_late_measurements(spark, source, target.root)
+    assert_same_rows(*(folder.table("solar_quarters").read().toArrow() for folder in (outputs, fresh)))
+
+
+def test_inserted_measurements_are_scored(spark, fleet_dir):
+    inputs, as_of = Inputs(spark, fleet_dir), date(2025, 10, 29)
+    view = inputs.view().where(F.col("site_id") == fleet.CLEAN)
+    merged = view.withColumn("row_id", F.when(F.col("row_id") % 2 == 0, F.col("row_id")))
+    pairs = (forecast_pairs(inputs.table("issued_forecasts"), rows, as_of, with_naive=True) for rows in (view, merged))
+    assert_same_rows(*(rows.toArrow() for rows in pairs))
+
+
 @pytest.mark.parametrize(
     ("job", "tables", "accounts_for"),
     [
