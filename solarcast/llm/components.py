@@ -1,7 +1,7 @@
 """Connected components: of a large graph in Spark, and of a small one inside a task."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.llm.tables import join_numbers
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _downward(hooked, F.when(is_hook, F.col("node")).otherwise(F.col("root")), F.coalesce("above", "lower"))
 
 
-def _downward(rows: DataFrame, one: F.Column, other: F.Column) -> DataFrame:
+def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct edges between two different nodes, each from the larger `node` to the `lower`."""
     edges = rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
     return stage(edges.distinct())

@@ -197,7 +197,9 @@ def _verified(texts: DataFrame, leaders: DataFrame, distinct: DataFrame, join: J
 def _own_pairs(tile: pa.Table, cell: int, blocks: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The rows of two blocks that first meet in a subtree of this cell, and did not meet earlier."""
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in blocks)
-    leaders, earlier = (pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1) for name in ("leaders", "earlier"))
+    leaders, earlier = (
+        pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1) for name in ("leaders", "earlier")
+    )
     meets = leaders[left, None] == leaders[right]
     own = meets.any(axis=2) & (leaders[left[:, None], meets.argmax(axis=2)] == cell)
     own &= ~(earlier[left, None] == earlier[right]).any(axis=2)

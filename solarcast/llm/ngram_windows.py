@@ -57,7 +57,8 @@ def distinct_windows(texts: pa.Array, order: int) -> tuple[Columns, np.ndarray,
     places = np.empty(len(keys), np.uint32)
     places[ranked] = np.cumsum(firsts) - 1
     examples = positions[ranked[firsts]]
-    return [tokens.astype(kind)[codes[examples + shift]] for shift, kind in enumerate(window_types(order))], places, sizes
+    windows = [tokens.astype(kind)[codes[examples + shift]] for shift, kind in enumerate(window_types(order))]
+    return windows, places, sizes
 
 
 def path_of(parents: np.ndarray, tokens: np.ndarray) -> np.ndarray:

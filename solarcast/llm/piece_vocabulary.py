@@ -18,8 +18,8 @@ CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES = 2, 3, 4
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 
-# Wire types of protocol buffers.
-VARINT, LENGTH_DELIMITED = 0, 2
+# Wire types of protocol buffers. A field of any other type begins with its length.
+VARINT = 0
 FIXED_WIDTHS = {1: 8, 5: 4}
 
 
@@ -88,8 +88,10 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if tag & 7 == VARINT:
             value, position = _varint(message, position)
         else:
-            size, start = _varint(message, position) if tag & 7 == LENGTH_DELIMITED else (FIXED_WIDTHS[tag & 7], position)
-            value, position = message[start : start + size], start + size
+            size = FIXED_WIDTHS.get(tag & 7)
+            if size is None:
+                size, position = _varint(message, position)
+            value, position = message[position : position + size], position + size
         yield tag >> 3, value
 
 

@@ -31,7 +31,8 @@ class SpanClassifier:
 
     def probability(self) -> Column:
         """How likely a row of `candidate_spans` is personal data."""
-        margin = sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.biases)[F.col("finder")])
+        bias = F.lit(self.biases)[F.col("finder")]
+        margin = sum((weight * F.col(name) for name, weight in self.weights.items()), bias)
         return 1 / (1 + F.exp(-margin))
 
 
@@ -111,13 +112,19 @@ def _document() -> Column:
 def _occurrences(finder: Finder) -> Column:
     """Each match in `text`: its place in the order, the span, and the length and end of the gap before it."""
 
-    def described(span: Column, place: Column, gaps: Column) -> Column:
-        before = F.right(gaps[place], F.lit(CONTEXT_CHARS))
-        return F.struct(place.alias("place"), span.alias("span"), F.length(gaps[place]).alias("gap"), before.alias("before"))
+    def described(spans: Column, gaps: Column) -> Column:
+        return F.transform(
+            spans,
+            lambda span, place: F.struct(
+                place.alias("place"),
+                span.alias("span"),
+                F.length(gaps[place]).alias("gap"),
+                F.right(gaps[place], F.lit(CONTEXT_CHARS)).alias("before"),
+            ),
+        )
 
     def with_gaps(spans: Column) -> Column:
-        gaps = F.split("text", finder.pattern)
-        return F.when(F.size(spans) > 0, let(gaps, lambda gaps: F.transform(spans, lambda span, place: described(span, place, gaps))))
+        return F.when(F.size(spans) > 0, let(F.split("text", finder.pattern), lambda gaps: described(spans, gaps)))
 
     return let(F.regexp_extract_all("text", F.lit(finder.pattern), 0), with_gaps)
 
@@ -141,4 +148,5 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
 
 def _described(span: Column) -> Column:
     kind = F.lit([finder.kind for finder in FINDERS])[span["finder"]]
-    return F.struct(kind.alias("kind"), *(span[name].alias(name) for name in ("start", "end", "certain", "probability")))
+    fields = (span[name].alias(name) for name in ("start", "end", "certain", "probability"))
+    return F.struct(kind.alias("kind"), *fields)

@@ -35,7 +35,9 @@ IBAN_COUNTRIES = "at be ch de dk es fi fr gb ie it lu nl no pl pt se".split()
 KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 
 # Words after which a number or code belongs to a thing rather than a person.
-IMPERSONAL_CUES = "article build checksum commit doi hash invoice isbn md5 order release serial sha1 sha256 sku version".split()
+IMPERSONAL_CUES = """
+    article build checksum commit doi hash invoice isbn md5 order release serial sha1 sha256 sku version
+""".split()
 
 CONTEXT_CHARS = 40
 
@@ -58,7 +60,8 @@ def _passes_luhn(span: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     def passes(digits: Column) -> Column:
-        total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda sum_, value: sum_ + value)
+        worths = F.transform(F.split(F.reverse(digits), ""), worth)
+        total = F.aggregate(worths, F.lit(0), lambda so_far, value: so_far + value)
         return F.when(F.length(digits).between(14, 19), total % 10 == 0).otherwise(False)
 
     return let(_digits(span), passes)
@@ -182,7 +185,8 @@ FINDERS = (
     ),
     Finder(
         "name",
-        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!Dear|Hello|Herr|Frau|Madame|Monsieur|Señora?|Mrs?|Contact)(?: \p{Lu}\p{Ll}++){1,2}",
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!Dear|Hello|Herr|Frau|Madame|Monsieur|Señora?|Mrs?|Contact)"
+        r"(?: \p{Lu}\p{Ll}++){1,2}",
         needs=" ",
         unusual=r"^(\S+) \1\b",
         listed=rf"(?iU)^{_any_of(GIVEN_NAMES)} | {_any_of(SURNAMES)}$",

@@ -101,7 +101,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -114,3 +115,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
     return encode_and_verify(read_table(spark, data_dir, "documents"), read_vocabulary(model_path))
+
+
+JOBS = (
+    toxicity_severity,
+    repeated_lines,
+    benchmark_contamination,
+    nearest_embeddings,
+    near_duplicate_classes,
+    quality_scores,
+    document_languages,
+    language_model_scores,
+    personal_data,
+    piece_encoding,
+)

@@ -32,7 +32,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, *carried: Column | st
             ids = as_lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
             yield chunk.drop_columns("text").append_column("piece_ids", ids)
 
-    return rows.mapInArrow(encode, StructType([*rows.drop("text").schema, StructField("piece_ids", ArrayType(IntegerType()))]))
+    schema = StructType([*rows.drop("text").schema, StructField("piece_ids", ArrayType(IntegerType()))])
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,7 +42,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text and control pieces give nothing. An id that is null or not in
     the vocabulary reads as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    rows = encoded.drop("text")
+    rows, added_space = encoded.drop("text"), " " if vocabulary.leading_space else ""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surfaces = pa.array(vocabulary.surfaces)
@@ -50,7 +51,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids = part["piece_ids"].flatten().fill_null(-1).to_numpy()
                 pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, vocabulary.unknown_id))
                 joined = pc.binary_join(as_lists(pieces, pc.list_value_length(part["piece_ids"]).fill_null(0)), b"")
-                texts = [text.decode(errors="replace").removeprefix(" " * vocabulary.leading_space) for text in joined.to_pylist()]
+                texts = [text.decode(errors="replace").removeprefix(added_space) for text in joined.to_pylist()]
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())]))

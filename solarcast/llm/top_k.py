@@ -10,7 +10,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,7 +23,7 @@ EXACT_IN_DOUBLES = 2**53
 LARGEST_LONG = 2**63 - 1
 
 
-def is_usable(vector: str) -> F.Column:
+def is_usable(vector: str) -> Column:
     """Whether the array column `vector` is there and holds only finite numbers."""
     return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
 
@@ -48,7 +48,8 @@ def top_k_inner_products(
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")
-    integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, vectors))
+    components = (side.schema["embedding"].dataType.elementType for side in (queries, vectors))
+    integral = all(isinstance(kind, IntegralType) for kind in components)
     n_blocks, n_shards = max(ceil(queries.count() / block_rows), 1), max(ceil(vectors.count() / shard_rows), 1)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -70,7 +71,7 @@ def top_k_inner_products(
     )
 
 
-def _tiled(rows: DataFrame, id_column: str, own: str, n_own: int, other: str, n_other: int):
+def _tiled(rows: DataFrame, id_column: str, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
     """One side's usable rows, grouped by tile: in one of its `own` parts, for each of the `other`."""
     return (
         rows.where(F.col(id_column).isNotNull() & is_usable("embedding"))

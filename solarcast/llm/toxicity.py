@@ -97,7 +97,8 @@ def _strongest_words(examples: DataFrame, shares: dict[int, float], limit: int)
                 for chunk in chunks([batch.filter(pc.equal(batch["grade"], grade))]):
                     words, hashes = _words(chunk["text"])
                     features, columns = np.unique(hashes, return_inverse=True)
-                    n_docs = np.bincount(_distinct_pairs(words.owners, columns[words.codes])[1], minlength=len(features))
+                    _, held = _distinct_pairs(words.owners, columns[words.codes])
+                    n_docs = np.bincount(held, minlength=len(features))
                     yield pa.record_batch({"feature": features, "grade": pa.repeat(grade, len(features)), "n": n_docs})
 
     share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("grade")]

@@ -18,7 +18,8 @@ JUNK = {number: " ".join(f"{word.upper()}!!" for word in prose(number).split())
 
 
 def write_tables(spark, folder, rows, labels, items) -> str:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -28,7 +29,8 @@ def test_only_the_clean_texts_reach_the_end(spark, tmp_path):
     rows = [(number, f"{text}\n{FOOTER}" if number % 4 == 0 else text) for number, text in CLEAN.items()]
     rows += [*JUNK.items(), (200, CLEAN[1]), (201, CLEAN[2] + " Bade."), (202, f"{prose(202)} {ITEM}"), (3, CLEAN[3])]
     labels = [*((number, 1) for number in range(0, 60, 2)), *((number, 0) for number in range(100, 112))]
-    encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [*rows, (None, prose(300))], labels, [(0, ITEM)]))
+    folder = write_tables(spark, tmp_path, [*rows, (None, prose(300))], labels, [(0, ITEM)])
+    encoded = corpus_pipeline.run(spark, folder)
     assert sorted(decode_pieces(encoded, read_vocabulary()).select("doc_id", "text").collect()) == list(CLEAN.items())
     assert encoded.where(~F.col("round_trip")).isEmpty()
 

@@ -49,7 +49,8 @@ def test_the_matcher_finds_exactly_the_pairs_within_budget(error_rate, alphabet)
     for pattern, budget in zip(patterns * 8, budgets * 8):
         before, after = ("".join(dice.choices(alphabet, k=dice.choice([0, 3, 50]))) for _ in range(2))
         texts.append(before + edited(pattern, dice.randint(budget, 2 * budget + 1), dice, alphabet) + after)
-    distances = {(t, p): table_distance(pattern, text) for t, text in enumerate(texts) for p, pattern in enumerate(patterns)}
+    pairs = np.ndindex(len(texts), len(patterns))
+    distances = {(t, p): table_distance(patterns[p], texts[t]) for t, p in pairs}
     expected = [(t, p, distance) for (t, p), distance in distances.items() if distance <= budgets[p]]
     assert expected and sorted(EditMatcher(patterns, budgets).find(texts)) == expected
 
@@ -76,7 +77,8 @@ def test_quotes_are_found_up_to_the_budget(spark, chars_per_pass):
     assert in_order(matches.collect()) == [(1, 7, 0), (1, 8, 0), (2, 7, 10), (5, 8, 0)]
     report = contamination_report(docs, matches)
     assert report.count() == len(rows)
-    assert in_order(report.where("contaminated").collect()) == [(1, True, 2, 7, 0), (2, True, 1, 7, 10), *[(5, True, 1, 8, 0)] * 2]
+    expected = [(1, True, 2, 7, 0), (2, True, 1, 7, 10), (5, True, 1, 8, 0), (5, True, 1, 8, 0)]
+    assert in_order(report.where("contaminated").collect()) == expected
 
 
 def test_empty_tables_give_no_match(spark):

@@ -58,7 +58,8 @@ def test_links_and_classes_equal_those_of_all_pairs(strained_spark, monkeypatch)
     crowd = [reworded(prose(1, 120), dice.randint(0, 3), dice) for _ in range(150)]
     chain = [numbered(start, start + 100) for start in range(0, 200, 10)]
     at_the_border = [numbered(1000, 1044), numbered(1000, 1036), numbered(2000, 2044), numbered(2000, 2035)]
-    texts = [*crowd, *chain, *at_the_border, *[prose(2)] * 40, prose(2).upper(), "a b", "A  b", "a b c", *map(prose, range(10, 40))]
+    copies = [*[prose(2)] * 40, prose(2).upper(), "a b", "A  b"]
+    texts = [*crowd, *chain, *at_the_border, *copies, "a b c", *map(prose, range(10, 40))]
     rows = [*zip(dice.sample(range(1000), len(texts)), texts), *ODD_ROWS]
     classes = similarity_classes(documents(strained_spark, rows), JaccardJoin(block_weight=15_000))
     assert in_order(classes.collect()) == all_pairs(rows)

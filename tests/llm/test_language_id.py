@@ -30,7 +30,8 @@ def labelled(spark, rows):
 def textbook_bits(training: list[str], text: str, order: int) -> float:
     def steps(text: str):
         data = b"\xff" * order + text.encode()
-        return ((data[end], [data[end - size : end] for size in range(order, -1, -1)]) for end in range(order, len(data)))
+        for end in range(order, len(data)):
+            yield data[end], [data[end - size : end] for size in range(order, -1, -1)]
 
     seen, bits = defaultdict(Counter), 0.0
     for byte, contexts in (step for known in training for step in steps(known)):
@@ -84,7 +85,8 @@ def test_texts_without_a_letter_are_undetermined(spark, models):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = labelled(spark, [(2, "same text"), (1, "same text")])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, fit_languages(docs)).collect()} == {("bb", 0.5)}
+    found = identify_languages(docs, fit_languages(docs))
+    assert found["lang_pred", "score"].distinct().collect() == [("bb", 0.5)]
 
 
 def test_nothing_is_learned_from_an_empty_table(spark, models):
@@ -94,6 +96,7 @@ def test_nothing_is_learned_from_an_empty_table(spark, models):
 
 
 def test_the_job_predicts_the_languages_it_held_out(spark, sample_dir):
-    known, found = dict(sample_rows(sample_dir, columns=("doc_id", "lang"))), document_languages(spark, sample_dir).collect()
+    known = dict(sample_rows(sample_dir, columns=("doc_id", "lang")))
+    found = document_languages(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     assert np.mean([row.lang_pred == known[row.doc_id] for row in found if row.held_out]) > 0.95

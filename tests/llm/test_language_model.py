@@ -23,7 +23,8 @@ UNSEEN = [(n, prose(n, 30, SYLLABLES[:6]) + " LA la la ba") for n in range(200,
 
 def ngrams(text: str | None, order: int):
     tokens = (None, *(text or "").encode().lower().split(), None)
-    return [[tokens[start:end] for start in range(end - 1, max(end - order, 0) - 1, -1)] for end in range(2, len(tokens) + 1)]
+    ends = range(2, len(tokens) + 1)
+    return [[tokens[end - size : end] for size in range(1, min(order, end) + 1)] for end in ends]
 
 
 def stored(probability: float) -> float:
@@ -57,9 +58,10 @@ def assert_same_scores(found, expected):
 
 
 @many_examples
-@given(st.sampled_from([3, 300, 2**20, 2**63 - 1]).flatmap(lambda top: st.tuples(*[st.lists(st.integers(0, top), max_size=150)] * 2)))
-def test_elias_fano_reads_and_searches_like_a_sorted_array(lists):
-    values, targets = np.array(sorted(lists[0]), np.int64), np.array(lists[0] + lists[1], np.int64)
+@given(st.sampled_from([3, 300, 2**20, 2**63 - 1]), st.data())
+def test_elias_fano_reads_and_searches_like_a_sorted_array(largest, data):
+    held, others = (data.draw(st.lists(st.integers(0, largest), max_size=150)) for _ in range(2))
+    values, targets = np.array(sorted(held), np.int64), np.array(held + others, np.int64)
     coded = EliasFano(EliasFano.encode(values))
     assert coded[np.arange(len(values))].tolist() == values.tolist()
     positions, equal = coded.successor(targets)

@@ -12,7 +12,7 @@ from solarcast.llm.statements import REPEATED_LINES
 from tests.comparison import assert_same_rows
 from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, prose, run_statement
 
-SHARED = ["Menu", " menu\t", "MENU\r", "École", "école", "", "  ", "menu ", "menu\x00", "menu\u0085", "a" + " " * 50_000 + "b"]
+SHARED = ["Menu", " menu\t", "MENU\r", "École", "école", "", "  ", "menu\xa0", "menu\x00", "menu\x85", f"a{'b':>50000}"]
 
 
 def key(line: str) -> bytes:
@@ -57,7 +57,8 @@ def test_batches_are_compacted_in_levels_and_survive_reopening(spark, tmp_path):
         rows = [(batch, f"in every batch\nin even ones {batch % 2}\n{prose(batch, 9)}")]
         seen += rows
         runs = SortedRuns(spark, folder, min_documents=2, fan_in=2)
-        assert outcome(drop_repeated_lines_of_batch(documents(spark, rows), runs, batch)) == list(cleaned(rows, seen, 2))
+        result = drop_repeated_lines_of_batch(documents(spark, rows), runs, batch)
+        assert outcome(result) == list(cleaned(rows, seen, 2))
         assert [run.level for run in runs.runs] == [[0], [1], [1, 0], [2]][batch]
 
     drop_repeated_lines_of_batch(documents(spark, rows), runs, 3)
@@ -75,4 +76,5 @@ def test_an_unfinished_run_does_not_count(spark, tmp_path):
 
 
 def test_the_job_equals_its_statement(spark, sample_dir):
-    assert_same_rows(repeated_lines(spark, sample_dir).toArrow(), run_statement(REPEATED_LINES, sample_dir, "documents"))
+    expected = run_statement(REPEATED_LINES, sample_dir, "documents")
+    assert_same_rows(repeated_lines(spark, sample_dir).toArrow(), expected)

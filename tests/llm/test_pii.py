@@ -33,7 +33,8 @@ RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda span: 10 <= len(digits(span)) <= 15),
 }
-FRAGMENTS = [*"@@..  --+()a%_😀é\n٣", "b.c", "@x.y", "1.2.", "255", "256", "007", "0", "+1 (555) ", "4242 4242 ", "42424242", "00000"]
+NUMBERS = ["1.2.", "255", "256", "007", "0", "+1 (555) ", "4242 4242 ", "42424242", "00000"]
+FRAGMENTS = [*"@@..  --+()a%_😀é\n٣", "b.c", "@x.y", *NUMBERS]
 
 ADDED = {
     "Dear John Smith, welcome.": [("name", "John Smith")],
@@ -78,7 +79,8 @@ def test_very_long_runs_and_very_many_spans(spark):
     runs = ["1" * 300_000, "1 " * 200_000, "a" * 300_000 + " @", "+1" + " " * 300_000, "-" * 300_000 + "1"]
     rows = [*enumerate(runs), (5, "a@b" + ".c" * 100_000), (6, "10.0.0.1, " * 20_000)]
     many = [("ip", start, start + 8) for start in range(0, 200_000, 10)]
-    assert spans_of(spark, rows, certain=True) == [*((n, []) for n in range(5)), (5, [("email", 0, 200_003)]), (6, many)]
+    expected = [*((n, []) for n in range(5)), (5, [("email", 0, 200_003)]), (6, many)]
+    assert spans_of(spark, rows, certain=True) == expected
 
 
 def test_the_classifier_adds_likely_spans_and_leaves_the_rest(spark):
@@ -98,7 +100,8 @@ def test_expectation_maximisation_recovers_reliabilities_without_labels():
     dice, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     groups = dice.integers(0, 2, 60_000)
     truth = np.where(dice.random(60_000) < np.array([0.3, 0.7])[groups], 1, -1)
-    votes = truth[:, None] * np.where(dice.random((60_000, 4)) < reliabilities, 1, -1) * (dice.random((60_000, 4)) < 0.7)
+    right, cast = dice.random((60_000, 4)) < reliabilities, dice.random((60_000, 4)) < 0.7
+    votes = truth[:, None] * np.where(right, 1, -1) * cast
     table, counts = np.unique(np.column_stack([groups, votes]), axis=0, return_counts=True)
     model = fit_label_model(table[:, 1:], table[:, 0], counts, 2)
     assert [*model.reliabilities, *model.base_rates] == approx([*reliabilities, 0.3, 0.7], abs=0.015)

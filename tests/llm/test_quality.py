@@ -41,7 +41,8 @@ def statistics(spark):
 def test_statistics_worked_by_hand():
     blank, found = text_statistics(pa.array(["skipped", "", "Go go go 42.\nGo go go 42.\n#"])[1:])
     assert not blank.any()
-    expected = {"capitals": 2 / 19, "digits": 4 / 19, "symbols": 1 / 19, "white_space": 8 / 27, "words_said_twice": 2 / 9}
+    expected = {"capitals": 2 / 19, "digits": 4 / 19, "symbols": 1 / 19, "white_space": 8 / 27}
+    expected |= {"words_said_twice": 2 / 9, "words_without_letters": 3 / 9}
     expected |= {"repeated_words": 5 / 9, "repeated_triples": 2 / 9, "repeated_lines": 1 / 3, "finished_lines": 2 / 3}
     assert {name: found[NAMES.index(name)] for name in expected} == approx(expected)
 

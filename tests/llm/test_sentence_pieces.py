@@ -19,6 +19,7 @@ from solarcast.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, many_examples, sample_rows
 
 FRAGMENTS = [*"aeiost   \n\t.,(=-_é語😀\x00", "the", "ing", "tion", " " * 9, "====", "привет", "Über", "12"]
+CHARACTERS = st.characters(codec="utf-8", exclude_characters="▁")
 
 vocabulary = cache(read_vocabulary)
 
@@ -39,12 +40,15 @@ def unigram_model(pieces: list[tuple[str, float, int]], squeeze_spaces: bool) ->
     def field(number: int, body: bytes) -> bytes:
         return bytes([number << 3 | 2, len(body)]) + body
 
-    listed = (field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in pieces)
+    listed = (
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for text, score, kind in pieces
+    )
     return b"".join(listed) + field(2, b"\x18\x01") + field(3, bytes([0x20, squeeze_spaces]))
 
 
 @many_examples
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8", exclude_characters="▁")).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | CHARACTERS).map("".join)))
 def test_bpe_ids_equal_the_library(texts):
     segmenter, library = encoders()
     assert ids_of(segmenter, texts) == [library.encode(text) for text in texts]
@@ -61,7 +65,8 @@ def test_unigram_ids_equal_the_library(tmp_path, across_words, squeeze_spaces):
     library = sentencepiece.SentencePieceProcessor(model_file=str(path))
     for text, ids in zip(texts, ids_of(Segmenter(Vocabulary.load(str(path))), texts)):
         # The same pieces in another order score the same, and rounding decides between them.
-        assert sorted(ids) == sorted(library.encode(text)) and library.decode(ids) == library.decode(library.encode(text))
+        assert sorted(ids) == sorted(library.encode(text))
+        assert library.decode(ids) == library.decode(library.encode(text))
 
 
 def test_models_with_user_defined_pieces_are_refused(tmp_path):
@@ -82,7 +87,8 @@ def test_output_links_list_every_piece_that_ends_here_longest_first():
 def test_odd_rows_come_back_exactly(spark):
     rows = [*ODD_ROWS, (1, "  two spaces before, a mark ▁ and <s> inside, and one after ")]
     decoded = decode_pieces(encode_pieces(documents(spark, rows), vocabulary(), "label"), vocabulary())
-    assert in_order(decoded.drop("piece_ids").collect()) == in_order((doc_id, "extra", text or "") for doc_id, text in rows)
+    expected = in_order((doc_id, "extra", text or "") for doc_id, text in rows)
+    assert in_order(decoded.drop("piece_ids").collect()) == expected
     assert decode_pieces(encode_pieces(documents(spark, []), vocabulary()), vocabulary()).isEmpty()
 
 
@@ -95,4 +101,5 @@ def test_odd_ids_decode_to_something_defined(spark):
 
 def test_the_job_gives_the_library_s_ids(spark, sample_dir):
     expected = [(doc_id, encoders()[1].encode(text)) for doc_id, text in sample_rows(sample_dir)]
-    assert in_order(piece_encoding(spark, sample_dir).collect()) == in_order((n, len(ids), ids, True) for n, ids in expected)
+    found = piece_encoding(spark, sample_dir).collect()
+    assert in_order(found) == in_order((doc_id, len(ids), ids, True) for doc_id, ids in expected)

@@ -43,7 +43,8 @@ def test_scores_beyond_doubles_stay_exact_and_stop_at_the_largest_long(spark):
 
 
 def test_unusable_rows_take_no_part(spark):
-    rows = [(1, [0.5, 1.0]), (2, [0.25, -1.0]), (3, None), (4, [None, 1.0]), (5, [math.nan]), (6, [-math.inf]), (None, [9.0])]
+    unusable = [(3, None), (4, [None, 1.0]), (5, [math.nan]), (6, [-math.inf]), (None, [9.0])]
+    rows = [(1, [0.5, 1.0]), (2, [0.25, -1.0]), *unusable]
     assert search(spark, rows, rows, "float", k=5, skip_own_id=True) == [(1, 1, 2, -0.875), (2, 1, 1, -0.875)]
 
 
