@@ -8,6 +8,7 @@ empty table passes through as an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarcast.llm.command_line import run_one_of
 from solarcast.llm.decontamination import find_quoted_items, with_long_lines
 from solarcast.llm.jaccard_join import drop_near_duplicates
 from solarcast.llm.line_dedup import drop_repeated_lines
@@ -67,3 +68,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = settle(apply(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_one_of([run])
