@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-A table of documents has an integer `doc_id` and a `text`. Every operator reads whole texts, takes
-a null text as an empty one and is not disturbed by other columns, whatever their names.
+A table of documents has an integer `doc_id` and a `text`. Every operator reads whole texts of any
+length, takes a null text as an empty one, gives no rows for an empty table and is not disturbed by
+other columns, whatever their names.
 """
 
 import sys

@@ -33,7 +33,8 @@ def find_quoted_items(
     items; a larger benchmark takes more passes over the documents, which are never shuffled.
 
     Items that are null or shorter than `min_chars` would occur by chance, and match nothing, as do
-    null and empty documents. Rows with the same id, or with none, are reported as one.
+    null and empty documents. A text of any length is searched whole. Rows with the same id, or with
+    none, are reported as one. If either table is empty, so is the result.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and less than 1")

@@ -71,7 +71,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """For every row, repeated or without id: doc_id, lang_pred, its probability `score`, and code_bits.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
-    learned. Of languages that tie, the first by name wins.
+    learned. Every byte of a text of any length counts. Of languages that tie, the first by name wins.
+    An empty table gives no rows.
     """
     return describe(id_and_text(docs), models.identify, "lang_pred string, score double, code_bits double")
 

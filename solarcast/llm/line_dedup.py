@@ -7,7 +7,8 @@ shuffled once, to meet the numbers of the lines they keep.
 Both operators return every input row with its `text` cleaned. With `counts` they add `n_lines`
 (before) and `n_dropped`, which replace columns of those names. Blank lines always stay. A null text
 is one empty line, and a text that loses every line becomes empty. Rows with the same `doc_id`, or
-with none, count as one document, and each is cleaned by its own text.
+with none, count as one document, and each is cleaned by its own text, however long. An empty table
+stays empty.
 """
 
 import string

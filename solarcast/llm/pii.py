@@ -86,7 +86,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     `FINDERS`. Email addresses, IPv4 addresses, card numbers and international phone numbers that pass
     their checks are `certain` and always there, even where they overlap. The classifier, by default
     trained on these documents, adds the spans that it finds more likely than not, except where one
-    overlaps a certain span or one that starts earlier. A null or empty text has no spans.
+    overlaps a certain span or one that starts earlier. A null or empty text has no spans, a text of any
+    length is searched whole, and an empty table gives no rows.
     """
     candidates = candidate_spans(docs)
     classifier = classifier or fit_span_classifier(candidates)

@@ -66,7 +66,8 @@ class QualityModel:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """doc_id and the statistics of every row, staged, so that fitting and scoring read no text.
 
-    All statistics of a null or empty text are 0.
+    They cover the whole of a text of any length, and are all 0 for a null or empty one. An empty table
+    gives no rows, and so no scores.
     """
     columns = ", ".join(f"{name} float" for name in NAMES)
     return stage(describe(id_and_text(docs), lambda texts: text_statistics(texts).T.astype(np.float32), columns))

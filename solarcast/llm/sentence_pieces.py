@@ -20,8 +20,9 @@ IDS_AT_ONCE = 1 << 19
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, *carried: Column | str) -> DataFrame:
     """For every row, repeated or without id: doc_id, the `carried` columns and `piece_ids`.
 
-    A null or empty text has no ids. The space mark "▁" in a text counts as an unknown character
-    rather than a space, so that a model with byte pieces can give it back.
+    A null or empty text has no ids, a text of any length is encoded whole, and an empty table gives
+    no rows. Of equally good paths, that with the longer last piece wins. The space mark "▁" in a text
+    counts as an unknown character, not a space, so that a model with byte pieces can give it back.
     """
     rows = id_and_text(docs, *carried)
 
@@ -42,7 +43,9 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text and control pieces give nothing. An id that is null or not in
     the vocabulary reads as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    rows, added_space = encoded.drop("text"), " " if vocabulary.leading_space else ""
+    names, added_space = encoded.drop("text").columns, " " if vocabulary.leading_space else ""
+    # Tasks get the other columns by number, since not every name can be handed to them.
+    rows = encoded.drop("text").toDF(*(name if name == "piece_ids" else str(n) for n, name in enumerate(names)))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surfaces = pa.array(vocabulary.surfaces)
@@ -54,7 +57,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 texts = [text.decode(errors="replace").removeprefix(added_space) for text in joined.to_pylist()]
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
-    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())]))
+    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())])).toDF(*names, "text")
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -83,7 +83,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, repeated or without id: doc_id, the expected `severity` and the median `grade`.
 
-    A null or empty text is rated like any text without a weighted word.
+    A null or empty text is rated like any text without a weighted word. A word counts once, wherever
+    it stands in a text of any length. At even odds the lower grade wins. An empty table gives no rows.
     """
     return describe(id_and_text(docs), model.rate, "severity double, grade int")
 

@@ -86,7 +86,8 @@ def test_output_links_list_every_piece_that_ends_here_longest_first():
 
 def test_odd_rows_come_back_exactly(spark):
     rows = [*ODD_ROWS, (1, "  two spaces before, a mark ▁ and <s> inside, and one after ")]
-    decoded = decode_pieces(encode_pieces(documents(spark, rows), vocabulary(), "label"), vocabulary())
+    encoded = encode_pieces(documents(spark, rows), vocabulary(), "label")
+    decoded = decode_pieces(encoded.withColumnRenamed("label", "a.b"), vocabulary())
     expected = in_order((doc_id, "extra", text or "") for doc_id, text in rows)
     assert in_order(decoded.drop("piece_ids").collect()) == expected
     assert decode_pieces(encode_pieces(documents(spark, []), vocabulary()), vocabulary()).isEmpty()
