@@ -15,7 +15,7 @@ ROWS_PER_SALT = 10_000
 # unsalted. This bounds the broadcast list of hot keys.
 HOT_KEYS = 10_000
 
-# What a fixed-width value, or the reference to any other, takes in a broadcast row.
+# What a fixed-width value, or the pointer to any other, takes in a broadcast row.
 SLOT_BYTES = 8
 
 

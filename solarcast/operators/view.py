@@ -42,10 +42,12 @@ def quarter_view(
     )
     areas = sites.select("site_id", "price_area")
     raw_keys = readings.select("site_id", hour_start().alias("hour_ts"))
+    writes = readings.groupBy("site_id", "ts").count().join(areas, "site_id")
+    writes_per_price = writes.groupBy(*PRICE_KEY).agg(F.sum("count").alias("count"))
 
     view = current_readings(readings).withColumnRenamed("reading_id", "row_id")
     view = lookup(view, areas, ["site_id"], "left", raw_keys)
-    view = lookup(view, current_prices(prices), PRICE_KEY, "left")
+    view = lookup(view, current_prices(prices), PRICE_KEY, "left", key_counts=writes_per_price)
     view = lookup(view.withColumn("hour_ts", hour_start()), hourly, HOUR_KEY, "left", raw_keys)
     return view.select(*VIEW.names)
 

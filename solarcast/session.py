@@ -21,7 +21,7 @@ def build_session(name: str = "solarcast", settings: dict[str, str] | None = Non
     """Start or reuse a session.
 
     Master, memory, shuffle width and `spark.checkpoint.dir` are the cluster's to set. No job
-    depends on the session's time zone or changes a session setting.
+    depends on the session's time zone or leaves a session setting changed.
     """
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
 

@@ -6,11 +6,13 @@ Each runs on the sample tables, under strain on the made-up fleet, and on that f
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from itertools import product
 
 import pytest
 
 from solarcast import cli
 from solarcast.plans.sql import statement
+from solarcast.sources.inputs import VIEW_TABLE
 from tests import properties
 from tests.brute_force import BruteForce
 from tests.comparison import SHAPES, assert_same_rows, assert_shape, connect
@@ -21,7 +23,12 @@ def _needs_only_input(job) -> bool:
     return [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]
 
 
+def _may_read_the_view(job: str) -> bool:
+    return hasattr(properties, job) or hasattr(BruteForce, job) or VIEW_TABLE in statement(job)
+
+
 JOBS = {name: job for name, job in cli.jobs().items() if _needs_only_input(job)}
+CASES = [*product(["made_up", "sample"], JOBS), *product(["by_day"], filter(_may_read_the_view, JOBS))]
 
 brute_force_of = cache(BruteForce)
 
@@ -48,8 +55,7 @@ def results(request, settings):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", JOBS)
-@pytest.mark.parametrize("data", ["made_up", "sample", "by_day"])
+@pytest.mark.parametrize(("data", "job"), CASES)
 def test_job(job, data, settings, results):
     result, data_dir = results[job, data].result(), settings[data][1]
     database, brute_force = connect(data_dir), brute_force_of(data_dir)
