@@ -1,4 +1,4 @@
-"""Severity of toxic language, by ordinal regression on the words that a text contains."""
+"""Severity of toxic language, by ordinal regression on the words and stems that a text contains."""
 
 import string
 from collections.abc import Iterable, Iterator
@@ -19,10 +19,13 @@ from solarcast.scratch import stage
 PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚¡¿…–—"
 
+# A word also counts as its first so many letters, so that a rare form shares what its relatives teach.
+STEM_LENGTHS = (5, 7)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted word hashes with their weights, and the thresholds between the ascending `grades`."""
+    """Sorted hashes of words and stems with their weights, and the thresholds between the ascending `grades`."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -96,9 +99,9 @@ def _strongest_words(examples: DataFrame, shares: dict[int, float], limit: int)
         for batch in batches:
             for grade in batch["grade"].unique():
                 for chunk in chunks([batch.filter(pc.equal(batch["grade"], grade))]):
-                    words, hashes = _words(chunk["text"])
+                    words, hashes = _terms(chunk["text"])
                     features, columns = np.unique(hashes, return_inverse=True)
-                    _, held = _distinct_pairs(words.owners, columns[words.codes])
+                    _, held = _holdings(words, columns.reshape(hashes.shape))
                     n_docs = np.bincount(held, minlength=len(features))
                     yield pa.record_batch({"feature": features, "grade": pa.repeat(grade, len(features)), "n": n_docs})
 
@@ -127,21 +130,24 @@ def _design(examples: DataFrame, features: np.ndarray) -> DataFrame:
     return rows.groupBy("grade", "columns").count().orderBy("grade", "columns")
 
 
-def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words between white space and punctuation, and a case-blind hash of each distinct one."""
+def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words between white space and punctuation, and case-blind hashes of each distinct one and its stems."""
     data, offsets = utf8_bytes(texts)
     spaced = pa.py_buffer(data.tobytes().translate(PUNCTUATION_AS_SPACE))
     words = Words.split(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), spaced))
-    return words, hash_strings(pc.utf8_lower(pc.utf8_trim(words.vocabulary, TYPOGRAPHIC_MARKS))).view(np.int64)
+    bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, TYPOGRAPHIC_MARKS))
+    forms = [bare, *(pc.utf8_slice_codeunits(bare, 0, length) for length in STEM_LENGTHS)]
+    return words, np.array([hash_strings(form) for form in forms]).view(np.int64)
 
 
 def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which text holds which of the sorted `features`, as positions, each pair once."""
-    words, hashes = _words(texts)
-    columns = positions_in(features, hashes)[words.codes]
-    return _distinct_pairs(words.owners[columns >= 0], columns[columns >= 0])
+    words, hashes = _terms(texts)
+    return _holdings(words, positions_in(features, hashes.ravel()).reshape(hashes.shape))
 
 
-def _distinct_pairs(owners: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | columns)
+def _holdings(words: Words, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text and column, given the column of each form of each distinct word, or -1."""
+    columns = columns[:, words.codes]
+    pairs = np.sort((words.owners << 32 | columns)[columns >= 0])
     return np.divmod(pairs[run_starts(pairs)], 1 << 32)
