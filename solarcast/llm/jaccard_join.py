@@ -94,7 +94,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     A class is all that chains of links connect. Words are what lies between white space, in lower
     case. Texts too short for a shingle are linked only to texts of the same words, so null and blank
     texts form one class. Rows without an id take no part, and one of the texts of a repeated id,
-    chosen by its hash, stands for that id.
+    chosen by its hash, stands for that id. Texts of any length count whole. An empty table gives no rows.
     """
     if not 0 < join.threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -135,6 +135,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 def _search(texts: DataFrame, distinct: DataFrame, join: JaccardJoin) -> DataFrame:
     """What the tiles find, starting from whole paths and shortening the prefixes until the recall is met."""
     leaves = settle(sorted_leaves(distinct, join.forest, join.sufficient_depth()))
+    # The corpus is read, and if need be shuffled, once more only: for the texts that can have company.
+    texts = settle(with_ids(texts, leaves).groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text")))
     depth, earlier, found = join.forest.depth, None, []
     while True:
         leaders = _leaders(prefixes(leaves, depth), join.forest.trees)
@@ -179,14 +181,13 @@ def _verified(texts: DataFrame, leaders: DataFrame, distinct: DataFrame, join: J
         F.ceil(F.sum("weight") / join.block_weight).alias("n_blocks"), F.array_max(F.array(*all_met_in)).alias("done")
     )
     members = join_numbers(members, settle(cells.where(~F.col("done")).drop("done")), "cell")
-    wanted = with_ids(texts, members).groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text"))
 
     def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         cell, *blocks = (part.as_py() for part in key)
         return join.verify(tile, cell, blocks)
 
     return (
-        members.join(wanted, "doc_id")
+        members.join(texts, "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .groupBy("cell", F.least("block", "facing"), F.greatest("block", "facing"))

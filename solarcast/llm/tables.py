@@ -53,7 +53,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = stage(ids.select("doc_id"))
+    listed = stage(ids.select("doc_id").distinct())
     side = F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
     return docs.join(side, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
 
