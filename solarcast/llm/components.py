@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarcast.llm.tables import join_numbers
-from solarcast.scratch import stage
+from solarcast.llm.tables import join_numbers, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,20 +15,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     geometrically, and no task gathers a node's neighbours.
     """
     one, other = edges.columns
-    edges = _downward(edges, F.col(one), F.col(other))
+    edges = settle(_downward(edges, F.col(one), F.col(other)), edges)
     while True:
-        parents = stage(edges.groupBy("node").agg(F.min("lower").alias("root")))
+        parents = settle(edges.groupBy("node").agg(F.min("lower").alias("root")), edges)
         hooked = join_numbers(join_numbers(edges, parents, "node"), parents.toDF("lower", "above"), "lower", "left")
         is_hook = F.col("lower") == F.col("root")
         if hooked.where(~is_hook | F.col("above").isNotNull()).isEmpty():
             return parents
-        edges = _downward(hooked, F.when(is_hook, F.col("node")).otherwise(F.col("root")), F.coalesce("above", "lower"))
+        upper_end = F.when(is_hook, F.col("node")).otherwise(F.col("root"))
+        edges = settle(_downward(hooked, upper_end, F.coalesce("above", "lower")), edges)
 
 
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct edges between two different nodes, each from the larger `node` to the `lower`."""
     edges = rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
-    return stage(edges.distinct())
+    return edges.distinct()
 
 
 def local_roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

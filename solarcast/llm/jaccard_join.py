@@ -100,12 +100,10 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
         raise ValueError("threshold must be above 0 and at most 1")
     texts = id_and_text(docs.where(F.col("doc_id").isNotNull())).withColumn("text_hash", F.xxhash64("text"))
     signed = stage(describe(texts, join.sign, "fingerprint binary, weight long, signature binary"))
-    documents = settle(signed.groupBy("doc_id").agg(F.min_by("fingerprint", "text_hash").alias("fingerprint")))
-    distinct = settle(
-        documents.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .join(signed.select("fingerprint", "weight", "signature").distinct(), "fingerprint")
-    )
+    fingerprints = signed.groupBy("doc_id").agg(F.min_by("fingerprint", "text_hash").alias("fingerprint"))
+    documents = settle(fingerprints, signed)
+    copies = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    distinct = settle(copies.join(signed.drop("doc_id", "text_hash").distinct(), "fingerprint"), signed)
     links = _search(texts, distinct, join)
     roots = connected_components(links.select("doc_id", "relative")).toDF("doc_id", "root")
     classes = (
@@ -117,7 +115,8 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return join_numbers(documents, settle(classes.where(F.col("n_links") > 0)), "fingerprint", "left").select(
+    linked = settle(classes.where(F.col("n_links") > 0), documents)
+    return join_numbers(documents, linked, "fingerprint", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
@@ -139,15 +138,16 @@ def _search(texts: DataFrame, distinct: DataFrame, join: JaccardJoin) -> DataFra
     texts = settle(with_ids(texts, leaves).groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text")))
     depth, earlier, found = join.forest.depth, None, []
     while True:
-        leaders = _leaders(prefixes(leaves, depth), join.forest.trees)
-        found.append(settle(_verified(texts, _with_earlier(leaders, earlier), distinct, join)))
+        leaders = _with_earlier(_leaders(prefixes(leaves, depth), join.forest.trees), earlier)
+        members = settle(leaders.join(distinct.select("doc_id", "copies", "weight"), "doc_id"), leaves)
+        found.append(settle(_verified(texts, members, join)))
         links = reduce(DataFrame.union, found)
         sums = (F.sum(F.col("misses")[level]) for level in range(join.forest.depth))
         n_pairs, *misses = links.agg(F.sum("n_pairs"), *sums).fillna(0).first()
         sufficient = join.sufficient_depth(n_pairs, np.array(misses))
         if sufficient >= depth:
             return links
-        depth, earlier = sufficient, leaders
+        depth, earlier = sufficient, members.select("doc_id", "leaders")
 
 
 def _leaders(members: DataFrame, trees: int) -> DataFrame:
@@ -155,8 +155,8 @@ def _leaders(members: DataFrame, trees: int) -> DataFrame:
     subtrees = members.groupBy("prefix").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     by_tree = F.map_from_entries(F.collect_list(F.struct("tree", "leader")))
     in_order = F.array(*(F.coalesce(F.col("by_tree")[tree], "doc_id") for tree in range(trees)))
-    return settle(
-        lookup(members, settle(subtrees.where(F.col("size") > 1).drop("size")), ["prefix"])
+    return (
+        lookup(members, settle(subtrees.where(F.col("size") > 1).drop("size"), members), ["prefix"])
         .groupBy("doc_id")
         .agg(by_tree.alias("by_tree"))
         .select("doc_id", in_order.alias("leaders"))
@@ -172,15 +172,14 @@ def _with_earlier(leaders: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return both.withColumn("earlier", F.coalesce("earlier", alone))
 
 
-def _verified(texts: DataFrame, leaders: DataFrame, distinct: DataFrame, join: JaccardJoin) -> DataFrame:
+def _verified(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
     """Send the texts to the tiles of every cell that holds a new pair, and verify those."""
-    members = settle(leaders.join(distinct.select("doc_id", "copies", "weight"), "doc_id"))
     members = members.withColumn("cell", F.explode(F.array_distinct("leaders")))
     all_met_in = [F.min(F.col("earlier")[tree]) == F.max(F.col("earlier")[tree]) for tree in range(join.forest.trees)]
     cells = members.groupBy("cell").agg(
         F.ceil(F.sum("weight") / join.block_weight).alias("n_blocks"), F.array_max(F.array(*all_met_in)).alias("done")
     )
-    members = join_numbers(members, settle(cells.where(~F.col("done")).drop("done")), "cell")
+    members = join_numbers(members, settle(cells.where(~F.col("done")).drop("done"), members), "cell")
 
     def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         cell, *blocks = (part.as_py() for part in key)

@@ -6,12 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarcast.operators.joins import lookup
+from solarcast.operators.joins import estimated_bytes, lookup
 from solarcast.scratch import stage
 
 # A table of a few numbers per row is broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+FILE_BYTES = 8 << 20
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,9 +31,17 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Stage `rows` in the shared folder, and release the shuffles that produced them."""
-    with releasing_shuffles(rows.sparkSession):
+def settle(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Stage `rows` in the shared folder, and release the shuffles that produced them.
+
+    The shuffle width suits the corpus, and would scatter a small table over tiny files. If `rows` is
+    about as large as a staged `source`, that table's size therefore sets the number of writing tasks.
+    """
+    spark = rows.sparkSession
+    if source is not None:
+        needed = min(estimated_bytes(source) // FILE_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.coalesce(max(needed, spark.sparkContext.defaultParallelism))
+    with releasing_shuffles(spark):
         return stage(rows)
 
 
@@ -53,7 +63,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = stage(ids.select("doc_id").distinct())
+    listed = settle(ids.select("doc_id").distinct(), ids)
     side = F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
     return docs.join(side, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
 
