@@ -15,7 +15,8 @@ from solarcast.llm.line_dedup import drop_repeated_lines
 from solarcast.llm.quality import document_statistics, fit_quality, score_quality
 from solarcast.llm.queries import read_table, read_vocabulary
 from solarcast.llm.sentence_pieces import encode_and_verify
-from solarcast.llm.tables import settle, without_ids
+from solarcast.llm.tables import releasing_shuffles, without_ids
+from solarcast.scratch import scratch_path, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,10 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before it wrote as Parquet to the shared folder."""
+    """Apply the stages to `documents`. Each reads what the one before it wrote as Parquet to the shared folder.
+
+    A stage's intermediate tables and shuffle files are released as soon as its result is written.
+    """
     docs = read_table(spark, data_dir, "documents")
     for _, apply in STAGES:
-        docs = settle(apply(spark, docs, data_dir))
+        result = scratch_path(spark)
+        with scratch_scope(spark), releasing_shuffles(spark):
+            apply(spark, docs, data_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
