@@ -7,6 +7,7 @@ windows. In scoring, the shards' answers meet again by chunk, where they are int
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from math import ceil
 from urllib.parse import unquote, urlparse
@@ -29,7 +30,7 @@ from solarcast.llm.ngram_trie import (
     with_hot_children,
 )
 from solarcast.llm.ngram_windows import Routing, distinct_windows, packed, prefix_paths, unpacked, window_types
-from solarcast.llm.tables import releasing_shuffles
+from solarcast.llm.tables import releasing_shuffles, settle
 from solarcast.llm.texts import chunks, id_and_text, slices
 from solarcast.scratch import scratch_path, scratch_scope
 
@@ -45,6 +46,8 @@ REQUEST_BYTES_AT_ONCE = 1 << 20
 NOTE = -1
 MESSAGE = "shard long, chunk long, body binary, doc_ids array<long>, sizes array<long>"
 
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -72,7 +75,9 @@ class NgramModel:
     n_distinct: int
 
 
-def fit_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings(), folder: str | None = None) -> NgramModel:
+def fit_ngram_model(
+    docs: DataFrame, settings: NgramSettings = NgramSettings(), folder: str | None = None
+) -> NgramModel:
     """Count all texts, and write the trie shards to the new `folder`, by default in scratch space.
 
     A text's tokens are its words and one end, so a null or empty text is just an end. Repeated rows
@@ -94,20 +99,25 @@ def fit_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings(),
     return NgramModel(folder, settings, routing, int(root.occurrences.sum()), int(root.n_children.sum()))
 
 
-def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, waves: int = 2) -> DataFrame:
     """For every row, repeated or without id: doc_id, n_tokens, n_known, base_score and score.
 
     `score` is the log10 probability of the text under the model. `base_score` is that under its
     lowest level alone, which gives a token seen c times (c + 1) / (tokens + distinct tokens + 1).
     `n_known` counts the tokens with c above 0. A null or empty text has one token, its end.
+
+    Messages take about twice the bytes of their texts. The rows are therefore scored in `waves`,
+    each of which releases its shuffle files before the next begins.
     """
 
     def interpolate(messages: pa.Table) -> pa.Table:
         return _chunk_scores(messages.sort_by("shard"), model)
 
-    answers = _answers(_requests(docs, model), model)
-    columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return answers.groupBy("chunk").applyInArrow(interpolate, columns)
+    def scored(wave: int) -> DataFrame:
+        requests = _requests(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), model)
+        return settle(_answers(requests, model).groupBy("chunk").applyInArrow(interpolate, SCORES))
+
+    return reduce(DataFrame.union, map(scored, range(waves)))
 
 
 def _plan_shards(texts: DataFrame, settings: NgramSettings) -> Routing:
@@ -173,7 +183,8 @@ def _encoded_shards(shards: DataFrame, routing: Routing, hot: Nodes, settings: N
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, nodes in _shard_nodes(batches):
             complete = Nodes.joined(nodes.where(~routing.is_hot(nodes.paths())), hot)
-            yield pa.record_batch({"shard": [shard], "content": [encode_trie(complete, settings.order, settings.discount)]})
+            trie = encode_trie(complete, settings.order, settings.discount)
+            yield pa.record_batch({"shard": [shard], "content": [trie]})
 
     return shards.mapInArrow(encode, "shard long, content binary")
 
