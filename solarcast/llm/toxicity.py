@@ -20,7 +20,7 @@ PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚¡¿…–—"
 
 # A word also counts as its first so many letters, so that a rare form shares what its relatives teach.
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (3, 5, 7)
 
 
 @dataclass(frozen=True)

@@ -56,6 +56,14 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark, model):
     assert dict(rated.select("doc_id", "grade").collect()) == {1: 0, 2: 5}
 
 
+def test_an_unseen_form_of_a_short_insult_is_caught(spark):
+    # The insult is made up for the test. No two documents hold the same form of it.
+    rows = [(n, f"{prose(n)} zuk{chr(97 + n % 26)}{chr(97 + n // 26)}" if n % 4 == 0 else prose(n)) for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(200)]))
+    rated = score_toxicity(documents(spark, [(1, prose(1001)), (2, f"{prose(1002)} zukzzest")]), model)
+    assert dict(rated.select("doc_id", "grade").collect()) == {1: 0, 2: 1}
+
+
 def test_every_odd_row_is_rated(spark, model):
     rated = score_toxicity(documents(spark, ODD_ROWS), model).collect()
     assert in_order((row.doc_id,) for row in rated) == in_order(row[:1] for row in ODD_ROWS)
