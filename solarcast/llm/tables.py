@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from solarcast.scratch import stage
 # A table of a few numbers per row is broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# A longer list of ids is folded into a sieve: a Bloom filter of at most that many 64-bit words, in one of
+# which each id sets a few bits. With so many ids to a word, about half of all other ids would pass too.
+BITS_PER_ID = 3
+MOST_IDS_PER_WORD = 32
+
 FILE_BYTES = 8 << 20
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -62,10 +68,39 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _filter_by_id(docs, ids, "left_anti")
 
 
+def possibly_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `with_ids`, and the more others the longer `ids` is. No row of `docs` is ever shuffled."""
+    return _sifted(docs, _sieve(ids), "left_semi")
+
+
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A short list is broadcast. For a longer one, only the rows that pass its sieve are shuffled."""
     listed = settle(ids.select("doc_id").distinct(), ids)
-    side = F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
-    return docs.join(side, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
+    same_id, n_listed = docs["doc_id"].eqNullSafe(listed["doc_id"]), listed.count()
+    if n_listed <= BROADCAST_ROWS:
+        return docs.join(F.broadcast(listed), same_id, how)
+    if n_listed > MOST_IDS_PER_WORD * BROADCAST_ROWS:
+        return docs.join(listed.hint("merge"), same_id, how)
+    sieve = _sieve(listed)
+    checked = _sifted(docs, sieve, "left_semi").join(listed.hint("merge"), same_id, how)
+    return checked if how == "left_semi" else checked.union(_sifted(docs, sieve, "left_anti"))
+
+
+def _sieve(ids: DataFrame) -> DataFrame:
+    word, bits = _sieve_place(F.col("doc_id"))
+    return settle(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")), ids)
+
+
+def _sifted(docs: DataFrame, sieve: DataFrame, how: str) -> DataFrame:
+    word, bits = _sieve_place(docs["doc_id"])
+    return docs.join(F.broadcast(sieve), (word == sieve["word"]) & (sieve["bits"].bitwiseAND(bits) == bits), how)
+
+
+def _sieve_place(doc_id: Column) -> tuple[Column, Column]:
+    """An id's word of the sieve, and its bits there. A shift counts modulo 64."""
+    word, *shifts = (F.hash(F.lit(seed), F.xxhash64(doc_id.cast("long"))) for seed in range(1 + BITS_PER_ID))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+    return F.pmod(word, F.lit(BROADCAST_ROWS)), reduce(lambda one, other: one.bitwiseOR(other), bits)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

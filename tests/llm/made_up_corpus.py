@@ -15,8 +15,8 @@ SYLLABLES = "ba be bo da de di ka ke ku la li lo ma me mi na no ra ri ro sa se t
 
 # Names that the operators use inside or in their results.
 CLASHING = """
-    a.b batch block cell chunk class_id count distance document fingerprint fold grade holder item_id key
-    label line n_dropped n_lines n_links numbers piece_ids row score shard span spans text_hash weight
+    a.b batch bits block cell chunk class_id count distance document fingerprint fold grade holder item_id key
+    label line n_dropped n_lines n_links numbers piece_ids row score shard span spans text_hash weight word
 """.split()
 
 Rows = list[tuple[int | None, str | None]]
@@ -60,6 +60,11 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def shuffles(rows: DataFrame) -> bool:
+    """Whether computing `rows` takes a shuffle."""
+    return "partitioning(" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def sample_rows(sample_dir: str, table: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> Rows:
     """Some columns of a sample table."""
     return list(zip(*pq.read_table(f"{sample_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
