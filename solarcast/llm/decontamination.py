@@ -3,17 +3,23 @@
 Items and documents are compared in lower case, with each stretch of white space as one space.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.llm.edit_matching import EditMatcher
-from solarcast.llm.texts import chunks, id_and_text
+from solarcast.llm.tables import without_ids
+from solarcast.llm.texts import TextTest, chunks, id_and_text, where_text
 from solarcast.scratch import stage
 
+ERROR_RATE = 0.1
+MIN_CHARS = 16
+CHARS_PER_PASS = 2_000_000
+
 MATCH_COLUMNS = "doc_id long, item_id long, distance int"
 
 Item = tuple[int | None, str]
@@ -22,9 +28,9 @@ Item = tuple[int | None, str]
 def find_quoted_items(
     docs: DataFrame,
     items: DataFrame,
-    error_rate: float = 0.1,
-    min_chars: int = 16,
-    chars_per_pass: int = 2_000_000,
+    error_rate: float = ERROR_RATE,
+    min_chars: int = MIN_CHARS,
+    chars_per_pass: int = CHARS_PER_PASS,
 ) -> DataFrame:
     """Every doc_id and item_id such that the document holds the item, with the least edit `distance`.
 
@@ -36,15 +42,36 @@ def find_quoted_items(
     null and empty documents. A text of any length is searched whole. Rows with the same id, or with
     none, are reported as one. If either table is empty, so is the result.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and less than 1")
+    _check_error_rate(error_rate)
     texts = id_and_text(docs)
-    shares = _shares(items, max(min_chars, 1), chars_per_pass)
-    found = [stage(_matches(texts, share, error_rate)) for share in shares]
+    found = [stage(_matches(texts, share, error_rate)) for share in _shares(items, min_chars, chars_per_pass)]
     matches = reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], MATCH_COLUMNS)
     return matches.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_chars: int = MIN_CHARS,
+    chars_per_pass: int = CHARS_PER_PASS,
+) -> DataFrame:
+    """The rows, with all their columns, in whose text `find_quoted_items` would find nothing.
+
+    Each row is judged by its own whole text, whether its id is repeated or missing. Null and empty
+    texts stay, as do all if there is no item. A benchmark of one pass is searched while the rows are
+    read, without a shuffle. The matches of any further passes are removed by a join.
+    """
+    _check_error_rate(error_rate)
+    shares = _shares(items, min_chars, chars_per_pass)
+    patterns = [pattern for _, pattern in next(shares, [])]
+
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct("*").alias("row"))
+    if found := [stage(_matches(id_and_text(keyed), share, error_rate)) for share in shares]:
+        docs = without_ids(keyed, reduce(DataFrame.union, found)).select("row.*")
+    return where_text(docs, lambda: _clean_test(_matcher(patterns, error_rate))) if patterns else docs
+
+
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """For every row of `docs`: doc_id, contaminated, n_items, and the closest item with its distance.
 
@@ -81,11 +108,28 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def _check_error_rate(error_rate: float) -> None:
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and less than 1")
+
+
+def _matcher(patterns: Sequence[str], error_rate: float) -> EditMatcher:
+    return EditMatcher(patterns, [int(error_rate * len(pattern)) for pattern in patterns])
+
+
+def _clean_test(matcher: EditMatcher) -> TextTest:
+    def is_clean(texts: pa.Array) -> np.ndarray:
+        quoting = [owner for owner, _, _ in matcher.find([normalized(text) for text in texts.to_pylist()])]
+        return ~np.isin(np.arange(len(texts)), quoting)
+
+    return is_clean
+
+
 def _shares(items: DataFrame, min_chars: int, chars_per_pass: int) -> Iterator[list[Item]]:
     """The normalized items, in lists that exceed `chars_per_pass` by less than one item."""
     share, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        if len(pattern := normalized(text or "")) >= min_chars:
+        if len(pattern := normalized(text or "")) >= max(min_chars, 1):
             share.append((item_id, pattern))
             size += len(pattern)
         if size >= chars_per_pass:
@@ -99,8 +143,7 @@ def _matches(texts: DataFrame, share: list[Item], error_rate: float) -> DataFram
     item_ids, patterns = zip(*share)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = EditMatcher(patterns, [int(error_rate * len(pattern)) for pattern in patterns])
-        ids = pa.array(item_ids, pa.int64())
+        matcher, ids = _matcher(patterns, error_rate), pa.array(item_ids, pa.int64())
         for chunk in chunks(batches):
             if found := list(matcher.find([normalized(text) for text in chunk["text"].to_pylist()])):
                 owners, numbers, distances = (pa.array(column, pa.int32()) for column in zip(*found))

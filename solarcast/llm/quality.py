@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.llm.text_statistics import NAMES, text_statistics
-from solarcast.llm.texts import describe, id_and_text
+from solarcast.llm.texts import describe, id_and_text, where_text
 from solarcast.scratch import stage
 
+# From this score up, a text counts as good.
+GOOD_FROM = 0.5
+
 FOLDS = 4
 EXAMPLES_PER_TASK = 20_000
 
@@ -105,7 +108,20 @@ def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.score(_points(batch))})
 
     scores = statistics.mapInArrow(run, "doc_id long, score double")
-    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scores.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = GOOD_FROM) -> DataFrame:
+    """The rows, with all their columns, whose text scores `min_score` or more, in one pass without a shuffle.
+
+    Each row is judged by its own whole text, whether its id is repeated or missing. A null text counts
+    as empty, and an empty table stays empty.
+    """
+
+    def is_good(texts: pa.Array) -> np.ndarray:
+        return model.score(text_statistics(texts).astype(np.float32)) >= min_score
+
+    return where_text(docs, lambda: is_good)
 
 
 def isotonic_curve(scores: np.ndarray, counts: np.ndarray, positives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

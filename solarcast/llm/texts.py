@@ -17,11 +17,16 @@ CHUNK_BYTES = 2 << 20
 # What a row weighs beside its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
+TextTest = Callable[[pa.Array], np.ndarray]
+
 
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     """`doc_id` as a long, `text` as valid UTF-8 that is never null, and `more`."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
+    return docs.select(F.col("doc_id").cast("long"), _valid_text().alias("text"), *more)
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,6 +55,19 @@ def describe(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return rows.mapInArrow(run, schema)
 
 
+def where_text(docs: DataFrame, make_test: Callable[[], TextTest]) -> DataFrame:
+    """The rows whose text passes a test, which each task makes once. Nothing is shuffled."""
+
+    @F.arrow_udf("boolean")
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        test = make_test()
+        for texts in batches:
+            verdicts = [test(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
+            yield pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
+
+    return docs.where(passes(_valid_text()))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of `texts` end to end, and the offsets at which they begin and the last one ends."""
     wide = texts.cast(pa.large_binary())

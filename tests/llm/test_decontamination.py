@@ -7,10 +7,17 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from solarcast.llm.decontamination import contamination_report, find_quoted_items, normalized, with_long_lines
+from solarcast.llm.decontamination import (
+    contamination_report,
+    drop_contaminated,
+    find_quoted_items,
+    normalized,
+    with_long_lines,
+)
 from solarcast.llm.edit_matching import EditMatcher, least_distance
 from solarcast.llm.queries import benchmark_contamination
-from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, many_examples, prose, sample_rows
+from solarcast.scratch import stage
+from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, many_examples, prose, sample_rows, shuffles
 
 
 def table_distance(pattern: str, text: str) -> int:
@@ -81,6 +88,17 @@ def test_quotes_are_found_up_to_the_budget(spark, chars_per_pass):
     assert in_order(report.where("contaminated").collect()) == expected
 
 
+@pytest.mark.parametrize("chars_per_pass", [1, 10**6])
+def test_the_filter_judges_each_row_by_its_own_text(spark, chars_per_pass):
+    quotes = [prose(number, 30) for number in range(3)]
+    clean = [(1, prose(21)), (2, prose(22)), *ODD_ROWS]
+    quoting = [(doc_id, f"{prose(20)} {quote[:-5]}") for doc_id, quote in zip((1, 2, None), quotes)]
+    docs = stage(documents(spark, clean + quoting * 2))
+    kept = drop_contaminated(docs, items(spark, [*enumerate(quotes), (None, None)]), chars_per_pass=chars_per_pass)
+    assert kept.dtypes == docs.dtypes and not shuffles(kept)
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(clean)
+
+
 def test_empty_tables_give_no_match(spark):
     assert find_quoted_items(documents(spark, []), items(spark, [(1, prose(1))])).isEmpty()
     assert find_quoted_items(documents(spark, ODD_ROWS), items(spark, [])).isEmpty()

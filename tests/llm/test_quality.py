@@ -10,10 +10,18 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pytest import approx
 
-from solarcast.llm.quality import FourierFeatures, document_statistics, fit_quality, isotonic_curve, score_quality
+from solarcast.llm.quality import (
+    FourierFeatures,
+    document_statistics,
+    drop_low_quality,
+    fit_quality,
+    isotonic_curve,
+    score_quality,
+)
 from solarcast.llm.queries import quality_scores
 from solarcast.llm.text_statistics import NAMES, text_statistics
-from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, many_examples, prose, sample_rows
+from solarcast.scratch import stage
+from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, many_examples, prose, sample_rows, shuffles
 
 # Ways to corrupt a text on purpose, made up for the tests.
 SPOILERS = [
@@ -80,6 +88,19 @@ def test_labels_that_all_agree_give_one_score(spark, statistics, known, score):
     assert scores.select("score").distinct().collect() == [(score,)]
 
 
+def test_the_filter_keeps_the_rows_predicted_good_without_a_shuffle(spark, statistics):
+    model = fit_quality(statistics, labels(spark, [(n, int(n % 5 > 0)) for n in range(400)]))
+    good, bad = (700, example(401)[1]), (700, example(405)[1])
+    docs = stage(documents(spark, [*map(example, range(400, 600)), good, bad, *ODD_ROWS]))
+    kept = drop_low_quality(docs, model)
+    assert kept.dtypes == docs.dtypes and not shuffles(kept)
+    rows = kept.select("doc_id", "text").collect()
+    predicted = score_quality(document_statistics(docs), model).where("predicted = 1")
+    assert in_order(row[:1] for row in rows) == in_order(predicted.select("doc_id").collect())
+    assert good in rows and bad not in rows
+    assert drop_low_quality(documents(spark, []), model).isEmpty()
+
+
 def test_an_empty_table_has_no_scores(spark):
     nothing = document_statistics(documents(spark, []))
     assert score_quality(nothing, fit_quality(nothing, labels(spark, [(1, 1)]))).isEmpty()
