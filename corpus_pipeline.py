@@ -9,27 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarcast.llm.command_line import run_one_of
-from solarcast.llm.decontamination import find_quoted_items, with_long_lines
+from solarcast.llm.decontamination import drop_contaminated, with_long_lines
 from solarcast.llm.jaccard_join import drop_near_duplicates
 from solarcast.llm.line_dedup import drop_repeated_lines
-from solarcast.llm.quality import document_statistics, fit_quality, score_quality
+from solarcast.llm.quality import document_statistics, drop_low_quality, fit_quality
 from solarcast.llm.queries import read_table, read_vocabulary
 from solarcast.llm.sentence_pieces import encode_and_verify
-from solarcast.llm.tables import releasing_shuffles, without_ids
+from solarcast.llm.tables import possibly_with_ids, releasing_shuffles
 from solarcast.scratch import scratch_path, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, trained on `labels.quality`, rejects.
 
-    Rows without an id go too, since every later decision is made by id. Rows that share an id go
-    together if one of them is rejected.
+    Rows without an id go too, since copies are told apart by id. Rows that share an id are each judged
+    by their own text.
     """
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     named = docs.where(F.col("doc_id").isNotNull())
-    statistics = document_statistics(named)
-    scores = score_quality(statistics, fit_quality(statistics, labels))
-    return without_ids(named, scores.where(F.col("predicted") == 0))
+    return drop_low_quality(named, fit_quality(document_statistics(possibly_with_ids(named, labels)), labels))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item, or a long line of one whose other lines were removed."""
-    items = with_long_lines(read_table(spark, data_dir, "benchmark"))
-    return without_ids(docs, find_quoted_items(docs, items))
+    return drop_contaminated(docs, with_long_lines(read_table(spark, data_dir, "benchmark")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
