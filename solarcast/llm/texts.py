@@ -58,14 +58,15 @@ def describe(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
 def where_text(docs: DataFrame, make_test: Callable[[], TextTest]) -> DataFrame:
     """The rows whose text passes a test, which each task makes once. Nothing is shuffled."""
 
-    @F.arrow_udf("boolean")
-    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = make_test()
-        for texts in batches:
-            verdicts = [test(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
-            yield pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
+        for chunk in chunks(batches):
+            yield chunk.filter(test(pc.coalesce(chunk["repaired"], chunk["text"])))
 
-    return docs.where(passes(_valid_text()))
+    # Tasks get the other columns by number, since not every name can be handed to them.
+    numbered = docs.toDF(*(name if name == "text" else str(n) for n, name in enumerate(docs.columns)))
+    rows = numbered.withColumn("repaired", F.when(~F.is_valid_utf8("text").eqNullSafe(True), _valid_text()))
+    return rows.mapInArrow(keep, rows.schema).drop("repaired").toDF(*docs.columns)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

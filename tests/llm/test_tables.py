@@ -1,9 +1,11 @@
-"""Filtering documents by a list of ids, whatever its length."""
+"""Filtering documents by their text, and by a list of ids of any length."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from solarcast.llm.tables import possibly_with_ids, with_ids, without_ids
+from solarcast.llm.texts import where_text
 from solarcast.scratch import stage
 from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, shuffles
 
@@ -27,3 +29,15 @@ def test_the_sieve_passes_every_listed_id_and_few_others(spark, monkeypatch):
     assert not shuffles(passed)
     sizes = dict(passed.groupBy(is_listed).count().collect())
     assert sizes[True] == 8_000 and sizes[False] < 0.05 * 72_000
+
+
+def test_a_test_sees_valid_texts_and_the_rows_come_back_unchanged(spark):
+    # The byte FF is a corruption made up for the test.
+    docs = spark.sql("""
+        SELECT text, map('k', array(1.5)) AS repaired, 2 AS `0`, 3 AS `0`, timestamp'2025-10-26 02:30' AS `a.b`
+        FROM VALUES (NULL), ('stays'), ('goes'), (string(x'61FF')) AS given(text)
+    """)
+    kept = where_text(docs, lambda: lambda texts: np.isin(texts.to_pylist(), ["", "stays", "a\ufffd"]))
+    assert kept.dtypes == docs.dtypes
+    assert in_order(kept.select(F.hex("text")).collect()) == [("61FF",), ("7374617973",), (None,)]
+    assert kept.drop("text").collect() == docs.drop("text").head(3)
