@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from solarcast.llm.arrays import as_lists
@@ -29,9 +28,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, *carried: Column | st
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(vocabulary)
         for chunk in chunks(batches):
-            encoded = segmenter.encode(chunk["text"].to_pylist())
-            ids = as_lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
-            yield chunk.drop_columns("text").append_column("piece_ids", ids)
+            yield chunk.drop_columns("text").append_column("piece_ids", _piece_ids(chunk["text"], segmenter))
 
     schema = StructType([*rows.drop("text").schema, StructField("piece_ids", ArrayType(IntegerType()))])
     return rows.mapInArrow(encode, schema)
@@ -43,7 +40,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text and control pieces give nothing. An id that is null or not in
     the vocabulary reads as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    names, added_space = encoded.drop("text").columns, " " if vocabulary.leading_space else ""
+    names = encoded.drop("text").columns
     # Tasks get the other columns by number, since not every name can be handed to them.
     rows = encoded.drop("text").toDF(*(name if name == "piece_ids" else str(n) for n, name in enumerate(names)))
 
@@ -51,21 +48,41 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         surfaces = pa.array(vocabulary.surfaces)
         for batch in batches:
             for part in slices(batch, pc.list_value_length(batch["piece_ids"]), IDS_AT_ONCE):
-                ids = part["piece_ids"].flatten().fill_null(-1).to_numpy()
-                pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, vocabulary.unknown_id))
-                joined = pc.binary_join(as_lists(pieces, pc.list_value_length(part["piece_ids"]).fill_null(0)), b"")
-                texts = [text.decode(errors="replace").removeprefix(added_space) for text in joined.to_pylist()]
-                yield part.append_column("text", pa.array(texts, pa.string()))
+                yield part.append_column("text", _spelled(part["piece_ids"], surfaces, vocabulary))
 
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())])).toDF(*names, "text")
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """doc_id, n_pieces and piece_ids of every row, and whether decoding them gives its text: round_trip."""
-    encoded = encode_pieces(id_and_text(docs), vocabulary, F.xxhash64("text").alias("text_hash"))
-    return decode_pieces(encoded, vocabulary).select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
-    )
+    """doc_id, n_pieces and piece_ids of every row, and whether decoding them gives its text: round_trip.
+
+    Odd rows are treated as in `encode_pieces`. Both steps share one Python worker; chaining
+    `encode_pieces` and `decode_pieces` takes two for each task.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter, surfaces = Segmenter(vocabulary), pa.array(vocabulary.surfaces)
+        for chunk in chunks(batches):
+            ids = _piece_ids(chunk["text"], segmenter)
+            columns = {
+                "doc_id": chunk["doc_id"],
+                "n_pieces": pc.list_value_length(ids).cast(pa.int64()),
+                "piece_ids": ids,
+                "round_trip": pc.equal(_spelled(ids, surfaces, vocabulary), chunk["text"]),
+            }
+            yield pa.record_batch(columns)
+
+    return id_and_text(docs).mapInArrow(run, "doc_id long, n_pieces long, piece_ids array<int>, round_trip boolean")
+
+
+def _piece_ids(texts: pa.Array, segmenter: Segmenter) -> pa.ListArray:
+    encoded = segmenter.encode(texts.to_pylist())
+    return as_lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
+
+
+def _spelled(piece_ids: pa.ListArray, surfaces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids, added_space = piece_ids.flatten().fill_null(-1).to_numpy(), " " if vocabulary.leading_space else ""
+    pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, vocabulary.unknown_id))
+    joined = pc.binary_join(as_lists(pieces, pc.list_value_length(piece_ids).fill_null(0)), b"")
+    texts = [text.decode(errors="replace").removeprefix(added_space) for text in joined.to_pylist()]
+    return pa.array(texts, pa.string())
