@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarcast.columns import CLOUD, FEATURES, POWER, QUARTER_KEY
+from solarcast.columns import AZIMUTH, CLOUD, CONDITION, DAYLIGHT, ELEVATION, FEATURES, POWER, QUARTER_KEY
 from solarcast.functions.clock import hour_start, next_day, on_day
 from solarcast.functions.energy import clip_negative, total_kwh
 from solarcast.functions.metrics import mse
@@ -14,6 +14,7 @@ from solarcast.functions.sun import sun_is_up, zero_at_night
 from solarcast.models import lasso
 from solarcast.models.history import History
 from solarcast.models.recipe import Recipe
+from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
 from solarcast.scratch import stage
 
@@ -73,6 +74,18 @@ def predict(rows: DataFrame, models: DataFrame, recipe: Recipe = Recipe()) -> Da
     return with_predictions(joined, recipe).select(*rows.columns, "raw_w", "predicted_w")
 
 
+def predicted_watts(complete: DataFrame, models: DataFrame, site_counts: DataFrame) -> DataFrame:
+    """`predicted_w` alone, by `row_id`, site and time, for view rows with every feature whose site has a model.
+
+    Only what a prediction depends on travels to the models: the azimuth rather than its sine and
+    cosine, and at night no feature at all. `site_counts` has each site's `count` of rows.
+    """
+    stored = (zero_at_night(F.col(name)).alias(name) for name in (CLOUD, CONDITION, AZIMUTH, ELEVATION, DAYLIGHT))
+    narrow = complete.select("row_id", "site_id", "ts", *stored)
+    joined = lookup(narrow, _parameters(models, Recipe()), ["site_id"], key_counts=site_counts)
+    return with_predictions(with_features(joined)).select("row_id", "site_id", "ts", "predicted_w")
+
+
 def try_predict(rows: DataFrame, models: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Every row with its predictions and the `status` ok, or with the reason that it has none."""
     status = (

@@ -12,6 +12,10 @@ from solarcast.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for long runs of ordered rows: rising ids and times are stored as differences. Not for
+# a table that Spark may choose to broadcast, since it goes by the size of the files.
+DENSE = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -50,14 +54,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: str) -> DataFrame:
     """Compute `rows` once, into shared Parquet files, and continue from those.
 
     This cuts the lineage and survives lost executors. Later steps read only the columns they
     use, and joins learn the table's real size before choosing a strategy.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

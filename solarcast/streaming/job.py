@@ -1,6 +1,7 @@
 """What all streaming jobs share: the source, the checkpoint and exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,12 +42,21 @@ class StreamJob(ABC):
         """What the stored tables say after the batches taken so far."""
 
     def start(
-        self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None
+        self, landing_dir: str, files_per_batch: int | Mapping[str, int] = 1000, interval: str | None = None
     ) -> StreamingQuery:
-        """Resume from the saved progress, and poll every `interval` or stop when caught up."""
+        """Resume from the saved progress, and poll every `interval` or stop when caught up.
+
+        `files_per_batch` is one limit for all inputs, or one for each by its name.
+        """
         self.resume()
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
-        streams = [reader.schema(SCHEMAS[name]).parquet(f"{landing_dir}/{name}") for name in self.inputs]
+        if isinstance(files_per_batch, int):
+            files_per_batch = dict.fromkeys(self.inputs, files_per_batch)
+        streams = [
+            self.spark.readStream.options(maxFilesPerTrigger=files_per_batch[name], **SOURCE_OPTIONS)
+            .schema(SCHEMAS[name])
+            .parquet(f"{landing_dir}/{name}")
+            for name in self.inputs
+        ]
         stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stacked.writeStream.foreachBatch(self._take).trigger(**trigger)

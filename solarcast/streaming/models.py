@@ -5,22 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarcast.columns import FEATURES
 from solarcast.functions.clock import QUARTERS_PER_DAY, day_of
 from solarcast.functions.nulls import all_present
 from solarcast.models import lasso
 from solarcast.models.fitting import FIXED_ALPHA
-from solarcast.models.forecasting import is_ok, try_predict, unpredicted
+from solarcast.models.forecasting import predicted_watts, try_predict, unpredicted
 from solarcast.models.lasso import Variant
 from solarcast.models.moments import lowest_values, merged_moments, row_count, sum_moments
 from solarcast.models.recipe import Recipe
 from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
-from solarcast.scratch import stage
+from solarcast.scratch import DENSE, stage
 from solarcast.sources.outputs import Outputs
 from solarcast.sources.tables import Table
 from solarcast.streaming.job import StreamJob
 
 
+class _DenseTable(Table):
+    file_options = DENSE
+
+
 class QuarterScoring(StreamJob):
     """Appends each view row's prediction to `predictions`, or the row to `unpredicted_rows`.
 
@@ -33,14 +38,19 @@ class QuarterScoring(StreamJob):
     def __init__(self, outputs: Outputs, models: Table):
         super().__init__(outputs)
         self.models = models
-        self.predictions = self.outputs.table("predictions")
+        self.predictions = _DenseTable(self.spark, self.outputs.path("predictions"))
         self.unpredicted = self.outputs.table("unpredicted_rows")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        tried = stage(try_predict(with_features(rows), self.models.read()))
-        predicted = tried.where(is_ok()).select("row_id", "site_id", "ts", "predicted_w")
-        self.predictions.append(predicted, batch)
-        self.unpredicted.append(unpredicted(tried), batch)
+        rows, models = with_features(rows), self.models.read().where("intercept IS NOT NULL")
+        usable = all_present(["site_id", "ts", *FEATURES])
+        sites = stage(rows.groupBy("site_id").count())
+        self.predictions.append(predicted_watts(rows.where(usable), models, sites), batch)
+
+        unmodelled = stage(sites.join(models, "site_id", "left_anti").select("site_id"))
+        orphans = lookup(rows.where(usable), unmodelled, ["site_id"], "left_semi", key_counts=sites)
+        set_aside = stage(rows.where(~usable).unionByName(orphans))
+        self.unpredicted.append(unpredicted(try_predict(set_aside, models)), batch)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

@@ -3,44 +3,53 @@
 import math
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.folders import Folder
-from solarcast.operators.joins import estimated_bytes
+from solarcast.scratch import DENSE
 from solarcast.sources.inputs import Inputs
 from solarcast.streaming.job import StreamJob
 
 BATCHES = 3
-FILE_BYTES = 64 * 2**20
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run every row of the job's inputs through it in `batches` batches, and return its result.
 
-    Rows are dealt evenly to files, so they arrive out of order and copies apart. The job is stopped
-    partway and started again from its saved progress. A replay that was itself interrupted goes on
+    Rows are dealt to the batches in turn, so they arrive out of order and copies apart. The job is
+    stopped partway and started again from its saved progress. A replay that was itself interrupted goes on
     where it was when it is given the same output folder.
     """
     folder, inputs = Folder(job.spark, job.outputs.path("replay")), Inputs(job.spark, data_dir)
-    tables = {name: inputs.table(name) for name in job.inputs}
-    files = max(estimated_bytes(rows) // FILE_BYTES for rows in tables.values())
-    per_batch = math.ceil(max(files, job.spark.sparkContext.defaultParallelism) / batches)
-    for name, rows in tables.items():
-        _deal(rows, name, folder, batches, per_batch)
+    per_batch = {name: _deal(inputs.table(name), name, folder, batches) for name in job.inputs}
     for delivery in ("early", "late"):
-        for name in tables:
+        for name in job.inputs:
             if folder.exists(waiting := f"waiting/{name}/delivery={delivery}"):
                 folder.move(waiting, f"landed/{name}/{delivery}")
         job.start(f"{folder.path}/landed", per_batch).awaitTermination()
     return job.result()
 
 
-def _deal(rows: DataFrame, name: str, folder: Folder, batches: int, per_batch: int) -> None:
-    """Write a table's files in two deliveries, unless an earlier call has."""
+def _deal(rows: DataFrame, name: str, folder: Folder, batches: int) -> int:
+    """Write a table's files in two deliveries, unless an earlier call has, and tell how many make a batch.
+
+    Each batch is a filtered scan, so no row is shuffled or sorted.
+    """
     folder.create(f"landed/{name}")
     if not folder.exists(f"waiting/{name}"):
-        draft, early = f"drafts/{uuid4().hex}", F.spark_partition_id() < math.ceil(batches / 2) * per_batch
-        dealt = rows.repartition(batches * per_batch).withColumn("delivery", F.when(early, "early").otherwise("late"))
-        dealt.write.partitionBy("delivery").parquet(f"{folder.path}/{draft}")
+        draft, files = f"drafts/{uuid4().hex}", 1
+        for batch in range(batches):
+            part = f"{draft}/delivery={'early' if batch < math.ceil(batches / 2) else 'late'}/{batch}"
+            rows.where(F.pmod(_turn(rows), batches) == batch).write.options(**DENSE).parquet(f"{folder.path}/{part}")
+            files = max(files, sum(file.endswith(".parquet") for file in folder.names(part)))
+        folder.write_text(f"{draft}/files_per_batch", str(files))
         folder.move(draft, f"waiting/{name}")
+    return int(folder.read_text(f"waiting/{name}/files_per_batch"))
+
+
+def _turn(stored: DataFrame) -> Column:
+    """A number that rises by one from row to row of a file, and is the same however a scan is divided."""
+    if not stored.inputFiles():
+        return F.lit(0)
+    return F.col("_metadata.row_index") + F.hash("_metadata.file_name")
