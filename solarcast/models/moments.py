@@ -23,11 +23,6 @@ def _sum_indexes(columns: Sequence[str]) -> range:
     return range((len(columns) + 1) * (len(columns) + 2) // 2)
 
 
-def lowest_values(columns: Sequence[str]) -> Column:
-    """Aggregate: an origin for rows that have none yet."""
-    return _array(f"double(min(`{name}`))" for name in columns)
-
-
 def row_count() -> Column:
     """The number of rows behind unweighted `sums`."""
     return F.expr("bigint(sums[0])")
@@ -52,6 +47,26 @@ def sum_moments(
     )
 
 
+def own_moments(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`origin` and `sums` per group, about its lowest values, from complete rows that have no origin yet.
+
+    Spark's covariances are free of cancellation too, and the sums follow from them. That takes one
+    pass, and no join to bring an origin to every row.
+    """
+    indexes = range(len(columns))
+    pairs = list(combinations_with_replacement(indexes, 2))
+    values = rows.selectExpr(*groups, *(f"double(`{name}`) AS _x{index}" for index, name in enumerate(columns)))
+    constant = [f"min(_x{i}) = max(_x{i})" for i in indexes]
+    spread = values.groupBy(*groups).agg(
+        F.count("*").cast("double").alias("_n"),
+        _array(f"min(_x{i})" for i in indexes).alias("origin"),
+        *(F.expr(f"if({constant[i]}, min(_x{i}), avg(_x{i})) - min(_x{i}) AS _d{i}") for i in indexes),
+        *(F.expr(f"if({constant[i]} OR {constant[j]}, 0, covar_pop(_x{i}, _x{j})) AS _c{i}_{j}") for i, j in pairs),
+    )
+    means = ["1", *(f"_d{i}" for i in indexes), *(f"(_c{i}_{j} + _d{i} * _d{j})" for i, j in pairs)]
+    return spread.select(*groups, "origin", _array(f"_n * {mean}" for mean in means).alias("sums"))
+
+
 def added_moments(columns: Sequence[str]) -> list[Column]:
     """Aggregates: `origin` and `sums` of a group of moments that share their origin."""
     return [

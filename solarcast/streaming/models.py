@@ -12,7 +12,7 @@ from solarcast.models import lasso
 from solarcast.models.fitting import FIXED_ALPHA
 from solarcast.models.forecasting import predicted_watts, try_predict, unpredicted
 from solarcast.models.lasso import Variant
-from solarcast.models.moments import lowest_values, merged_moments, row_count, sum_moments
+from solarcast.models.moments import merged_moments, own_moments, row_count
 from solarcast.models.recipe import Recipe
 from solarcast.operators.days import with_features
 from solarcast.operators.joins import lookup
@@ -92,8 +92,7 @@ class ModelRefresh(StreamJob):
         columns, groups, today = self.recipe.columns, ["site_id", "due"], F.lit(self.as_of)
         rows = with_features(rows).where(all_present(["ts", *columns]))
         rows = rows.withColumn("due", F.greatest(day_of() + 1, today))
-        origins = stage(rows.groupBy(groups).agg(lowest_values(columns).alias("origin"), F.count("*").alias("count")))
-        moments = sum_moments(lookup(rows, origins, groups, key_counts=origins), groups, columns)
+        moments = own_moments(rows, groups, columns)
         if self.moments.exists():
             stored = self.moments.read().drop("as_of").withColumn("due", F.greatest("due", today))
             moments = merged_moments(moments.unionByName(stored), groups, columns)
