@@ -1,43 +1,62 @@
 """Repairing the view: one row per quarter, and a value where power is missing."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.columns import ELEVATION, INVERTER_KEY, POWER, QUARTER_KEY
 from solarcast.functions.clock import day_of, minutes, seconds_between
+from solarcast.functions.nulls import all_present
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import row_order
-from solarcast.scratch import compacted, stage
+from solarcast.operators.shuffles import clustered
+from solarcast.scratch import DENSE, compacted, stage
 
 # Known points further apart than this are not interpolated between.
 LONGEST_BRIDGE_MINUTES = 120
 
+# An inverter's day with more rows than this is not gathered in one task.
+CROWDED_DAY_ROWS = 10_000
+
 
 def deduplicate(view: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The newest row of each inverter and time, and all other rows with the `reason` they lost.
 
-    A winner has its number of `copies`, and is `conflicting` if their power differs. Repeats are
-    rare, so they are found from a few narrow columns and only their keys are joined to the view.
+    A winner has its number of `copies`, and is `conflicting` if their power differs. The rows are
+    shuffled once, by inverter and day, which keeps neighbours together and so compresses well.
     """
-    partly_null = F.count(POWER).between(1, F.count("*") - 1)
-    repeated = stage(
-        view.where("ts IS NOT NULL")
-        .groupBy(*QUARTER_KEY)
-        .agg(
-            F.max("row_id").alias("winner_row_id"),
-            F.count("*").alias("copies"),
-            (partly_null | ~F.min(POWER).eqNullSafe(F.max(POWER))).alias("conflicting"),
-        )
-        .where("copies > 1")
-    )
+    day_key, keyed = [*INVERTER_KEY, "day"], all_present(QUARTER_KEY)
+    dated = view.where(keyed).withColumn("day", day_of())
+    crowded = stage(dated.groupBy(day_key).count().where(F.col("count") > CROWDED_DAY_ROWS).select(day_key))
+    quarter = Window.partitionBy(*day_key, "ts")
+    usual = clustered(lookup(dated, crowded, day_key, "left_anti"), day_key)
+    compared = usual.withColumns(_comparison(lambda aggregate: aggregate.over(quarter)))
+    if not crowded.isEmpty():
+        compared = compared.unionByName(_compared_apart(lookup(dated, crowded, day_key, "left_semi")))
     reason = F.when(F.col("ts").isNull(), "null_ts").when(row_order() < F.col("winner_row_id"), "superseded")
-    counts = repeated.withColumnRenamed("copies", "count")
-    rows = stage(lookup(view, repeated, QUARTER_KEY, "left", key_counts=counts).withColumn("reason", reason))
+    rows = stage(compared.select(*view.columns, *_comparison()), **DENSE)
+    rows = rows.unionByName(compacted(view.where(~keyed)), allowMissingColumns=True).withColumn("reason", reason)
     winners = rows.where("reason IS NULL").fillna({"copies": 1, "conflicting": False})
     losers = rows.where("reason IS NOT NULL").select(*view.columns, "reason", "winner_row_id")
     return winners.select(*view.columns, "copies", "conflicting"), losers
 
 
+def _comparison(over: Callable[[Column], Column] = lambda aggregate: aggregate) -> dict[str, Column]:
+    """What the copies of a quarter say together, as aggregates or `over` a window."""
+    copies = over(F.count("*"))
+    partly_null = over(F.count(POWER)).between(1, copies - 1)
+    differing = ~over(F.min(POWER)).eqNullSafe(over(F.max(POWER)))
+    return {"winner_row_id": over(F.max("row_id")), "copies": copies, "conflicting": partly_null | differing}
+
+
+def _compared_apart(rows: DataFrame) -> DataFrame:
+    """Add the `_comparison` to repeated rows without gathering a quarter's copies, however many there are."""
+    aggregates = (value.alias(name) for name, value in _comparison().items())
+    repeated = stage(rows.groupBy(*QUARTER_KEY).agg(*aggregates).where("copies > 1"))
+    return lookup(rows, repeated, QUARTER_KEY, "left", key_counts=repeated.withColumnRenamed("copies", "count"))
+
+
 def fill_missing_power(past: DataFrame) -> DataFrame:
     """The rows with null power, each with a `method` and the `filled_w` that it gives.
 
