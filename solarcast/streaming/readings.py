@@ -9,7 +9,7 @@ from solarcast.columns import DAYLIGHT, INVERTER_KEY, POWER, QUARTER_KEY
 from solarcast.functions.clock import day_of, day_of_hour, hour_start, on_days
 from solarcast.functions.energy import total_kwh
 from solarcast.operators import loggers
-from solarcast.operators.joins import lookup
+from solarcast.operators.joins import fits_broadcast, lookup
 from solarcast.operators.revisions import (
     HOUR_KEY,
     current_forecasts,
@@ -93,7 +93,10 @@ class ForecastError(MeasuredHours):
 
     def update_totals(self, current: DataFrame, touched: DataFrame, hours: list[int], batch: int) -> None:
         issued = self.issued.where(on_days(set(map(day_of_hour, hours)))).withColumn("hour_ts", hour_start())
-        forecasts = current_forecasts(lookup(issued, touched, HOUR_KEY, "left_semi")).dropna()
+        # Pairing drops the untouched hours anyway, so dropping them first is not worth a shuffle.
+        if fits_broadcast(touched):
+            issued = issued.join(F.broadcast(touched), list(HOUR_KEY), "left_semi")
+        forecasts = current_forecasts(issued).dropna()
         by_hour = (
             current.join(forecasts, list(QUARTER_KEY))
             .groupBy(*HOUR_KEY, day_of().alias("forecast_date"))
