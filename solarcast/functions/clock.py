@@ -68,11 +68,6 @@ def _periods_between(start: Column | str, end: Column | str, period: str) -> Col
     return F.call_function("div", _column(end) - _column(start), F.expr(f"INTERVAL {period}"))
 
 
-def minute_number(ts: Column | str = "ts") -> Column:
-    """The running number of the minute that holds a time."""
-    return _periods_between(F.expr(_FIRST_MOMENT), ts, "1 MINUTE")
-
-
 def hour_number(ts: Column | str = "ts") -> Column:
     """The running number of the clock hour that holds a time."""
     return _periods_between(F.expr(_FIRST_MOMENT), ts, "1 HOUR")

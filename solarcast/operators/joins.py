@@ -71,7 +71,18 @@ def lookup(
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    salted, copied = with_salts(rows, table, on, key_source, key_counts)
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
+
+def with_salts(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    key_source: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt` that divides the hot keys of `rows`. Each part gets its key's rows of `table`."""
     if key_counts is None:
         key_counts = (rows if key_source is None else key_source).groupBy(*on).count()
     hot = F.broadcast(_hot_keys(key_counts, on))
@@ -80,7 +91,7 @@ def lookup(
     salt = F.when(all_present(on), F.pmod(_row_hash(rows), salts)).otherwise(_row_hash(rows))
     salted = rows.join(hot, on, "left").withColumn("_salt", salt)
     copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    return salted.drop("_salts"), copied.drop("_salts")
 
 
 def _hot_keys(key_counts: DataFrame, on: list[str]) -> DataFrame:

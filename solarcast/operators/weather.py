@@ -12,13 +12,12 @@ from solarcast.functions.clock import (
     forecast_cutoff,
     hour_start,
     midnight,
-    minute_number,
     minutes,
     on_day,
 )
-from solarcast.operators.joins import lookup
+from solarcast.operators.joins import lookup, with_salts
 from solarcast.operators.nearest import nearest_donors
-from solarcast.operators.revisions import FETCH_ORDER, HOUR_KEY, current_weather, newest
+from solarcast.operators.revisions import FETCH_ORDER, HOUR_KEY, current_weather
 from solarcast.scratch import stage
 
 HOURS_PER_DAY = 24
@@ -61,28 +60,24 @@ def as_known_at_cutoff(weather: DataFrame) -> DataFrame:
 def with_weather_when_written(readings: DataFrame, weather: DataFrame, values: list[str]) -> DataFrame:
     """Add `weather_id` and `values` from the last fetch for a reading's hour before it was written.
 
-    This as-of join forms no reading-fetch pairs. A site and hour has a timeline with one point for
-    each minute in which anything was written or fetched, however many inverters wrote in it. A point
-    holds the last fetch before its minute and those within it, and a reading picks from its own point.
+    This as-of join forms no reading-fetch pairs. A site and hour's readings and fetches are put on one
+    timeline, in one shuffle; one with many readings has several, each with all its fetches. Copies of a
+    reading come back as one row.
     """
-    point = [*HOUR_KEY, "minute"]
-    readings = readings.withColumns({"hour_ts": hour_start(), "minute": minute_number("written_at")})
-    fetches = newest(weather, [*HOUR_KEY, "fetched_at"], ["weather_id"]).select(
-        *HOUR_KEY, minute_number("fetched_at").alias("minute"), F.struct(*FETCH_ORDER, *values).alias("fetch")
+    fetches = weather.dropna(subset=[*HOUR_KEY, "fetched_at"]).select(
+        *HOUR_KEY, F.col("fetched_at").alias("written_at"), F.struct(*FETCH_ORDER, *values).alias("fetch")
     )
-    earlier = Window.partitionBy(*HOUR_KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    timeline = stage(
-        readings.select(*point)
-        .unionByName(fetches, allowMissingColumns=True)
-        .groupBy(*point)
-        .agg(F.count_if(F.col("fetch").isNull()).alias("count"), F.collect_list("fetch").alias("known"))
-        .withColumn("known", F.array_append("known", F.max(F.array_max("known")).over(earlier)))
-        .where("count > 0")
-    )
-    match = F.array_max(F.filter("known", lambda fetch: fetch["fetched_at"] <= F.col("written_at")))
-    matched = lookup(readings, timeline.drop("count"), point, "left", key_counts=timeline).withColumn("match", match)
+    salted, fetches = with_salts(readings.withColumn("hour_ts", hour_start()), fetches, list(HOUR_KEY))
+    so_far = Window.partitionBy(*HOUR_KEY, "_salt").orderBy("written_at")
     copied = {name: F.col("match")[name] for name in ("weather_id", *values)}
-    return matched.withColumns(copied).drop("hour_ts", "minute", "known", "match")
+    return (
+        salted.unionByName(fetches, allowMissingColumns=True)
+        .withColumn("match", F.max("fetch").over(so_far))
+        .where(F.col("fetch").isNull())
+        .withColumns(copied)
+        .dropDuplicates(salted.columns)
+        .select(*readings.columns, *copied)
+    )
 
 
 def cloud_errors(weather: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from solarcast.functions.clock import day_of, forecast_cutoff, hour_start
 from solarcast.operators.joins import lookup
 from solarcast.operators.revisions import FETCH_ORDER, HOUR_KEY, is_measurement
 from solarcast.operators.weather import HOURS_PER_DAY, with_weather_when_written
-from solarcast.scratch import stage
+from solarcast.scratch import DENSE, stage
 from solarcast.sources.outputs import Outputs
 from solarcast.streaming.job import StreamJob
 from solarcast.streaming.logs import Log, Upserts, distinct_hours, whole_days
@@ -79,7 +79,7 @@ class ReadingsWithWeather(StreamJob):
             oldest = fetches.groupBy(*HOUR_KEY).agg(F.min("fetched_at").alias("fetched_at"))
             outdated = lookup(stored, oldest, HOUR_KEY).where("fetched_at <= written_at")
             readings = readings.union(outdated.select(*readings.columns))
-        matched = with_weather_when_written(stage(readings.distinct()), self.fetches.unmerged(hours), self.values)
+        matched = with_weather_when_written(stage(readings, **DENSE), self.fetches.unmerged(hours), self.values)
         self.joined.add(matched, hours, batch)
 
     def result(self) -> DataFrame:
