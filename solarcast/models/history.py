@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from solarcast.columns import ELEVATION, TIME_ORDER
 from solarcast.functions.nulls import all_present
 from solarcast.models.recipe import Recipe
-from solarcast.operators.joins import fits_broadcast
+from solarcast.operators.joins import fits_broadcast, hashed
 from solarcast.operators.ranking import apply_offsets, block_offsets, sort_into_blocks
 from solarcast.operators.revisions import newest
+from solarcast.operators.shuffles import clustered
 from solarcast.scratch import stage
 
 
@@ -153,12 +154,16 @@ class History:
         """`rows` with the columns of a table that has one row per series, such as the models.
 
         A table too large to broadcast is copied to each block of its series, so that a large
-        series stays spread out and the rows need no further shuffle.
+        series stays spread out and the rows are shuffled once at most. While `blocks` can be
+        broadcast, a filter on `position` applies before that shuffle.
         """
         keys = list(self.recipe.keys)
         per_series = per_series.drop("n_train")
         if fits_broadcast(per_series):
             return self.rows.join(F.broadcast(per_series), keys)
+        if keys == self._row_keys:
+            per_block = self.blocks.select(*keys, "block").join(per_series, keys)
+            return self.rows.join(hashed(per_block), [*keys, "block"])
         return apply_offsets(self.complete_rows, self.blocks.join(per_series, keys), self._row_keys)
 
     @contextmanager
@@ -167,12 +172,14 @@ class History:
 
         They need none while `blocks` can be broadcast. Beyond that, the rows are kept on the
         executors' disks as the join wants them, and are rebuilt from the staged table if lost.
+        They then lack `ts` and `row_id`, so a pass must go by `position`.
         """
         if self.complete_rows.is_cached or fits_broadcast(self.blocks):
             yield self
             return
         on = [*self._row_keys, "block"]
-        kept = self.complete_rows.repartition(*on).sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
+        narrow = self.complete_rows.drop(*TIME_ORDER)
+        kept = clustered(narrow, on).sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
         try:
             yield replace(self, complete_rows=kept)
         finally:

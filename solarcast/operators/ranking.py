@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarcast.scratch import stage
+from solarcast.operators.shuffles import range_sorted
+from solarcast.scratch import DENSE, stage
 
 
 def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -19,9 +20,8 @@ def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     The result is staged because block borders come from a sample: every later step, and every
     retry, must see the same ones.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbers = {"block": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}
-    return stage(ordered.withColumns(numbers))
+    return stage(range_sorted(rows, order).withColumns(numbers), **DENSE)
 
 
 def block_offsets(

@@ -70,11 +70,13 @@ class ReportStore:
         absent = {name: F.lit(None).cast(LAYOUT[name]) for name in LAYOUT if name not in rows.columns}
         new = rows.withColumns(absent).select(*LAYOUT, F.lit(publication).alias("publication"))
         table = self._table(kind)
+        if days is None and not table.exists():
+            table.replace(new)
+            return self.read(kind)
         if days is None or set(days) & set(table.days()):
             new = stage(new)
             reports = stage(new.select(*REPORT_KEY).distinct())
             days = distinct_days(reports, "report_date")
-            if table.exists():
-                new = new.unionByName(lookup(table.read(days), reports, REPORT_KEY, "left_anti"))
+            new = new.unionByName(lookup(table.read(days), reports, REPORT_KEY, "left_anti"))
         table.replace_days(new, days)
         return self.read(kind, days).where(F.col("publication") == publication)
