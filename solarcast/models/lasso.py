@@ -4,7 +4,7 @@ A model minimises MSE / 2 + alpha * sum(|coef|) on features scaled by the mean a
 deviation of its own fit rows. It predicts intercept + sum(coef * (value - mean) / scale).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.columns import FEATURES
-from solarcast.numerics.lasso import fit_cumulative, fit_variants
+from solarcast.numerics.lasso import fit_cumulative_batches, fit_variants
 
 FIT_TYPE = (
     "struct<intercept: double, mean: array<double>, scale: array<double>,"
@@ -50,8 +50,8 @@ def fit_growing(features: Sequence[str], variants: Sequence[Variant], steps: str
     problems = _problems(features, variants)
 
     @F.arrow_udf(f"array<{FIT_TYPE}>")
-    def fit_lassos(origin: pa.Array, sums: pa.Array) -> pa.Array:
-        return fit_cumulative(origin, sums, problems)
+    def fit_lassos(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return fit_cumulative_batches(batches, problems)
 
     return fit_lassos("origin", steps)
 

@@ -1,5 +1,7 @@
 """The numeric step of a Lasso fit: from a batch of moment sums to coefficients, inside a task."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -30,6 +32,13 @@ def fit_cumulative(origin: pa.Array, steps: pa.Array, variants: list[tuple]) ->
     return pa.ListArray.from_arrays(offsets, _fits(as_matrix(origin).repeat(counts, 0), products, variants))
 
 
+def fit_cumulative_batches(batches: Iterable[tuple[pa.Array, pa.Array]], variants: list[tuple]) -> Iterator[pa.Array]:
+    """`fit_cumulative` for a few rows at a time, as the working arrays are many times the size of their sums."""
+    for origin, steps in batches:
+        for first in range(0, len(origin), CHUNK):
+            yield fit_cumulative(origin.slice(first, CHUNK), steps.slice(first, CHUNK), variants)
+
+
 def _fits(origin: np.ndarray, products: np.ndarray, variants: list[tuple]) -> pa.Array:
     mean, scale, gram, pull = standardize(origin, products)
     coefs = np.zeros((len(pull), len(variants), pull.shape[1]))
