@@ -24,12 +24,21 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def hashed(summary: DataFrame) -> DataFrame:
+    """Mark the far smaller side of a join as the one to hash, so that the other is never sorted."""
+    return summary if estimated_bytes(summary) <= _broadcast_limit(summary) else summary.hint("shuffle_hash")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's broadcast threshold.
 
     Parquet can hold millions of regular rows in a few kilobytes, so a table that seems small is measured.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(table)
     if estimated_bytes(table) > limit:
         return False
     widths = (_width(f"`{field.name}`", field.dataType) for field in table.schema)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarcast.operators.joins import hashed
 from solarcast.operators.shuffles import range_sorted
 from solarcast.scratch import DENSE, stage
 
@@ -50,7 +51,7 @@ def block_offsets(
 def apply_offsets(sorted_rows: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `position`. The join has no hot key, since no block is larger than a task."""
     return (
-        sorted_rows.join(offsets, [*keys, "block"])
+        sorted_rows.join(hashed(offsets), [*keys, "block"])
         .withColumn("position", F.col("slot") + F.col("offset"))
         .drop("slot", "offset")
     )
